@@ -1,0 +1,19 @@
+WITH questions AS (
+    SELECT question, list_distinct(regexp_extract_all(question, '[\pL\pN]+')) AS words
+    FROM (
+        SELECT DISTINCT lower(regexp_replace(title, '^[\s\v\pZ\x85]+|[\s\v\pZ\x85]+$', '', 'g')) AS question
+        FROM community_content
+    )
+), uses AS (
+    SELECT question, len(words) AS size, unnest(words) AS word FROM questions
+), pairs AS (
+    SELECT a.question, b.question AS similar_question, count(*) / (a.size + b.size - count(*)) AS similarity
+    FROM uses a JOIN uses b ON a.word = b.word AND a.question <> b.question
+    GROUP BY a.question, b.question, a.size, b.size
+)
+SELECT question, similar_question,
+       row_number() OVER (PARTITION BY question ORDER BY similarity DESC, similar_question)::INT AS row_no,
+       similarity
+FROM pairs
+WHERE similarity >= 0.6
+QUALIFY row_no <= 5
