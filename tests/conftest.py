@@ -6,6 +6,8 @@ from pathlib import Path
 import pytest
 
 from barriolens.session import build_session
+from tests.awkward import awkward_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -30,7 +32,7 @@ def data_root() -> Path:
 
 
 @pytest.fixture(scope="session")
-def data_dir(data_root) -> str:
+def sample_dir(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
@@ -39,6 +41,25 @@ def small_dir(data_root) -> str:
     return str(data_root / "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(awkward_tables(seed=1), []))
+
+
+@pytest.fixture(params=["sample", "awkward", "empty"])
+def any_dir(request, configure) -> str:
+    """Each set of tables in turn. The awkward one also gets many tasks and a zone with daylight saving."""
+    if request.param == "awkward":
+        request.getfixturevalue("many_tasks")
+        configure({"spark.sql.session.timeZone": "America/Chicago"})
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
 @pytest.fixture
 def out(tmp_path) -> str:
     """An output folder that does not exist yet."""
