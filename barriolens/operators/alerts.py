@@ -12,7 +12,7 @@ from barriolens.functions.dates import day_of
 from barriolens.functions.listings import listing_text
 from barriolens.functions.text import WHITE_SPACE, labels_where, or_empty
 from barriolens.operators.graphs import follow_links
-from barriolens.operators.joins import attach, broadcast_if_small
+from barriolens.operators.joins import broadcast_if_small, join_null_safe
 from barriolens.operators.ordering import first_per_key, max_before, slice_in_order, with_measures
 from barriolens.runtime import checkpoint
 from barriolens.schemas import LISTING_KEY
@@ -83,7 +83,7 @@ def match_searches(listings: DataFrame, searches: DataFrame, time: str) -> DataF
     probes = listings.withColumn("_text", listing_text())
     for key, name in wanted.items():
         probes = probes.withColumn(key, F.explode(F.array_distinct(F.array(F.lower(name), F.lit(None)))))
-    return attach(probes, searches, list(wanted)).where(
+    return join_null_safe(probes, searches, list(wanted)).where(
         f"""{time} >= saved_at
             AND (min_price IS NULL OR price >= min_price)
             AND (max_price IS NULL OR price <= max_price)

@@ -15,10 +15,10 @@ from barriolens.functions.listings import days_listed
 from barriolens.functions.numbers import percent
 from barriolens.functions.text import has_text, lexicon_hits, trimmed
 from barriolens.operators.entities import find_names, gazetteer, name_key
-from barriolens.operators.joins import attach
+from barriolens.operators.joins import attach, broadcast_if_small, join_null_safe
 from barriolens.operators.ordering import best_per_key, first_per_key
 from barriolens.operators.quantiles import exact_quantiles, histogram_quantiles
-from barriolens.runtime import checkpoint
+from barriolens.runtime import checkpoint, run_together
 from barriolens.schemas import AREA_KEY, MONEY
 
 # The words by which people ask for each property type.
@@ -58,11 +58,17 @@ def advisory_briefs(questions: DataFrame, listings: DataFrame, posts: DataFrame,
     the zone's posts of ``period``. ``citations`` links to the newest evidence for each.
     """
     priced = listings.where("price > 0")
-    scoped = checkpoint(read_scopes(questions, priced))
-    zones = scoped.select("zone").distinct()
+    areas = checkpoint(_zones_by_area(priced))
+    scoped = checkpoint(_read_scopes(questions, priced, areas))
     recent = posts.where(period.holds("published_at")).withColumnRenamed("neighborhood", "colonia")
-    facts = attach(scoped, _market_facts(priced, scoped.select(*SCOPE).distinct()), SCOPE, "left")
-    facts = attach(facts, _community_facts(recent, zones), ["zone"], "left")
+    market, community = run_together(
+        questions.sparkSession,
+        [
+            lambda: broadcast_if_small(_market_facts(priced, areas, scoped.select(*SCOPE).distinct())),
+            lambda: broadcast_if_small(_community_facts(recent, scoped.select("zone").distinct())),
+        ],
+    )
+    facts = join_null_safe(scoped, market, SCOPE, "left").join(community, "zone", "left")
     links = F.concat(F.array("listing_url", "post_url"), F.coalesce("program_urls", F.array()))
     return (
         facts.fillna(0, ["listings", "posts"])
@@ -90,7 +96,7 @@ def _zones_by_area(rows: DataFrame) -> DataFrame:
     return rows.select(*AREA_KEY).distinct().withColumn("zone", F.explode(zones))
 
 
-def read_scopes(questions: DataFrame, listings: DataFrame) -> DataFrame:
+def _read_scopes(questions: DataFrame, listings: DataFrame, areas: DataFrame) -> DataFrame:
     """What each question asks about. Its zone is the narrowest one with listings that it points to."""
     names = gazetteer(listings, {level: F.array(level) for level in AREA_KEY})
     named = (
@@ -108,7 +114,7 @@ def read_scopes(questions: DataFrame, listings: DataFrame) -> DataFrame:
         .select("id", "question", F.posexplode(choices).alias("width", "choice"))
         .select("id", "question", "width", "choice.*")
     )
-    listed = attach(options, _zones_by_area(listings).select("zone").distinct(), ["zone"])
+    listed = attach(options, areas.select("zone").distinct(), ["zone"])
 
     text = F.lower("question")
 
@@ -134,9 +140,9 @@ def _newest_link(time: str) -> Column:
     return F.max_by("source_url", F.when(has_text("source_url"), F.struct(time, "id")))
 
 
-def _market_facts(listings: DataFrame, scopes: DataFrame) -> DataFrame:
+def _market_facts(listings: DataFrame, areas: DataFrame, scopes: DataFrame) -> DataFrame:
     homes = listings.withColumns({"type": F.lower(trimmed("property_type")), "days": days_listed()})
-    scopes_by_area = checkpoint(attach(_zones_by_area(listings), scopes, ["zone"]))
+    scopes_by_area = attach(areas, scopes, ["zone"])
     matching = attach(homes.drop("property_type"), scopes_by_area, AREA_KEY).where(
         """(property_type IS NULL OR type = property_type)
            AND (price_from IS NULL OR price >= price_from)
@@ -150,7 +156,7 @@ def _market_facts(listings: DataFrame, scopes: DataFrame) -> DataFrame:
     )
     prices = exact_quantiles(matching, SCOPE, "price", median_price=0.5)
     pace = histogram_quantiles(matching, SCOPE, "days", q1_days=0.25, median_days=0.5, q3_days=0.75)
-    return attach(attach(totals, prices, SCOPE), pace, SCOPE, "left")
+    return join_null_safe(join_null_safe(totals, prices, SCOPE), pace, SCOPE, "left")
 
 
 def _community_facts(posts: DataFrame, zones: DataFrame) -> DataFrame:

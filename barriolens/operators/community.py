@@ -12,7 +12,6 @@ from barriolens.functions import posts as post
 from barriolens.functions.dates import Period, time_text
 from barriolens.functions.numbers import half_even_quotient, percent
 from barriolens.functions.text import WHITE_SPACE, all_of, first_filled, lookup
-from barriolens.operators.joins import attach
 from barriolens.operators.ordering import number_rows, page_number, page_of, top_rows
 
 SORTS = ("recent", "engagement", "location")
@@ -148,8 +147,9 @@ def concern_shares(posts: DataFrame) -> DataFrame:
         .groupBy("intent", "concern")
         .agg(F.count("*").alias("mentions"))
     )
-    totals = counts.groupBy("intent").agg(F.sum("mentions").alias("total"))
-    return attach(counts, totals, ["intent"]).withColumn("percentage", percent("mentions", "total")).drop("total")
+    # There are three totals at most.
+    totals = F.broadcast(counts.groupBy("intent").agg(F.sum("mentions").alias("total")))
+    return counts.join(totals, "intent").withColumn("percentage", percent("mentions", "total")).drop("total")
 
 
 def concern_ranking(posts: DataFrame) -> DataFrame:

@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barriolens.runtime import checkpoint_and_measure
+from barriolens.operators.joins import broadcast_limit
+from barriolens.runtime import checkpoint_and_measure, scratch_table
 
-# Each pass makes every pointer reach this many times further, plus once.
+# With three hops, each pass makes a pointer reach four times as far.
 HOPS_PER_PASS = 3
 
-# Pointer rows hold three numbers and a flag, so this many take a few dozen megabytes.
-MAX_BROADCAST_POINTERS = 500_000
+# A pointer row holds three numbers and a flag.
+POINTER_BYTES = 32
 
 
 def follow_links(links: DataFrame) -> DataFrame:
@@ -26,28 +25,37 @@ def follow_links(links: DataFrame) -> DataFrame:
     start = links.select(
         "node", F.col("parent").alias("root"), F.lit(1).cast("long").alias("depth"), F.lit(False).alias("done")
     )
-    moving, measured = checkpoint_and_measure(start, rows=F.count("*"))
+    moving, measured = checkpoint_and_measure(start, scratch_table, rows=F.count("*"))
     total = remaining = measured["rows"]
-    arrived = [moving.limit(0)]
+    arrived = moving.limit(0)
     while remaining:
-        pointers = reduce(DataFrame.union, arrived, moving).toDF("via", "next", "steps", "next_done")
-        if total <= MAX_BROADCAST_POINTERS:
-            pointers = F.broadcast(pointers)
+        pointers = _pointers(arrived, moving, total, remaining).toDF("via", "next", "steps", "next_done")
         for _ in range(HOPS_PER_PASS):
-            moving = moving.join(pointers, F.col("root") == F.col("via"), "left").selectExpr(
+            moving = moving.join(pointers, F.expr("root = via"), "left").selectExpr(
                 "node",
                 "coalesce(next, root) AS root",
                 "depth + coalesce(steps, 0) AS depth",
                 "coalesce(next_done, true) AS done",
             )
-        moved, measured = checkpoint_and_measure(moving, done=F.count_if("done"))
+        moved, measured = checkpoint_and_measure(moving, scratch_table, done=F.count_if("done"))
         if not measured["done"]:
             # The shallowest node of a finite chain would have arrived, so only loops are left.
             break
         remaining -= measured["done"]
-        arrived.append(moved.where("done"))
+        arrived = arrived.union(moved.where("done"))
         moving = moved.where("NOT done")
-    return reduce(DataFrame.union, arrived).drop("done")
+    return arrived.drop("done")
+
+
+def _pointers(arrived: DataFrame, moving: DataFrame, total: int, remaining: int) -> DataFrame:
+    """The pointers that the moving nodes may follow, marked for broadcast once they are few."""
+    affordable = broadcast_limit(moving.sparkSession) // POINTER_BYTES
+    if total <= affordable:
+        return F.broadcast(arrived.union(moving))
+    if 2 * remaining <= affordable:
+        wanted = F.broadcast(moving.selectExpr("root AS node"))
+        return F.broadcast(arrived.join(wanted, "node", "left_semi").union(moving))
+    return arrived.union(moving)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -59,7 +67,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = None
     while True:
         downward = edges.where("a <> b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct()
-        edges, measured = checkpoint_and_measure(downward, rows=F.count("*"))
+        edges, measured = checkpoint_and_measure(downward, scratch_table, rows=F.count("*"))
         if not measured["rows"]:
             return (edges if labels is None else labels).toDF("node", "component")
         hooks = edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("parent"))

@@ -1,33 +1,65 @@
-"""Joins that hold up when one key has a large share of the rows."""
+"""Joins that hold up when one key has a large share of the rows.
+
+Nothing is broadcast on a guess. A side is measured against ``spark.sql.autoBroadcastJoinThreshold``,
+because Spark's own estimate of a grouped or filtered table is often off by orders of magnitude.
+"""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructField, StructType
 
-from barriolens.functions.text import all_of
 from barriolens.runtime import checkpoint_and_measure
+from barriolens.schemas import TEXT
 
-MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+_BYTE_UNITS = {"": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
 
 
-def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows`` to a table with few rows per key, null being a key like any other.
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that the session allows a broadcast to have; negative if it allows none."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    amount, unit = re.fullmatch(r"(-?\d+)([kmgt]?)b?", setting.strip().lower()).groups()
+    return int(amount) * _BYTE_UNITS[unit]
 
-    Adaptive execution can split a hot key only if both sides come straight from a shuffle, which a
-    freshly grouped side does not. A null-safe join shuffles that side anew, so the split applies.
-    """
-    renamed = {key: f"_attached_{key}" for key in keys}
-    same_key = all_of(F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items())
-    return rows.join(per_key.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
+def checkpoint_and_weigh(frame: DataFrame) -> tuple[DataFrame, bool]:
+    """Checkpoint a frame, and tell whether it is small enough to be broadcast."""
+
+    def size_sql(field: StructField) -> str:
+        if isinstance(field.dataType, (ArrayType, StructType)):
+            return f"coalesce(octet_length(to_json({field.name})), 0) + 8L"
+        return f"coalesce(octet_length({field.name}), 0) + 8L" if field.dataType == TEXT else "8L"
 
-def broadcast_if_small(frame: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    saved, measured = checkpoint_and_measure(frame, size=F.expr(f"sum({' + '.join(map(size_sql, frame.schema))})"))
+    return saved, (measured["size"] or 0) <= broadcast_limit(frame.sparkSession)
+
+
+def broadcast_if_small(frame: DataFrame) -> DataFrame:
     """Measure a join side and mark it for broadcast if it is small. A large one is shuffled as usual."""
-    saved, measured = checkpoint_and_measure(frame, size=F.sum(F.octet_length(F.to_json(F.struct("*")))))
-    return F.broadcast(saved) if (measured["size"] or 0) <= max_bytes else saved
+    saved, is_small = checkpoint_and_weigh(frame)
+    return F.broadcast(saved) if is_small else saved
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An equi-join in which null is a key like any other."""
+    renamed = {key: f"_right_{key}" for key in keys}
+    same_key = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
+    right = right.toDF(*(renamed.get(name, name) for name in right.columns))
+    return left.join(right, same_key, how).drop(*renamed.values())
+
+
+def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows``, whose keys may be skewed, to a table with few rows per key.
+
+    If that table is small, it is broadcast and ``rows`` are not shuffled at all. If not, adaptive
+    execution splits each hot key over several tasks. It can do so only when both sides come straight
+    from a shuffle, which a freshly grouped table does not, but its checkpoint does.
+    """
+    return join_null_safe(rows, broadcast_if_small(per_key), keys, how)
 
 
 def unseen(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -14,7 +14,7 @@ from barriolens.functions.listings import PRICE_BANDS, needs_legal_review, price
 from barriolens.functions.numbers import mean, ratio, rounded_mean, rounded_quotient, whole
 from barriolens.functions.text import all_of, equals_ignoring_case, labels_where, lookup, or_empty
 from barriolens.operators.grouping import grouped_by_each
-from barriolens.operators.joins import attach
+from barriolens.operators.joins import join_null_safe
 from barriolens.operators.ordering import number_rows, page_number, page_of, top_rows
 from barriolens.operators.quantiles import exact_quantiles
 from barriolens.schemas import AREA_KEY, LISTING_FIELDS, MONEY, TIME
@@ -196,7 +196,7 @@ def listing_summary(listings: DataFrame, keys: Sequence[str]) -> DataFrame:
     counts = listings.groupBy(*keys).agg(
         F.count("*").alias("total_count"), F.count_if("needs_review").alias("legal_review_count")
     )
-    return attach(counts, exact_quantiles(listings, keys, "price", median_price=0.5), keys, "left")
+    return join_null_safe(counts, exact_quantiles(listings, keys, "price", median_price=0.5), keys, "left")
 
 
 def summary_per_filter(listings: DataFrame, filters: Mapping[str, ListingFilter]) -> DataFrame:
@@ -263,11 +263,11 @@ def with_max_score(scored: DataFrame) -> DataFrame:
     return scored.withColumn("max_priority_score", scored.agg(F.max("priority_score")).scalar())
 
 
-def top_priority(listings: DataFrame, limit: int) -> DataFrame:
+def top_priority(scored: DataFrame, limit: int) -> DataFrame:
     """The listings to review first: by score, then the cheaper one. The first row holds the top score."""
     shown = ("id", "title", "state", "price", "property_type", "source_name", "source_url", "priority_score")
     order = [F.desc("priority_score"), F.asc_nulls_last("price"), "id"]
-    top = top_rows(with_priority_score(listings).select(*shown), order, limit)
+    top = top_rows(scored.select(*shown), order, limit)
     return top.selectExpr("*", "max(priority_score) OVER () AS max_priority_score")
 
 

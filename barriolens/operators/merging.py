@@ -8,8 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barriolens.operators.joins import checkpoint_and_weigh
 from barriolens.operators.ordering import Order, number_rows
-from barriolens.runtime import checkpoint
 from barriolens.schemas import LISTING_FIELDS, LISTING_KEY, POST_KEY, TABLES
 
 
@@ -87,8 +87,8 @@ def apply_changes(
     An incoming null overwrites too. Updates and inserts are separate joins rather than one full join,
     so that a small batch can be broadcast and the stored rows need no shuffle.
     """
-    changes = checkpoint(changes)
-    updates = changes.select(*keys, F.struct(*overwritten).alias("_new"))
+    changes, is_small = checkpoint_and_weigh(changes)
+    updates = (F.broadcast(changes) if is_small else changes).select(*keys, F.struct(*overwritten).alias("_new"))
     current = [
         f"IF(_new IS NULL, {name}, _new.{name}) AS {name}" if name in overwritten else name
         for name in stored.columns
@@ -96,7 +96,8 @@ def apply_changes(
     existing = stored.join(updates, list(keys), "left").selectExpr(
         *current, "IF(_new IS NULL, 'kept', 'updated') AS outcome"
     )
-    inserted = changes.join(stored.select(*keys), list(keys), "left_anti")
+    matched = stored.select(*keys).join(updates, list(keys), "left_semi")
+    inserted = changes.join(matched, list(keys), "left_anti")
     if "id" in stored.columns:
         inserted = with_unused_ids(inserted, stored, keys)
     return existing.unionByName(inserted.withColumn("outcome", F.lit("inserted")))

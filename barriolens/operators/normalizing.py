@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barriolens.functions.fields import field, field_text, first_present, first_truthy, is_truthy
+from barriolens.functions.fields import field, first_present, first_truthy, is_truthy
+from barriolens.functions.text import first_filled
 from barriolens.operators.coercion import RowContract, accepted, coerce_variants
 from barriolens.operators.deliveries import parse_files, split_records
 from barriolens.operators.joins import attach
@@ -131,7 +133,9 @@ def normalize_posts(records: DataFrame) -> DataFrame:
     return _normalize(records.where("route = 'community'"), values, POST_ID_FIELDS, _POST)
 
 
-def _normalize(records: DataFrame, values: dict[str, str], id_fields, contract: RowContract) -> DataFrame:
+def _normalize(
+    records: DataFrame, values: Mapping[str, str], id_fields: Sequence[str], contract: RowContract
+) -> DataFrame:
     made_up_id = f"NOT ({' OR '.join(map(is_truthy, id_fields))}) AS made_up_id"
     picked = records.selectExpr(*_ORIGIN, made_up_id, *(f"{sql} AS {name}" for name, sql in values.items()))
     original = "IF(reason = '', NULL, to_json(record)) AS original"
@@ -166,6 +170,17 @@ def rejected_records(normalized: DataFrame) -> DataFrame:
     return normalized.where("reason <> ''").select(*_QUARANTINED, "reason", "original")
 
 
+def keep_first(records: DataFrame, scope: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The first record of each identity within ``scope``.
+
+    A record is identified by its id, failing that by its link, and failing that by source, address and price.
+    """
+    names = [name for name in ("listing_id", "content_id", "source_url") if name in records.columns]
+    traits = [name for name in ("source_name", "address", "price") if name in records.columns]
+    identified = records.withColumn("_identity", first_filled(*names, F.concat_ws("-", *traits)))
+    return first_per_key(identified, [*scope, "_identity"], order).drop("_identity")
+
+
 @dataclass(frozen=True)
 class Ingestion:
     """The accepted listings and posts of some deliveries, repeats included, and what was set aside."""
@@ -181,11 +196,11 @@ class Ingestion:
 
     def listings(self) -> DataFrame:
         """The first listing of each id in each delivery."""
-        return first_per_key(self.listing_candidates, [*self._scope, "listing_id"], ARRIVAL_ORDER)
+        return keep_first(self.listing_candidates, self._scope, ARRIVAL_ORDER)
 
     def posts(self) -> DataFrame:
         """The first post of each id in each delivery."""
-        return first_per_key(self.post_candidates, [*self._scope, "content_id"], ARRIVAL_ORDER)
+        return keep_first(self.post_candidates, self._scope, ARRIVAL_ORDER)
 
     def losses(self) -> DataFrame:
         """Every candidate that is not the first of its id, with the one that is, and the ``cause``."""

@@ -14,24 +14,40 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barriolens.functions.text import column
-from barriolens.operators.joins import attach
-from barriolens.runtime import checkpoint
+from barriolens.operators.joins import attach, join_null_safe
+from barriolens.runtime import checkpoint_and_measure
 
 SLICE = "_slice"
 POSITION = "_position"
+MAY_SPAN = "_may_span"
 
 Order = Sequence[Column | str]
 
 
-def slice_in_order(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
-    """Sort the rows into slices. ``order`` must tell the rows of a group apart.
+def _sorted_slices(rows: DataFrame, keys: Sequence[str], order: Order) -> tuple[DataFrame, int]:
+    """The sliced rows and the number of slices.
 
     Slice boundaries come from a sample, so they are checkpointed: every later reader, and every
     retried task, must see the same ones.
     """
     ordered = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
-    places = {SLICE: F.spark_partition_id(), POSITION: F.monotonically_increasing_id()}
-    return checkpoint(ordered.withColumns(places))
+    placed = ordered.selectExpr("*", f"spark_partition_id() AS {SLICE}", f"monotonically_increasing_id() AS {POSITION}")
+    # A group can span slices only if it opens one of them. Positions start at the slice number times 2^33.
+    group = f"xxhash64({', '.join(['0', *keys])})"
+    opens_slice = f"{SLICE} > 0 AND {POSITION} = shiftleft(bigint({SLICE}), 33)"
+    sliced, measured = checkpoint_and_measure(
+        placed,
+        slices=F.expr(f"coalesce(max({SLICE}), 0) + 1"),
+        openers=F.expr(f"concat_ws(',', collect_set(IF({opens_slice}, concat({group}, 'L'), NULL)))"),
+    )
+    may_span = f"{group} IN ({measured['openers']})" if measured["openers"] else "false"
+    return sliced.selectExpr("*", f"{may_span} AS {MAY_SPAN}"), measured["slices"]
+
+
+def slice_in_order(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+    """Prepare rows for ``with_measures``, one slice per task. ``order`` must tell a group's rows apart."""
+    sliced, slices = _sorted_slices(rows, keys, order)
+    return sliced.repartitionById(slices, SLICE)
 
 
 def _before(window: WindowSpec) -> WindowSpec:
@@ -44,7 +60,7 @@ def _whole(window: WindowSpec) -> WindowSpec:
 
 def number_rows(rows: DataFrame, order: Order, keys: Sequence[str] = (), name: str = "row_no") -> DataFrame:
     """Number the rows from 1, within each group of ``keys`` or over the whole frame."""
-    sliced = slice_in_order(rows, keys, order)
+    sliced, _ = _sorted_slices(rows, keys, order)
     parts = sliced.groupBy(SLICE, *keys).agg(F.count("*").alias("_rows"), F.min(POSITION).alias("_first"))
     earlier = F.sum("_rows").over(_before(Window.partitionBy(*keys).orderBy(SLICE)))
     shift = F.coalesce(earlier, F.lit(0)) + 1 - F.col("_first")
@@ -158,18 +174,14 @@ def with_measures(sliced: DataFrame, keys: Sequence[str], **measures: Measure) -
     summaries = [measure.summary(measure.value).alias(name) for name, measure in measures.items()]
     carried = {f"_carried_{name}": measure.over(F.col(name), across) for name, measure in measures.items()}
     carries = (
-        sliced.groupBy(SLICE, *keys)
-        .agg(*summaries)
-        .withColumns({**carried, "_slices": F.count("*").over(_whole(across))})
-        .where(F.col("_slices") > 1)
-        .select(SLICE, *keys, *carried)
+        sliced.where(MAY_SPAN).groupBy(SLICE, *keys).agg(*summaries).withColumns(carried).select(SLICE, *keys, *carried)
     )
     results = {
         name: measure.combine(measure.over(measure.value, inside), F.col(f"_carried_{name}"))
         for name, measure in measures.items()
     }
     # Only its first and last group can reach beyond a slice, so there are at most two carries per slice.
-    return attach(sliced, F.broadcast(carries), [SLICE, *keys], "left").withColumns(results).drop(*carried)
+    return join_null_safe(sliced, F.broadcast(carries), [SLICE, *keys], "left").withColumns(results).drop(*carried)
 
 
 def with_range_sums(

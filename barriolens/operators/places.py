@@ -74,8 +74,8 @@ def neighborhood_profiles(
 
     def tally(aspect: str) -> Column:
         mentioned = F.array_contains("aspects", aspect)
-        balance = F.sum(F.when(mentioned, F.col("polarity")))
-        return F.struct(F.lit(aspect).alias("aspect"), F.count_if(mentioned).alias("mentions"), balance.alias("balance"))
+        balance = F.sum(F.when(mentioned, F.col("polarity"))).alias("balance")
+        return F.struct(F.lit(aspect).alias("aspect"), F.count_if(mentioned).alias("mentions"), balance)
 
     balance = F.col("balance")
     gauge = F.when(balance > 0, "positive").when(balance < 0, "negative").when(balance == 0, "neutral")
@@ -147,11 +147,18 @@ def area_features(listings: DataFrame, posts: DataFrame) -> DataFrame:
 def feature_collections(features: DataFrame, count: int, per_collection: int = FEATURES_PER_COLLECTION) -> DataFrame:
     """Spread ``count`` features over FeatureCollections of about ``per_collection``; always at least one."""
     shards = max(1, -(-count // per_collection))
-    members = features.groupBy(F.pmod(F.xxhash64("feature"), F.lit(shards)).alias("id")).agg(
-        F.array_join(F.array_sort(F.collect_list("feature")), ",").alias("members")
+    shard = F.pmod(F.hash("feature"), F.lit(shards)).alias("shard")
+    # A row without a feature keeps a collection in being even if nothing falls into it.
+    anchors = features.sparkSession.range(0, shards, 1, 1).selectExpr("int(id) AS shard", "string(NULL) AS feature")
+    members = F.array_join(F.array_sort(F.collect_list("feature")), ",")
+    return (
+        features.select(shard, "feature")
+        .union(anchors)
+        .repartitionById(shards, "shard")
+        .groupBy("shard")
+        .agg(F.format_string('{"type":"FeatureCollection","features":[%s]}', members).alias("value"))
+        .drop("shard")
     )
-    document = F.concat_ws("", F.lit('{"type":"FeatureCollection","features":['), "members", F.lit("]}"))
-    return features.sparkSession.range(0, shards, 1, shards).join(members, "id", "left").select(document.alias("value"))
 
 
 def map_clusters(listings: DataFrame) -> DataFrame:

@@ -39,7 +39,7 @@ def price_histogram(listings: DataFrame, bins: int = 10) -> DataFrame:
             F.array(*(F.count_if(F.col("place") == index) for index in range(bins))).alias("per_bin"),
         )
     )
-    areas = attach(counts, exact_quantiles(priced, AREA_KEY, "price", median_price=0.5), AREA_KEY)
+    areas = counts.join(exact_quantiles(priced, AREA_KEY, "price", median_price=0.5), list(AREA_KEY))
     index = F.col("index")
     return areas.select("*", F.posexplode("per_bin").alias("index", "listings")).select(
         *AREA_KEY,

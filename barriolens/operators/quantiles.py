@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from barriolens.functions.text import any_of, column
 from barriolens.operators.joins import attach
 
-# Buckets are a thousandth of their value wide. Every amount of money falls into one of 74,000.
-BUCKETS_PER_LOG_UNIT = 1000
+# A bucket is 0.4 percent of its value wide. Every amount of money falls into one of 19,000.
+BUCKETS_PER_LOG_UNIT = 256
 
 
 def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: Column | str, **wanted: float) -> DataFrame:

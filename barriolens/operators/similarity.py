@@ -20,27 +20,29 @@ from pyspark.sql import functions as F
 from barriolens.functions.text import label_of, words
 from barriolens.operators.joins import attach
 from barriolens.operators.ordering import best_per_key, number_rows
-from barriolens.runtime import checkpoint, checkpoint_and_measure, parallelism
+from barriolens.runtime import checkpoint, checkpoint_and_measure
 
 MAX_SUBSETS = 1024
 MAX_WORDS_LEFT_OUT = 4
+QUESTIONS_PER_TASK = 50_000
 
 
 def similar_questions(posts: DataFrame, limit: int = 5, min_percent: int = 60) -> DataFrame:
     """For each distinct title, its ``limit`` best matches with a similarity of at least ``min_percent``."""
     if limit < 1 or not 0 < min_percent <= 100:
         raise ValueError("The limit must be at least 1, and the similarity from 1 to 100 percent.")
-    titles = posts.select(label_of("title").alias("question")).dropna().distinct()
-    numbered = (
-        number_rows(titles, ["question"], name="id")
-        # Each row is about to become dozens, which adaptive execution cannot foresee.
-        .repartition(parallelism(posts.sparkSession), "id")
+    titles = (
+        posts.where(F.col("title") != "")
+        .select(label_of("title").alias("question"))
+        .distinct()
         .withColumn("words", F.array_distinct(words("question")))
         .withColumn("size", F.size("words"))
         .withColumn("spare", F.expr(f"int(size * {100 - min_percent:d} div 100)"))
     )
-    questions, measured = checkpoint_and_measure(numbered, long=F.count_if(_is_long()))
-    questions = questions.where("size > 0")
+    titles, measured = checkpoint_and_measure(titles, rows=F.count("*"), long=F.count_if(_is_long()))
+    # Each row is about to become dozens, which adaptive execution cannot foresee.
+    tasks = max(posts.sparkSession.sparkContext.defaultParallelism, measured["rows"] // QUESTIONS_PER_TASK)
+    questions = checkpoint(number_rows(titles.where("size > 0"), ["question"], name="id").repartition(tasks, "id"))
 
     best = _best(_pairs_by_subset(questions, limit), limit, min_percent)
     if measured["long"]:

@@ -11,7 +11,7 @@ from barriolens.functions.dates import Period, day_of, moment
 from barriolens.functions.listings import NEW_BUILD_STATUSES, SOLD_STATUSES, days_listed, status_label
 from barriolens.functions.numbers import growth_percent, mean, ratio, whole
 from barriolens.functions.text import has_text
-from barriolens.operators.joins import attach
+from barriolens.operators.joins import attach, join_null_safe
 from barriolens.operators.quantiles import histogram_quantiles
 from barriolens.schemas import AREA_KEY
 
@@ -100,7 +100,7 @@ def days_on_market(listings: DataFrame) -> DataFrame:
         mean("days").alias("avg_days"),
     )
     quartiles = histogram_quantiles(timed, SEGMENT_KEY, "days", q1_days=0.25, median_days=0.5, q3_days=0.75)
-    return attach(totals, quartiles, SEGMENT_KEY).select(
+    return join_null_safe(totals, quartiles, SEGMENT_KEY).select(
         *SEGMENT_KEY, "listings", "min_days", "q1_days", "median_days", "q3_days", "max_days", "avg_days"
     )
 
@@ -114,7 +114,7 @@ def stale_listings(listings: DataFrame) -> DataFrame:
     moments = timed.groupBy(*AREA_KEY).agg(
         (count * F.sum(whole(days * days)) - total * total).alias("spread"), (count * (count - 1)).alias("pairs")
     )
-    areas = attach(moments, histogram_quantiles(timed, AREA_KEY, "days", median_days=0.5), AREA_KEY)
+    areas = moments.join(histogram_quantiles(timed, AREA_KEY, "days", median_days=0.5), list(AREA_KEY))
     twice_excess = whole(2 * (days - F.col("median_days")))
     stale = (twice_excess > 0) & (twice_excess * twice_excess * F.col("pairs") > 16 * F.col("spread"))
     return (

@@ -8,6 +8,7 @@ Adaptation", 2000).
 from __future__ import annotations
 
 import math
+from functools import cache
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
@@ -63,9 +64,13 @@ def cluster_posts(posts: DataFrame) -> tuple[DataFrame, DataFrame]:
     return assigned.join(F.broadcast(summary), "prediction").select("id", *shown), summary.select(*shown)
 
 
+@cache
+def _stop_words() -> str:
+    return "|".join(StopWordsRemover.loadDefaultStopWords("spanish"))
+
+
 def _is_telling(word: Column) -> Column:
-    stop_words = StopWordsRemover.loadDefaultStopWords("spanish")
-    return (F.length(word) > 2) & ~word.rlike(rf"^(?:\d+|{'|'.join(stop_words)})$")
+    return (F.length(word) > 2) & ~word.rlike(rf"^(?:\d+|{_stop_words()})$")
 
 
 def _vectorizer(distinct: DataFrame, texts: int) -> PipelineModel:

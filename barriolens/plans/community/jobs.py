@@ -92,6 +92,24 @@ def discussion_search(
     return community.discussion_pages(_posts(spark, data_dir).where(chosen.condition()), page_size)
 
 
+def discussion_page(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    search: str | None = None,
+    location: str | None = None,
+    source: str | None = None,
+    intent: str | None = None,
+    sentiment: str | None = None,
+    sort_by: str = "engagement",
+    page_no: int = 1,
+    page_size: int = community.DISCUSSIONS_PER_PAGE,
+) -> DataFrame:
+    """Serve a single page of the chosen posts under one sort, without numbering the rest."""
+    chosen = DiscussionFilter(None, location, source, intent, sentiment, search)
+    return community.discussion_page(_posts(spark, data_dir).where(chosen.condition()), sort_by, page_no, page_size)
+
+
 def content_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the table of each post's distinct topics."""
     return community.post_topics(_posts(spark, data_dir))

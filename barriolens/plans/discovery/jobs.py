@@ -17,7 +17,7 @@ from barriolens.sources.warehouse import Output
 
 
 def _posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "community_content")
+    return read_table(spark, data_dir, "community_content", spread=True)
 
 
 def duplicate_listing_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +27,7 @@ def duplicate_listing_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reply_threads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild whole conversations from reply links, giving every post its opening post and depth."""
-    return linking.reply_threads(_posts(spark, data_dir))
+    return linking.reply_threads(read_table(spark, data_dir, "community_content"))
 
 
 def similar_questions(spark: SparkSession, data_dir: str, *, limit: int = 5, min_percent: int = 60) -> DataFrame:
@@ -47,7 +47,8 @@ def topic_clusters(spark: SparkSession, data_dir: str, *, output_dir: str | None
 
 
 def _classify(tables: Workspace, report: str, label_column: str, classes: Mapping[str, str]) -> DataFrame:
-    predictions = checkpoint(classifiers.classify(tables.table("community_content"), label_column, classes))
+    posts = tables.table("community_content", spread=True)
+    predictions = checkpoint(classifiers.classify(posts, label_column, classes))
     tables.publish(Output(report, classifiers.model_report(predictions)))
     return predictions
 

@@ -106,7 +106,7 @@ def load_staged_files(
     if staged_dir:
         files = read_staged_folder(spark, staged_dir, [kind.name for kind in STAGED_FILES], run_at)
     else:
-        files = read_table(spark, data_dir, "staged_files")
+        files = read_table(spark, data_dir, "staged_files", spread=True)
     tables = Workspace(spark, data_dir, output_dir)
     stored = tables.table_or_empty if create_missing else tables.table
     (sources, posts), listings = run_together(

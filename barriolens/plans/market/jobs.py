@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,7 +46,8 @@ def market_report(
     Both price bounds are inclusive, and the names of the reports show any filter.
     """
     chosen = ListingFilter(state=state, min_price=min_price, max_price=max_price, include_max=True)
-    rows, measured = checkpoint_and_measure(market.market_reports(_listings(spark, data_dir, chosen)), rows=F.count("*"))
+    listings = _listings(spark, data_dir, chosen)
+    rows, measured = checkpoint_and_measure(market.market_reports(listings), rows=F.count("*"))
     if not measured["rows"]:
         logger.warning("No listing matches %s, so the reports hold only their headers.", chosen)
     reports = [
@@ -106,15 +107,18 @@ def priority_listings(
     min_price: float | None = 2_000_000,
     max_price: float | None = 5_000_000,
     limit: int = 5,
+    source_points: Mapping[str, int] = market.SOURCE_POINTS,
 ) -> DataFrame:
     """Pick the chosen listings that should be reviewed first, scored against their own mean price."""
     chosen = ListingFilter(state, property_type, source_name, min_price, max_price)
-    return market.top_priority(_listings(spark, data_dir, chosen), limit)
+    return market.top_priority(market.with_priority_score(_listings(spark, data_dir, chosen), source_points), limit)
 
 
-def priority_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def priority_scores(
+    spark: SparkSession, data_dir: str, *, source_points: Mapping[str, int] = market.SOURCE_POINTS
+) -> DataFrame:
     """Score every listing for review priority from its price, source, statuses and location."""
-    scored = market.with_priority_score(_listings(spark, data_dir))
+    scored = market.with_priority_score(_listings(spark, data_dir), source_points)
     return market.with_max_score(scored.select("id", "average_price", "priority_score"))
 
 

@@ -1,5 +1,6 @@
 WITH notes AS (
-    SELECT entry_id, property_id, regexp_replace(coalesce(notes, ''), '^[\s\v\pZ\x85]+|[\s\v\pZ\x85]+$', '', 'g') AS note,
+    SELECT entry_id, property_id,
+           regexp_replace(coalesce(notes, ''), '^[\s\v\pZ\x85]+|[\s\v\pZ\x85]+$', '', 'g') AS note,
            coalesce(status, 'open') AS status, next_follow_up, submitted_at AS created_at
     FROM form_entries
     WHERE form = 'followup'

@@ -30,12 +30,11 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
     with _folder_lock:
         current = context.getCheckpointDir()
-        if configured and not (current and _lies_in(current, configured)):
-            context.setCheckpointDir(configured)
-        elif not current:
-            if not context.master.startswith("local"):
-                raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-            context.setCheckpointDir(tempfile.mkdtemp(prefix="barriolens-"))
+        if current and (not configured or _lies_in(current, configured)):
+            return current
+        if not configured and not context.master.startswith("local"):
+            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="barriolens-"))
         return context.getCheckpointDir()
 
 
@@ -48,21 +47,29 @@ def new_run_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/run-{uuid.uuid4().hex}"
 
 
-def parallelism(spark: SparkSession) -> int:
-    """How many partitions keep the cluster busy, for work that is heavy although its input is small."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into the shared folder, where it outlives any executor."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
 
 
-def checkpoint_and_measure(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Checkpoint ``frame`` and take the named aggregates of its rows in the same pass."""
+def scratch_table(frame: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as a Parquet table. Use this in loops.
+
+    A checkpoint inherits the size estimate of its plan. Joins multiply estimates, so in a loop the number
+    soon has millions of digits and planning stalls. A table's size is simply that of its files.
+    """
+    path = f"{shared_folder(frame.sparkSession)}/table-{uuid.uuid4().hex}"
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def checkpoint_and_measure(
+    frame: DataFrame, save: Callable[[DataFrame], DataFrame] = checkpoint, **aggregates: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Save ``frame`` and take the named aggregates of its rows in the same pass."""
     observation = Observation()
-    saved = checkpoint(frame.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
+    saved = save(frame.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
     return saved, observation.get
 
 

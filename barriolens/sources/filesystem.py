@@ -19,12 +19,19 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._files.exists(self._at(name))
 
+    def is_file(self, name: str) -> bool:
+        return self._files.isFile(self._at(name))
+
     def names_in(self, name: str = ".") -> list[str]:
         """The sorted entries of a subfolder; none if it does not exist."""
         if not self.exists(name):
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._at(name)))
 
+    def size_of(self, name: str) -> int:
+        """The bytes in a file, or in all files under a folder."""
+        return self._files.getContentSummary(self._at(name)).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._at(name))
         try:
@@ -32,6 +39,15 @@ class Folder:
         finally:
             stream.close()
 
+    def ends_with(self, name: str, ending: bytes) -> bool:
+        """Whether a file's last bytes are these. Only those are read."""
+        stream = self._files.open(self._at(name))
+        try:
+            stream.seek(max(0, self.size_of(name) - len(ending)))
+            return bytes(stream.readAllBytes()) == ending
+        finally:
+            stream.close()
+
     def write_text(self, name: str, text: str) -> None:
         """Create a file; an existing one is an error."""
         stream = self._files.create(self._at(name), False)

@@ -92,7 +92,11 @@ def partitioned_csv(partitions: DataFrame) -> FileFormat:
     keys = partitions.columns
 
     def write(frame: DataFrame, path: str) -> None:
-        _csv_writer(frame).partitionBy(*keys).csv(path)
+        if partitions.isEmpty():
+            return CSV.write(frame.drop(*keys), path)
+        # Ranges keep a small partition in one file, and split a large one over several tasks.
+        tasks = frame.sparkSession.sparkContext.defaultParallelism
+        _csv_writer(frame.repartitionByRange(tasks, *keys, frame.columns[0])).partitionBy(*keys).csv(path)
         names = [F.lit(name).alias(name) for name in frame.columns if name not in keys]
         unused = partitions.distinct().join(frame.select(*keys).distinct(), keys, "left_anti")
         unused.select(*keys, *names).write.partitionBy(*keys).csv(path, mode="append", lineSep="\n")

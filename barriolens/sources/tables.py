@@ -11,20 +11,35 @@ from barriolens.schemas import TABLES
 from barriolens.sources.filesystem import Folder
 from barriolens.sources.warehouse import Output, Warehouse
 
+PARQUET_ENDING = b"PAR1"
+
+# The table sizes at which spreading the rows over the cores is worth a shuffle.
+SPREAD_BYTES = range(1 << 20, 48 << 20)
+
 
 class TableError(RuntimeError):
     """A stored table could not be opened; ``__cause__`` says why."""
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table that jobs have published under ``data_dir``, or else ``<data_dir>/<name>.parquet``."""
-    published = Warehouse(spark, data_dir)
+def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
+    """The table that jobs have published under ``data_dir``, or else ``<data_dir>/<name>.parquet``.
+
+    Ask for ``spread`` before heavy work on each row. A table so small that it may be a single row group,
+    and so be read by a single task, is then dealt out to all cores. A large one is never shuffled.
+    """
+    published, folder, file = Warehouse(spark, data_dir), Folder(spark, data_dir), f"{name}.parquet"
     try:
         if name in published.names:
             return published.read(name)
-        return spark.read.schema(TABLES[name]).parquet(f"{published.root}/{name}.parquet")
-    except AnalysisException as error:
-        raise TableError(f"Could not open the table {name} in {data_dir}: {error.getMessage()}") from error
+        rows = spark.read.schema(TABLES[name]).parquet(f"{folder.path}/{file}")
+        # With a given schema Spark opens nothing until the job runs; a cut-off file can be told at once.
+        if folder.is_file(file) and not folder.ends_with(file, PARQUET_ENDING):
+            raise ValueError(f"{folder.path}/{file} is not a Parquet file.")
+    except (AnalysisException, ValueError) as error:
+        raise TableError(f"Could not open the table {name} in {data_dir}: {error}") from error
+    if spread and folder.size_of(file) in SPREAD_BYTES:
+        return rows.repartition(spark.sparkContext.defaultParallelism, TABLES[name].names[0])
+    return rows
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -49,9 +64,9 @@ class Workspace(Warehouse):
             return True
         return name in TABLES and Folder(self._spark, self._data_dir).exists(f"{name}.parquet")
 
-    def table(self, name: str) -> DataFrame:
+    def table(self, name: str, *, spread: bool = False) -> DataFrame:
         """The current rows of a table that must exist."""
-        return self.read(name) if name in self.names else read_table(self._spark, self._data_dir, name)
+        return self.read(name) if name in self.names else read_table(self._spark, self._data_dir, name, spread=spread)
 
     def table_or_empty(self, name: str, schema: StructType | None = None) -> DataFrame:
         """The current rows of a table that the job creates when it is missing."""

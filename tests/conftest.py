@@ -1,14 +1,18 @@
 from __future__ import annotations
 
 import os
+import re
 from pathlib import Path
 
 import pytest
 
 from barriolens.session import build_session
+from barriolens.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
 from tests.support import write_tables
 
+UNSCALABLE = re.compile(r"CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas|InArrow|\bpercentile\(")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -16,7 +20,9 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "2g",
+            "spark.driver.extraJavaOptions": "-Xms2g -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            "spark.buffer.pageSize": "1m",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         },
@@ -56,6 +62,7 @@ def any_dir(request, configure) -> str:
     """Each set of tables in turn. The awkward one also gets many tasks and a zone with daylight saving."""
     if request.param == "awkward":
         request.getfixturevalue("many_tasks")
+        request.getfixturevalue("scalable_plans")
         configure({"spark.sql.session.timeZone": "America/Chicago"})
     return request.getfixturevalue(f"{request.param}_dir")
 
@@ -77,7 +84,7 @@ def configure(spark):
             spark.conf.set(name, value)
 
     yield change
-    for name, value in before.items():
+    for name, value in reversed(before.items()):
         if value is None:
             spark.conf.unset(name)
         else:
@@ -90,3 +97,22 @@ def many_tasks(configure):
     configure(
         {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     )
+
+
+@pytest.fixture
+def scalable_plans(spark, monkeypatch):
+    """Fails the test if anything that is checkpointed, published or collected has a step that cannot scale."""
+
+    def watch(owner, method, frames_of):
+        original = getattr(owner, method)
+
+        def checked(*arguments, **options):
+            for rows in frames_of(*arguments):
+                assert not UNSCALABLE.findall(rows._jdf.queryExecution().executedPlan().toString())
+            return original(*arguments, **options)
+
+        monkeypatch.setattr(owner, method, checked)
+
+    for method in ("checkpoint", "collect"):
+        watch(type(spark.range(0)), method, lambda rows: [rows])
+    watch(Warehouse, "publish", lambda _, *outputs: [output.rows for output in outputs])

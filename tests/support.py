@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import csv
+import io
 import math
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from decimal import Decimal
 from pathlib import Path
 
@@ -71,6 +73,12 @@ def csv_lines(file: Path, encoding: str = "utf-8") -> list[list[str]]:
         return list(csv.reader(text))
 
 
+def executed_plan(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
 def run_sql(sql: str, data_dir: str) -> list[Row]:
     with duckdb.connect() as connection:
         for name in TABLES:
