@@ -8,7 +8,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from barriolens.functions.text import column
+from barriolens.functions.columns import column
 
 
 def moment(value: date | datetime) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from barriolens.functions.text import column
+from barriolens.functions.columns import column
 
 # A change of at most this many percent, either way, counts as stable.
 STABLE_PERCENT = 5

@@ -8,9 +8,10 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barriolens.functions.columns import labels_where
 from barriolens.functions.dates import day_of
 from barriolens.functions.listings import listing_text
-from barriolens.functions.text import WHITE_SPACE, labels_where, or_empty
+from barriolens.functions.text import WHITE_SPACE, or_empty
 from barriolens.operators.graphs import follow_links
 from barriolens.operators.joins import broadcast_if_small, join_null_safe
 from barriolens.operators.ordering import first_per_key, max_before, slice_in_order, with_measures

@@ -10,9 +10,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barriolens.functions.columns import lookup
 from barriolens.functions.numbers import ratio
 from barriolens.functions.posts import post_text
-from barriolens.functions.text import label_of, lookup, words
+from barriolens.functions.text import label_of, words
 
 # The sources' labels and the classes that they stand for.
 INTENT_CLASSES = {"compra": "buy", "venta": "sell", "renta": "rent", "financiamiento": "finance", "legal": "legal"}

@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barriolens.functions import posts as post
+from barriolens.functions.columns import all_of, lookup
 from barriolens.functions.dates import Period, time_text
 from barriolens.functions.numbers import half_even_quotient, percent
-from barriolens.functions.text import WHITE_SPACE, all_of, first_filled, lookup
+from barriolens.functions.text import WHITE_SPACE, first_filled
 from barriolens.operators.ordering import number_rows, page_number, page_of, top_rows
 
 SORTS = ("recent", "engagement", "location")

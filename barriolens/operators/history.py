@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barriolens.functions.columns import labels_where
 from barriolens.functions.dates import Period
 from barriolens.functions.listings import status_label
 from barriolens.functions.numbers import growth_percent
-from barriolens.functions.text import labels_where
 from barriolens.operators.ordering import (
     group_sum,
     next_row,

@@ -9,8 +9,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barriolens.functions.columns import any_of, labels_where
 from barriolens.functions.numbers import percent
-from barriolens.functions.text import any_of, has_text, labels_where
+from barriolens.functions.text import has_text
 from barriolens.operators.joins import broadcast_if_small
 from barriolens.schemas import LIST, TEXT
 

@@ -64,4 +64,4 @@ def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
 
 def unseen(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key is not stored yet. Repeats of a stored key are folded before the shuffle."""
-    return rows.join(stored.select(*keys).distinct(), list(keys), "left_anti").select(*rows.columns)
+    return rows.join(stored.select(*keys).distinct(), list(keys), "left_anti").selectExpr(*rows.columns)

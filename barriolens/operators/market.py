@@ -9,14 +9,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barriolens.functions.columns import all_of, labels_where, lookup
 from barriolens.functions.dates import day_of, week_of
 from barriolens.functions.listings import PRICE_BANDS, needs_legal_review, price_band
 from barriolens.functions.numbers import mean, ratio, rounded_mean, rounded_quotient, whole
-from barriolens.functions.text import all_of, equals_ignoring_case, labels_where, lookup, or_empty
+from barriolens.functions.text import equals_ignoring_case, first_filled
 from barriolens.operators.grouping import grouped_by_each
 from barriolens.operators.joins import join_null_safe
 from barriolens.operators.ordering import number_rows, page_number, page_of, top_rows
 from barriolens.operators.quantiles import exact_quantiles
+from barriolens.runtime import checkpoint
 from barriolens.schemas import AREA_KEY, LISTING_FIELDS, MONEY, TIME
 
 PAGE_SIZE = 50
@@ -191,21 +193,28 @@ def approx_quartiles(listings: DataFrame, accuracy: int = 1000) -> DataFrame:
     )
 
 
-def listing_summary(listings: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _cells(listings: DataFrame, *choices: Column) -> DataFrame:
+    """The listings reduced to one row per price and ``choices``, before any filter multiplies them."""
+    counts = (F.count("*").alias("listings"), F.count_if(needs_legal_review()).alias("unreviewed"))
+    return checkpoint(listings.groupBy("price", *choices).agg(*counts))
+
+
+def _summary(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group: its listings, those that need legal review, and the exact median price."""
-    counts = listings.groupBy(*keys).agg(
-        F.count("*").alias("total_count"), F.count_if("needs_review").alias("legal_review_count")
+    counts = cells.groupBy(*keys).agg(
+        F.sum("listings").alias("total_count"), F.sum("unreviewed").alias("legal_review_count")
     )
-    return join_null_safe(counts, exact_quantiles(listings, keys, "price", median_price=0.5), keys, "left")
+    return join_null_safe(counts, exact_quantiles(cells, keys, "price", "listings", median_price=0.5), keys, "left")
 
 
-def summary_per_filter(listings: DataFrame, filters: Mapping[str, ListingFilter]) -> DataFrame:
-    """The summary and page count under each named filter, also one that nothing passes."""
-    passed = labels_where({name: choice.condition() for name, choice in filters.items()})
-    rows = listings.withColumn("needs_review", needs_legal_review()).withColumn("price_filter", F.explode(passed))
-    names = listings.sparkSession.tvf.explode(F.lit(list(filters))).toDF("price_filter")
+def summary_per_preset(listings: DataFrame) -> DataFrame:
+    """The summary and page count under each price preset, also one that nothing passes."""
+    passed = labels_where({name: preset.condition() for name, preset in PRICE_PRESETS.items()})
+    summaries = _summary(_cells(listings).withColumn("price_filter", F.explode(passed)), ["price_filter"])
     return (
-        names.join(listing_summary(rows, ["price_filter"]), "price_filter", "left")
+        listings.sparkSession.tvf.explode(F.lit(list(PRICE_PRESETS)))
+        .toDF("price_filter")
+        .join(summaries, "price_filter", "left")
         .fillna(0, ["total_count", "legal_review_count"])
         .withColumn("page_count", F.greatest(F.ceil(F.col("total_count") / PAGE_SIZE), F.lit(1)))
     )
@@ -213,16 +222,12 @@ def summary_per_filter(listings: DataFrame, filters: Mapping[str, ListingFilter]
 
 def summary_cube(listings: DataFrame) -> DataFrame:
     """The summary for every filter combination that a listing passes; null stands for an unset filter."""
-    choices = {name: F.array_remove(F.array(F.lower(or_empty(name))), "") for name in FACETS}
-    choices["price_band"] = labels_where({label: band.condition() for label, band in BAND_FILTERS.items()})
-    rows = listings.select(
-        "price",
-        needs_legal_review().alias("needs_review"),
-        *(values.alias(name) for name, values in choices.items()),
-    )
-    for name in choices:
-        rows = rows.withColumn(name, F.explode(F.array_append(name, F.lit(None).cast("string"))))
-    return listing_summary(rows, list(choices))
+    band = F.get(labels_where({label: band.condition() for label, band in BAND_FILTERS.items()}), 0)
+    cells = _cells(listings, *(F.lower(first_filled(name)).alias(name) for name in FACETS), band.alias("price_band"))
+    filters = [*FACETS, "price_band"]
+    for name in filters:
+        cells = cells.withColumn(name, F.expr(f"explode(IF({name} IS NULL, array({name}), array({name}, NULL)))"))
+    return _summary(cells, filters)
 
 
 def with_priority_score(listings: DataFrame, source_points: Mapping[str, int] = SOURCE_POINTS) -> DataFrame:

@@ -8,7 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barriolens.operators.joins import checkpoint_and_weigh
+from barriolens.functions.columns import row_of
+from barriolens.operators.joins import checkpoint_and_weigh, unseen
 from barriolens.operators.ordering import Order, number_rows
 from barriolens.schemas import LISTING_FIELDS, LISTING_KEY, POST_KEY, TABLES
 
@@ -21,13 +22,9 @@ class MergeRule:
     keys: tuple[str, ...]
     overwritten: tuple[str, ...]
 
-    @property
-    def columns(self) -> list[str]:
-        return TABLES[self.table].fieldNames()
-
     @property
     def kept(self) -> list[str]:
-        return [name for name in self.columns if name not in ("id", *self.keys, *self.overwritten)]
+        return [name for name in TABLES[self.table].names if name not in ("id", *self.keys, *self.overwritten)]
 
 
 LISTING_MERGE = MergeRule(
@@ -71,10 +68,10 @@ def with_unused_ids(rows: DataFrame, stored: DataFrame, order: Order) -> DataFra
 
 def net_changes(rows: DataFrame, rule: MergeRule, order: Sequence[str]) -> DataFrame:
     """One row per key: kept columns from its first row in ``order``, overwritten ones from its last."""
-    sequence = F.struct(*order)
+    sequence = row_of(order)
     folded = rows.groupBy(*rule.keys).agg(
-        F.min_by(F.struct(*rule.kept), sequence).alias("_first"),
-        F.max_by(F.struct(*rule.overwritten), sequence).alias("_last"),
+        F.min_by(row_of(rule.kept), sequence).alias("_first"),
+        F.max_by(row_of(rule.overwritten), sequence).alias("_last"),
     )
     return folded.select(*rule.keys, "_first.*", "_last.*")
 
@@ -88,7 +85,7 @@ def apply_changes(
     so that a small batch can be broadcast and the stored rows need no shuffle.
     """
     changes, is_small = checkpoint_and_weigh(changes)
-    updates = (F.broadcast(changes) if is_small else changes).select(*keys, F.struct(*overwritten).alias("_new"))
+    updates = (F.broadcast(changes) if is_small else changes).select(*keys, row_of(overwritten).alias("_new"))
     current = [
         f"IF(_new IS NULL, {name}, _new.{name}) AS {name}" if name in overwritten else name
         for name in stored.columns
@@ -96,8 +93,7 @@ def apply_changes(
     existing = stored.join(updates, list(keys), "left").selectExpr(
         *current, "IF(_new IS NULL, 'kept', 'updated') AS outcome"
     )
-    matched = stored.select(*keys).join(updates, list(keys), "left_semi")
-    inserted = changes.join(matched, list(keys), "left_anti")
+    inserted = unseen(changes, stored.join(updates, list(keys), "left_semi"), keys)
     if "id" in stored.columns:
         inserted = with_unused_ids(inserted, stored, keys)
     return existing.unionByName(inserted.withColumn("outcome", F.lit("inserted")))
@@ -106,4 +102,4 @@ def apply_changes(
 def upsert(stored: DataFrame, rows: DataFrame, rule: MergeRule, order: Sequence[str]) -> DataFrame:
     """Merge ``rows`` into ``stored`` in ``order``. ``outcome`` is 'inserted', 'updated' or 'kept'."""
     changes = net_changes(rows, rule, order)
-    return apply_changes(stored.select(*rule.columns), changes, rule.keys, rule.overwritten)
+    return apply_changes(stored, changes, rule.keys, rule.overwritten)

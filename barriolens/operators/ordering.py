@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from barriolens.functions.text import column
+from barriolens.functions.columns import column, row_of
 from barriolens.operators.joins import attach, join_null_safe
 from barriolens.runtime import checkpoint_and_measure
 
@@ -60,12 +60,15 @@ def _whole(window: WindowSpec) -> WindowSpec:
 
 def number_rows(rows: DataFrame, order: Order, keys: Sequence[str] = (), name: str = "row_no") -> DataFrame:
     """Number the rows from 1, within each group of ``keys`` or over the whole frame."""
-    sliced, _ = _sorted_slices(rows, keys, order)
-    parts = sliced.groupBy(SLICE, *keys).agg(F.count("*").alias("_rows"), F.min(POSITION).alias("_first"))
-    earlier = F.sum("_rows").over(_before(Window.partitionBy(*keys).orderBy(SLICE)))
-    shift = F.coalesce(earlier, F.lit(0)) + 1 - F.col("_first")
-    shifted = attach(sliced, parts.select(SLICE, *keys, shift.alias("_shift")), [SLICE, *keys])
-    return shifted.select((F.col(POSITION) + F.col("_shift")).alias(name), *rows.columns)
+    sliced, slices = _sorted_slices(rows, keys, order)
+    if keys or slices > 1:
+        parts = sliced.groupBy(SLICE, *keys).agg(F.count("*").alias("_rows"), F.min(POSITION).alias("_first"))
+        earlier = F.sum("_rows").over(_before(Window.partitionBy(*keys).orderBy(SLICE)))
+        shift = F.coalesce(earlier, F.lit(0)) + 1 - F.col("_first")
+        shifted = attach(sliced, parts.select(SLICE, *keys, shift.alias("_shift")), [SLICE, *keys])
+    else:
+        shifted = sliced.withColumn("_shift", F.lit(1))
+    return shifted.selectExpr(f"{POSITION} + _shift AS {name}", f"* EXCEPT ({SLICE}, {POSITION}, {MAY_SPAN}, _shift)")
 
 
 def top_rows(rows: DataFrame, order: Order, limit: int) -> DataFrame:
@@ -90,11 +93,10 @@ def page_number(page_size: int) -> Column:
     return F.expr(f"(row_no - 1) div {page_size:d} + 1")
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The least row of each key by the ascending ``order``, chosen before the shuffle as well as after."""
     others = [name for name in rows.columns if name not in keys]
-    first = rows.groupBy(*keys).agg(F.min_by(F.struct(*others), F.struct(*order)).alias("_row"))
-    return first.select(*keys, "_row.*")
+    return rows.groupBy(*keys).agg(F.min_by(row_of(others), row_of(order)).alias("_row")).select(*keys, "_row.*")
 
 
 def best_per_key(rows: DataFrame, keys: Sequence[str], order: Order, limit: int) -> DataFrame:

@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barriolens.functions import posts as post
+from barriolens.functions.columns import any_of, labels_where
 from barriolens.functions.dates import Period
 from barriolens.functions.listings import PRICE_BANDS, days_listed, is_located, price_band, stated_price
 from barriolens.functions.numbers import percent, ratio, rounded_mean
-from barriolens.functions.text import any_of, has_text, labels_where, lexicon_hits
+from barriolens.functions.text import has_text, lexicon_hits
 from barriolens.operators.graphs import connected_components
 from barriolens.operators.joins import attach
 from barriolens.operators.quantiles import exact_quantiles, histogram_quantiles

@@ -8,9 +8,10 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barriolens.functions.columns import labels_where
 from barriolens.functions.dates import moment
 from barriolens.functions.numbers import quotient, ratio
-from barriolens.functions.text import has_text, labels_where
+from barriolens.functions.text import has_text
 from barriolens.operators.joins import attach
 from barriolens.operators.ordering import with_range_sums
 from barriolens.operators.quantiles import exact_quantiles

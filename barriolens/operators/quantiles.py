@@ -11,22 +11,25 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barriolens.functions.text import any_of, column
+from barriolens.functions.columns import any_of, column
 from barriolens.operators.joins import attach
 
 # A bucket is 0.4 percent of its value wide. Every amount of money falls into one of 19,000.
 BUCKETS_PER_LOG_UNIT = 256
 
 
-def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: Column | str, **wanted: float) -> DataFrame:
+def exact_quantiles(
+    rows: DataFrame, keys: Sequence[str], value: Column | str, copies: str | None = None, **wanted: float
+) -> DataFrame:
     """One row per group with the ``wanted`` quantiles of ``value``, for example ``median_price=0.5``.
 
     This selects instead of sorting. A histogram on a logarithmic scale tells which narrow buckets hold
-    the wanted places, and only the distinct values of those buckets are put in order.
+    the wanted places, and only the distinct values of those buckets are put in order. For rows that
+    are already aggregated, ``copies`` names the column that says how often each one counts.
     """
     number = F.col("_value").cast("double")
     bucket = F.floor(F.signum(number) * F.log1p(F.abs(number)) * BUCKETS_PER_LOG_UNIT)
-    values = _values(rows, keys, value).withColumn("_bucket", bucket)
+    values = _values(rows, keys, value, copies).withColumn("_bucket", bucket)
     cell = [*keys, "_bucket"]
 
     histogram = _histogram(values, keys, "_bucket")
@@ -34,7 +37,7 @@ def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: Column | str, *
     counts = (
         attach(values, targets.drop("_count"), cell)
         .groupBy(*cell, "_bucket_start", "_total", "_value")
-        .agg(F.count("*").alias("_count"))
+        .agg(F.sum("_copies").alias("_count"))
         .withColumn("_below", F.col("_bucket_start") + _count_below(cell, "_value"))
     )
     return _interpolate(counts, keys, wanted)
@@ -47,13 +50,14 @@ def histogram_quantiles(
     return _interpolate(_histogram(_values(rows, keys, value), keys, "_value"), keys, wanted)
 
 
-def _values(rows: DataFrame, keys: Sequence[str], value: Column | str) -> DataFrame:
-    return rows.select(*keys, column(value).alias("_value")).where(F.col("_value").isNotNull())
+def _values(rows: DataFrame, keys: Sequence[str], value: Column | str, copies: str | None = None) -> DataFrame:
+    counted = (F.col(copies) if copies else F.lit(1)).alias("_copies")
+    return rows.select(*keys, column(value).alias("_value"), counted).where("_value IS NOT NULL")
 
 
 def _histogram(values: DataFrame, keys: Sequence[str], step: str) -> DataFrame:
     """Per group and ``step``: how many values it holds, how many lie below it, and the group's total."""
-    counts = values.groupBy(*keys, step).agg(F.count("*").alias("_count"))
+    counts = values.groupBy(*keys, step).agg(F.sum("_copies").alias("_count"))
     total = F.sum("_count").over(Window.partitionBy(*keys))
     return counts.withColumns({"_below": _count_below(keys, step), "_total": total})
 

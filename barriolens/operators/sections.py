@@ -17,6 +17,14 @@ from barriolens.operators.community import DiscussionFilter
 
 TREND_DAYS = 90
 SENTIMENT_DAYS = 30
+INSIGHT_DAYS = 7
+
+# How each kind of signal is put into words, from its subject and its figure.
+INSIGHT_WORDINGS = {
+    "trend": "Mentions of %s grew by %.0f%%.",
+    "sentiment_shift": "The share of positive posts in %s moved by %+.1f points.",
+    "content_gap": "Unanswered questions about %s: %.0f.",
+}
 
 PREVIEW_ROWS = 30
 PREVIEW_CHARACTERS = 240
@@ -96,7 +104,27 @@ def _neighborhoods(scope: _Scope) -> Section:
     return Section(rows, [F.desc("mentions"), "neighborhood"])
 
 
-_SECTIONS = {
+def _insights(scope: _Scope) -> Section:
+    period = scope.last(INSIGHT_DAYS)
+    kind = F.col("signal_type")
+    wordings = (
+        F.when(kind == name, F.format_string(text, "subject", "metric")) for name, text in INSIGHT_WORDINGS.items()
+    )
+    rows = trends.insight_signals(scope.posts, period).select(
+        F.concat_ws(":", kind, "subject").alias("id"),
+        kind.alias("type"),
+        F.col("subject").alias("title"),
+        F.coalesce(*wordings).alias("description"),
+        F.lit("").alias("opportunity"),
+        "metric",
+        F.lit("").alias("action"),
+        F.lit(f"{period.days} days before {period.end}").alias("period"),
+        F.lit("community_content").alias("source_reference"),
+    )
+    return Section(rows, ["type", F.abs("metric").desc(), "id"], "metric")
+
+
+_BUNDLED = {
     "Trending Questions": _questions,
     "Sources": _sources,
     "Topics": _topics,
@@ -106,18 +134,19 @@ _SECTIONS = {
     "Trends": _trends,
     "Neighborhoods": _neighborhoods,
 }
+_SECTIONS = _BUNDLED | {"Insights": _insights}
 
 
 def analytics_section(name: str, posts: DataFrame, chosen: DiscussionFilter, exported_at: datetime) -> Section:
-    """One of the eight sections. ``chosen`` narrows only the discussions."""
+    """One of the eight bundled sections, or the insights. ``chosen`` narrows only the discussions."""
     if name not in _SECTIONS:
         raise ValueError(f"The section must be one of {', '.join(_SECTIONS)}.")
     return _SECTIONS[name](_Scope(posts, chosen, exported_at.date()))
 
 
 def analytics_sections(posts: DataFrame, chosen: DiscussionFilter, exported_at: datetime) -> dict[str, Section]:
-    """All eight sections by name, over the same files of ``posts``."""
-    return {name: analytics_section(name, posts, chosen, exported_at) for name in _SECTIONS}
+    """The eight bundled sections by name, over the same files of ``posts``."""
+    return {name: analytics_section(name, posts, chosen, exported_at) for name in _BUNDLED}
 
 
 def executive_summary(posts: DataFrame, chosen: DiscussionFilter, exported_at: datetime) -> Section:

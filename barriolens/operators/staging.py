@@ -103,7 +103,7 @@ def reject_unknown_sources(posts: DataFrame, registry: DataFrame) -> DataFrame:
     """Add the problem 'unknown_source' to posts whose source key the registry lacks."""
     known = broadcast_if_small(registry.select("source_key", F.lit(True).alias("_known")).distinct())
     marked = posts.join(known, "source_key", "left")
-    return _flag(marked, "source_key", "unknown_source", F.col("_known").isNull()).select(*posts.columns)
+    return _flag(marked, "source_key", "unknown_source", F.col("_known").isNull()).drop("_known")
 
 
 def validate_listings(staged_files: DataFrame) -> DataFrame:

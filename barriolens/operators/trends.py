@@ -9,10 +9,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barriolens.functions import posts as post
+from barriolens.functions.columns import labels_where
 from barriolens.functions.dates import Period, day_of, moment, week_of
 from barriolens.functions.listings import is_located
 from barriolens.functions.numbers import direction, growth_percent, mean, percent, whole
-from barriolens.functions.text import first_filled, has_phrase, has_text, labels_where
+from barriolens.functions.text import first_filled, has_phrase, has_text
 from barriolens.operators.grouping import grouped_by_each
 from barriolens.operators.joins import unseen
 from barriolens.operators.ordering import number_rows, top_rows

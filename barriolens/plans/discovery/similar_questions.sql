@@ -4,12 +4,11 @@ WITH questions AS (
         SELECT DISTINCT lower(regexp_replace(title, '^[\s\v\pZ\x85]+|[\s\v\pZ\x85]+$', '', 'g')) AS question
         FROM community_content
     )
-), uses AS (
-    SELECT question, len(words) AS size, unnest(words) AS word FROM questions
+    WHERE len(words) > 0
 ), pairs AS (
-    SELECT a.question, b.question AS similar_question, count(*) / (a.size + b.size - count(*)) AS similarity
-    FROM uses a JOIN uses b ON a.word = b.word AND a.question <> b.question
-    GROUP BY a.question, b.question, a.size, b.size
+    SELECT a.question, b.question AS similar_question, len(list_intersect(a.words, b.words)) AS shared,
+           shared / (len(a.words) + len(b.words) - shared) AS similarity
+    FROM questions a JOIN questions b ON a.question <> b.question
 )
 SELECT question, similar_question,
        row_number() OVER (PARTITION BY question ORDER BY similarity DESC, similar_question)::INT AS row_no,

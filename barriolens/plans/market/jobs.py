@@ -87,7 +87,7 @@ def listing_overview(
 ) -> DataFrame:
     """Count the chosen listings and those needing legal review, with their median, for each price preset."""
     chosen = ListingFilter(state, property_type, source_name, min_price, max_price)
-    return market.summary_per_filter(_listings(spark, data_dir, chosen), market.PRICE_PRESETS)
+    return market.summary_per_preset(_listings(spark, data_dir, chosen))
 
 
 def overview_all_filters(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:

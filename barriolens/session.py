@@ -21,6 +21,8 @@ SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # The ICU case tables take seconds to load in every JVM; the JVM's own serve Spanish equally well.
     "spark.sql.icu.caseMappings.enabled": "false",
+    # A job has more generated classes than the default cache holds, so streams would recompile each batch.
+    "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the Python call site of every column expression multiplies the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -30,7 +30,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool =
     published, folder, file = Warehouse(spark, data_dir), Folder(spark, data_dir), f"{name}.parquet"
     try:
         if name in published.names:
-            return published.read(name)
+            return _published_table(published, name)
         rows = spark.read.schema(TABLES[name]).parquet(f"{folder.path}/{file}")
         # With a given schema Spark opens nothing until the job runs; a cut-off file can be told at once.
         if folder.is_file(file) and not folder.ends_with(file, PARQUET_ENDING):
@@ -42,6 +42,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool =
     return rows
 
 
+def _published_table(published: Warehouse, name: str) -> DataFrame:
+    """A published table without any bookkeeping columns that a stream keeps in it."""
+    rows = published.read(name)
+    return rows.to(TABLES[name]) if name in TABLES else rows
+
+
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame without rows that the optimiser knows to be empty, so that joins with it cost nothing."""
     nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema]
@@ -66,7 +72,9 @@ class Workspace(Warehouse):
 
     def table(self, name: str, *, spread: bool = False) -> DataFrame:
         """The current rows of a table that must exist."""
-        return self.read(name) if name in self.names else read_table(self._spark, self._data_dir, name, spread=spread)
+        if name in self.names:
+            return _published_table(self, name)
+        return read_table(self._spark, self._data_dir, name, spread=spread)
 
     def table_or_empty(self, name: str, schema: StructType | None = None) -> DataFrame:
         """The current rows of a table that the job creates when it is missing."""

@@ -6,46 +6,44 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from barriolens.functions.columns import row_of
 from barriolens.operators.merging import LISTING_MERGE, POST_MERGE, MergeRule, apply_changes
 from barriolens.operators.normalizing import DELIVERY_ORDER, STANDARD_RULES, IngestOptions, ingest
 from barriolens.operators.registry import parse_registry
 from barriolens.runtime import run_together
-from barriolens.schemas import ID, TABLES, TIME, TOTAL
+from barriolens.schemas import TABLES
 from barriolens.sources.tables import Workspace, empty_table
 from barriolens.sources.warehouse import Output
 from barriolens.streaming.runner import CATCH_UP, Pace, run_stream, stream_table
 
-_DELIVERY = T.StructType().add("delivered_at", TIME).add("delivery_id", ID)
-
-# Each row remembers which deliveries its values came from, so a late delivery still finds its place.
-_PROVENANCE = T.StructType().add("deliveries", TOTAL).add("first_delivery", _DELIVERY).add("last_delivery", _DELIVERY)
-
-
-def _table_name(rule: MergeRule) -> str:
-    return f"ingested_{rule.table}"
+_NO_DELIVERY = "struct(CAST(NULL AS TIMESTAMP_NTZ) AS delivered_at, CAST(NULL AS BIGINT) AS delivery_id)"
 
 
 def _current(spark: SparkSession, tables: Workspace, rule: MergeRule) -> DataFrame:
-    if _table_name(rule) in tables.names:
-        return tables.read(_table_name(rule))
-    return empty_table(spark, T.StructType([*TABLES[rule.table], *_PROVENANCE]))
+    """The published table, with the deliveries that each row's values came from.
+
+    With those, a late delivery still finds its place. Rows from a batch load precede all deliveries.
+    """
+    rows = tables.read(rule.table) if rule.table in tables.names else empty_table(spark, TABLES[rule.table])
+    if "deliveries" in rows.columns:
+        return rows
+    ends = (f"{_NO_DELIVERY} AS {end}_delivery" for end in ("first", "last"))
+    return rows.selectExpr("*", "0L AS deliveries", *ends)
 
 
 def merge_deliveries(stored: DataFrame, survivors: DataFrame, rule: MergeRule) -> DataFrame:
     """The table after some more deliveries. The result does not depend on the order in which they come."""
     delivery = F.struct(*DELIVERY_ORDER)
-    columns = stored.drop("id").columns
     arrived = survivors.withColumns({"deliveries": F.lit(1), "first_delivery": delivery, "last_delivery": delivery})
-    touched = stored.join(survivors.select(*rule.keys).distinct(), list(rule.keys), "left_semi")
+    touched = stored.drop("id").join(survivors.select(*rule.keys).distinct(), list(rule.keys), "left_semi")
     changes = (
-        arrived.select(columns)
-        .union(touched.select(columns))
+        arrived.selectExpr(*touched.columns)
+        .union(touched)
         .groupBy(*rule.keys)
         .agg(
-            F.min_by(F.struct(*rule.kept, "first_delivery"), "first_delivery").alias("first"),
-            F.max_by(F.struct(*rule.overwritten, "last_delivery"), "last_delivery").alias("last"),
+            F.min_by(row_of([*rule.kept, "first_delivery"]), "first_delivery").alias("first"),
+            F.max_by(row_of([*rule.overwritten, "last_delivery"]), "last_delivery").alias("last"),
             F.sum("deliveries").alias("deliveries"),
         )
         .select(*rule.keys, "first.*", "last.*", "deliveries")
@@ -69,13 +67,13 @@ def incremental_ingest(
     tables = Workspace(spark, data_dir, output_dir)
 
     def merge(survivors: DataFrame, rule: MergeRule) -> Output:
-        return Output(_table_name(rule), merge_deliveries(_current(spark, tables, rule), survivors, rule))
+        return Output(rule.table, merge_deliveries(_current(spark, tables, rule), survivors, rule))
 
     def outputs_of(raw_files: DataFrame) -> list[Output]:
         ingestion = ingest(raw_files, parse_registry(tables.table("registry_files")), options)
         posts = ingestion.posts().withColumn("created_at", F.col("delivered_at"))
         merges = [partial(merge, ingestion.listings(), LISTING_MERGE), partial(merge, posts, POST_MERGE)]
-        return [*run_together(spark, merges), Output("ingestion_quarantine", ingestion.quarantine, append=True)]
+        return [*run_together(spark, merges), Output("quarantined_stream_records", ingestion.quarantine, append=True)]
 
     run_stream("ingest", stream_table(spark, data_dir, "raw_files", pace), tables, outputs_of, pace)
 

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import os
 import re
+from contextlib import ExitStack, contextmanager
 from pathlib import Path
 
 import pytest
@@ -11,6 +12,9 @@ from barriolens.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
 from tests.support import write_tables
 
+# Makes tiny inputs run as large ones do: over many partitions, and without broadcasts.
+MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 UNSCALABLE = re.compile(r"CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas|InArrow|\bpercentile\(")
 
 
@@ -20,11 +24,18 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "2g",
-            "spark.driver.extraJavaOptions": "-Xms2g -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
-            "spark.buffer.pageSize": "1m",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            # Thousands of tiny queries run faster in a small fixed heap and without checksum files.
+            "spark.driver.memory": "2g",
+            "spark.driver.extraJavaOptions": (
+                "-Xms2g -Xmn512m -XX:+UseParallelGC -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
+            ),
+            "spark.buffer.pageSize": "1m",
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+            "spark.shuffle.sort.bypassMergeThreshold": "1",
+            "spark.sql.ui.retainedExecutions": "10",
+            "spark.sql.ui.explainMode": "simple",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -58,13 +69,16 @@ def empty_dir(tmp_path_factory) -> str:
 
 
 @pytest.fixture(params=["sample", "awkward", "empty"])
-def any_dir(request, configure) -> str:
-    """Each set of tables in turn. The awkward one also gets many tasks and a zone with daylight saving."""
-    if request.param == "awkward":
-        request.getfixturevalue("many_tasks")
-        request.getfixturevalue("scalable_plans")
-        configure({"spark.sql.session.timeZone": "America/Chicago"})
-    return request.getfixturevalue(f"{request.param}_dir")
+def any_dir(request, spark):
+    """Each set of tables in turn.
+
+    The awkward one also runs on many tasks, in a time zone with daylight saving, and with its plans checked.
+    """
+    with ExitStack() as conditions:
+        if request.param == "awkward":
+            conditions.enter_context(settings(spark, MANY_TASKS | {"spark.sql.session.timeZone": "America/Chicago"}))
+            conditions.enter_context(scalable_plans_only(spark))
+        yield request.getfixturevalue(f"{request.param}_dir")
 
 
 @pytest.fixture
@@ -76,32 +90,30 @@ def out(tmp_path) -> str:
 @pytest.fixture
 def configure(spark):
     """Changes session settings for the length of one test."""
-    before = {}
-
-    def change(settings: dict[str, str]) -> None:
-        for name, value in settings.items():
-            before.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in reversed(before.items()):
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda values: changes.enter_context(settings(spark, values))
 
 
 @pytest.fixture
 def many_tasks(configure):
-    """Makes tiny inputs run as large ones do: over many partitions, and without automatic broadcasts."""
-    configure(
-        {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    )
+    configure(MANY_TASKS)
+
+
+@contextmanager
+def settings(spark, values: dict[str, str]):
+    before = {name: spark.conf.get(name) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in reversed(before.items()):
+            spark.conf.set(name, value)
 
 
-@pytest.fixture
-def scalable_plans(spark, monkeypatch):
-    """Fails the test if anything that is checkpointed, published or collected has a step that cannot scale."""
+@contextmanager
+def scalable_plans_only(spark):
+    """Fails on anything that is checkpointed, published or collected with a step that cannot scale."""
 
     def watch(owner, method, frames_of):
         original = getattr(owner, method)
@@ -111,8 +123,10 @@ def scalable_plans(spark, monkeypatch):
                 assert not UNSCALABLE.findall(rows._jdf.queryExecution().executedPlan().toString())
             return original(*arguments, **options)
 
-        monkeypatch.setattr(owner, method, checked)
+        patch.setattr(owner, method, checked)
 
-    for method in ("checkpoint", "collect"):
-        watch(type(spark.range(0)), method, lambda rows: [rows])
-    watch(Warehouse, "publish", lambda _, *outputs: [output.rows for output in outputs])
+    with pytest.MonkeyPatch.context() as patch:
+        for method in ("checkpoint", "collect"):
+            watch(type(spark.range(0)), method, lambda rows: [rows])
+        watch(Warehouse, "publish", lambda _, *outputs: [output.rows for output in outputs])
+        yield

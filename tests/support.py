@@ -80,7 +80,7 @@ def executed_plan(result: DataFrame) -> str:
 
 
 def run_sql(sql: str, data_dir: str) -> list[Row]:
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"threads": 2}) as connection:
         for name in TABLES:
             if (path := Path(data_dir, f"{name}.parquet")).exists():
                 connection.read_parquet(str(path)).create_view(name)

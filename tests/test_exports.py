@@ -129,3 +129,10 @@ def test_many_features_are_split_into_several_valid_collections(spark):
     collections = [json.loads(row.value) for row in places.feature_collections(features, 100, 30).collect()]
     assert len(collections) == 4
     assert sorted(feature["id"] for collection in collections for feature in collection["features"]) == list(range(100))
+
+
+def test_insights_are_exported_with_their_measured_figure(spark, tmp_path):
+    posts = [{"extracted_keywords": ["agua"], "published_at": datetime(2025, 6, day)} for day in (20, 25, 26, 27)]
+    data_dir = write_tables(tmp_path, community_content=posts)
+    rows = rows_of(jobs.discussions_csv_export(spark, data_dir, section="Insights"))
+    assert [(row["type"], row["description"]) for row in rows] == [("trend", "Mentions of agua grew by 200%.")]

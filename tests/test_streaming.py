@@ -7,7 +7,9 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from barriolens.sources.warehouse import Warehouse
+from barriolens.plans.ingestion.jobs import ingest_and_load
+from barriolens.sources.tables import read_table
+from barriolens.sources.warehouse import Output, Warehouse
 from barriolens.streaming.alerts import stream_keyword_alerts, stream_price_drop_alerts, stream_urgency_alerts
 from barriolens.streaming.ingest import incremental_ingest
 from barriolens.streaming.metrics import stream_community_metrics
@@ -84,3 +86,11 @@ def test_deliveries_may_arrive_in_any_order(spark, awkward_dir, tmp_path, out):
         assert_same_rows(rows.drop("id"), rows_of(wanted.drop("id")))
         if "id" in rows.columns:
             assert rows.select("id").dropna().distinct().count() == rows.count()
+
+
+def test_the_stream_continues_from_a_batch_load_and_feeds_the_reports(spark, small_dir, tmp_path, out):
+    in_batch = str(tmp_path / "in_batch")
+    for folder, ingest in ((out, incremental_ingest), (in_batch, ingest_and_load)):
+        Warehouse(spark, folder).publish(Output("listings", read_table(spark, small_dir, "listings")))
+        ingest(spark, small_dir, output_dir=folder)
+    assert_same_rows(read_table(spark, out, "listings"), published(spark, in_batch, "listings"))
