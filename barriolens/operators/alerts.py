@@ -167,7 +167,7 @@ def price_drop_alerts(sightings: DataFrame, known_prices: DataFrame, searches: D
         .where(drop >= F.col("old_price") * searches.agg(F.min("drop_percent")).scalar())
     )
     fired = (
-        match_searches(priced.join(steps, "sighting_id"), searches, "arrived_at")
+        match_searches(priced.join(broadcast_if_small(steps), "sighting_id"), searches, "arrived_at")
         .where(drop >= F.col("old_price") * F.col("drop_percent"))
         .withColumn("alert_date", day_of("arrived_at"))
         .select(*PRICE_DROP_KEY, *ARRIVAL_ORDER, "search_id", "old_price", "new_price")

@@ -15,7 +15,7 @@ from barriolens.functions.listings import days_listed
 from barriolens.functions.numbers import percent
 from barriolens.functions.text import has_text, lexicon_hits, trimmed
 from barriolens.operators.entities import find_names, gazetteer, name_key
-from barriolens.operators.joins import attach, broadcast_if_small, join_null_safe
+from barriolens.operators.joins import attach, join_null_safe
 from barriolens.operators.ordering import best_per_key, first_per_key
 from barriolens.operators.quantiles import exact_quantiles, histogram_quantiles
 from barriolens.runtime import checkpoint, run_together
@@ -58,17 +58,15 @@ def advisory_briefs(questions: DataFrame, listings: DataFrame, posts: DataFrame,
     the zone's posts of ``period``. ``citations`` links to the newest evidence for each.
     """
     priced = listings.where("price > 0")
-    areas = checkpoint(_zones_by_area(priced))
-    scoped = checkpoint(_read_scopes(questions, priced, areas))
     recent = posts.where(period.holds("published_at")).withColumnRenamed("neighborhood", "colonia")
-    market, community = run_together(
-        questions.sparkSession,
-        [
-            lambda: broadcast_if_small(_market_facts(priced, areas, scoped.select(*SCOPE).distinct())),
-            lambda: broadcast_if_small(_community_facts(recent, scoped.select("zone").distinct())),
-        ],
-    )
-    facts = join_null_safe(scoped, market, SCOPE, "left").join(community, "zone", "left")
+
+    def with_market_facts() -> DataFrame:
+        areas = checkpoint(_zones_by_area(priced))
+        scoped = checkpoint(_read_scopes(questions, priced, areas))
+        return attach(scoped, _market_facts(priced, areas, scoped.select(*SCOPE).distinct()), SCOPE, "left", salt="id")
+
+    facts, community = run_together(posts.sparkSession, [with_market_facts, lambda: _community_facts(recent)])
+    facts = attach(facts, community, ["zone"], "left", salt="id")
     links = F.concat(F.array("listing_url", "post_url"), F.coalesce("program_urls", F.array()))
     return (
         facts.fillna(0, ["listings", "posts"])
@@ -114,7 +112,7 @@ def _read_scopes(questions: DataFrame, listings: DataFrame, areas: DataFrame) ->
         .select("id", "question", F.posexplode(choices).alias("width", "choice"))
         .select("id", "question", "width", "choice.*")
     )
-    listed = attach(options, areas.select("zone").distinct(), ["zone"])
+    listed = attach(options, areas.select("zone").distinct(), ["zone"], salt="id")
 
     text = F.lower("question")
 
@@ -142,8 +140,8 @@ def _newest_link(time: str) -> Column:
 
 def _market_facts(listings: DataFrame, areas: DataFrame, scopes: DataFrame) -> DataFrame:
     homes = listings.withColumns({"type": F.lower(trimmed("property_type")), "days": days_listed()})
-    scopes_by_area = attach(areas, scopes, ["zone"])
-    matching = attach(homes.drop("property_type"), scopes_by_area, AREA_KEY).where(
+    scopes_by_area = attach(areas, scopes, ["zone"], salt="colonia")
+    matching = attach(homes.drop("property_type"), scopes_by_area, AREA_KEY, salt="id").where(
         """(property_type IS NULL OR type = property_type)
            AND (price_from IS NULL OR price >= price_from)
            AND (price_to IS NULL OR price <= price_to)"""
@@ -159,8 +157,8 @@ def _market_facts(listings: DataFrame, areas: DataFrame, scopes: DataFrame) -> D
     return join_null_safe(join_null_safe(totals, prices, SCOPE), pace, SCOPE, "left")
 
 
-def _community_facts(posts: DataFrame, zones: DataFrame) -> DataFrame:
-    zoned = attach(posts, attach(_zones_by_area(posts), zones, ["zone"]), AREA_KEY)
+def _community_facts(posts: DataFrame) -> DataFrame:
+    zoned = attach(posts, _zones_by_area(posts), AREA_KEY, salt="id")
     mood = zoned.groupBy("zone").agg(
         F.count("*").alias("posts"),
         percent(F.sum(post.polarity()), F.count("*")).alias("net_sentiment"),
@@ -178,7 +176,7 @@ def _community_facts(posts: DataFrame, zones: DataFrame) -> DataFrame:
         .agg(F.array_sort(F.collect_list(F.struct("row_no", "program", "url"))).alias("top"))
         .selectExpr("zone", "top.program AS programs", "top.url AS program_urls")
     )
-    return mood.join(programs, "zone", "left")
+    return checkpoint(mood.join(programs, "zone", "left"))
 
 
 def _wording(period: Period) -> Column:

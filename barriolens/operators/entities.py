@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barriolens.functions.text import without_accents, words
-from barriolens.operators.joins import checkpoint_and_weigh
+from barriolens.operators.joins import attach
+from barriolens.runtime import checkpoint
 
 PLACE_KINDS = ("state", "municipality", "neighborhood")
 
@@ -89,7 +90,7 @@ def find_names(texts: DataFrame, names: DataFrame) -> DataFrame:
 
     A phrase is only put together where some name of that length may begin, so few rows reach the join.
     """
-    names, are_few = checkpoint_and_weigh(names)
+    names = checkpoint(names)
 
     def slot(word: Column | str) -> Column:
         return F.pmod(F.xxhash64(word), F.lit(_FIRST_WORD_SLOTS)).alias("slot")
@@ -106,7 +107,7 @@ def find_names(texts: DataFrame, names: DataFrame) -> DataFrame:
     # A partition holds the names of one text.
     earlier = Window.partitionBy("id").orderBy("start", F.desc("length")).rowsBetween(Window.unboundedPreceding, -1)
     return (
-        phrases.join(F.broadcast(names) if are_few else names, ["phrase", "length"])
+        attach(phrases, names, ["phrase", "length"], salt="id")
         .withColumn("covered_to", F.max(F.col("start") + F.col("length")).over(earlier))
         .where("covered_to IS NULL OR start + length > covered_to")
         .select("id", "start", "kind", "phrase", "entity")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barriolens.functions.text import first_filled, or_empty, trimmed
-from barriolens.operators.joins import unseen
+from barriolens.operators.joins import attach, join_salted, missing_keys, unseen
 from barriolens.operators.ordering import number_rows
 
 FOLLOWUP_STATUSES = ("open", "contacted", "scheduled", "closed")
@@ -44,11 +44,12 @@ def check_followups(entries: DataFrame, listings: DataFrame) -> DataFrame:
     outcome = (
         F.when(F.col("note") == "", "blank_note")
         .when(~F.col("status").isin(*FOLLOWUP_STATUSES), "bad_status")
-        .when(F.col("id").isNull(), "unknown_listing")
+        .when(F.col("unknown"), "unknown_listing")
         .otherwise("appended")
     )
-    matched = notes.join(listings.select("id"), F.col("property_id") == F.col("id"), "left")
-    return matched.select(*notes.columns, outcome.alias("outcome"))
+    unknown = missing_keys(notes, "property_id", listings, "id").withColumn("unknown", F.lit(True))
+    marked = attach(notes, unknown, ["property_id"], "left", salt="entry_id")
+    return marked.select(*notes.columns, outcome.alias("outcome"))
 
 
 def check_contacts(entries: DataFrame) -> DataFrame:
@@ -121,10 +122,10 @@ def followup_sheets(listings: DataFrame, followups: DataFrame) -> DataFrame:
     details = listing_details(listings)
     notes = followups.withColumnRenamed("id", "followup_id")
     numbered = number_rows(notes, [F.desc_nulls_first("created_at"), "followup_id"], ["property_id"], "note_no")
-    # An outer join could not split a listing with very many notes over tasks; an inner join can.
+    # These are added separately, because an outer join could not split a listing with very many notes.
     without_notes = unseen(details, notes, ["property_id"]).withColumn("note_no", F.lit(0))
     return (
-        numbered.join(details, "property_id")
+        join_salted(numbered, details, ["property_id"], "inner", salt="followup_id")
         .unionByName(without_notes, allowMissingColumns=True)
         .select("property_id", "note_no", "title", "place", "price", *notes.drop("property_id").columns)
     )

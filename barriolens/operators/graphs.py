@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barriolens.operators.joins import broadcast_limit
+from barriolens.operators.joins import broadcast_limit, join_salted
 from barriolens.runtime import checkpoint_and_measure, scratch_table
 
-# With three hops, each pass makes a pointer reach four times as far.
-HOPS_PER_PASS = 3
+# Hops over broadcast pointers need no shuffle. With three, a pass makes a pointer reach four times as far.
+BROADCAST_HOPS = 3
 
 # A pointer row holds three numbers and a flag.
 POINTER_BYTES = 32
@@ -29,15 +31,8 @@ def follow_links(links: DataFrame) -> DataFrame:
     total = remaining = measured["rows"]
     arrived = moving.limit(0)
     while remaining:
-        pointers = _pointers(arrived, moving, total, remaining).toDF("via", "next", "steps", "next_done")
-        for _ in range(HOPS_PER_PASS):
-            moving = moving.join(pointers, F.expr("root = via"), "left").selectExpr(
-                "node",
-                "coalesce(next, root) AS root",
-                "depth + coalesce(steps, 0) AS depth",
-                "coalesce(next_done, true) AS done",
-            )
-        moved, measured = checkpoint_and_measure(moving, scratch_table, done=F.count_if("done"))
+        advanced = _advance(moving, arrived, total, remaining)
+        moved, measured = checkpoint_and_measure(advanced, scratch_table, done=F.count_if("done"))
         if not measured["done"]:
             # The shallowest node of a finite chain would have arrived, so only loops are left.
             break
@@ -47,15 +42,23 @@ def follow_links(links: DataFrame) -> DataFrame:
     return arrived.drop("done")
 
 
-def _pointers(arrived: DataFrame, moving: DataFrame, total: int, remaining: int) -> DataFrame:
-    """The pointers that the moving nodes may follow, marked for broadcast once they are few."""
+def _advance(moving: DataFrame, arrived: DataFrame, total: int, remaining: int) -> DataFrame:
+    """Move every pointer on: once by a salted shuffle, or several times when the pointers needed are few."""
     affordable = broadcast_limit(moving.sparkSession) // POINTER_BYTES
-    if total <= affordable:
-        return F.broadcast(arrived.union(moving))
-    if 2 * remaining <= affordable:
-        wanted = F.broadcast(moving.selectExpr("root AS node"))
-        return F.broadcast(arrived.join(wanted, "node", "left_semi").union(moving))
-    return arrived.union(moving)
+    if total > affordable >= 2 * remaining:
+        arrived = arrived.join(F.broadcast(moving.selectExpr("root AS node")), "node", "left_semi")
+    pointers = arrived.union(moving).toDF("root", "next", "steps", "next_done")
+    hop = (
+        "node",
+        "coalesce(next, root) AS root",
+        "depth + coalesce(steps, 0) AS depth",
+        "coalesce(next_done, true) AS done",
+    )
+    if min(total, 2 * remaining) > affordable:
+        return join_salted(moving, pointers, ["root"], "left", salt="node").selectExpr(*hop)
+    for _ in range(BROADCAST_HOPS):
+        moving = moving.join(F.broadcast(pointers), "root", "left").selectExpr(*hop)
+    return moving
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -72,10 +75,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
             return (edges if labels is None else labels).toDF("node", "component")
         hooks = edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("parent"))
         roots = follow_links(hooks).drop("depth")
-        labels = roots if labels is None else _relabel(labels, "root", roots).unionByName(roots)
-        edges = _relabel(_relabel(edges, "a", roots), "b", roots)
+        # There are no more hooked nodes than edges.
+        relabel = partial(_relabel, roots, measured["rows"] * POINTER_BYTES <= broadcast_limit(edges.sparkSession))
+        labels = roots if labels is None else relabel(labels, "root").unionByName(roots)
+        edges = relabel(relabel(edges, "b"), "a")
 
 
-def _relabel(rows: DataFrame, name: str, roots: DataFrame) -> DataFrame:
-    joined = rows.join(roots.toDF("_old", "_new"), F.col(name) == F.col("_old"), "left")
-    return joined.withColumn(name, F.coalesce("_new", name)).drop("_old", "_new")
+def _relabel(roots: DataFrame, are_few: bool, pairs: DataFrame, name: str) -> DataFrame:
+    """Replace the nodes in one column of ``pairs`` by their roots."""
+    (other,) = set(pairs.columns) - {name}
+    roots = roots.toDF(name, "_root")
+    if are_few:
+        joined = pairs.join(F.broadcast(roots), name, "left")
+    else:
+        joined = join_salted(pairs, roots, [name], "left", salt=other)
+    return joined.withColumn(name, F.coalesce("_root", name)).select(*pairs.columns)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from barriolens.functions.columns import any_of, labels_where
 from barriolens.functions.numbers import percent
 from barriolens.functions.text import has_text
-from barriolens.operators.joins import broadcast_if_small
+from barriolens.operators.joins import attach, missing_keys
 from barriolens.schemas import LIST, TEXT
 
 
@@ -70,9 +70,9 @@ def orphans(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per child whose non-null reference has no parent."""
 
     def orphans_of(key: ForeignKey) -> DataFrame:
-        parents = tables[key.parent].select(F.col(PARENT_KEYS[key.parent]).alias(key.column))
         children = tables[key.child].where(F.col(key.column).isNotNull())
-        return children.join(parents, key.column, "left_anti").select(
+        missing = missing_keys(children, key.column, tables[key.parent], PARENT_KEYS[key.parent])
+        return attach(children, missing, [key.column], salt="id").select(
             F.lit(key.child).alias("child_table"),
             F.col("id").alias("child_id"),
             F.col(key.column).cast("string").alias("missing_key"),
@@ -92,11 +92,11 @@ def delete_with_references(
     for name, condition in conditions.items():
         deleted = tables[name].where(condition)
         remaining[name] = tables[name].where(~condition.eqNullSafe(True))
-        gone[name] = broadcast_if_small(deleted.select(F.col(PARENT_KEYS[name]).alias("_gone")))
+        gone[name] = deleted.select(PARENT_KEYS[name], F.lit(True))
         effects.append(_effect(deleted, name, PARENT_KEYS[name], "deleted"))
 
     for key in (key for key in FOREIGN_KEYS if key.parent in gone):
-        marked = tables[key.child].join(gone[key.parent], F.col(key.column) == F.col("_gone"), "left")
+        marked = attach(tables[key.child], gone[key.parent].toDF(key.column, "_gone"), [key.column], "left", salt="id")
         spared = F.col("_gone").isNull()
         effects.append(_effect(marked.where(~spared), key.child, "id", "deleted" if key.cascades else "detached"))
         if key.cascades:

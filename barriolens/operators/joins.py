@@ -16,6 +16,12 @@ from pyspark.sql.types import ArrayType, StructField, StructType
 from barriolens.runtime import checkpoint_and_measure
 from barriolens.schemas import TEXT
 
+# A key that is not among this many commonest has under a thousandth of the rows; adaptive execution handles it.
+MAX_HOT_KEYS = 1000
+
+# Hot keys are cut finer than needed, because several pieces may hash to the same task.
+PIECES_PER_TASK = 8
+
 _BYTE_UNITS = {"": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
 
 
@@ -52,16 +58,42 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right, same_key, how).drop(*renamed.values())
 
 
-def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_salted(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str, *, salt: str) -> DataFrame:
+    """``join_null_safe`` by a shuffle in which each hot key of ``rows`` is split over several tasks.
+
+    A sketch finds the keys with more than one task's share of the rows. Those rows are dealt out by a
+    hash of the column ``salt``, so a retried task deals the same, and their few partners are copied.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    key = f"xxhash64({', '.join(keys)})"
+    total, commonest = rows.selectExpr("count(*)", f"approx_top_k({key}, {MAX_HOT_KEYS})").first()
+    pieces = {found: PIECES_PER_TASK * count * tasks // total for found, count in commonest if count * tasks > total}
+    if not pieces:
+        return join_null_safe(rows, per_key, keys, how)
+    table = ", ".join(f"{found}L, {count}" for found, count in pieces.items())
+    count = f"coalesce(try_element_at(map({table}), {key}), 1)"
+    dealt = rows.selectExpr("*", f"int(pmod(xxhash64({salt}), {count})) AS _piece")
+    copied = per_key.selectExpr("*", f"explode(sequence(0, {count} - 1)) AS _piece")
+    return join_null_safe(dealt, copied, [*keys, "_piece"], how).drop("_piece")
+
+
+def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner", *, salt: str) -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to a table with few rows per key.
 
-    If that table is small, it is broadcast and ``rows`` are not shuffled at all. If not, adaptive
-    execution splits each hot key over several tasks. It can do so only when both sides come straight
-    from a shuffle, which a freshly grouped table does not, but its checkpoint does.
+    If that table measures small, it is broadcast and ``rows`` are not shuffled at all. If not, the join
+    is salted by the column ``salt``, which must vary among the rows of a key.
     """
-    return join_null_safe(rows, broadcast_if_small(per_key), keys, how)
+    saved, is_small = checkpoint_and_weigh(per_key)
+    if is_small:
+        return join_null_safe(rows, F.broadcast(saved), keys, how)
+    return join_salted(rows, saved, keys, how, salt=salt)
 
 
 def unseen(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key is not stored yet. Repeats of a stored key are folded before the shuffle."""
     return rows.join(stored.select(*keys).distinct(), list(keys), "left_anti").selectExpr(*rows.columns)
+
+
+def missing_keys(children: DataFrame, reference: str, parents: DataFrame, key: str) -> DataFrame:
+    """The distinct values of ``reference``, null included, that no parent has as its ``key``."""
+    return children.select(reference).distinct().join(parents.select(key).toDF(reference), reference, "left_anti")

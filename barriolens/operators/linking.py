@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barriolens.functions.text import has_text, label_of
 from barriolens.operators.graphs import connected_components, follow_links
-from barriolens.operators.joins import attach
+from barriolens.operators.joins import attach, join_salted
 from barriolens.runtime import checkpoint
 from barriolens.schemas import AREA_KEY
 
@@ -28,15 +28,18 @@ def duplicate_groups(listings: DataFrame) -> DataFrame:
     link = F.when(has_text("source_url"), F.col("source_url"))
     marks = listings.select("id", F.posexplode(F.array(link, _home())).alias("kind", "mark")).dropna()
     shared = marks.groupBy("kind", "mark").agg(F.min("id").alias("first"), F.count("*").alias("holders"))
-    edges = attach(marks, shared.where("holders > 1"), ["kind", "mark"]).selectExpr("id AS a", "first AS b")
+    edges = attach(marks, shared.where("holders > 1"), ["kind", "mark"], salt="id").selectExpr("id AS a", "first AS b")
     members = listings.join(connected_components(edges), F.col("id") == F.col("node"), "left").select(
         "id", F.coalesce("component", "id").alias("group_id"), "source_name"
     )
     groups = members.groupBy("group_id").agg(
         F.count("*").alias("group_size"), F.count_distinct("source_name").alias("group_sources")
     )
-    sized = attach(members.drop("source_name"), groups, ["group_id"])
-    return sized.withColumn("is_duplicate", F.col("id") != F.col("group_id"))
+    return (
+        attach(members.drop("source_name"), groups.where("group_size > 1"), ["group_id"], "left", salt="id")
+        .fillna(1, ["group_size", "group_sources"])
+        .withColumn("is_duplicate", F.col("id") != F.col("group_id"))
+    )
 
 
 def reply_links(posts: DataFrame) -> DataFrame:
@@ -44,8 +47,9 @@ def reply_links(posts: DataFrame) -> DataFrame:
     link = ["source_name", "url"]
     owners = posts.where(has_text("source_url")).selectExpr("source_name", "source_url AS url", "id AS parent")
     replies = posts.where(has_text("parent_url")).selectExpr("source_name", "parent_url AS url", "id AS node")
+    lowest = owners.groupBy(link).agg(F.min("parent").alias("parent"))
     first_choice = checkpoint(
-        attach(replies, owners.groupBy(link).agg(F.min("parent").alias("parent")), link).select(
+        join_salted(replies, lowest, link, "inner", salt="node").select(
             "node", "parent", F.when(F.col("node") == F.col("parent"), F.struct(*link)).alias("own_link")
         )
     )
@@ -75,6 +79,6 @@ def reply_threads(posts: DataFrame) -> DataFrame:
             "int(IF(parent IS NULL, 0, depth)) AS depth",
         )
     )
-    return attach(placed, replies, ["root_id"], "left").selectExpr(
+    return attach(placed, replies, ["root_id"], "left", salt="id").selectExpr(
         *placed.columns, "IF(root_id IS NULL, NULL, coalesce(replies, 0) + 1) AS thread_size"
     )

@@ -215,7 +215,7 @@ class Ingestion:
         cause = """CASE WHEN source_place <> kept.source_place THEN 'other_source'
                         WHEN made_up_id THEN 'fallback_id' ELSE 'repeat' END"""
         return (
-            attach(candidates, winners.where("rivals > 1"), keys)
+            attach(candidates, winners.where("rivals > 1"), keys, salt="item_no")
             .where("file_id <> kept.file_id OR item_no <> kept.item_no")
             .selectExpr(
                 "file_id",

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barriolens.functions.columns import column, row_of
-from barriolens.operators.joins import attach, join_null_safe
+from barriolens.operators.joins import attach, broadcast_if_small, join_null_safe
 from barriolens.runtime import checkpoint_and_measure
 
 SLICE = "_slice"
@@ -65,7 +65,8 @@ def number_rows(rows: DataFrame, order: Order, keys: Sequence[str] = (), name: s
         parts = sliced.groupBy(SLICE, *keys).agg(F.count("*").alias("_rows"), F.min(POSITION).alias("_first"))
         earlier = F.sum("_rows").over(_before(Window.partitionBy(*keys).orderBy(SLICE)))
         shift = F.coalesce(earlier, F.lit(0)) + 1 - F.col("_first")
-        shifted = attach(sliced, parts.select(SLICE, *keys, shift.alias("_shift")), [SLICE, *keys])
+        shifts = broadcast_if_small(parts.select(SLICE, *keys, shift.alias("_shift")))
+        shifted = join_null_safe(sliced, shifts, [SLICE, *keys])
     else:
         shifted = sliced.withColumn("_shift", F.lit(1))
     return shifted.selectExpr(f"{POSITION} + _shift AS {name}", f"* EXCEPT ({SLICE}, {POSITION}, {MAY_SPAN}, _shift)")
@@ -191,8 +192,8 @@ def with_range_sums(
 ) -> DataFrame:
     """Add sums over the group's rows whose ``at`` lies from ``low`` to ``high``, both inclusive.
 
-    The bounds are expressions of ``at``. No rows are paired: each sum is the difference of one running
-    total, read just before ``low`` and just after ``high``.
+    The bounds are expressions of ``at``, and the rows need an ``id``. No rows are paired: each sum is the
+    difference of one running total, read just before ``low`` and just after ``high``.
     """
     points = rows.groupBy(*keys, at).agg(*(F.sum(value).alias(name) for name, value in amounts.items()))
     stops = [
@@ -208,4 +209,4 @@ def with_range_sums(
         .groupBy(*keys, at)
         .agg(*(F.sum(side * F.col(f"_sum_{name}")).alias(name) for name in amounts))
     )
-    return attach(rows, sums, [*keys, at])
+    return attach(rows, sums, [*keys, at], salt="id")

@@ -116,7 +116,7 @@ def insight_attribution(posts: DataFrame) -> DataFrame:
     totals = platforms.groupBy("municipality").agg(
         F.sum("posts").alias("total_posts"), percent(F.sum("balance"), F.sum("posts")).alias("net_sentiment")
     )
-    return attach(platforms, totals, ["municipality"]).selectExpr(
+    return attach(platforms, totals, ["municipality"], salt="platform").selectExpr(
         "* EXCEPT (balance, newest)",
         "newest.published_at AS last_published_at",
         "newest.source_url AS latest_url",

@@ -32,7 +32,7 @@ def price_histogram(listings: DataFrame, bins: int = 10) -> DataFrame:
     width = F.col("max_price") - lowest
     place = F.least(F.coalesce(quotient((F.col("price") - lowest) * bins, width), F.lit(0)), F.lit(bins - 1))
     counts = (
-        attach(priced, ranges, AREA_KEY)
+        attach(priced, ranges, AREA_KEY, salt="id")
         .withColumn("place", place)
         .groupBy(*ranges.columns)
         .agg(

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barriolens.functions.columns import any_of, column
-from barriolens.operators.joins import attach
+from barriolens.operators.joins import checkpoint_and_weigh, join_null_safe
 
 # A bucket is 0.4 percent of its value wide. Every amount of money falls into one of 19,000.
 BUCKETS_PER_LOG_UNIT = 256
@@ -34,8 +34,14 @@ def exact_quantiles(
 
     histogram = _histogram(values, keys, "_bucket")
     targets = histogram.where(_covers_any(wanted.values())).withColumnRenamed("_below", "_bucket_start")
+    targets, are_few = checkpoint_and_weigh(targets.drop("_count"))
+    if are_few:
+        targets = F.broadcast(targets)
+    else:
+        # Folding equal values first leaves the shuffle no hot key.
+        values = values.groupBy(*cell, "_value").agg(F.sum("_copies").alias("_copies"))
     counts = (
-        attach(values, targets.drop("_count"), cell)
+        join_null_safe(values, targets, cell)
         .groupBy(*cell, "_bucket_start", "_total", "_value")
         .agg(F.sum("_copies").alias("_count"))
         .withColumn("_below", F.col("_bucket_start") + _count_below(cell, "_value"))

@@ -169,7 +169,7 @@ def competitor_signals(listings: DataFrame, sightings: DataFrame, period: Period
     veterans = presence.where("earlier > 0").select("broker").distinct()
 
     new_listings = _signal(
-        attach(known.where(is_new), established, ["broker", "municipality"]),
+        attach(known.where(is_new), established, ["broker", "municipality"], salt="id"),
         "COMPETITIVE_LISTING",
         F.format_string("new listing by a broker with %d earlier listings here", "earlier"),
         signal_at=F.col("created_at"),

@@ -106,7 +106,7 @@ def _pairs_by_subset(questions: DataFrame, limit: int) -> DataFrame:
         .where("size(others) > 1")
     )
     return (
-        attach(subsets, shortest, ["subset"])
+        attach(subsets, shortest, ["subset"], salt="id")
         .select("id", "size", "shared", F.inline_outer("others"))
         .selectExpr("id", "other", "shared / (size + other_size - shared) AS similarity")
     )
@@ -134,9 +134,8 @@ def _pairs_by_rare_word(probes: DataFrame, questions: DataFrame, min_percent: in
     """The matches of ``probes`` in which either side is long: such a pair shares one of its rarest words."""
     uses = questions.select("id", "size", "spare", _is_long().alias("long"), F.explode("words").alias("word"))
     rarity = F.row_number().over(Window.partitionBy("id").orderBy("count", "word"))
-    rare = checkpoint(
-        attach(uses, uses.groupBy("word").count(), ["word"]).withColumn("rarity", rarity).where("rarity <= spare + 1")
-    )
+    counted = attach(uses, uses.groupBy("word").count(), ["word"], salt="id")
+    rare = checkpoint(counted.withColumn("rarity", rarity).where("rarity <= spare + 1"))
     asking = rare.join(probes, "id", "left_semi").selectExpr(
         "id", "size", "word", "explode(IF(long, array(true, false), array(true))) AS long"
     )

@@ -118,7 +118,7 @@ def stale_listings(listings: DataFrame) -> DataFrame:
     twice_excess = whole(2 * (days - F.col("median_days")))
     stale = (twice_excess > 0) & (twice_excess * twice_excess * F.col("pairs") > 16 * F.col("spread"))
     return (
-        attach(timed, areas, AREA_KEY)
+        attach(timed, areas, AREA_KEY, salt="id")
         .where(stale)
         .select(
             "id",

@@ -75,8 +75,13 @@ def _is_telling(word: Column) -> Column:
 
 def _vectorizer(distinct: DataFrame, texts: int) -> PipelineModel:
     """Turns ``terms`` into weighted ``features``, over the words that recur most and are most common."""
-    recurs = F.size("words") - F.size(F.array_remove("words", F.col("word"))) > 1
-    uses = distinct.select("words", F.explode(F.array_distinct("words")).alias("word"))
+    # In a text's sorted words, the first of each word stands for it and is followed by any repeat.
+    uses = (
+        distinct.selectExpr("sort_array(words) AS words")
+        .selectExpr("words", "posexplode_outer(words) AS (place, word)")
+        .where("NOT (word <=> get(words, place - 1))")
+    )
+    recurs = F.expr("word = get(words, place + 1)")
     excess = F.greatest(F.col("recurring") / F.col("using") - F.col("using") / texts, F.lit(0.0))
     vocabulary = (
         uses.groupBy("word")

@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +23,9 @@ from barriolens.sources.formats import PARQUET, FileFormat, read_files
 
 MANIFESTS = "_manifests"
 
+# A table that has been appended to this often is rewritten into one folder.
+MAX_FOLDERS = 256
+
 
 @dataclass(frozen=True)
 class Output:
@@ -69,6 +72,7 @@ class Warehouse:
 
     def publish(self, *outputs: Output, progress: Mapping[str, int] | None = None) -> None:
         """Write all ``outputs``, then make them and a stream's ``progress`` visible in one step."""
+        outputs = tuple(map(self._compacted, outputs))
         number = self._manifest["number"] + 1
         version = f"v{number:08d}-{uuid.uuid4().hex[:8]}"
         writes = [
@@ -90,3 +94,8 @@ class Warehouse:
         self._folder.write_text(draft, json.dumps(manifest))
         self._folder.rename(draft, f"{MANIFESTS}/{number:08d}.json")
         self._manifest = manifest
+
+    def _compacted(self, output: Output) -> Output:
+        if output.append and output.name in self.names and len(self.paths(output.name)) >= MAX_FOLDERS:
+            return replace(output, rows=self.read(output.name).unionByName(output.rows), append=False)
+        return output

@@ -70,7 +70,9 @@ def stream_urgency_alerts(
 
         fresh = unseen(urgent, fired.union(suppressed), ["sighting_id"])
         silences = fired.groupBy(*LISTING_KEY).agg((F.max("alerted_at") + F.lit(URGENCY_SILENCE)).alias("silent_until"))
-        audible = attach(fresh, silences, LISTING_KEY, "left").where("(alerted_at < silent_until) IS NOT TRUE")
+        audible = attach(fresh, silences, LISTING_KEY, "left", salt="sighting_id").where(
+            "silent_until IS NULL OR alerted_at >= silent_until"
+        )
         firing = checkpoint(alerts.throttle(audible, LISTING_KEY, "alerted_at", "sighting_id", URGENCY_SILENCE))
         return [
             tables.appended("urgency_alerts", fresh.join(firing, "sighting_id", "left_semi")),

@@ -15,7 +15,7 @@ from barriolens.operators.alerts import throttle
 from barriolens.operators.graphs import connected_components, follow_links
 from barriolens.operators.joins import attach
 from barriolens.operators.quantiles import exact_quantiles, histogram_quantiles
-from tests.support import assert_same_rows, executed_plan, rows_of, values_of
+from tests.support import assert_same_rows, rows_of, values_of
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
 
@@ -75,18 +75,12 @@ def test_range_sums_include_both_ends_and_ties(skewed):
     assert_same_rows(summed, rows_of(rows.selectExpr("*", f"sum(id) OVER ({window}) AS ids")))
 
 
-def test_a_hot_join_key_is_split_when_nothing_may_be_broadcast(spark, configure):
-    configure(
-        {
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-        }
-    )
-    rows = spark.range(0, 40_000, 1, 8).selectExpr("IF(id % 3 > 0, NULL, id) AS key", "uuid() AS payload")
-    joined = attach(rows, rows.groupBy("key").count(), ["key"])
-    assert len(joined.collect()) == 40_000
-    assert "skew=true" in executed_plan(joined)
+def test_a_hot_join_key_is_split_when_nothing_may_be_broadcast(spark):
+    rows = spark.range(30_000).selectExpr("id", "IF(id % 3 > 0, NULL, id) AS key")
+    joined = attach(rows, rows.groupBy("key").count(), ["key"], salt="id").withColumn("task", F.spark_partition_id())
+    found = values_of(joined, "id", "count", "task")
+    assert [row[:2] for row in found] == [(number, 20_000 if number % 3 else 1) for number in range(30_000)]
+    assert max(Counter(row[2] for row in found).values()) < 30_000 / 4
 
 
 CLOSE_TOGETHER = st.integers(3_000_000, 3_000_040)

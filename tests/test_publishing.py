@@ -35,6 +35,14 @@ def test_a_reader_keeps_its_snapshot_while_tables_are_replaced_and_appended(spar
     assert [values_of(tables.read(name), "id") for name in ("replaced", "log")] == [[5], [0, 1, 5]]
 
 
+def test_a_table_with_many_appends_is_compacted(spark, out, monkeypatch):
+    monkeypatch.setattr("barriolens.sources.warehouse.MAX_FOLDERS", 2)
+    tables = Warehouse(spark, out)
+    for number in range(4):
+        tables.publish(Output("log", spark.range(number, number + 1), append=True))
+    assert (values_of(tables.read("log"), "id"), len(tables.paths("log"))) == ([0, 1, 2, 3], 2)
+
+
 def test_a_writer_that_was_overtaken_fails_instead_of_undoing_the_other(spark, out):
     first, second = Warehouse(spark, out), Warehouse(spark, out)
     first.publish(Output("a", spark.range(1)))
