@@ -7,7 +7,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from barriolens.functions.columns import all_of, any_of, column, lookup
+from barriolens.functions.columns import any_of, column, lookup
 
 # The characters with the Unicode White_Space property.
 WHITE_SPACE = (
@@ -39,9 +39,11 @@ def label_of(text: Column | str) -> Column:
     return F.lower(trimmed(text))
 
 
-def has_text(*texts: Column | str) -> Column:
-    """True if every one of ``texts`` holds more than white space; never null."""
-    return all_of(text.isNotNull() & (F.ltrim(text, F.lit(WHITE_SPACE)) != "") for text in map(column, texts))
+def has_text(*names: str) -> Column:
+    """True if each of these columns holds more than white space; never null."""
+    # Most values start with a visible ASCII character, which a comparison tells without copying them.
+    test = "{0} IS NOT NULL AND ({0} >= '!' AND {0} < '~' OR trim(LEADING '{1}' FROM {0}) <> '')"
+    return F.expr(" AND ".join(test.format(name, WHITE_SPACE) for name in names))
 
 
 def equals_ignoring_case(text: Column | str, wanted: str) -> Column:

@@ -13,7 +13,7 @@ from barriolens.functions.dates import day_of
 from barriolens.functions.listings import listing_text
 from barriolens.functions.text import WHITE_SPACE, or_empty
 from barriolens.operators.graphs import follow_links
-from barriolens.operators.joins import broadcast_if_small, join_null_safe
+from barriolens.operators.joins import MAX_CONFIG_TABLE_BYTES, broadcast_if_small, join_null_safe
 from barriolens.operators.ordering import first_per_key, max_before, slice_in_order, with_measures
 from barriolens.runtime import checkpoint
 from barriolens.schemas import LISTING_KEY
@@ -71,7 +71,8 @@ def prepare_searches(saved_searches: DataFrame) -> DataFrame:
             F.array_remove(F.transform("keywords", lambda word: F.lower(or_empty(word))), "").alias("keywords"),
             F.coalesce("price_drop_percent", F.lit(DEFAULT_DROP_PERCENT)).alias("drop_percent"),
             F.col("created_at").alias("saved_at"),
-        )
+        ),
+        MAX_CONFIG_TABLE_BYTES,
     )
 
 

@@ -14,6 +14,7 @@ from barriolens.functions.columns import lookup
 from barriolens.functions.numbers import ratio
 from barriolens.functions.posts import post_text
 from barriolens.functions.text import label_of, words
+from barriolens.runtime import on_bounded_tasks
 
 # The sources' labels and the classes that they stand for.
 INTENT_CLASSES = {"compra": "buy", "venta": "sell", "renta": "rent", "financiamiento": "finance", "legal": "legal"}
@@ -54,7 +55,8 @@ def _with_features(posts: DataFrame) -> DataFrame:
 
 def _predict(training: DataFrame, posts: DataFrame, names: Sequence[str]) -> DataFrame:
     class_no = lookup({name: float(number) for number, name in enumerate(names)}, "label")
-    model = NaiveBayes(labelCol="class_no").fit(_with_features(training).withColumn("class_no", class_no))
+    examples = _with_features(on_bounded_tasks(training)).withColumn("class_no", class_no)
+    model = NaiveBayes(labelCol="class_no").fit(examples)
     scored = model.transform(_with_features(posts)).withColumn("chances", vector_to_array(F.col("probability")))
     likeliest = F.expr("int(array_position(chances, array_max(chances)))")
     return scored.withColumns(

@@ -13,7 +13,7 @@ from barriolens.functions.columns import all_of, lookup
 from barriolens.functions.dates import Period, time_text
 from barriolens.functions.numbers import half_even_quotient, percent
 from barriolens.functions.text import WHITE_SPACE, first_filled
-from barriolens.operators.ordering import number_rows, page_number, page_of, top_rows
+from barriolens.operators.ordering import among_greatest, number_rows, page_number, page_of, top_rows
 
 SORTS = ("recent", "engagement", "location")
 DISCUSSIONS_PER_PAGE = 5
@@ -56,10 +56,15 @@ class DiscussionFilter:
         return period | {name: value for name, value in vars(self).items() if isinstance(value, str)}
 
 
-def newest_first() -> list[Column]:
+def _newest_first() -> list[Column]:
     return [F.desc_nulls_last("published_at"), F.asc("id")]
 
 
+def newest(posts: DataFrame, limit: int) -> DataFrame:
+    """The newest posts with their ``row_no``, undated ones last."""
+    return top_rows(among_greatest(posts, "published_at", limit), _newest_first(), limit)
+
+
 def display_rows(posts: DataFrame, *leading: str) -> DataFrame:
     """Posts as lists and exports show them, with a stand-in for each missing value."""
     return posts.select(
@@ -187,7 +192,7 @@ def _hits(posts: DataFrame) -> DataFrame:
 
 def _sort_order(sort_by: Column) -> list[Column]:
     engagement = F.when(sort_by == "engagement", F.col("engagement"))
-    return [engagement.desc(), F.when(sort_by == "location", F.col("location")).asc(), *newest_first()]
+    return [engagement.desc(), F.when(sort_by == "location", F.col("location")).asc(), *_newest_first()]
 
 
 def discussion_pages(posts: DataFrame, page_size: int = DISCUSSIONS_PER_PAGE) -> DataFrame:

@@ -115,7 +115,7 @@ def _missing(rows: DataFrame, fields: Sequence[str]) -> dict[str, Column]:
     def is_missing(name: str) -> Column:
         value, data_type = F.col(name), rows.schema[name].dataType
         if data_type == TEXT:
-            return ~has_text(value)
+            return ~has_text(name)
         if data_type == LIST:
             return value.isNull() | (F.size(value) == 0)
         return value.isNull() | (value == 0) if name in ZERO_MEANS_MISSING else value.isNull()

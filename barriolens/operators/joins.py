@@ -13,11 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
-from barriolens.runtime import checkpoint_and_measure
+from barriolens.runtime import checkpoint_and_measure, on_bounded_tasks, shuffle_tasks
 from barriolens.schemas import TEXT
 
-# A key that is not among this many commonest has under a thousandth of the rows; adaptive execution handles it.
-MAX_HOT_KEYS = 1000
+# The limit for tables that people maintain, such as the registry. With so few keys, they shuffle badly.
+MAX_CONFIG_TABLE_BYTES = 64 << 20
+
+# A key that is not among this many commonest has under 0.2 percent of the rows; adaptive execution handles it.
+MAX_HOT_KEYS = 500
 
 # Hot keys are cut finer than needed, because several pieces may hash to the same task.
 PIECES_PER_TASK = 8
@@ -32,8 +35,8 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(amount) * _BYTE_UNITS[unit]
 
 
-def checkpoint_and_weigh(frame: DataFrame) -> tuple[DataFrame, bool]:
-    """Checkpoint a frame, and tell whether it is small enough to be broadcast."""
+def checkpoint_and_weigh(frame: DataFrame, max_bytes: int | None = None) -> tuple[DataFrame, bool]:
+    """Checkpoint a frame, and tell whether it is within ``max_bytes``, by default the broadcast limit."""
 
     def size_sql(field: StructField) -> str:
         if isinstance(field.dataType, (ArrayType, StructType)):
@@ -41,12 +44,12 @@ def checkpoint_and_weigh(frame: DataFrame) -> tuple[DataFrame, bool]:
         return f"coalesce(octet_length({field.name}), 0) + 8L" if field.dataType == TEXT else "8L"
 
     saved, measured = checkpoint_and_measure(frame, size=F.expr(f"sum({' + '.join(map(size_sql, frame.schema))})"))
-    return saved, (measured["size"] or 0) <= broadcast_limit(frame.sparkSession)
+    return saved, (measured["size"] or 0) <= (max_bytes or broadcast_limit(frame.sparkSession))
 
 
-def broadcast_if_small(frame: DataFrame) -> DataFrame:
+def broadcast_if_small(frame: DataFrame, max_bytes: int | None = None) -> DataFrame:
     """Measure a join side and mark it for broadcast if it is small. A large one is shuffled as usual."""
-    saved, is_small = checkpoint_and_weigh(frame)
+    saved, is_small = checkpoint_and_weigh(frame, max_bytes)
     return F.broadcast(saved) if is_small else saved
 
 
@@ -64,9 +67,10 @@ def join_salted(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: s
     A sketch finds the keys with more than one task's share of the rows. Those rows are dealt out by a
     hash of the column ``salt``, so a retried task deals the same, and their few partners are copied.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(rows.sparkSession)
     key = f"xxhash64({', '.join(keys)})"
-    total, commonest = rows.selectExpr("count(*)", f"approx_top_k({key}, {MAX_HOT_KEYS})").first()
+    sketch = f"approx_top_k({key}, {MAX_HOT_KEYS}, {3 * MAX_HOT_KEYS})"
+    total, commonest = on_bounded_tasks(rows).selectExpr("count(*)", sketch).first()
     pieces = {found: PIECES_PER_TASK * count * tasks // total for found, count in commonest if count * tasks > total}
     if not pieces:
         return join_null_safe(rows, per_key, keys, how)

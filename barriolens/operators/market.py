@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 from barriolens.functions.columns import all_of, labels_where, lookup
 from barriolens.functions.dates import day_of, week_of
 from barriolens.functions.listings import PRICE_BANDS, needs_legal_review, price_band
-from barriolens.functions.numbers import mean, ratio, rounded_mean, rounded_quotient, whole
+from barriolens.functions.numbers import mean, rounded_mean, rounded_quotient, whole
 from barriolens.functions.text import equals_ignoring_case, first_filled
 from barriolens.operators.grouping import grouped_by_each
 from barriolens.operators.joins import join_null_safe
-from barriolens.operators.ordering import number_rows, page_number, page_of, top_rows
+from barriolens.operators.ordering import among_greatest, number_rows, page_number, page_of, top_rows
 from barriolens.operators.quantiles import exact_quantiles
-from barriolens.runtime import checkpoint
+from barriolens.runtime import checkpoint, on_bounded_tasks
 from barriolens.schemas import AREA_KEY, LISTING_FIELDS, MONEY, TIME
 
 PAGE_SIZE = 50
@@ -183,7 +183,7 @@ def approx_quartiles(listings: DataFrame, accuracy: int = 1000) -> DataFrame:
     groups = F.expr("map('all', NULL, 'state', state, 'source_name', source_name)")
     quartiles = F.percentile_approx("price", [0.25, 0.5, 0.75], accuracy)
     return (
-        listings.where(F.col("price").isNotNull())
+        on_bounded_tasks(listings.where(F.col("price").isNotNull()))
         .select(F.col("price").cast("double"), F.explode(groups).alias("dimension", "group_value"))
         .groupBy("dimension", "group_value")
         .agg(
@@ -235,32 +235,35 @@ def with_priority_score(listings: DataFrame, source_points: Mapping[str, int] =
 
     A listing earns 55 to 90 points for a price near the mean of ``listings`` (50 without a usable
     price), points for its source, 15 if available (else 5), 10 for a clear title and 5 for naming
-    its state. The points are held as an exact fraction over the sum of all prices, so that a score on
-    a rounding edge does not depend on the order in which prices were added.
+    its state. A score close to a rounding edge is worked out again as an exact fraction.
     """
     cents = whole(F.col("price") * 100)
-    market = listings.agg(F.struct(F.sum(cents).alias("cents"), F.count("price").alias("prices"))).scalar()
-    total, prices = F.col("_market.cents"), F.col("_market.prices")
+    figures = {"total": whole(F.sum("price") * 100), "prices": F.count("price"), "average": mean("price")}
+    market = listings.agg(F.struct(*(figure.alias(name) for name, figure in figures.items()))).scalar()
+    total, prices, average = (F.col(f"_market.{name}") for name in figures)
 
     source_key = F.replace(F.lower("source_name"), F.lit(" "), F.lit("_"))
-    fixed_points = (
-        F.coalesce(lookup(source_points, source_key), F.lit(OTHER_SOURCE_POINTS))
+    comparable = F.col("price").isNotNull() & (average > 0)
+    sure_points = (
+        F.when(comparable, 55).otherwise(50)
+        + F.coalesce(lookup(source_points, source_key), F.lit(OTHER_SOURCE_POINTS))
         + F.when(F.lower("listing_status").isin(*AVAILABLE_STATUSES), 15).otherwise(5)
         + F.when(F.lower("legal_status").isin(*CLEAR_TITLE_STATUSES), 10).otherwise(0)
         + F.when(F.trim("state") != "", 5).otherwise(0)
     )
-    comparable = cents.isNotNull() & (total > 0)
-    closeness = F.greatest(total - F.abs(cents * prices - total), F.lit(0))
-    denominator = F.when(comparable, total).otherwise(1)
-    numerator = fixed_points * denominator + F.when(comparable, 55 * total + 35 * closeness).otherwise(50)
+    points = F.col("_points")
+    closeness = F.greatest(F.when(comparable, 1 - F.abs(F.col("price") - average) / average), F.lit(0))
+    scaled = (points + 35 * closeness) * HIGHEST_SCORE / MOST_POINTS
 
-    score = rounded_quotient(F.col("_numerator") * HIGHEST_SCORE, F.col("_denominator") * MOST_POINTS)
+    points_times_total = points * total + 35 * F.greatest(total - F.abs(cents * prices - total), F.lit(0))
+    exact = rounded_quotient(points_times_total * HIGHEST_SCORE, total * MOST_POINTS)
+    score = F.when(comparable & (F.abs(scaled % 1 - 0.5) < 1e-9), exact).otherwise(F.floor(scaled + 0.5))
     held = F.least(F.greatest(score, F.lit(LOWEST_SCORE)), F.lit(HIGHEST_SCORE)).cast("int")
     return (
         listings.withColumn("_market", market)
-        .withColumns({"_numerator": numerator, "_denominator": denominator})
-        .withColumns({"average_price": ratio(total, prices * 100), "priority_score": held})
-        .drop("_market", "_numerator", "_denominator")
+        .withColumn("_points", sure_points)
+        .withColumns({"average_price": average, "priority_score": held})
+        .drop("_market", "_points")
     )
 
 
@@ -288,4 +291,4 @@ def listing_pages(listings: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
 
 def listing_page(listings: DataFrame, limit: int = PAGE_SIZE, offset: int = 0) -> DataFrame:
     """One page of listings, dearest first, without sorting the others."""
-    return page_of(*_page_rows(listings), limit, offset)
+    return page_of(*_page_rows(among_greatest(listings, "price", limit + offset)), limit, offset)

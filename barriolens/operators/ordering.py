@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from barriolens.functions.columns import column, row_of
 from barriolens.operators.joins import attach, broadcast_if_small, join_null_safe
-from barriolens.runtime import checkpoint_and_measure
+from barriolens.runtime import checkpoint_and_measure, on_bounded_tasks
 
 SLICE = "_slice"
 POSITION = "_position"
@@ -65,13 +65,24 @@ def number_rows(rows: DataFrame, order: Order, keys: Sequence[str] = (), name: s
         parts = sliced.groupBy(SLICE, *keys).agg(F.count("*").alias("_rows"), F.min(POSITION).alias("_first"))
         earlier = F.sum("_rows").over(_before(Window.partitionBy(*keys).orderBy(SLICE)))
         shift = F.coalesce(earlier, F.lit(0)) + 1 - F.col("_first")
-        shifts = broadcast_if_small(parts.select(SLICE, *keys, shift.alias("_shift")))
-        shifted = join_null_safe(sliced, shifts, [SLICE, *keys])
+        shifts = parts.select(SLICE, *keys, shift.alias("_shift"))
+        # Without keys there is one shift per slice.
+        shifted = join_null_safe(sliced, broadcast_if_small(shifts) if keys else F.broadcast(shifts), [SLICE, *keys])
     else:
         shifted = sliced.withColumn("_shift", F.lit(1))
     return shifted.selectExpr(f"{POSITION} + _shift AS {name}", f"* EXCEPT ({SLICE}, {POSITION}, {MAY_SPAN}, _shift)")
 
 
+def among_greatest(rows: DataFrame, name: str, count: int) -> DataFrame:
+    """The rows that can be among the ``count`` with the greatest ``name``, nulls coming last.
+
+    Only that column is read to find the threshold. A scan of the wide rows then skips every row group below it.
+    """
+    greatest = on_bounded_tasks(rows.select(name).dropna()).orderBy(F.desc(name)).limit(max(count, 1))
+    found, threshold = greatest.selectExpr("count(*)", f"string(min({name}))").first()
+    return rows if found < count else rows.where(F.col(name) >= F.lit(threshold).cast(rows.schema[name].dataType))
+
+
 def top_rows(rows: DataFrame, order: Order, limit: int) -> DataFrame:
     """The first ``limit`` rows with their ``row_no``. Each task passes on only its own best."""
     if limit < 1:

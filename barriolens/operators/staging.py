@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from barriolens.functions.text import first_filled
 from barriolens.operators.coercion import RowContract, coerce_texts
-from barriolens.operators.joins import broadcast_if_small
+from barriolens.operators.joins import MAX_CONFIG_TABLE_BYTES, broadcast_if_small
 from barriolens.operators.normalizing import LISTING_DEFAULTS
 from barriolens.schemas import LISTING_FIELDS, LISTING_KEY, MAX_LENGTHS, POST_FIELDS, POST_KEY, SOURCE_FIELDS
 
@@ -101,8 +101,8 @@ def rejected_rows(rows: DataFrame) -> DataFrame:
 
 def reject_unknown_sources(posts: DataFrame, registry: DataFrame) -> DataFrame:
     """Add the problem 'unknown_source' to posts whose source key the registry lacks."""
-    known = broadcast_if_small(registry.select("source_key", F.lit(True).alias("_known")).distinct())
-    marked = posts.join(known, "source_key", "left")
+    known = registry.selectExpr("source_key", "true AS _known")
+    marked = posts.join(broadcast_if_small(known, MAX_CONFIG_TABLE_BYTES), "source_key", "left")
     return _flag(marked, "source_key", "unknown_source", F.col("_known").isNull()).drop("_known")
 
 

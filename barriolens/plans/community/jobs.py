@@ -11,7 +11,6 @@ from barriolens.functions import posts as post
 from barriolens.functions.dates import Period
 from barriolens.operators import community, trends
 from barriolens.operators.community import DiscussionFilter
-from barriolens.operators.ordering import top_rows
 from barriolens.plans.defaults import REPORT_DATE
 from barriolens.sources.naming import plain_name
 from barriolens.sources.tables import read_table
@@ -45,12 +44,12 @@ def recent_content(spark: SparkSession, data_dir: str, *, limit: int = 1000) ->
         "extracted_keywords",
         "engagement_metrics",
     )
-    return top_rows(shown, community.newest_first(), limit).drop("id")
+    return community.newest(shown, limit).drop("id")
 
 
 def recent_discussions(spark: SparkSession, data_dir: str, *, limit: int = 20) -> DataFrame:
     """Show the newest posts as display rows, with a stand-in for each missing value."""
-    return community.display_rows(top_rows(_posts(spark, data_dir), community.newest_first(), limit), "row_no")
+    return community.display_rows(community.newest(_posts(spark, data_dir), limit), "row_no")
 
 
 def top_questions(spark: SparkSession, data_dir: str, *, limit: int = 5) -> DataFrame:

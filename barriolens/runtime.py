@@ -73,6 +73,20 @@ def checkpoint_and_measure(
     return saved, observation.get
 
 
+def on_bounded_tasks(rows: DataFrame) -> DataFrame:
+    """The same rows on no more tasks than a shuffle has, without shuffling them.
+
+    Use it before a sketch or a top-k. Every task hands one partial result to a single merging task,
+    and the scan of a very large table has hundreds of thousands of tasks.
+    """
+    spark = rows.sparkSession
+    return rows.coalesce(max(shuffle_tasks(spark), spark.sparkContext.defaultParallelism))
+
+
+def shuffle_tasks(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def run_together(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
     """Submit independent actions at once, so that the small ones do not leave the cluster idle.
 

@@ -21,6 +21,7 @@ def whole_plans(configure):
     [
         (community.sentiment_series, "GreaterThanOrEqual(published_at,2025-05-31T00:00)"),
         (history.listing_changes, "LessThan(seen_at,2025-06-30T00:00)"),
+        (community.recent_discussions, "GreaterThanOrEqual(published_at,20"),
         (market.priority_listings, "GreaterThanOrEqual(price,2000000.00)"),
     ],
 )
