@@ -1,20 +1,23 @@
-"""Learning the labels that some sources supply, in order to estimate them for every post."""
+"""Learning the labels that some sources supply, in order to estimate them for every post.
+
+The model is naive Bayes over the terms that tell the classes apart. It is trained by one aggregation and
+applied by one broadcast join. Its weights are integers, so no result depends on the order of adding them.
+"""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, NGram
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barriolens.functions.columns import lookup
 from barriolens.functions.numbers import ratio
 from barriolens.functions.posts import post_text
 from barriolens.functions.text import label_of, words
-from barriolens.runtime import on_bounded_tasks
+from barriolens.operators.ordering import top_rows
+from barriolens.runtime import checkpoint_and_measure
 
 # The sources' labels and the classes that they stand for.
 INTENT_CLASSES = {"compra": "buy", "venta": "sell", "renta": "rent", "financiamiento": "finance", "legal": "legal"}
@@ -23,47 +26,108 @@ SENTIMENT_CLASSES = {"neutral": "neutral", "positive": "positive", "negative": "
 # Labelled posts whose id this divides are kept out of training, to measure the model on.
 HOLD_OUT_DIVISOR = 5
 
-# Hashing bounds the model at this many weights per class, however large the vocabulary grows.
-FEATURES = 1 << 16
+# A term is used if its chi-square reaches this much per class, which chance gives to one term in hundreds.
+# The very best are used regardless, so that a handful of labelled posts still teaches something.
+MIN_CHI_SQUARE_PER_CLASS = 4
+MIN_TERMS, MAX_TERMS = 50, 10_000
+
+# Each class is smoothed with this many posts that use every term at its overall rate.
+SMOOTHING_POSTS = 10
+
+WEIGHT_UNIT = 1e-6
+
+# Naive Bayes is overconfident. Its scores are divided by whichever of these fits the training posts best.
+TEMPERATURES = (1, 2, 3, 5, 8, 12, 20, 32, 50)
 
 MODEL_DESCRIPTION = (
-    f"Multinomial naive Bayes on the words and word pairs of title and content, hashed to {FEATURES} features"
+    "Bernoulli naive Bayes on the words and word pairs of title and content that pass a chi-square test, "
+    "calibrated by temperature scaling"
 )
 
+_IS_TRAINING = "label IS NOT NULL AND NOT held_out"
+
 
 def classify(posts: DataFrame, label_column: str, classes: Mapping[str, str]) -> DataFrame:
-    """Every post's supplied ``label``, whether it was ``held_out``, and the ``predicted`` class with its
-    ``confidence``. The model is a table of counts, so it does not depend on how the posts are partitioned.
-    """
+    """Each post's own ``label``, whether it is ``held_out``, and the ``predicted`` class with its ``confidence``."""
     labelled = posts.select("id", "title", "content", lookup(classes, label_of(label_column)).alias("label"))
     labelled = labelled.withColumn("held_out", F.col("label").isNotNull() & (F.col("id") % HOLD_OUT_DIVISOR == 0))
-    training = labelled.where("label IS NOT NULL AND NOT held_out")
-    learnable = sorted(training.agg(F.collect_set("label")).first()[0])
-    if learnable:
-        predictions = _predict(training, labelled, learnable)
-    else:
-        guess = {"predicted": F.lit(next(iter(classes.values()))), "confidence": F.lit(1 / len(classes))}
-        predictions = labelled.withColumns(guess)
-    return predictions.select("id", "label", "held_out", "predicted", "confidence")
-
-
-def _with_features(posts: DataFrame) -> DataFrame:
-    paired = NGram(n=2, inputCol="words", outputCol="pairs").transform(posts.withColumn("words", words(post_text())))
-    hashing = HashingTF(numFeatures=FEATURES, binary=True, inputCol="terms", outputCol="features")
-    return hashing.transform(paired.withColumn("terms", F.concat("words", "pairs")))
-
-
-def _predict(training: DataFrame, posts: DataFrame, names: Sequence[str]) -> DataFrame:
-    class_no = lookup({name: float(number) for number, name in enumerate(names)}, "label")
-    examples = _with_features(on_bounded_tasks(training)).withColumn("class_no", class_no)
-    model = NaiveBayes(labelCol="class_no").fit(examples)
-    scored = model.transform(_with_features(posts)).withColumn("chances", vector_to_array(F.col("probability")))
-    likeliest = F.expr("int(array_position(chances, array_max(chances)))")
-    return scored.withColumns(
-        {"predicted": F.element_at(F.lit(list(names)), likeliest), "confidence": F.array_max("chances")}
+    sizes = dict(sorted(labelled.where(_IS_TRAINING).groupBy("label").count().take(len(classes))))
+    if len(sizes) < 2:
+        only_guess = F.lit([*sizes, *classes.values()][0]).alias("predicted")
+        return labelled.select("id", "label", "held_out", only_guess, F.lit(1 / len(classes)).alias("confidence"))
+
+    names = list(sizes)
+    own_score = F.coalesce(*(F.when(F.col("label") == name, F.col(name)) for name in names))
+    fits = {
+        str(temperature): F.sum(F.when(F.expr(_IS_TRAINING), _log_chance(own_score, names, temperature)))
+        for temperature in TEMPERATURES
+    }
+    scored, fits = checkpoint_and_measure(_scores(labelled, sizes), **fits)
+    top_score = F.greatest(*names)
+    return scored.select(
+        "id",
+        "label",
+        "held_out",
+        F.coalesce(*(F.when(F.col(name) == top_score, name) for name in names)).alias("predicted"),
+        F.exp(_log_chance(top_score, names, int(max(sorted(fits), key=fits.get)))).alias("confidence"),
     )
 
 
+def _terms(posts: DataFrame) -> DataFrame:
+    """One row per post and hash of a distinct word or word pair; a post without words has a null term."""
+    hashes = "transform(words, word -> xxhash64(word))"
+    pairs = "transform(words, (word, place) -> xxhash64(word, ' ', get(words, place + 1)))"
+    return posts.withColumn("words", words(post_text())).selectExpr(
+        "id", "label", "held_out", f"explode_outer(array_union({hashes}, {pairs})) AS term"
+    )
+
+
+def _weights(training: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
+    """The most telling terms, with each class's log-chance of ``having`` the term and of ``lacking`` it."""
+    per_class = [F.count_if(F.col("label") == name).alias(name) for name in sizes]
+    overall = (F.count("*") / sum(sizes.values())).alias("rate")
+    counts = _terms(training).dropna().groupBy("term").agg(*per_class, overall)
+    rate = F.col("rate")
+    deviations = sum((F.col(name) - rate * size) ** 2 / size for name, size in sizes.items())
+    chances = {name: (F.col(name) + rate * SMOOTHING_POSTS) / (size + SMOOTHING_POSTS) for name, size in sizes.items()}
+
+    def weight(chance: Column) -> Column:
+        return F.round(F.log(chance) / WEIGHT_UNIT).cast("long")
+
+    tested = counts.where(rate < 1).withColumn("chi_square", deviations / (rate * (1 - rate)))
+    return (
+        top_rows(tested, [F.desc("chi_square"), "term"], MAX_TERMS)
+        .where((F.col("chi_square") >= MIN_CHI_SQUARE_PER_CLASS * len(sizes)) | (F.col("row_no") <= MIN_TERMS))
+        .select(
+            "term",
+            F.struct(*(weight(chance).alias(name) for name, chance in chances.items())).alias("having"),
+            F.struct(*(weight(1 - chance).alias(name) for name, chance in chances.items())).alias("lacking"),
+        )
+    )
+
+
+def _scores(labelled: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
+    """Each post's log-likelihood per class: that of a post without any term, corrected for those it has."""
+    weights, lacking_all = checkpoint_and_measure(
+        _weights(labelled.where(_IS_TRAINING), sizes), **{name: F.sum(f"lacking.{name}") for name in sizes}
+    )
+
+    def score(name: str) -> Column:
+        start = round(math.log(sizes[name]) / WEIGHT_UNIT) + (lacking_all[name] or 0)
+        return start + F.coalesce(F.sum(F.col(f"having.{name}") - F.col(f"lacking.{name}")), F.lit(0))
+
+    # There are at most MAX_TERMS weights.
+    weighed = _terms(labelled).join(F.broadcast(weights), "term", "left")
+    return weighed.groupBy("id", "label", "held_out").agg(*(score(name).alias(name) for name in sizes))
+
+
+def _log_chance(score: Column, names: Sequence[str], temperature: int) -> Column:
+    """The log of the softmax of one score among those of all classes."""
+    top, scale = f"greatest({', '.join(names)})", WEIGHT_UNIT / temperature
+    total = " + ".join(f"exp(({name} - {top}) * {scale}D)" for name in names)
+    return (score - F.expr(top)) * scale - F.expr(f"ln({total})")
+
+
 def model_report(predictions: DataFrame) -> DataFrame:
     """One row: the model, and its held-out accuracy next to that of always guessing the commonest label."""
     per_label = (

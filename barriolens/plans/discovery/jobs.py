@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from barriolens.functions.dates import Period, moment
 from barriolens.operators import briefs, classifiers, entities, linking, similarity, topics
 from barriolens.plans.defaults import RUN_TIME
-from barriolens.runtime import checkpoint
 from barriolens.sources.tables import Workspace, read_table
 from barriolens.sources.warehouse import Output
 
@@ -48,7 +47,7 @@ def topic_clusters(spark: SparkSession, data_dir: str, *, output_dir: str | None
 
 def _classify(tables: Workspace, report: str, label_column: str, classes: Mapping[str, str]) -> DataFrame:
     posts = tables.table("community_content", spread=True)
-    predictions = checkpoint(classifiers.classify(posts, label_column, classes))
+    predictions = classifiers.classify(posts, label_column, classes)
     tables.publish(Output(report, classifiers.model_report(predictions)))
     return predictions
 

@@ -88,6 +88,7 @@ def test_classifiers_beat_guessing_without_seeing_held_out_labels(
     accuracy = sum(row[predicted] == row["label"] for row in held_out) / len(held_out)
     guessing = max(Counter(row["label"] for row in held_out).values()) / len(held_out)
     assert len(held_out) >= 200 and accuracy >= guessing + 0.3
+    assert sum(row["confidence"] for row in held_out) / len(held_out) == pytest.approx(accuracy, abs=0.1)
     assert [row["accuracy"] for row in published(spark, out, report)] == [pytest.approx(accuracy)]
 
     posts = stored_rows(sample_dir, "community_content")
