@@ -17,7 +17,7 @@ from barriolens.functions.numbers import ratio
 from barriolens.functions.posts import post_text
 from barriolens.functions.text import label_of, words
 from barriolens.operators.ordering import top_rows
-from barriolens.runtime import checkpoint_and_measure
+from barriolens.runtime import checkpoint, checkpoint_and_measure
 
 # The sources' labels and the classes that they stand for.
 INTENT_CLASSES = {"compra": "buy", "venta": "sell", "renta": "rent", "financiamiento": "finance", "legal": "legal"}
@@ -57,19 +57,15 @@ def classify(posts: DataFrame, label_column: str, classes: Mapping[str, str]) ->
         return labelled.select("id", "label", "held_out", only_guess, F.lit(1 / len(classes)).alias("confidence"))
 
     names = list(sizes)
-    own_score = F.coalesce(*(F.when(F.col("label") == name, F.col(name)) for name in names))
-    fits = {
-        str(temperature): F.sum(F.when(F.expr(_IS_TRAINING), _log_chance(own_score, names, temperature)))
-        for temperature in TEMPERATURES
-    }
-    scored, fits = checkpoint_and_measure(_scores(labelled, sizes), **fits)
+    scored = checkpoint(_scores(labelled, sizes))
+    temperature = _best_temperature(scored.where(_IS_TRAINING), names)
     top_score = F.greatest(*names)
     return scored.select(
         "id",
         "label",
         "held_out",
         F.coalesce(*(F.when(F.col(name) == top_score, name) for name in names)).alias("predicted"),
-        F.exp(_log_chance(top_score, names, int(max(sorted(fits), key=fits.get)))).alias("confidence"),
+        F.exp(_log_chance(top_score, names, temperature)).alias("confidence"),
     )
 
 
@@ -121,6 +117,13 @@ def _scores(labelled: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
     return weighed.groupBy("id", "label", "held_out").agg(*(score(name).alias(name) for name in sizes))
 
 
+def _best_temperature(training: DataFrame, names: Sequence[str]) -> int:
+    """The temperature under which the scored training posts' own labels are likeliest."""
+    own_score = F.coalesce(*(F.when(F.col("label") == name, F.col(name)) for name in names))
+    fits = training.agg(*(F.sum(_log_chance(own_score, names, temperature)) for temperature in TEMPERATURES)).first()
+    return TEMPERATURES[fits.index(max(fits))]
+
+
 def _log_chance(score: Column, names: Sequence[str], temperature: int) -> Column:
     """The log of the softmax of one score among those of all classes."""
     top, scale = f"greatest({', '.join(names)})", WEIGHT_UNIT / temperature

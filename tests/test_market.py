@@ -64,8 +64,8 @@ def test_scores_at_both_ends_and_on_a_rounding_edge(spark, tmp_path):
 
 
 def test_scores_that_are_exactly_a_half_round_up(spark, tmp_path):
-    # At a mean of 3465, each step of 142 towards it adds exactly half a point to the score.
-    prices = [price for step in range(2, 25, 2) for price in (142 * step, 6930 - 142 * step)]
+    # These listings start from 49.5. At a mean of 35 * 99, each step of 142 towards it adds exactly 1.
+    prices = [price for step in range(1, 13) for price in (142 * step, 6930 - 142 * step)]
     rows = [{"source_name": "Nidario Norte", "state": "X", "price": price} for price in prices]
     scores = jobs.priority_scores(spark, write_tables(tmp_path, listings=rows))
     assert values_of(scores, "priority_score") == sorted([*range(51, 63)] * 2)
