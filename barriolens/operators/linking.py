@@ -55,7 +55,7 @@ def reply_links(posts: DataFrame) -> DataFrame:
     )
     # At most one post per link finds itself; it answers the next post at that link instead.
     second_choice = (
-        owners.join(first_choice.where("node = parent").select("node", "own_link.*"), link)
+        attach(owners, first_choice.where("node = parent").select("node", "own_link.*"), link, salt="parent")
         .where("node <> parent")
         .groupBy("node")
         .agg(F.min("parent").alias("parent"))

@@ -14,11 +14,11 @@ from __future__ import annotations
 from itertools import count
 from math import comb
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barriolens.functions.text import label_of, words
-from barriolens.operators.joins import attach
+from barriolens.operators.joins import attach, join_salted
 from barriolens.operators.ordering import best_per_key, number_rows
 from barriolens.runtime import checkpoint, checkpoint_and_measure
 
@@ -31,26 +31,13 @@ def similar_questions(posts: DataFrame, limit: int = 5, min_percent: int = 60) -
     """For each distinct title, its ``limit`` best matches with a similarity of at least ``min_percent``."""
     if limit < 1 or not 0 < min_percent <= 100:
         raise ValueError("The limit must be at least 1, and the similarity from 1 to 100 percent.")
-    titles = (
-        posts.where(F.col("title") != "")
-        .select(label_of("title").alias("question"))
-        .distinct()
-        .withColumn("words", F.array_distinct(words("question")))
-        .withColumn("size", F.size("words"))
-        .withColumn("spare", F.expr(f"int(size * {100 - min_percent:d} div 100)"))
-    )
-    titles, measured = checkpoint_and_measure(titles, rows=F.count("*"), long=F.count_if(_is_long()))
-    # Each row is about to become dozens, which adaptive execution cannot foresee.
-    tasks = max(posts.sparkSession.sparkContext.defaultParallelism, measured["rows"] // QUESTIONS_PER_TASK)
-    questions = checkpoint(number_rows(titles.where("size > 0"), ["question"], name="id").repartition(tasks, "id"))
+    questions, any_long = _questions(posts, min_percent)
+    best = checkpoint(_best(_pairs_by_subset(questions, limit), limit, min_percent))
+    if any_long:
+        missed = _pairs_by_rare_word(_unsettled(questions, best, limit), questions, limit, min_percent)
+        best = checkpoint(_best(best.drop("row_no").unionByName(missed), limit, min_percent))
 
-    best = _best(_pairs_by_subset(questions, limit), limit, min_percent)
-    if measured["long"]:
-        best = checkpoint(best)
-        missed = _pairs_by_rare_word(_unsettled(questions, best, limit), questions, min_percent)
-        best = _best(best.drop("row_no").unionByName(missed), limit, min_percent)
-
-    # Subsets are matched by hash, so the similarity that is reported is worked out from the words.
+    # Words are matched by hash, so the similarity that is reported is worked out from the words themselves.
     return (
         _with_both_sides(best, questions)
         .select("question", "similar_question", "row_no", _similarity().alias("similarity"))
@@ -58,6 +45,31 @@ def similar_questions(posts: DataFrame, limit: int = 5, min_percent: int = 60) -
     )
 
 
+def _questions(posts: DataFrame, min_percent: int) -> tuple[DataFrame, bool]:
+    """The questions that may have a match, with ids in text order, and whether any of them is long.
+
+    ``hashes`` are those of the words that another question uses too, rarest first; the rest cannot be
+    shared. ``spare`` is how many of those a match may lack.
+    """
+    titles = posts.where(F.col("title") != "").select(label_of("title").alias("question")).distinct()
+    titles = number_rows(titles.withColumn("words", F.array_distinct(words("question"))), ["question"], name="id")
+    uses = titles.selectExpr("id", "explode(words) AS word")
+    shareable = (
+        attach(uses, uses.groupBy("word").count().where("count > 1"), ["word"], salt="id")
+        .groupBy("id")
+        .agg(F.expr("sort_array(collect_list(struct(count, xxhash64(word) AS hash))).hash AS hashes"))
+    )
+    spare = f"int(size(words) * {100 - min_percent:d} div 100) - size(words) + size(hashes) AS spare"
+    questions, measured = checkpoint_and_measure(
+        titles.join(shareable, "id").selectExpr("*", "size(words) AS size", spare).where("spare >= 0"),
+        rows=F.count("*"),
+        long=F.count_if(_is_long()),
+    )
+    # Each row is about to become dozens, which adaptive execution cannot foresee.
+    tasks = max(posts.sparkSession.sparkContext.defaultParallelism, measured["rows"] // QUESTIONS_PER_TASK)
+    return questions.repartition(tasks, "id"), measured["long"] > 0
+
+
 def _affordable(size: Column) -> Column:
     """How many words a question of this size can leave out without exceeding ``MAX_SUBSETS``."""
 
@@ -68,29 +80,26 @@ def _affordable(size: Column) -> Column:
 
 
 def _is_long() -> Column:
-    """True if a match could lack more of the question's words (``spare``) than its subsets leave out."""
-    return F.col("spare") > _affordable(F.col("size"))
+    """True if a match could lack more of the question's words than its subsets leave out."""
+    return F.col("spare") > _affordable(F.size("hashes"))
 
 
 def _subsets(questions: DataFrame) -> DataFrame:
     """One row per question and subset of its words. A subset is the XOR of its words' hashes."""
-    hashes = F.transform("words", lambda word: F.xxhash64(word))
-    rows = questions.select(
-        "id",
-        "size",
-        hashes.alias("hashes"),
-        F.aggregate(hashes, F.lit(0).cast("long"), lambda left, right: left.bitwiseXOR(right)).alias("subset"),
-        F.least("spare", _affordable(F.col("size"))).alias("steps"),
-        F.col("size").alias("shared"),
-        F.lit(-1).alias("omitted"),
+    rows = questions.withColumn("steps", F.least("spare", _affordable(F.size("hashes")))).selectExpr(
+        "*",
+        "aggregate(hashes, 0L, (subset, hash) -> subset ^ hash) AS subset",
+        "size(hashes) AS shared",
+        "size(hashes) AS stop",
+        "-1 AS omitted",
     )
     # Each step omits a word after the last omitted one, or takes the place past the end to stop.
     for step in range(MAX_WORDS_LEFT_OUT):
-        choices = F.expr(f"sequence(IF(steps > {step}, least(omitted + 1, size), size), size)")
+        choices = F.expr(f"sequence(IF(steps > {step}, least(omitted + 1, stop), stop), stop)")
         rows = rows.withColumn("omitted", F.explode(choices)).withColumns(
             {
                 "subset": F.expr("subset ^ coalesce(get(hashes, omitted), 0)"),
-                "shared": F.expr("shared - int(omitted < size)"),
+                "shared": F.expr("shared - int(omitted < stop)"),
             }
         )
     return rows.select("subset", "id", "size", "shared")
@@ -123,35 +132,36 @@ def _best(pairs: DataFrame, limit: int, min_percent: int) -> DataFrame:
 
 
 def _unsettled(questions: DataFrame, best: DataFrame, limit: int) -> DataFrame:
-    """The ids of the questions whose last match a partner out of the subsets' reach could equal."""
-    size = F.col("size")
-    out_of_reach = size / (size + _affordable(size + MAX_WORDS_LEFT_OUT + 1) + 1)
+    """The questions whose last match could be equalled by a partner that is out of the subsets' reach."""
+    shareable = F.size("hashes")
+    out_of_reach = shareable / (F.col("size") + _affordable(shareable + MAX_WORDS_LEFT_OUT + 1) + 1)
     last = best.where(F.col("row_no") == limit).select("id", "similarity")
-    return questions.join(last, "id", "left").where(F.coalesce("similarity", F.lit(0)) <= out_of_reach).select("id")
+    return questions.join(last, "id", "left").where(F.coalesce("similarity", F.lit(0)) <= out_of_reach)
 
 
-def _pairs_by_rare_word(probes: DataFrame, questions: DataFrame, min_percent: int) -> DataFrame:
+def _pairs_by_rare_word(probes: DataFrame, questions: DataFrame, limit: int, min_percent: int) -> DataFrame:
     """The matches of ``probes`` in which either side is long: such a pair shares one of its rarest words."""
-    uses = questions.select("id", "size", "spare", _is_long().alias("long"), F.explode("words").alias("word"))
-    rarity = F.row_number().over(Window.partitionBy("id").orderBy("count", "word"))
-    counted = attach(uses, uses.groupBy("word").count(), ["word"], salt="id")
-    rare = checkpoint(counted.withColumn("rarity", rarity).where("rarity <= spare + 1"))
-    asking = rare.join(probes, "id", "left_semi").selectExpr(
-        "id", "size", "word", "explode(IF(long, array(true, false), array(true))) AS long"
-    )
-    offered = rare.selectExpr("id AS other", "size AS other_size", "word", "long")
+
+    def by_rare_word(rows: DataFrame) -> DataFrame:
+        rare_word = F.expr("explode(slice(hashes, 1, spare + 1)) AS word")
+        return rows.select("id", "size", _is_long().alias("long"), rare_word)
+
+    asking = by_rare_word(probes).withColumn("long", F.expr("explode(IF(long, array(true, false), array(true)))"))
+    # Of the questions that can share exactly the same words, again only the first few can be anyone's best.
+    offered = by_rare_word(best_per_key(questions, ["hashes"], ["size", "id"], limit + 1))
     candidates = (
-        asking.join(offered, ["word", "long"])
+        asking.join(offered.withColumnsRenamed({"id": "other", "size": "other_size"}), ["word", "long"])
         .where(f"least(size, other_size) * 100 >= greatest(size, other_size) * {min_percent:d}")
         .select("id", "other")
         .distinct()
     )
-    return _with_both_sides(candidates, questions).select("id", "other", _similarity().alias("similarity"))
+    return _with_both_sides(checkpoint(candidates), questions).select("id", "other", _similarity().alias("similarity"))
 
 
 def _with_both_sides(pairs: DataFrame, questions: DataFrame) -> DataFrame:
     others = questions.selectExpr("id AS other", "question AS similar_question", "words AS other_words")
-    return pairs.join(questions.select("id", "question", "words"), "id").join(others, "other")
+    paired = join_salted(pairs, others, ["other"], "inner", salt="id")
+    return paired.join(questions.select("id", "question", "words"), "id")
 
 
 def _similarity() -> Column:

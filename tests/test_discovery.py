@@ -29,6 +29,7 @@ def test_similar_questions_are_exact_for_short_and_long_titles(spark, tmp_path):
         for _ in range(25 if size < 100 else 4):
             titles.append(" ".join(draw.sample(pool, size - draw.randrange(2))))
             titles.append(" ".join([*pool[: size - 1], f"own{len(titles)}"]))
+            titles.append(" ".join([*pool[1:size], *(f"own{len(titles)}x{n}" for n in range(draw.randrange(7)))]))
     data_dir = write_tables(tmp_path, community_content=[{"title": title} for title in titles])
     assert_same_rows(jobs.similar_questions(spark, data_dir), expected_rows(jobs.similar_questions, data_dir))
 
