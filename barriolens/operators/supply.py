@@ -110,7 +110,7 @@ def stale_listings(listings: DataFrame) -> DataFrame:
     timed = _with_days(listings.where(has_text(*AREA_KEY)))
     days = F.col("days").cast("long")
     count, total = whole(F.count("*")), whole(F.sum(days))
-    # The sample variance is spread / pairs. Both are integers, so a listing on the limit is judged exactly.
+    # The sample variance is spread / pairs. Both are integers, so a listing on the limit is decided exactly.
     moments = timed.groupBy(*AREA_KEY).agg(
         (count * F.sum(whole(days * days)) - total * total).alias("spread"), (count * (count - 1)).alias("pairs")
     )
