@@ -75,7 +75,8 @@ def build_parser(now: datetime) -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    logging.basicConfig(level=logging.WARNING)
+    logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.getLogger("barriolens").setLevel(logging.INFO)
     parser = build_parser(datetime.now(UTC).replace(tzinfo=None, microsecond=0))
     parsed = parser.parse_args(argv)
     spark = build_session()

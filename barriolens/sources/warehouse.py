@@ -9,6 +9,7 @@ A folder has one writer at a time.
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
@@ -21,6 +22,8 @@ from barriolens.runtime import run_together
 from barriolens.sources.filesystem import Folder
 from barriolens.sources.formats import PARQUET, FileFormat, read_files
 
+logger = logging.getLogger(__name__)
+
 MANIFESTS = "_manifests"
 
 # A table that has been appended to this often is rewritten into one folder.
@@ -94,6 +97,8 @@ class Warehouse:
         self._folder.write_text(draft, json.dumps(manifest))
         self._folder.rename(draft, f"{MANIFESTS}/{number:08d}.json")
         self._manifest = manifest
+        for output in outputs:
+            logger.info("Published %s/%s/%s", self.root, output.name, version)
 
     def _compacted(self, output: Output) -> Output:
         if output.append and output.name in self.names and len(self.paths(output.name)) >= MAX_FOLDERS:
