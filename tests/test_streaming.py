@@ -2,6 +2,8 @@
 
 import os
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -94,3 +96,41 @@ def test_the_stream_continues_from_a_batch_load_and_feeds_the_reports(spark, sma
         Warehouse(spark, folder).publish(Output("listings", read_table(spark, small_dir, "listings")))
         ingest(spark, small_dir, output_dir=folder)
     assert_same_rows(read_table(spark, out, "listings"), published(spark, in_batch, "listings"))
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (incremental_ingest, "raw_files"),
+        (stream_urgency_alerts, "listing_sightings"),
+        (stream_community_metrics, "community_content"),
+    ],
+)
+def test_a_stream_without_files_gives_an_empty_result(spark, empty_dir, tmp_path, job, table):
+    (tmp_path / f"{table}.parquet").mkdir()
+    result = job(spark, str(tmp_path))
+    assert result.isEmpty() and result.dtypes == job(spark, empty_dir).dtypes
+
+
+def test_a_running_stream_publishes_each_file_as_it_lands(spark, tmp_path, out):
+    landing = tmp_path / "community_content.parquet"
+    landing.mkdir()
+
+    def wait_for_batch(number: int) -> None:
+        deadline = time.monotonic() + 120
+        while list(Warehouse(spark, out).progress.values()) != [number]:
+            assert time.monotonic() < deadline
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_community_metrics, spark, str(tmp_path), output_dir=out, pace=Pace(None, 1))
+        try:
+            for number in range(2):
+                pq.write_table(arrow_table("community_content", [{"source_name": "S"}]), tmp_path / "next")
+                (tmp_path / "next").rename(landing / f"{number}.parquet")
+                wait_for_batch(number)
+                assert [row["posts"] for row in published(spark, out, "daily_community_metrics")] == [number + 1]
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert running.result().count() == 1
