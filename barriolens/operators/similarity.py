@@ -31,9 +31,13 @@ def similar_questions(posts: DataFrame, limit: int = 5, min_percent: int = 60) -
     """For each distinct title, its ``limit`` best matches with a similarity of at least ``min_percent``."""
     if limit < 1 or not 0 < min_percent <= 100:
         raise ValueError("The limit must be at least 1, and the similarity from 1 to 100 percent.")
-    questions, any_long = _questions(posts, min_percent)
-    best = checkpoint(_best(_pairs_by_subset(questions, limit), limit, min_percent))
-    if any_long:
+    questions, measured = checkpoint_and_measure(
+        _questions(posts, min_percent), rows=F.count("*"), long=F.count_if(_is_long())
+    )
+    # Each row is about to become dozens, which adaptive execution cannot foresee.
+    tasks = max(posts.sparkSession.sparkContext.defaultParallelism, measured["rows"] // QUESTIONS_PER_TASK)
+    best = checkpoint(_best(_pairs_by_subset(questions.repartition(tasks, "id"), limit), limit, min_percent))
+    if measured["long"]:
         missed = _pairs_by_rare_word(_unsettled(questions, best, limit), questions, limit, min_percent)
         best = checkpoint(_best(best.drop("row_no").unionByName(missed), limit, min_percent))
 
@@ -45,8 +49,8 @@ def similar_questions(posts: DataFrame, limit: int = 5, min_percent: int = 60) -
     )
 
 
-def _questions(posts: DataFrame, min_percent: int) -> tuple[DataFrame, bool]:
-    """The questions that may have a match, with ids in text order, and whether any of them is long.
+def _questions(posts: DataFrame, min_percent: int) -> DataFrame:
+    """The questions that may have a match, with ids in text order.
 
     ``hashes`` are those of the words that another question uses too, rarest first; the rest cannot be
     shared. ``spare`` is how many of those a match may lack.
@@ -60,14 +64,7 @@ def _questions(posts: DataFrame, min_percent: int) -> tuple[DataFrame, bool]:
         .agg(F.expr("sort_array(collect_list(struct(count, xxhash64(word) AS hash))).hash AS hashes"))
     )
     spare = f"int(size(words) * {100 - min_percent:d} div 100) - size(words) + size(hashes) AS spare"
-    questions, measured = checkpoint_and_measure(
-        titles.join(shareable, "id").selectExpr("*", "size(words) AS size", spare).where("spare >= 0"),
-        rows=F.count("*"),
-        long=F.count_if(_is_long()),
-    )
-    # Each row is about to become dozens, which adaptive execution cannot foresee.
-    tasks = max(posts.sparkSession.sparkContext.defaultParallelism, measured["rows"] // QUESTIONS_PER_TASK)
-    return questions.repartition(tasks, "id"), measured["long"] > 0
+    return titles.join(shareable, "id").selectExpr("*", "size(words) AS size", spare).where("spare >= 0")
 
 
 def _affordable(size: Column) -> Column:

@@ -12,7 +12,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barriolens.functions.dates import moment
+from barriolens.functions.dates import day_of, moment
 from barriolens.operators import alerts
 from barriolens.operators.alerts import KEYWORD_ALERT_KEY, PRICE_DROP_KEY, WATCHED_KEYWORDS
 from barriolens.operators.joins import attach, unseen
@@ -94,7 +94,10 @@ def stream_price_drop_alerts(
         arrived = sightings.select(*LISTING_KEY).distinct()
         known = prices.join(arrived, list(LISTING_KEY), "left_semi")
         drops = alerts.price_drop_alerts(sightings, known, alerts.prepare_searches(tables.table("saved_searches")))
-        fresh = unseen(drops, tables.table_or_empty("price_drop_alerts"), PRICE_DROP_KEY)
+        # Only the alerts of this batch's days can be repeated, so the older ones are not shuffled.
+        first_day = sightings.agg(day_of(F.min("arrived_at"))).scalar()
+        raised = tables.table_or_empty("price_drop_alerts").where(F.col("alert_date") >= first_day)
+        fresh = unseen(drops, raised, PRICE_DROP_KEY)
         updated = alerts.last_prices(sightings.select(prices.columns).unionByName(known))
         return [
             tables.appended("price_drop_alerts", fresh),
