@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import threading
 import uuid
 from collections.abc import Callable, Sequence
@@ -24,7 +23,7 @@ _folder_lock = threading.Lock()
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a single-machine session may leave the setting out, and then gets a temporary folder.
+    Without that setting it lies in the session's warehouse folder, which the executors share as well.
     """
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
@@ -32,12 +31,14 @@ def shared_folder(spark: SparkSession) -> str:
         current = context.getCheckpointDir()
         if current and (not configured or _lies_in(current, configured)):
             return current
-        if not configured and not context.master.startswith("local"):
-            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="barriolens-"))
+        context.setCheckpointDir(configured or _in_warehouse(spark, "scratch"))
         return context.getCheckpointDir()
 
 
+def _in_warehouse(spark: SparkSession, name: str) -> str:
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/barriolens/{name}"
+
+
 def _lies_in(path: str, folder: str) -> bool:
     return urlparse(folder).path.rstrip("/") + "/" in path
 

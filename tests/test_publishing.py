@@ -88,7 +88,8 @@ def test_scratch_data_goes_to_the_folder_that_the_session_names(spark, configure
     assert list(Path(tmp_path).rglob("part-*")) and str(tmp_path) in new_run_folder(spark)
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+def test_without_that_setting_scratch_data_goes_to_the_warehouse_folder():
+    chosen = []
+    context = SimpleNamespace(getCheckpointDir=lambda: next(iter(chosen), None), setCheckpointDir=chosen.append)
+    session = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "hdfs:///user/hive/warehouse/"})
+    assert shared_folder(session) == "hdfs:///user/hive/warehouse/barriolens/scratch"
