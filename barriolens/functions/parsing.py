@@ -6,6 +6,7 @@ and one parsed expression per column plans far faster than thousands of column c
 
 from __future__ import annotations
 
+from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 
 _LOCAL_TIME = r"\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?"
@@ -34,11 +35,32 @@ def time_sql(text: str) -> str:
     return f"try_cast(regexp_extract({text}, r'{TIME_PATTERN}', 1) AS TIMESTAMP_NTZ)"
 
 
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let a JSON object that repeats a key keep the last value. Spark has only a session setting for this."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def json_sql(text: str) -> str:
-    """The variant of a text that is exactly one JSON value.
+    """The variant of a text that is exactly one JSON value. Call ``allow_repeated_keys`` first.
+
+    Spark's parser ignores whatever follows the first value, so the text is parsed as the first of two
+    array items. The second is the text's own hash, which a text that closes the array early cannot supply.
+    """
+    items = f"try_cast(try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']')) AS ARRAY<VARIANT>)"
+    is_whole = f"size(items) = 2 AND to_json(items[1]) = string(xxhash64({text}))"
+    return f"transform(array({items}), items -> IF({is_whole}, items[0], NULL))[0]"
+
+
+def json_items_sql(text: str) -> str:
+    """The elements of a text that is exactly one JSON array, or its lone object, as an array of variants.
 
-    Spark's parser ignores whatever follows the first value, so the text is parsed as the first of
-    two array items, which only works out if nothing follows.
+    Each element is a variant of its own, so the text may be far larger than one variant can be.
+    Its end is checked as in ``json_sql``.
     """
-    items = f"try_cast(try_parse_json(concat('[', {text}, ',0]')) AS ARRAY<VARIANT>)"
-    return f"transform(array({items}), items -> IF(size(items) = 2, items[0], NULL))[0]"
+    marked = f"concat(IF(opening = '{{', '[[', '['), {text}, IF(opening = '{{', '],[', ',['), xxhash64({text}), ']]')"
+    strict = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+    is_whole = f"""size(lists) = 2 AND to_json(get(lists[1], 0)) = string(xxhash64({text}))
+                   AND (opening = '[' OR opening = '{{' AND size(lists[0]) = 1)"""
+    lists = f"from_json({marked}, 'ARRAY<ARRAY<VARIANT>>', {strict})"
+    items = f"transform(array({lists}), lists -> IF({is_whole}, lists[0], NULL))[0]"
+    return rf"transform(array(regexp_extract({text}, r'^[ \t\r\n]*+([\[{{])', 1)), opening -> {items})[0]"

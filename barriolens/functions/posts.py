@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from barriolens.functions.parsing import json_sql
+from barriolens.functions.parsing import allow_repeated_keys, json_sql
 from barriolens.functions.text import first_filled, label_of, lexicon_hits, or_empty
 
 # The words that reveal each intent. An earlier intent wins over a later one.
@@ -58,6 +58,7 @@ def intent(lexicon: Mapping[str, Sequence[str]] = INTENT_LEXICON) -> Column:
 
 def engagement() -> Column:
     """The sum of the top-level numbers in ``engagement_metrics``; 0 unless that is a JSON object."""
+    allow_repeated_keys(SparkSession.active())
     figures = F.expr(f"map_values(try_cast({json_sql('engagement_metrics')} AS MAP<STRING, VARIANT>))")
 
     def add(total: Column, figure: Column) -> Column:

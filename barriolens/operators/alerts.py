@@ -145,10 +145,20 @@ def throttle(events: DataFrame, keys: Sequence[str], time: str, event_id: str, s
     )
 
 
-def last_prices(sightings: DataFrame) -> DataFrame:
-    """Each listing's current stated price: that of its latest sighting, the last to arrive among ties."""
+def last_prices(sightings: DataFrame, known_prices: DataFrame) -> DataFrame:
+    """Each listing's current stated price: that of its latest sighting, the last to arrive among ties.
+
+    ``known_prices`` is the result for the earlier arrivals. ``last_arrival`` marks how far a listing has been read.
+    """
+    arrivals = sightings.where("price > 0").withColumn("last_arrival", F.struct(*ARRIVAL_ORDER))
     latest = F.max(F.struct("seen_at", *ARRIVAL_ORDER, "price")).alias("latest")
-    return sightings.where("price > 0").groupBy(*LISTING_KEY).agg(latest).select(*LISTING_KEY, "latest.*")
+    return (
+        arrivals.select(*known_prices.columns)
+        .union(known_prices)
+        .groupBy(*LISTING_KEY)
+        .agg(latest, F.max("last_arrival").alias("last_arrival"))
+        .select(*LISTING_KEY, "latest.*", "last_arrival")
+    )
 
 
 def price_drop_alerts(sightings: DataFrame, known_prices: DataFrame, searches: DataFrame) -> DataFrame:
@@ -158,7 +168,8 @@ def price_drop_alerts(sightings: DataFrame, known_prices: DataFrame, searches: D
     is out of date and is ignored.
     """
     priced = sightings.where("price > 0")
-    arrivals = priced.select(*known_prices.columns).unionByName(known_prices).distinct()
+    earlier = known_prices.drop("last_arrival")
+    arrivals = priced.select(*earlier.columns).union(earlier).distinct()
     known = max_before(F.struct("seen_at", *ARRIVAL_ORDER, "price"))
     drop = (F.col("old_price") - F.col("new_price")) * 100
     steps = (

@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from barriolens.functions.parsing import is_number_sql, json_sql, number_sql, time_sql
+from barriolens.functions.parsing import allow_repeated_keys, is_number_sql, json_sql, number_sql, time_sql
 from barriolens.schemas import FLAG, LIST, TEXT, TIME
 
 
@@ -30,6 +30,7 @@ class RowContract:
 
 def coerce_texts(rows: DataFrame, contract: RowContract) -> DataFrame:
     """Type rows whose fields are text, lists being JSON text. Other columns pass through."""
+    allow_repeated_keys(rows.sparkSession)
     lists = [name for name, data_type in contract.fields.items() if data_type == LIST]
     parsed = [f"{json_sql(name)} AS _json_{name}" for name in (*lists, *contract.json_texts)]
     malformed = {name: f"_json_{name} IS NULL" for name in (*lists, *contract.json_texts)}

@@ -36,6 +36,11 @@ class DiscussionFilter:
     sentiment: str | None = None
     search: str | None = None
 
+    @classmethod
+    def of_last(cls, days: int | None, as_of: date, *criteria: str | None) -> DiscussionFilter:
+        """The filter for the ``days`` whole days before ``as_of``, or for all time, and the other criteria."""
+        return cls(None if days is None else Period.days_before(as_of, days), *criteria)
+
     def condition(self) -> Column:
         shown = (
             (self.source, post.shown_source),

@@ -7,13 +7,14 @@ because Spark's own estimate of a grouped or filtered table is often off by orde
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
-from barriolens.runtime import checkpoint_and_measure, on_bounded_tasks, shuffle_tasks
+from barriolens.runtime import checkpoint_and_measure, merging_group, shuffle_tasks
 from barriolens.schemas import TEXT
 
 # The limit for tables that people maintain, such as the registry. With so few keys, they shuffle badly.
@@ -70,8 +71,12 @@ def join_salted(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: s
     tasks = shuffle_tasks(rows.sparkSession)
     key = f"xxhash64({', '.join(keys)})"
     sketch = f"approx_top_k({key}, {MAX_HOT_KEYS}, {3 * MAX_HOT_KEYS})"
-    total, commonest = on_bounded_tasks(rows).selectExpr("count(*)", sketch).first()
-    pieces = {found: PIECES_PER_TASK * count * tasks // total for found, count in commonest if count * tasks > total}
+    total, commonest = 0, Counter()
+    for _, group_rows, counts in rows.groupBy(merging_group()).agg(F.count("*"), F.expr(sketch)).collect():
+        total += group_rows
+        commonest.update(dict(counts))
+    hot = [(found, count) for found, count in commonest.most_common(MAX_HOT_KEYS) if count * tasks > total]
+    pieces = {found: PIECES_PER_TASK * count * tasks // total for found, count in hot}
     if not pieces:
         return join_null_safe(rows, per_key, keys, how)
     table = ", ".join(f"{found}L, {count}" for found, count in pieces.items())
@@ -98,6 +103,12 @@ def unseen(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame
     return rows.join(stored.select(*keys).distinct(), list(keys), "left_anti").selectExpr(*rows.columns)
 
 
+def concerning(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows with one of the batch's keys. If those measure small, the stored rows are not shuffled."""
+    wanted = broadcast_if_small(batch.select(*keys).distinct())
+    return stored.join(wanted, list(keys), "left_semi").selectExpr(*stored.columns)
+
+
 def missing_keys(children: DataFrame, reference: str, parents: DataFrame, key: str) -> DataFrame:
     """The distinct values of ``reference``, null included, that no parent has as its ``key``."""
     return children.select(reference).distinct().join(parents.select(key).toDF(reference), reference, "left_anti")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from barriolens.operators.grouping import grouped_by_each
 from barriolens.operators.joins import join_null_safe
 from barriolens.operators.ordering import among_greatest, number_rows, page_number, page_of, top_rows
 from barriolens.operators.quantiles import exact_quantiles
-from barriolens.runtime import checkpoint, on_bounded_tasks
+from barriolens.runtime import checkpoint, on_bounded_tasks, run_together
 from barriolens.schemas import AREA_KEY, LISTING_FIELDS, MONEY, TIME
 
 PAGE_SIZE = 50
@@ -292,3 +293,29 @@ def listing_pages(listings: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
 def listing_page(listings: DataFrame, limit: int = PAGE_SIZE, offset: int = 0) -> DataFrame:
     """One page of listings, dearest first, without sorting the others."""
     return page_of(*_page_rows(among_greatest(listings, "price", limit + offset)), limit, offset)
+
+
+def dashboard(listings: DataFrame, source_points: Mapping[str, int] = SOURCE_POINTS, priorities: int = 5) -> DataFrame:
+    """The rows of every widget as ``widget``, ``row_no``, ``label``, ``listings`` and ``figure``.
+
+    The figure is the median price in the 'summary', the mean price in the mix by 'source_name' and by
+    'property_type', the score in 'priority', and the price in 'pages'.
+    """
+
+    def summary() -> DataFrame:
+        cells = _cells(listings)
+        median = exact_quantiles(cells.withColumn("all", F.lit(0)), ["all"], "price", "listings", median=0.5)
+        totals = cells.selectExpr("coalesce(sum(listings), 0) AS total", "coalesce(sum(unreviewed), 0) AS unreviewed")
+        lines = "stack(2, 1L, 'total', total, median, 2L, 'legal_review', unreviewed, NULL)"
+        return totals.withColumn("median", median.agg(F.max("median")).scalar()).selectExpr(
+            "'summary' AS widget", f"{lines} AS (row_no, label, listings, figure)"
+        )
+
+    paged = partial(number_rows, listings.select("id", "price"), _page_rows(listings)[1])
+    totals, mix, pages = run_together(listings.sparkSession, [summary, partial(listing_mix, listings), paged])
+    first = top_priority(with_priority_score(listings, source_points), priorities)
+    singles = (
+        first.selectExpr("'priority'", "row_no", "string(id)", "1", "double(priority_score)"),
+        pages.selectExpr("'pages'", "row_no", "string(id)", "1", "double(price)"),
+    )
+    return reduce(DataFrame.union, (totals, mix, *singles))

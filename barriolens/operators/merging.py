@@ -76,30 +76,28 @@ def net_changes(rows: DataFrame, rule: MergeRule, order: Sequence[str]) -> DataF
     return folded.select(*rule.keys, "_first.*", "_last.*")
 
 
-def apply_changes(
-    stored: DataFrame, changes: DataFrame, keys: Sequence[str], overwritten: Sequence[str]
-) -> DataFrame:
-    """The stored table after ``changes`` (one row per key), plus each row's ``outcome``.
+def upsert(stored: DataFrame, rows: DataFrame, rule: MergeRule, order: Sequence[str]) -> DataFrame:
+    """Merge ``rows`` into ``stored`` in ``order``. ``outcome`` is 'inserted', 'updated' or 'kept'.
 
     An incoming null overwrites too. Updates and inserts are separate joins rather than one full join,
     so that a small batch can be broadcast and the stored rows need no shuffle.
     """
-    changes, is_small = checkpoint_and_weigh(changes)
-    updates = (F.broadcast(changes) if is_small else changes).select(*keys, row_of(overwritten).alias("_new"))
+    keys = list(rule.keys)
+    changes, is_small = checkpoint_and_weigh(net_changes(rows, rule, order))
+    updates = (F.broadcast(changes) if is_small else changes).select(*keys, row_of(rule.overwritten).alias("_new"))
     current = [
-        f"IF(_new IS NULL, {name}, _new.{name}) AS {name}" if name in overwritten else name
+        f"IF(_new IS NULL, {name}, _new.{name}) AS {name}" if name in rule.overwritten else name
         for name in stored.columns
     ]
-    existing = stored.join(updates, list(keys), "left").selectExpr(
-        *current, "IF(_new IS NULL, 'kept', 'updated') AS outcome"
-    )
-    inserted = unseen(changes, stored.join(updates, list(keys), "left_semi"), keys)
+    existing = stored.join(updates, keys, "left").selectExpr(*current, "IF(_new IS NULL, 'kept', 'updated') AS outcome")
+    inserted = unseen(changes, stored.join(updates, keys, "left_semi"), keys)
     if "id" in stored.columns:
         inserted = with_unused_ids(inserted, stored, keys)
     return existing.unionByName(inserted.withColumn("outcome", F.lit("inserted")))
 
 
-def upsert(stored: DataFrame, rows: DataFrame, rule: MergeRule, order: Sequence[str]) -> DataFrame:
-    """Merge ``rows`` into ``stored`` in ``order``. ``outcome`` is 'inserted', 'updated' or 'kept'."""
-    changes = net_changes(rows, rule, order)
-    return apply_changes(stored, changes, rule.keys, rule.overwritten)
+def with_outcomes(written: DataFrame, stored: DataFrame, rows: DataFrame, rule: MergeRule) -> DataFrame:
+    """Restore the ``outcome`` of ``upsert`` to the table that was written from it, without merging again."""
+    arrived = rows.select(*rule.keys, F.lit(True).alias("_arrived")).distinct()
+    outcome = F.when(F.col("id") > highest_id(stored), "inserted").when(F.col("_arrived"), "updated").otherwise("kept")
+    return written.join(arrived, list(rule.keys), "left").select(*written.columns, outcome.alias("outcome"))

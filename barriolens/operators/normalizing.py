@@ -15,7 +15,7 @@ from barriolens.operators.coercion import RowContract, accepted, coerce_variants
 from barriolens.operators.deliveries import parse_files, split_records
 from barriolens.operators.joins import attach
 from barriolens.operators.ordering import first_per_key
-from barriolens.runtime import checkpoint, run_together
+from barriolens.runtime import checkpoint, dealt_evenly, run_together
 from barriolens.schemas import LISTING_FIELDS, MAX_LENGTHS, POST_FIELDS
 
 LISTING_AMOUNTS = ("price", "square_meters", "lot_meters")
@@ -233,14 +233,18 @@ class Ingestion:
 
 
 def ingest(raw_files: DataFrame, registry: DataFrame, options: IngestOptions = STANDARD_RULES) -> Ingestion:
-    """Route and normalise the records of delivered files. A bad file or record never stops the others."""
-    records = split_records(parse_files(raw_files, registry))
+    """Route and normalise the records of delivered files. A bad file or record never stops the others.
+
+    Each body is parsed once. Its records are then dealt out evenly, so a large file is coerced by many tasks.
+    """
+    files = parse_files(raw_files, registry)
     if options.skip_refused_sources:
-        records = records.where("source.refused IS NOT TRUE")
+        files = files.where("source.refused IS NOT TRUE")
+    records = checkpoint(dealt_evenly(split_records(files), "file_id", "item_no"))
     normalized = (normalize_listings(records, options), normalize_posts(records))
     listings, posts = run_together(raw_files.sparkSession, [partial(checkpoint, rows) for rows in normalized])
     unusable = records.where("route NOT IN ('listing', 'community')").selectExpr(
-        *_QUARANTINED, "route AS reason", "CAST(record AS STRING) AS original"
+        *_QUARANTINED, "route AS reason", "coalesce(unusable_body, CAST(record AS STRING)) AS original"
     )
     quarantine = unusable.unionByName(rejected_records(listings)).unionByName(rejected_records(posts))
     return Ingestion(accepted(listings), accepted(posts), quarantine, options)

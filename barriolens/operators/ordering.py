@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from barriolens.functions.columns import column, row_of
 from barriolens.operators.joins import attach, broadcast_if_small, join_null_safe
-from barriolens.runtime import checkpoint_and_measure, on_bounded_tasks
+from barriolens.runtime import checkpoint_and_measure, merging_group
 
 SLICE = "_slice"
 POSITION = "_position"
@@ -78,7 +78,8 @@ def among_greatest(rows: DataFrame, name: str, count: int) -> DataFrame:
 
     Only that column is read to find the threshold. A scan of the wide rows then skips every row group below it.
     """
-    greatest = on_bounded_tasks(rows.select(name).dropna()).orderBy(F.desc(name)).limit(max(count, 1))
+    values, limit = rows.select(name).dropna().withColumn("_group", merging_group()), max(count, 1)
+    greatest = best_per_key(values, ["_group"], [F.desc(name)], limit).orderBy(F.desc(name)).limit(limit)
     found, threshold = greatest.selectExpr("count(*)", f"string(min({name}))").first()
     return rows if found < count else rows.where(F.col(name) >= F.lit(threshold).cast(rows.schema[name].dataType))
 

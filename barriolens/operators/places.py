@@ -27,8 +27,6 @@ ASPECTS = {
     "gentrification": ("gentrificación", "plusvalía"),
 }
 
-FEATURES_PER_COLLECTION = 50_000
-
 CELLS_PER_DEGREE = 100
 DENSE_CELL_LISTINGS = 3
 
@@ -145,23 +143,6 @@ def area_features(listings: DataFrame, posts: DataFrame) -> DataFrame:
     )
 
 
-def feature_collections(features: DataFrame, count: int, per_collection: int = FEATURES_PER_COLLECTION) -> DataFrame:
-    """Spread ``count`` features over FeatureCollections of about ``per_collection``; always at least one."""
-    shards = max(1, -(-count // per_collection))
-    shard = F.pmod(F.hash("feature"), F.lit(shards)).alias("shard")
-    # A row without a feature keeps a collection in being even if nothing falls into it.
-    anchors = features.sparkSession.range(0, shards, 1, 1).selectExpr("int(id) AS shard", "string(NULL) AS feature")
-    members = F.array_join(F.array_sort(F.collect_list("feature")), ",")
-    return (
-        features.select(shard, "feature")
-        .union(anchors)
-        .repartitionById(shards, "shard")
-        .groupBy("shard")
-        .agg(F.format_string('{"type":"FeatureCollection","features":[%s]}', members).alias("value"))
-        .drop("shard")
-    )
-
-
 def map_clusters(listings: DataFrame) -> DataFrame:
     """Join touching dense grid cells into hot spots, each named by its least cell."""
     cells = checkpoint(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barriolens.functions.fields import field, field_text
-from barriolens.functions.parsing import json_sql
+from barriolens.functions.parsing import allow_repeated_keys, json_sql
 from barriolens.operators.coercion import RowContract, coerce_variants
 from barriolens.operators.ordering import first_per_key, number_rows
 from barriolens.schemas import SOURCE_FIELDS
@@ -20,6 +20,7 @@ def parse_registry(registry_files: DataFrame) -> DataFrame:
     Besides the 27 registry fields, ``source_place`` sorts the sources in registry order, and
     ``refused`` marks a restricted source that may not be used without a partnership.
     """
+    allow_repeated_keys(registry_files.sparkSession)
     entries = registry_files.selectExpr(
         "file_no", f"posexplode(try_cast({json_sql('body')} AS ARRAY<VARIANT>)) AS (position, record)"
     ).where(f"{field_text('source_name')} <> ''")

@@ -6,6 +6,7 @@ import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ from barriolens.functions.dates import Period
 from barriolens.functions.listings import needs_legal_review
 from barriolens.operators import community, trends
 from barriolens.operators.community import DiscussionFilter
+from barriolens.operators.ordering import number_rows
+from barriolens.runtime import checkpoint, run_together
 
 TREND_DAYS = 90
 SENTIMENT_DAYS = 30
@@ -58,6 +61,10 @@ class _Scope:
     def last(self, days: int) -> Period:
         return Period.days_before(self.today, days)
 
+    @cached_property
+    def topic_trends(self) -> DataFrame:
+        return checkpoint(trends.topic_trends(self.posts, self.last(TREND_DAYS)))
+
 
 def _questions(scope: _Scope) -> Section:
     notes = _blank("source", "location", "intent", "sentiment", "first_seen", "last_seen")
@@ -69,7 +76,7 @@ def _sources(scope: _Scope) -> Section:
 
 
 def _topics(scope: _Scope) -> Section:
-    rows = trends.topic_trends(scope.posts, scope.last(TREND_DAYS)).selectExpr(
+    rows = scope.topic_trends.selectExpr(
         "topic", "mentions", "growth_percent", *_blank("sentiment"), "direction AS trend"
     )
     return Section(rows, [F.desc("mentions"), "topic"])
@@ -92,7 +99,7 @@ def _discussions(scope: _Scope) -> Section:
 
 
 def _trends(scope: _Scope) -> Section:
-    rows = trends.topic_trends(scope.posts, scope.last(TREND_DAYS)).selectExpr(
+    rows = scope.topic_trends.selectExpr(
         "* EXCEPT (direction)", "direction AS trend_direction", *_blank("explanation", "opportunity")
     )
     return Section(rows, [F.desc_nulls_last("growth_percent"), "topic"])
@@ -149,6 +156,36 @@ def analytics_sections(posts: DataFrame, chosen: DiscussionFilter, exported_at:
     return {name: analytics_section(name, posts, chosen, exported_at) for name in _BUNDLED}
 
 
+def view_widgets(posts: DataFrame, chosen: DiscussionFilter, today: date) -> dict[str, DataFrame]:
+    """The table of each analytics widget over the chosen posts alone, which are searched once.
+
+    After its own columns a table has a struct ``entry`` that sums each row up as ``item``, ``mentions`` and
+    ``percentage``. It is led by ``row_no``: discussions go from the newest, days by date, the rest by mentions.
+    """
+    origin = ("id", "content_id", "source_name", "source_url", "state", "municipality", "published_at")
+    contents = ("title", "content", "sentiment", "transaction_context", "extracted_keywords")
+    hits = checkpoint(posts.where(chosen.condition()).select(*origin, *contents))
+
+    def widget(rows: DataFrame, item: str, mentions: str, percentage: str = "NULL", *order: Column | str) -> DataFrame:
+        entry = f"struct(string({item}) AS item, bigint({mentions}) AS mentions, double({percentage}) AS percentage)"
+        ranked = order or (F.desc("entry.mentions"), "entry.item")
+        return number_rows(rows.selectExpr("*", f"{entry} AS entry"), ranked).drop("post_id", "posted_at")
+
+    identified = hits.selectExpr("*", "id AS post_id", "published_at AS posted_at")
+    discussions = community.display_rows(identified, "post_id", "posted_at")
+    days = trends.sentiment_series(hits, chosen.period or Period.days_before(today, SENTIMENT_DAYS))
+    layouts = {
+        "discussions": (discussions, "post_id", "1", "NULL", F.desc_nulls_last("posted_at"), "post_id"),
+        "questions": (community.top_questions(hits), "question", "mentions"),
+        "locations": (community.top_locations(hits).drop("row_no"), "neighborhood", "mentions"),
+        "sources": (community.source_share(hits), "source", "discussion_count", "percentage"),
+        "concerns": (community.concern_shares(hits), "concat(intent, ':', concern)", "mentions", "percentage"),
+        "sentiment": (days, "post_date", "posts", "positive", "post_date"),
+    }
+    tables = run_together(posts.sparkSession, [partial(widget, *layout) for layout in layouts.values()])
+    return dict(zip(layouts, tables))
+
+
 def executive_summary(posts: DataFrame, chosen: DiscussionFilter, exported_at: datetime) -> Section:
     """Seven lines of text that describe an export. The figures cover all posts, whatever is chosen."""
     sign = F.when(F.col("negative") > F.col("positive"), "-").otherwise("+")

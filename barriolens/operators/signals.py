@@ -14,7 +14,7 @@ from barriolens.functions.listings import SOLD_STATUSES, low_confidence, stated_
 from barriolens.functions.numbers import percent, ratio
 from barriolens.functions.text import has_text, label_of, lexicon_hits
 from barriolens.operators.alerts import rule_columns
-from barriolens.operators.joins import attach
+from barriolens.operators.joins import MAX_CONFIG_TABLE_BYTES, attach, broadcast_if_small
 from barriolens.operators.ordering import with_range_sums
 from barriolens.operators.quantiles import exact_quantiles
 from barriolens.runtime import checkpoint
@@ -151,7 +151,7 @@ def competitor_signals(listings: DataFrame, sightings: DataFrame, period: Period
 
     COMPETITIVE_LISTING: a broker established in the municipality lists another property.
     BROKER_NETWORK_MOVE: a broker known elsewhere enters it, or an established one is no longer seen.
-    INSTITUTIONAL_BUYER: a week's sales jump far above the usual. Buyers are not in the data, so this
+    INSTITUTIONAL_BUYER: a week's sales jump far above the usual. Sightings name no buyer, so this
     is a pattern that suggests bulk buying, and always has low confidence.
     """
     known = _brokered(listings).where(F.col("created_at") < moment(period.end))
@@ -206,7 +206,54 @@ def competitor_signals(listings: DataFrame, sightings: DataFrame, period: Period
     return new_listings.union(entries).union(exits).union(bulk_buying)
 
 
-def _signal(rows: DataFrame, rule_type: str, detail: Column, **values: Column) -> DataFrame:
+def bulk_buyers(sales: DataFrame, listings: DataFrame, period: Period) -> DataFrame:
+    """An INSTITUTIONAL_BUYER signal for each ``buyer`` of several properties in one municipality during the period.
+
+    Rejected sales are left out, and a property that a buyer is recorded for twice counts once, by the later record.
+    """
+    latest = F.max(F.struct("sold_at", "sale_id", "sale_price")).alias("sale")
+    purchases = (
+        sales.where(period.holds("sold_at") & has_text("buyer_name") & ~F.col("legal_status").eqNullSafe("rejected"))
+        .groupBy(F.col("property_id").alias("id"), label_of("buyer_name").alias("buyer"))
+        .agg(latest, F.every(low_confidence()).alias("unverified"))
+        .join(listings.where(has_text("municipality")), "id")
+        .groupBy(label_of("municipality").alias("municipality"), "buyer")
+        .agg(
+            F.count("*").alias("properties"),
+            F.expr("sum(sale.sale_price) FILTER (WHERE sale.sale_price > 0) AS paid"),
+            F.max("sale.sold_at").alias("last_sale_at"),
+            F.count_if(~F.col("unverified")).alias("verified"),
+        )
+    )
+    return _signal(
+        purchases.where(F.col("properties") >= MIN_BULK_SALES).withColumn("broker", F.lit(None).cast("string")),
+        "INSTITUTIONAL_BUYER",
+        F.format_string(f"%s bought %d properties in {period.days} days", "buyer", "properties"),
+        "buyer",
+        signal_at=F.col("last_sale_at"),
+        listings=F.col("properties"),
+        total_value=F.col("paid"),
+        low_confidence=F.col("verified") < MIN_BULK_SALES,
+    )
+
+
+def for_subscribers(found: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """Each signal once for every user who watches its municipality, unless it is about one of their own brokers.
+
+    A broker is a user's own if any of that user's subscriptions says so. Names compare as labels.
+    """
+    watched = subscriptions.select("user_id", label_of("municipality").alias("place")).distinct()
+    listed = subscriptions.select("user_id", F.explode("own_brokers").alias("broker"))
+    own = listed.withColumn("broker", label_of("broker")).distinct()
+    return (
+        found.withColumn("place", label_of("municipality"))
+        .join(broadcast_if_small(watched, MAX_CONFIG_TABLE_BYTES), "place")
+        .join(broadcast_if_small(own, MAX_CONFIG_TABLE_BYTES), ["user_id", "broker"], "left_anti")
+        .select("user_id", *found.columns)
+    )
+
+
+def _signal(rows: DataFrame, rule_type: str, detail: Column, *extra: str, **values: Column) -> DataFrame:
     types = {
         "signal_at": "timestamp_ntz",
         "property_id": "bigint",
@@ -215,7 +262,7 @@ def _signal(rows: DataFrame, rule_type: str, detail: Column, **values: Column) -
         "low_confidence": "boolean",
     }
     filled = (values.get(name, F.lit(None)).cast(data_type).alias(name) for name, data_type in types.items())
-    return rows.select(*rule_columns(rule_type), "municipality", "broker", *filled, detail.alias("detail"))
+    return rows.select(*rule_columns(rule_type), "municipality", "broker", *filled, detail.alias("detail"), *extra)
 
 
 def _sales_bursts(sightings: DataFrame, period: Period) -> DataFrame:

@@ -11,6 +11,7 @@ from barriolens.functions.text import first_filled
 from barriolens.operators.coercion import RowContract, coerce_texts
 from barriolens.operators.joins import MAX_CONFIG_TABLE_BYTES, broadcast_if_small
 from barriolens.operators.normalizing import LISTING_DEFAULTS
+from barriolens.runtime import dealt_evenly
 from barriolens.schemas import LISTING_FIELDS, LISTING_KEY, MAX_LENGTHS, POST_FIELDS, POST_KEY, SOURCE_FIELDS
 
 # The content types that a post may have.
@@ -28,6 +29,9 @@ ALLOWED_CONTENT_TYPES = (
     "real_estate_investment_discussions",
 )
 
+# What tells one staged row from all others, also between runs.
+ROW_ORIGIN = ("file_id", "file_name", "staged_at", "row_no")
+
 # One CSV row, whose quoted values may hold line breaks. Possessive quantifiers keep the scan linear.
 _CSV_VALUE = r'(?:"(?:[^"]++|"")*+"?+)?+[^,\r\n]*+'
 _CSV_ROW = rf"(?=[^\r\n]){_CSV_VALUE}(?:,{_CSV_VALUE})*+"
@@ -64,13 +68,12 @@ STAGED_SOURCES = StagedFile(
     "source_configs.csv",
     RowContract(SOURCE_FIELDS, required=("source_key", "source_name"), lists_must_be_arrays=True),
 )
-STAGED_FILES = (STAGED_SOURCES, STAGED_LISTINGS, STAGED_POSTS)
 
 
-def read_staged(staged_files: DataFrame, kind: StagedFile) -> DataFrame:
-    """Coerce every data row of the files of one kind. ``row_no`` counts a file's data rows from 1.
+def staged_rows(staged_files: DataFrame, kind: StagedFile) -> DataFrame:
+    """The data rows of the files of one kind, with their fields as text. ``row_no`` counts from 1 in each file.
 
-    A row with the wrong number of fields has the single problem ':field_count'.
+    ``original`` is the row's line, and ``misfit`` is set if that has the wrong number of fields.
     """
     lines = (
         staged_files.where(F.col("file_name") == kind.name)
@@ -82,11 +85,19 @@ def read_staged(staged_files: DataFrame, kind: StagedFile) -> DataFrame:
         )
         .where(F.col("row_no") > 0)
     )
-    schema = ", ".join(f"{name} STRING" for name in (*kind.contract.fields, "_misfit"))
-    values = F.from_csv("original", schema, {"escape": '"', "columnNameOfCorruptRecord": "_misfit"})
-    texts = lines.withColumn("_values", values).select(*lines.columns, "_values.*")
-    reason = F.when(F.col("_misfit").isNull(), F.col("reason")).otherwise(":field_count")
-    return coerce_texts(texts, kind.contract).withColumn("reason", reason).drop("_misfit")
+    schema = ", ".join(f"{name} STRING" for name in (*kind.contract.fields, "misfit"))
+    values = F.from_csv("original", schema, {"escape": '"', "columnNameOfCorruptRecord": "misfit"})
+    return dealt_evenly(lines, "file_id", "row_no").withColumn("_values", values).select(*lines.columns, "_values.*")
+
+
+def coerce_staged(rows: DataFrame, kind: StagedFile) -> DataFrame:
+    """Coerce staged rows. One with the wrong number of fields has the single problem ':field_count'."""
+    reason = F.when(F.col("misfit").isNull(), F.col("reason")).otherwise(":field_count")
+    return coerce_texts(rows, kind.contract).withColumn("reason", reason).drop("misfit")
+
+
+def read_staged(staged_files: DataFrame, kind: StagedFile) -> DataFrame:
+    return coerce_staged(staged_rows(staged_files, kind), kind)
 
 
 def without_clean_originals(rows: DataFrame) -> DataFrame:
@@ -96,7 +107,7 @@ def without_clean_originals(rows: DataFrame) -> DataFrame:
 
 def rejected_rows(rows: DataFrame) -> DataFrame:
     """The quarantine rows: where each rejected row came from, why it failed, and its raw line."""
-    return rows.where("reason <> ''").select("file_id", "file_name", "row_no", "reason", "original")
+    return rows.where("reason <> ''").select(*ROW_ORIGIN, "reason", "original")
 
 
 def reject_unknown_sources(posts: DataFrame, registry: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from barriolens.functions.text import first_filled, has_phrase, has_text
 from barriolens.operators.grouping import grouped_by_each
 from barriolens.operators.joins import unseen
 from barriolens.operators.ordering import number_rows, top_rows
-from barriolens.runtime import on_bounded_tasks
+from barriolens.runtime import merging_group
 
 # The phrases that reveal each pain point.
 PAIN_POINTS = {
@@ -271,8 +271,7 @@ def approx_reach(posts: DataFrame, as_of: date, lengths: Sequence[int]) -> DataF
         for name, fields in counted.items()
     ]
     return (
-        on_bounded_tasks(posts)
-        .groupBy("source_name", labels_where(periods | {"all": F.lit(True)}).alias("periods"))
+        posts.groupBy(merging_group(), "source_name", labels_where(periods | {"all": F.lit(True)}).alias("periods"))
         .agg(F.count("*").alias("posts"), *sketches)
         .withColumn("period", F.explode_outer("periods"))
         .withColumn("source_name", F.explode(F.array("source_name", F.lit(None))))

@@ -3,20 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barriolens.functions.dates import Period, moment
+from barriolens.functions.dates import Period
 from barriolens.functions.text import WHITE_SPACE, label_of
 from barriolens.operators import alerts, signals
-from barriolens.operators.joins import unseen
-from barriolens.operators.merging import with_unused_ids
 from barriolens.operators.ordering import number_rows
+from barriolens.plans.alerts.keywords import RAISED_COLUMNS, raise_keyword_alerts, with_origins
 from barriolens.plans.defaults import REPORT_DATE, RUN_TIME
-from barriolens.runtime import checkpoint
+from barriolens.runtime import checkpoint, new_results_folder
 from barriolens.sources.tables import Workspace, read_table
+from barriolens.streaming.alerts import stream_keyword_alerts
 
 # The watch list, as it was typed.
 SAVED_KEYWORDS = "Venta urgente, Reducción de precio, ,liquidaci_n,patio%cita, Venta urgente"
@@ -35,14 +35,10 @@ def keyword_alert_scan(
     In a keyword '_' stands for any character and '%' for any run. Returns the new alerts.
     """
     tables = Workspace(spark, data_dir, output_dir)
-    stored = tables.table_or_empty("monitoring_alerts")
-    matches = alerts.keyword_matches(tables.table("listings"), alerts.parse_keywords(keywords)).selectExpr(
-        "keyword", "id AS property_id", "source_name", "'new' AS status"
-    )
-    fresh = with_unused_ids(unseen(matches, stored, alerts.KEYWORD_ALERT_KEY), stored, alerts.KEYWORD_ALERT_KEY)
-    stamped = fresh.withColumns({"notes": F.lit(None).cast("string"), "created_at": moment(run_at)})
-    tables.publish(tables.appended("monitoring_alerts", stamped))
-    return fresh.drop("id")
+    matches = alerts.keyword_matches(tables.table("listings"), alerts.parse_keywords(keywords))
+    fresh, outputs = raise_keyword_alerts(tables, matches, "scan", run_at)
+    tables.publish(*outputs)
+    return fresh.select(*RAISED_COLUMNS)
 
 
 def alert_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,12 +46,33 @@ def alert_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return number_rows(read_table(spark, data_dir, "monitoring_alerts"), [F.desc_nulls_first("created_at"), "id"])
 
 
+def unified_alert_feed(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    run_at: datetime = RUN_TIME,
+    scan_after_minutes: int = 60,
+) -> DataFrame:
+    """Catch the keyword stream up, run the keyword scan, and list every alert with where it came from.
+
+    Both check and append to ``monitoring_alerts``, so no keyword and listing pair is raised twice.
+    """
+    output_dir = output_dir or new_results_folder(spark)
+    stream_keyword_alerts(spark, data_dir, output_dir=output_dir, run_at=run_at)
+    keyword_alert_scan(spark, data_dir, output_dir=output_dir, run_at=run_at + timedelta(minutes=scan_after_minutes))
+    feed = with_origins(Workspace(spark, data_dir, output_dir)).selectExpr(
+        "origin", "IF(origin = 'stored', id, NULL) AS stored_id", "* EXCEPT (id, origin)"
+    )
+    order = [F.desc_nulls_first("created_at"), F.asc_nulls_last("stored_id"), *alerts.KEYWORD_ALERT_KEY]
+    return number_rows(feed, order)
+
+
 def saved_search_alerts(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Alert users to new listings that meet every criterion of one of their saved searches."""
     tables = Workspace(spark, data_dir, output_dir)
     matches = checkpoint(alerts.new_listing_alerts(tables.table("listings"), tables.table("saved_searches")))
-    raised = tables.table_or_empty("new_listing_alerts", matches.schema)
-    tables.publish(tables.appended("new_listing_alerts", unseen(matches, raised, ["user_id", "property_id"])))
+    tables.publish(tables.logged("new_listing_alerts", matches, ["user_id", "property_id"]))
     return matches
 
 
@@ -97,5 +114,18 @@ def competitor_signals(
     return found
 
 
+def subscriber_signals(spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DATE, days: int = 30) -> DataFrame:
+    """Tell each subscribed developer what competitors and bulk buyers did in the municipalities that they watch.
+
+    Besides ``competitor_signals``, this names the buyers of several properties from the recorded sales.
+    """
+    names = ("listings", "listing_sightings", "property_sales", "competitor_subscriptions")
+    listings, sightings, sales, subscriptions = (read_table(spark, data_dir, name) for name in names)
+    period = Period.days_before(as_of, days)
+    moves = signals.competitor_signals(listings, sightings, period)
+    purchases = signals.bulk_buyers(sales, listings, period)
+    return signals.for_subscribers(moves.unionByName(purchases, allowMissingColumns=True), subscriptions)
+
+
 def _labels(names: Sequence[str]) -> list[str]:
     return [name.strip(WHITE_SPACE).lower() for name in names]

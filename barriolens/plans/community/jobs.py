@@ -81,13 +81,15 @@ def discussion_search(
     source: str | None = "Foro Ladrillar",
     intent: str | None = "BUYING_INTENT",
     sentiment: str | None = None,
+    days: int | None = None,
+    as_of: date = REPORT_DATE,
     page_size: int = community.DISCUSSIONS_PER_PAGE,
 ) -> DataFrame:
     """Filter and search the posts, and page the hits by recency, by engagement and by location.
 
     A blank search text or an unset filter keeps every post.
     """
-    chosen = DiscussionFilter(None, location, source, intent, sentiment, search)
+    chosen = DiscussionFilter.of_last(days, as_of, location, source, intent, sentiment, search)
     return community.discussion_pages(_posts(spark, data_dir).where(chosen.condition()), page_size)
 
 
@@ -100,12 +102,14 @@ def discussion_page(
     source: str | None = None,
     intent: str | None = None,
     sentiment: str | None = None,
+    days: int | None = None,
+    as_of: date = REPORT_DATE,
     sort_by: str = "engagement",
     page_no: int = 1,
     page_size: int = community.DISCUSSIONS_PER_PAGE,
 ) -> DataFrame:
     """Serve a single page of the chosen posts under one sort, without numbering the rest."""
-    chosen = DiscussionFilter(None, location, source, intent, sentiment, search)
+    chosen = DiscussionFilter.of_last(days, as_of, location, source, intent, sentiment, search)
     return community.discussion_page(_posts(spark, data_dir).where(chosen.condition()), sort_by, page_no, page_size)
 
 

@@ -10,13 +10,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barriolens.functions.dates import Period, moment
+from barriolens.functions.dates import moment
 from barriolens.operators import places, sections
 from barriolens.operators.community import DiscussionFilter
 from barriolens.operators.merging import highest_id
 from barriolens.operators.ordering import top_rows
 from barriolens.plans.defaults import RUN_TIME
-from barriolens.runtime import checkpoint_and_measure
+from barriolens.runtime import checkpoint
 from barriolens.sources.formats import CSV, GEOJSON, JSON, SPREADSHEET_CSV
 from barriolens.sources.naming import export_name
 from barriolens.sources.tables import Workspace, read_table
@@ -26,10 +26,6 @@ from barriolens.sources.warehouse import Output
 SAVED_DAYS, SAVED_LOCATION, SAVED_SENTIMENT = 90, "Villa Zúmara", "Neutral"
 
 
-def _choose(run_at: datetime, days: int | None, *criteria: str | None) -> DiscussionFilter:
-    return DiscussionFilter(None if days is None else Period.days_before(run_at.date(), days), *criteria)
-
-
 def _log_entries(
     tables: Workspace,
     report_type: str,
@@ -69,13 +65,14 @@ def discussions_csv_export(
     source: str | None = None,
     intent: str | None = None,
     sentiment: str | None = SAVED_SENTIMENT,
+    search: str | None = None,
     run_at: datetime = RUN_TIME,
 ) -> DataFrame:
     """Export the chosen discussions, or another analytics ``section``, as CSV for spreadsheets.
 
     Returns the rows as the file holds them.
     """
-    chosen = _choose(run_at, days, location, source, intent, sentiment)
+    chosen = DiscussionFilter.of_last(days, run_at.date(), location, source, intent, sentiment, search)
     tables = Workspace(spark, data_dir, output_dir)
     rows = sections.analytics_section(section, tables.table("community_content"), chosen, run_at).rows
     name = f"{export_name(section, chosen.labels())}.csv"
@@ -94,6 +91,7 @@ def analytics_json_export(
     source: str | None = None,
     intent: str | None = None,
     sentiment: str | None = SAVED_SENTIMENT,
+    search: str | None = None,
     run_at: datetime = RUN_TIME,
 ) -> DataFrame:
     """Export the filters and the eight analytics sections as one bundle of JSON records.
@@ -101,7 +99,7 @@ def analytics_json_export(
     The bundle is a folder with a subfolder per section, so no section has to fit into one file.
     Returns each written section's number of records and the total of its main figure.
     """
-    chosen = _choose(run_at, days, location, source, intent, sentiment)
+    chosen = DiscussionFilter.of_last(days, run_at.date(), location, source, intent, sentiment, search)
     tables = Workspace(spark, data_dir, output_dir)
     parts = sections.analytics_sections(tables.table("community_content"), chosen, run_at)
     bundle = f"{export_name('analytics', chosen.labels())}.json"
@@ -134,32 +132,63 @@ def analytics_report_tables(
     source: str | None = None,
     intent: str | None = None,
     sentiment: str | None = SAVED_SENTIMENT,
+    search: str | None = None,
     run_at: datetime = RUN_TIME,
 ) -> DataFrame:
     """Write the ten tables behind the workbook, and a short preview of each for the printed report.
 
     Returns the written executive summary.
     """
-    chosen = _choose(run_at, days, location, source, intent, sentiment)
+    chosen = DiscussionFilter.of_last(days, run_at.date(), location, source, intent, sentiment, search)
     tables = Workspace(spark, data_dir, output_dir)
     posts = tables.table("community_content")
     parts = {
         "Executive Summary": sections.executive_summary(posts, chosen, run_at),
         **sections.analytics_sections(posts, chosen, run_at),
     }
-    parts["Raw Data"] = parts["Discussions"]
     report = export_name("analytics report", chosen.labels())
     tables.publish(*(Output(f"{report}/{name}", part.rows) for name, part in parts.items()))
 
     written = {name: tables.read(f"{report}/{name}") for name in parts}
     previews = {name: sections.preview(written[name], part.order) for name, part in parts.items()}
+    written["Raw Data"], previews["Raw Data"] = written["Discussions"], previews["Discussions"]
     tables.publish(
+        Output(f"{report}/Raw Data", written["Raw Data"]),
         *(Output(f"{report}/previews/{name}", rows) for name, rows in previews.items()),
         _log_entries(tables, "Analytics report", "Parquet", {report: list(written.values())}, chosen.labels(), run_at),
     )
     return written["Executive Summary"]
 
 
+def analytics_view_export(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    days: int | None = 30,
+    location: str | None = None,
+    source: str | None = None,
+    intent: str | None = None,
+    sentiment: str | None = None,
+    search: str | None = " CRÉDITO ",
+    run_at: datetime = RUN_TIME,
+) -> DataFrame:
+    """Narrow every analytics widget to what the analyst searched for, and export each as CSV for spreadsheets.
+
+    A blank or unset criterion keeps every post. Returns one row per exported record, by widget.
+    """
+    criteria = (value if value and value.strip() else None for value in (location, source, intent, sentiment, search))
+    chosen = DiscussionFilter.of_last(days, run_at.date(), *criteria)
+    tables = Workspace(spark, data_dir, output_dir)
+    widgets = sections.view_widgets(tables.table("community_content"), chosen, run_at.date())
+    files = {f"{export_name(widget, chosen.labels())}.csv": rows for widget, rows in widgets.items()}
+    tables.publish(*(Output(name, rows.drop("row_no", "entry"), SPREADSHEET_CSV) for name, rows in files.items()))
+    counted = {name: [rows] for name, rows in files.items()}
+    tables.publish(_log_entries(tables, "Analytics view", "CSV", counted, chosen.labels(), run_at))
+    entries = (rows.select(F.lit(widget).alias("widget"), "row_no", "entry.*") for widget, rows in widgets.items())
+    return reduce(DataFrame.union, entries)
+
+
 def minimized_export(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, run_at: datetime = RUN_TIME
 ) -> DataFrame:
@@ -185,11 +214,10 @@ def minimized_export(
 
 
 def geojson_export(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Export each neighbourhood's activity as a GeoJSON point, in FeatureCollections for mapping tools."""
+    """Export each neighbourhood's activity as a GeoJSON point, in one FeatureCollection for mapping tools."""
     tables = Workspace(spark, data_dir, output_dir)
-    areas = places.area_features(tables.table("listings"), tables.table("community_content"))
-    areas, measured = checkpoint_and_measure(areas, rows=F.count("*"))
-    tables.publish(Output("neighborhood_activity", places.feature_collections(areas, measured["rows"]), GEOJSON))
+    areas = checkpoint(places.area_features(tables.table("listings"), tables.table("community_content")))
+    tables.publish(Output("neighborhood_activity", areas.select("feature"), GEOJSON))
     return areas
 
 

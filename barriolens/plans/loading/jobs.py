@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, field
 from datetime import datetime
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from barriolens.operators import staging
 from barriolens.operators.coercion import accepted
-from barriolens.operators.merging import LISTING_MERGE, POST_MERGE, SOURCE_MERGE, MergeRule, upsert
-from barriolens.operators.staging import STAGED_FILES, STAGED_LISTINGS, STAGED_POSTS, STAGED_SOURCES
+from barriolens.operators.merging import LISTING_MERGE, POST_MERGE, SOURCE_MERGE, MergeRule, upsert, with_outcomes
+from barriolens.operators.staging import STAGED_LISTINGS, STAGED_POSTS, STAGED_SOURCES, StagedFile
 from barriolens.plans.defaults import RUN_TIME
 from barriolens.runtime import checkpoint, run_together
 from barriolens.schemas import LISTING_FIELDS, POST_FIELDS
-from barriolens.sources.folders import read_staged_folder
+from barriolens.sources.folders import read_staged_csv
 from barriolens.sources.tables import Workspace, read_table
 from barriolens.sources.warehouse import Output
 
@@ -27,66 +28,78 @@ def _saved(rows: DataFrame) -> DataFrame:
     return checkpoint(staging.without_clean_originals(rows))
 
 
-def _quarantine(table: str, rows: DataFrame) -> Output:
-    return Output(f"quarantined_{table}", staging.rejected_rows(rows))
+def _quarantine(tables: Workspace, table: str, rows: DataFrame) -> Output:
+    return tables.logged(f"quarantined_{table}", staging.rejected_rows(rows), staging.ROW_ORIGIN)
 
 
 @dataclass(frozen=True)
 class _Load:
-    """One table before and after its staged rows."""
+    """One table before and after its staged rows. The merge runs once, when the ``outputs`` are published."""
 
-    table: str
+    rule: MergeRule
     stored: DataFrame
     staged: DataFrame
     merged: DataFrame
+    outcomes: Observation = field(default_factory=Observation)
 
-    def outputs(self) -> list[Output]:
-        return [Output(self.table, self.merged.drop("outcome")), _quarantine(self.table, self.staged)]
+    def outputs(self, tables: Workspace) -> list[Output]:
+        counts = (F.count_if(F.col("outcome") == name).alias(name) for name in ("inserted", "updated"))
+        merged = self.merged.observe(self.outcomes, *counts).drop("outcome")
+        return [Output(self.rule.table, merged), _quarantine(tables, self.rule.table, self.staged)]
 
-    def with_stored_id(self) -> DataFrame:
-        return self.merged.selectExpr("id", "IF(outcome = 'inserted', NULL, id) AS stored_id", "* EXCEPT (id)")
-
-    def tallies(self, written: DataFrame) -> DataFrame:
-        """One row of counts, taken from the tables themselves so that a lost row would show."""
-
-        def tagged(rows: DataFrame, tag: Column) -> DataFrame:
-            return rows.select(tag.alias("tag"))
+    def with_stored_id(self, tables: Workspace) -> DataFrame:
+        written = with_outcomes(tables.read(self.rule.table), self.stored, accepted(self.staged), self.rule)
+        return written.selectExpr("id", "IF(outcome = 'inserted', NULL, id) AS stored_id", "* EXCEPT (id)")
 
+    def tallies(self, tables: Workspace) -> DataFrame:
+        """One row of counts. Those before and after are taken from the tables, so that a lost row would show."""
         tags = (
-            tagged(self.stored, F.lit("before"))
-            .union(tagged(self.staged, F.expr("IF(reason = '', 'applied', 'rejected')")))
-            .union(tagged(self.merged, F.col("outcome")))
-            .union(tagged(written, F.lit("after")))
+            self.stored.selectExpr("'before' AS tag")
+            .union(self.staged.selectExpr("IF(reason = '', 'applied', 'rejected')"))
+            .union(tables.read(self.rule.table).selectExpr("'after'"))
         )
         return tags.selectExpr(
-            f"'{self.table}' AS table_name",
+            f"'{self.rule.table}' AS table_name",
             "count_if(tag = 'before') AS rows_before",
             "count_if(tag IN ('applied', 'rejected')) AS staged_rows",
             "count_if(tag = 'rejected') AS rejected_rows",
-            "count_if(tag = 'inserted') AS inserted",
-            "count_if(tag = 'updated') AS updated",
+            *(f"{count:d}L AS {name}" for name, count in self.outcomes.get.items()),
             "count_if(tag = 'after') AS rows_after",
         )
 
 
+def _reader(
+    spark: SparkSession, data_dir: str, staged_dir: str | None = None, run_at: datetime = RUN_TIME
+) -> Callable[[StagedFile], DataFrame]:
+    """A function that gives the coerced rows of one kind of file, from a folder or else from ``staged_files``."""
+
+    def from_folder(kind: StagedFile) -> DataFrame:
+        rows = read_staged_csv(spark, staged_dir, kind.name, list(kind.contract.fields), run_at)
+        return staging.coerce_staged(rows, kind)
+
+    return from_folder if staged_dir else partial(staging.read_staged, read_table(spark, data_dir, "staged_files"))
+
+
 def _load(stored: DataFrame, rows: DataFrame, rule: MergeRule) -> _Load:
     staged = _saved(rows)
     stamps = {name: F.col("staged_at") for name in ("created_at", "updated_at") if name not in rows.columns}
-    return _Load(rule.table, stored, staged, upsert(stored, accepted(staged).withColumns(stamps), rule, LOAD_ORDER))
+    return _Load(rule, stored, staged, upsert(stored, accepted(staged).withColumns(stamps), rule, LOAD_ORDER))
 
 
-def _load_sources(stored: DataFrame, files: DataFrame) -> _Load:
-    return _load(stored, staging.read_staged(files, STAGED_SOURCES), SOURCE_MERGE)
+def _load_sources(stored: DataFrame, read: Callable[[StagedFile], DataFrame]) -> _Load:
+    return _load(stored, read(STAGED_SOURCES), SOURCE_MERGE)
 
 
-def _load_listings(stored: DataFrame, files: DataFrame) -> _Load:
-    return _load(stored, staging.read_staged(files, STAGED_LISTINGS), LISTING_MERGE)
+def _load_listings(stored: DataFrame, read: Callable[[StagedFile], DataFrame]) -> _Load:
+    return _load(stored, read(STAGED_LISTINGS), LISTING_MERGE)
 
 
-def _load_sources_and_posts(registry: DataFrame, stored: DataFrame, files: DataFrame) -> tuple[_Load, _Load]:
-    sources = _load_sources(registry, files)
-    posts = staging.reject_unknown_sources(staging.read_staged(files, STAGED_POSTS), sources.merged)
-    return sources, _load(stored, posts, POST_MERGE)
+def _load_sources_and_posts(
+    registry: DataFrame, stored: DataFrame, read: Callable[[StagedFile], DataFrame]
+) -> tuple[_Load, _Load]:
+    sources = _load_sources(registry, read)
+    known = registry.select("source_key").union(accepted(sources.staged).select("source_key")).distinct()
+    return sources, _load(stored, staging.reject_unknown_sources(read(STAGED_POSTS), known), POST_MERGE)
 
 
 def load_staged_files(
@@ -103,52 +116,51 @@ def load_staged_files(
     With ``staged_dir``, the three files in that folder are loaded as one run staged at ``run_at``.
     A stored table that cannot be read fails the job; ``create_missing`` lets an absent one start empty.
     """
-    if staged_dir:
-        files = read_staged_folder(spark, staged_dir, [kind.name for kind in STAGED_FILES], run_at)
-    else:
-        files = read_table(spark, data_dir, "staged_files", spread=True)
+    read = _reader(spark, data_dir, staged_dir, run_at)
     tables = Workspace(spark, data_dir, output_dir)
     stored = tables.table_or_empty if create_missing else tables.table
     (sources, posts), listings = run_together(
         spark,
         [
-            partial(_load_sources_and_posts, stored("source_registry"), stored("community_content"), files),
-            partial(_load_listings, stored("listings"), files),
+            partial(_load_sources_and_posts, stored("source_registry"), stored("community_content"), read),
+            partial(_load_listings, stored("listings"), read),
         ],
     )
     # The registry goes first, so that no reader ever meets a post whose source is unknown.
-    tables.publish(*sources.outputs())
-    tables.publish(*listings.outputs(), *posts.outputs())
-    return reduce(DataFrame.union, (load.tallies(tables.read(load.table)) for load in (sources, listings, posts)))
+    tables.publish(*sources.outputs(tables))
+    tables.publish(*listings.outputs(tables), *posts.outputs(tables))
+    return reduce(DataFrame.union, (load.tallies(tables) for load in (sources, listings, posts)))
 
 
 def coerce_staged_listings(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Read staged listing files into typed rows with defaults, and quarantine the rows that do not fit."""
     rows = _saved(staging.read_staged(read_table(spark, data_dir, "staged_files"), STAGED_LISTINGS))
-    Workspace(spark, data_dir, output_dir).publish(_quarantine("listings", rows))
+    tables = Workspace(spark, data_dir, output_dir)
+    tables.publish(_quarantine(tables, "listings", rows))
     return accepted(rows).select("file_id", "row_no", *LISTING_FIELDS)
 
 
 def coerce_staged_community(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Read staged community files into typed rows, and quarantine the rows that do not fit."""
     rows = _saved(staging.read_staged(read_table(spark, data_dir, "staged_files"), STAGED_POSTS))
-    Workspace(spark, data_dir, output_dir).publish(_quarantine("community_content", rows))
+    tables = Workspace(spark, data_dir, output_dir)
+    tables.publish(_quarantine(tables, "community_content", rows))
     return accepted(rows).select("file_id", "row_no", *POST_FIELDS)
 
 
 def upsert_registry(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Merge staged source configurations into the registry, overwriting only its operational fields."""
     tables = Workspace(spark, data_dir, output_dir)
-    tables.publish(*_load_sources(tables.table("source_registry"), tables.table("staged_files")).outputs())
+    tables.publish(*_load_sources(tables.table("source_registry"), _reader(spark, data_dir)).outputs(tables))
     return tables.read("source_registry")
 
 
 def upsert_listings(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Merge staged listings into the stored table: the last load wins, while ids and creation times stay."""
     tables = Workspace(spark, data_dir, output_dir)
-    listings = _load_listings(tables.table("listings"), tables.table("staged_files"))
-    tables.publish(*listings.outputs())
-    return listings.with_stored_id()
+    listings = _load_listings(tables.table("listings"), _reader(spark, data_dir))
+    tables.publish(*listings.outputs(tables))
+    return listings.with_stored_id(tables)
 
 
 def upsert_community(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -158,10 +170,10 @@ def upsert_community(spark: SparkSession, data_dir: str, *, output_dir: str | No
     """
     tables = Workspace(spark, data_dir, output_dir)
     sources, posts = _load_sources_and_posts(
-        tables.table("source_registry"), tables.table("community_content"), tables.table("staged_files")
+        tables.table("source_registry"), tables.table("community_content"), _reader(spark, data_dir)
     )
-    tables.publish(*sources.outputs(), *posts.outputs())
-    return posts.with_stored_id()
+    tables.publish(*sources.outputs(tables), *posts.outputs(tables))
+    return posts.with_stored_id(tables)
 
 
 def validate_staged_rows(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:

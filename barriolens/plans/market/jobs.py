@@ -160,9 +160,35 @@ def listing_facets(spark: SparkSession, data_dir: str, *, facets: Sequence[str]
     return market.listing_facets(_listings(spark, data_dir), facets)
 
 
-def listing_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the market's make-up by source and by property type, with counts and mean prices."""
-    return market.listing_mix(_listings(spark, data_dir))
+def listing_mix(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    state: str | None = None,
+    property_type: str | None = None,
+    source_name: str | None = None,
+    min_price: float | None = None,
+    max_price: float | None = None,
+) -> DataFrame:
+    """Show the make-up of the chosen listings by source and by property type, with counts and mean prices."""
+    chosen = ListingFilter(state, property_type, source_name, min_price, max_price)
+    return market.listing_mix(_listings(spark, data_dir, chosen))
+
+
+def dashboard_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    state: str | None = "Sierra Añil",
+    property_type: str | None = None,
+    source_name: str | None = None,
+    min_price: float | None = 2_000_000,
+    max_price: float | None = 5_000_000,
+    source_points: Mapping[str, int] = market.SOURCE_POINTS,
+) -> DataFrame:
+    """Compute the summary, mix, priority list and pages of the dashboard from one snapshot under one filter."""
+    chosen = ListingFilter(state, property_type, source_name, min_price, max_price)
+    return market.dashboard(_listings(spark, data_dir, chosen), source_points)
 
 
 def market_period_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,19 +4,27 @@ from __future__ import annotations
 
 import threading
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any, TypeVar
 from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from barriolens.sources.filesystem import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 8
+MERGING_GROUPS = 256
 
 T = TypeVar("T")
 
+# The thread's Spark property that names the folder of the enclosing ``scratch_scope``.
+_SCOPE_PROPERTY = "barriolens.scratchFolder"
+
 _folder_lock = threading.Lock()
 
 
@@ -48,6 +56,24 @@ def new_run_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/run-{uuid.uuid4().hex}"
 
 
+def new_results_folder(spark: SparkSession) -> str:
+    """The path of an unused folder for the results of a job that was given none. It is no part of the scratch data."""
+    return _in_warehouse(spark, f"results/run-{uuid.uuid4().hex}")
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Put the scratch tables that this block makes into a new folder, and remove that when the block ends."""
+    context, shared, name = spark.sparkContext, Folder(spark, shared_folder(spark)), f"scope-{uuid.uuid4().hex}"
+    enclosing = context.getLocalProperty(_SCOPE_PROPERTY)
+    context.setLocalProperty(_SCOPE_PROPERTY, shared.claim(name))
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCOPE_PROPERTY, enclosing)
+        shared.remove_if_own(name)
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into the shared folder, where it outlives any executor."""
     shared_folder(frame.sparkSession)
@@ -60,9 +86,10 @@ def scratch_table(frame: DataFrame) -> DataFrame:
     A checkpoint inherits the size estimate of its plan. Joins multiply estimates, so in a loop the number
     soon has millions of digits and planning stalls. A table's size is simply that of its files.
     """
-    path = f"{shared_folder(frame.sparkSession)}/table-{uuid.uuid4().hex}"
+    spark = frame.sparkSession
+    path = f"{spark.sparkContext.getLocalProperty(_SCOPE_PROPERTY) or shared_folder(spark)}/table-{uuid.uuid4().hex}"
     frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
 
 
 def checkpoint_and_measure(
@@ -74,16 +101,26 @@ def checkpoint_and_measure(
     return saved, observation.get
 
 
+def dealt_evenly(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle the rows by ``keys`` into tasks of about the same size, however many adaptive execution sees fit."""
+    return rows.hint("rebalance", *keys)
+
+
 def on_bounded_tasks(rows: DataFrame) -> DataFrame:
     """The same rows on no more tasks than a shuffle has, without shuffling them.
 
-    Use it before a sketch or a top-k. Every task hands one partial result to a single merging task,
-    and the scan of a very large table has hundreds of thousands of tasks.
+    Use it before a sketch that cannot be merged in two levels. Every task hands one partial result to a single
+    merging task, and the scan of a very large table has hundreds of thousands of tasks.
     """
     spark = rows.sparkSession
     return rows.coalesce(max(shuffle_tasks(spark), spark.sparkContext.defaultParallelism))
 
 
+def merging_group() -> Column:
+    """A key that deals the tasks out to a fixed number of groups, for merging their partial results in two levels."""
+    return (F.spark_partition_id() % MERGING_GROUPS).alias("_merging_group")
+
+
 def shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -240,11 +240,41 @@ TABLES = {
         price_drop_percent=COUNT,
         created_at=TIME,
     ),
-    "keyword_alerts": _table(keyword=TEXT, property_id=ID, source_name=TEXT, status=TEXT, alerted_at=TIME),
+    "broker_questions": _table(question_id=ID, asked_at=TIME, question=TEXT, asker_municipality=TEXT),
+    "property_sales": _table(
+        sale_id=ID, property_id=ID, sold_at=TIME, sale_price=MONEY, buyer_name=TEXT, legal_status=TEXT
+    ),
+    "competitor_subscriptions": _table(
+        subscription_id=ID, user_id=ID, municipality=TEXT, own_brokers=LIST, created_at=TIME
+    ),
+    "alert_origins": _table(id=ID, origin=TEXT),
+    "handled_deliveries": _table(delivery_id=ID),
+    "listing_alerts": _table(
+        delivery_id=ID,
+        user_id=ID,
+        source_name=TEXT,
+        listing_id=TEXT,
+        rule_type=TEXT,
+        severity=TEXT,
+        search_id=ID,
+        old_price=MONEY,
+        price=MONEY,
+        deliver_at=TIME,
+        held_overnight=FLAG,
+    ),
+    "morning_digests": _table(
+        user_id=ID, deliver_at=TIME, alerts=TOTAL, new_listings=TOTAL, price_drops=TOTAL, urgent_sales=TOTAL
+    ),
     "urgency_alerts": _URGENCY_ALERT,
     "suppressed_urgency_alerts": _URGENCY_ALERT,
     "last_listing_prices": _table(
-        source_name=TEXT, listing_id=TEXT, seen_at=TIME, arrived_at=TIME, sighting_id=ID, price=MONEY
+        source_name=TEXT,
+        listing_id=TEXT,
+        seen_at=TIME,
+        arrived_at=TIME,
+        sighting_id=ID,
+        price=MONEY,
+        last_arrival=_table(arrived_at=TIME, sighting_id=ID),
     ),
     "price_drop_alerts": _table(
         user_id=ID,

@@ -17,8 +17,6 @@ SETTINGS = {
     # Let Spark drop a checkpoint's files once no DataFrame refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.checkpoint.compress": "true",
-    # A JSON object that repeats a key keeps the last value instead of making its file unreadable.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # The ICU case tables take seconds to load in every JVM; the JVM's own serve Spanish equally well.
     "spark.sql.icu.caseMappings.enabled": "false",
     # A job has more generated classes than the default cache holds, so streams would recompile each batch.

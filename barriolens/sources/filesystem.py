@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder on a Hadoop file system. Names are relative to it. Nothing here deletes."""
+    """A folder on a Hadoop file system. Names are relative to it. It deletes only what was created through it."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._claimed = set()
 
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
@@ -56,6 +59,35 @@ class Folder:
         finally:
             stream.close()
 
+    def write_joined(self, name: str, opening: str, parts: Iterable[tuple[str, int]], closing: str) -> None:
+        """Create a file from two texts and, between them, other files: each a name and the byte to start at."""
+        stream = self._files.create(self._at(name), False)
+        try:
+            stream.write(opening.encode())
+            for part, start in parts:
+                source = self._files.open(self._at(part))
+                try:
+                    source.seek(start)
+                    source.transferTo(stream)
+                finally:
+                    source.close()
+            stream.write(closing.encode())
+        finally:
+            stream.close()
+
+    def claim(self, name: str) -> str:
+        """The path of a subfolder that does not exist yet, for the caller to create."""
+        if self.exists(name):
+            raise FileExistsError(f"{self.path}/{name}")
+        self._claimed.add(name)
+        return f"{self.path}/{name}"
+
+    def remove_if_own(self, name: str) -> None:
+        """Delete a subfolder if it came from this object's ``claim``, and leave any other alone."""
+        if name in self._claimed:
+            self._files.delete(self._at(name), True)
+            self._claimed.remove(name)
+
     def rename(self, name: str, new_name: str) -> None:
         """Give a file a name that is not taken."""
         if self.exists(new_name):

@@ -1,6 +1,6 @@
-"""Reading folders of delivered or staged files into the shape of the file tables.
+"""Reading folders of delivered JSON files, and of staged CSV files.
 
-A file is one value and so is parsed by one task. Large feeds should arrive as many files.
+A JSON file is one value, and a CSV file is read as a stream of rows. Either is opened by one task.
 """
 
 from __future__ import annotations
@@ -11,10 +11,13 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from barriolens.functions.dates import moment
-from barriolens.functions.text import or_empty
-from barriolens.schemas import TABLES
+from barriolens.operators.joins import attach
+from barriolens.operators.ordering import number_rows
+from barriolens.runtime import checkpoint, dealt_evenly
+from barriolens.schemas import ID, TEXT
 from barriolens.sources.filesystem import Folder
 from barriolens.sources.tables import empty_table
 from barriolens.sources.warehouse import Warehouse
@@ -23,7 +26,7 @@ from barriolens.sources.warehouse import Warehouse
 def read_registry_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """JSON registries as ``registry_files``, in the order given."""
     files = [
-        _bodies(spark, [path]).select(F.lit(number).cast("long").alias("file_no"), _file_name(), "body")
+        _bodies(spark, path).select(F.lit(number).cast("long").alias("file_no"), _file_name(), "body")
         for number, path in enumerate(paths, start=1)
     ]
     return reduce(DataFrame.union, files)
@@ -35,7 +38,7 @@ def read_raw_folder(spark: SparkSession, path: str, delivered_at: datetime) -> D
     The ids depend only on the time and the file names, so reading the same delivery again repeats them.
     """
     time = moment(delivered_at)
-    return _bodies(spark, [path], pathGlobFilter="*.json").select(
+    return _bodies(spark, path, pathGlobFilter="*.json").select(
         F.xxhash64(time, _file_name()).alias("file_id"),
         F.lit(int(f"{delivered_at:%Y%m%d%H%M%S}")).alias("delivery_id"),
         time.alias("delivered_at"),
@@ -44,21 +47,51 @@ def read_raw_folder(spark: SparkSession, path: str, delivered_at: datetime) -> D
     )
 
 
-def read_staged_folder(spark: SparkSession, path: str, names: Sequence[str], staged_at: datetime) -> DataFrame:
-    """The named CSV files of a folder as one run of ``staged_files``; a missing one adds nothing.
+def read_staged_csv(spark: SparkSession, path: str, name: str, fields: Sequence[str], staged_at: datetime) -> DataFrame:
+    """The rows of the CSV file ``name`` in a folder, shaped like ``staging.staged_rows``; none if it is missing.
 
     The folder may also be the output of an ingestion, whose deliveries then apply in order of their id.
     """
     folder, published = Folder(spark, path), Warehouse(spark, path)
     if not folder.exists("."):
         raise FileNotFoundError(path)
-    delivery_id = F.coalesce(F.regexp_extract("path", r"/delivery_id=(-?\d+)/", 1).try_cast("long"), F.lit(0))
-    files = [empty_table(spark, TABLES["staged_files"])]
-    for name in filter(folder.exists, names):
-        paths = published.paths(name) if name in published.names else [f"{folder.path}/{name}"]
-        bodies = _bodies(spark, paths, recursiveFileLookup=True)
-        files.append(bodies.select("file_no", delivery_id, moment(staged_at), F.lit(name), "body"))
-    return reduce(DataFrame.union, files)
+    schema = StructType([StructField(field, TEXT) for field in (*fields, "misfit")])
+    if folder.exists(name):
+        rows = _csv_rows(spark, published.paths(name) if name in published.names else [f"{folder.path}/{name}"], schema)
+    else:
+        rows = empty_table(spark, schema.add("path", TEXT).add("position", ID))
+    rows = checkpoint(dealt_evenly(rows, "position"))
+    delivery_id = F.regexp_extract("path", r"/delivery_id=(-?\d+)/", 1).try_cast("long")
+    starts = rows.groupBy("path").agg(F.min("position").alias("first"))
+    files = number_rows(starts, [delivery_id, "path"], name="file_id")
+    return attach(rows, files, ["path"], salt="position").select(
+        "file_id",
+        F.lit(name).alias("file_name"),
+        moment(staged_at).alias("staged_at"),
+        F.expr("int(position - first + 1) AS row_no"),
+        F.coalesce("misfit", F.to_csv(F.struct(*fields), {"escape": '"'})).alias("original"),
+        *fields,
+        "misfit",
+    )
+
+
+def _csv_rows(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
+    """Rows with their file's ``path``, and a ``position`` that counts on through each file.
+
+    Told that rows end in CRLF, the reader would rewrite the line breaks inside values. So it splits at line feeds,
+    and the carriage return that this leaves on a row's last value is taken off here.
+    """
+    first, *_, last, misfit = schema.names
+    options = {"escape": '"', "lineSep": "\n", "columnNameOfCorruptRecord": misfit, "recursiveFileLookup": True}
+    rows = spark.read.csv(list(paths), schema, header=True, multiLine=True, **options)
+    is_blank_line = F.col(first).eqNullSafe("\r") & F.col(misfit).isNotNull()
+    return rows.where(~is_blank_line).withColumns(
+        {
+            last: F.regexp_replace(last, r"\r\z", ""),
+            "path": F.col("_metadata.file_path"),
+            "position": F.monotonically_increasing_id(),
+        }
+    )
 
 
 def _file_name() -> Column:
@@ -66,16 +99,16 @@ def _file_name() -> Column:
     return F.url_decode(escaped).alias("file_name")
 
 
-def _bodies(spark: SparkSession, paths: Sequence[str], **options: str | bool) -> DataFrame:
-    """``file_no``, ``path`` and ``body`` of every file. The listing restores the empty files a scan skips."""
-    scan = spark.read.options(**options).text([str(path) for path in paths], wholetext=True)
-    # Shorter paths come first, so that delivery 9 precedes delivery 10.
-    listed = sorted(scan.inputFiles(), key=lambda path: (len(path.rpartition("/")[0]), path))
-    listing = spark.createDataFrame(list(enumerate(listed, start=1)), "file_no long, uri string")
+def _bodies(spark: SparkSession, path: str, **options: str) -> DataFrame:
+    """The ``path`` and ``body`` of every file. Spark's own listing restores the empty files that its scan skips."""
 
     def without_scheme(uri: str) -> Column:
         return F.regexp_replace(uri, r"^[\w+.-]+:/*", "/").alias("path")
 
-    texts = scan.select(without_scheme("_metadata.file_path"), "value")
-    joined = listing.select("file_no", without_scheme("uri")).join(texts, "path", "left")
-    return joined.select("file_no", "path", or_empty("value").alias("body"))
+    scan = spark.read.load(str(path), "binaryFile", **options)
+    texts = scan.select(without_scheme("_metadata.file_path"), F.col("content").cast("string").alias("body"))
+    uris = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(scan._jdf.inputFiles())
+    encoder = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    listing = DataFrame(spark._jsparkSession.createDataset(uris, encoder).toDF(), spark)
+    empty = listing.select(without_scheme("value")).join(texts.select("path"), "path", "left_anti")
+    return texts.union(empty.withColumn("body", F.lit("")))

@@ -9,11 +9,15 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from barriolens.runtime import dealt_evenly
 from barriolens.schemas import LIST, TEXT
 from barriolens.sources.filesystem import Folder
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
+# A CSV file with line breaks in its values cannot be split, so staged files are kept to what one task reads quickly.
+ROWS_PER_STAGED_FILE = 200_000
+
 _TIME_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 # Rows end in a bare line feed: with CRLF the writer would also rewrite the line breaks inside values.
@@ -64,12 +68,14 @@ def _write_json(frame: DataFrame, path: str) -> None:
     frame.write.options(ignoreNullFields=False, **_TIME_OPTIONS).json(path)
 
 
-def _write_geojson(documents: DataFrame, path: str) -> None:
-    documents.write.option("maxRecordsPerFile", 1).text(path)
-    folder = Folder(documents.sparkSession, path)
-    parts = [name for name in folder.names_in() if name.startswith("part-")]
-    for number, name in enumerate(parts):
-        folder.rename(name, f"part-{number:05d}.geojson")
+def _write_geojson(features: DataFrame, path: str) -> None:
+    """The tasks write the features, each after a comma; their files are then streamed into one."""
+    folder = Folder(features.sparkSession, path)
+    features.select(F.concat(F.lit(","), features[0])).write.text(folder.claim("_parts"), compression="none")
+    written = (f"_parts/{name}" for name in folder.names_in("_parts") if name.startswith("part-"))
+    parts = [(name, int(place == 0)) for place, name in enumerate(filter(folder.size_of, written))]
+    folder.write_joined("part-00000.geojson", '{"type":"FeatureCollection","features":[\n', parts, "]}\n")
+    folder.remove_if_own("_parts")
 
 
 PARQUET = FileFormat("parquet", lambda frame, path: frame.write.parquet(path))
@@ -83,7 +89,7 @@ SPREADSHEET_CSV = FileFormat("csv", _write_spreadsheet_csv)
 # One JSON record per line, null fields included.
 JSON = FileFormat("json", _write_json)
 
-# One *.geojson file for each row of a frame of GeoJSON documents.
+# One *.geojson file with a FeatureCollection, from a frame of GeoJSON features as text.
 GEOJSON = FileFormat("text", _write_geojson)
 
 
@@ -94,9 +100,9 @@ def partitioned_csv(partitions: DataFrame) -> FileFormat:
     def write(frame: DataFrame, path: str) -> None:
         if partitions.isEmpty():
             return CSV.write(frame.drop(*keys), path)
-        # Ranges keep a small partition in one file, and split a large one over several tasks.
-        tasks = frame.sparkSession.sparkContext.defaultParallelism
-        _csv_writer(frame.repartitionByRange(tasks, *keys, frame.columns[0])).partitionBy(*keys).csv(path)
+        # A small partition stays in one file, and a large one is split over several tasks.
+        writer = _csv_writer(dealt_evenly(frame, *keys)).option("maxRecordsPerFile", ROWS_PER_STAGED_FILE)
+        writer.partitionBy(*keys).csv(path)
         names = [F.lit(name).alias(name) for name in frame.columns if name not in keys]
         unused = partitions.distinct().join(frame.select(*keys).distinct(), keys, "left_anti")
         unused.select(*keys, *names).write.partitionBy(*keys).csv(path, mode="append", lineSep="\n")

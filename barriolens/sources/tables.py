@@ -2,31 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from barriolens.runtime import new_run_folder
+from barriolens.operators.joins import unseen
+from barriolens.runtime import new_results_folder
 from barriolens.schemas import TABLES
 from barriolens.sources.filesystem import Folder
 from barriolens.sources.warehouse import Output, Warehouse
 
 PARQUET_ENDING = b"PAR1"
 
-# The table sizes at which spreading the rows over the cores is worth a shuffle.
-SPREAD_BYTES = range(1 << 20, 48 << 20)
-
 
 class TableError(RuntimeError):
     """A stored table could not be opened; ``__cause__`` says why."""
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
-    """The table that jobs have published under ``data_dir``, or else ``<data_dir>/<name>.parquet``.
-
-    Ask for ``spread`` before heavy work on each row. A table so small that it may be a single row group,
-    and so be read by a single task, is then dealt out to all cores. A large one is never shuffled.
-    """
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table that jobs have published under ``data_dir``, or else ``<data_dir>/<name>.parquet``."""
     published, folder, file = Warehouse(spark, data_dir), Folder(spark, data_dir), f"{name}.parquet"
     try:
         if name in published.names:
@@ -37,8 +33,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool =
             raise ValueError(f"{folder.path}/{file} is not a Parquet file.")
     except (AnalysisException, ValueError) as error:
         raise TableError(f"Could not open the table {name} in {data_dir}: {error}") from error
-    if spread and folder.size_of(file) in SPREAD_BYTES:
-        return rows.repartition(spark.sparkContext.defaultParallelism, TABLES[name].names[0])
     return rows
 
 
@@ -62,7 +56,7 @@ class Workspace(Warehouse):
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None = None):
-        super().__init__(spark, output_dir or new_run_folder(spark))
+        super().__init__(spark, output_dir or new_results_folder(spark))
         self._data_dir = data_dir
 
     def _is_stored(self, name: str) -> bool:
@@ -70,11 +64,11 @@ class Workspace(Warehouse):
             return True
         return name in TABLES and Folder(self._spark, self._data_dir).exists(f"{name}.parquet")
 
-    def table(self, name: str, *, spread: bool = False) -> DataFrame:
+    def table(self, name: str) -> DataFrame:
         """The current rows of a table that must exist."""
         if name in self.names:
             return _published_table(self, name)
-        return read_table(self._spark, self._data_dir, name, spread=spread)
+        return read_table(self._spark, self._data_dir, name)
 
     def table_or_empty(self, name: str, schema: StructType | None = None) -> DataFrame:
         """The current rows of a table that the job creates when it is missing."""
@@ -82,8 +76,14 @@ class Workspace(Warehouse):
             return self.table(name)
         return empty_table(self._spark, schema or TABLES[name])
 
-    def appended(self, name: str, rows: DataFrame) -> Output:
+    def appended(self, name: str, rows: DataFrame, replacing: DataFrame | None = None) -> Output:
         """The output that adds ``rows`` to a table. The stored rows are copied over the first time only."""
         if name not in self.names and self._is_stored(name):
-            rows = self.table(name).unionByName(rows)
-        return Output(name, rows, append=True)
+            stored = self.table(name)
+            kept = stored if replacing is None else unseen(stored, replacing, replacing.columns)
+            return Output(name, kept.unionByName(rows))
+        return Output(name, rows, append=True, replacing=replacing)
+
+    def logged(self, name: str, entries: DataFrame, keys: Sequence[str]) -> Output:
+        """The output that appends to a log those of the ``entries`` whose key it lacks, so a rerun adds nothing."""
+        return self.appended(name, unseen(entries, self.table_or_empty(name, entries.schema), keys))

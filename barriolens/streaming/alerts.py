@@ -3,6 +3,9 @@
 What these streams remember is kept in their published tables rather than in a per-key state store.
 An alert must never fire again, however late a sighting comes, so no watermark could clear that state;
 and a table lets one very busy listing be spread over many tasks.
+
+Files need not land in the order of their rows' arrival. When a batch reaches back before what a listing's
+alerts were decided on, those are decided again, so the result is that of one pass in order of arrival.
 """
 
 from __future__ import annotations
@@ -14,11 +17,13 @@ from pyspark.sql import functions as F
 
 from barriolens.functions.dates import day_of, moment
 from barriolens.operators import alerts
-from barriolens.operators.alerts import KEYWORD_ALERT_KEY, PRICE_DROP_KEY, WATCHED_KEYWORDS
-from barriolens.operators.joins import attach, unseen
+from barriolens.operators.alerts import ARRIVAL_ORDER, PRICE_DROP_KEY, WATCHED_KEYWORDS
+from barriolens.operators.joins import attach, broadcast_if_small, concerning, unseen
+from barriolens.plans.alerts.keywords import RAISED_COLUMNS, raise_keyword_alerts, with_origins
+from barriolens.plans.defaults import RUN_TIME
 from barriolens.runtime import checkpoint, checkpoint_and_measure
 from barriolens.schemas import LISTING_KEY
-from barriolens.sources.tables import Workspace
+from barriolens.sources.tables import Workspace, read_table
 from barriolens.sources.warehouse import Output
 from barriolens.streaming.runner import CATCH_UP, Pace, run_stream, stream_table
 
@@ -31,25 +36,22 @@ def stream_keyword_alerts(
     *,
     output_dir: str | None = None,
     keywords: str = WATCHED_KEYWORDS,
+    run_at: datetime = RUN_TIME,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Watch arriving listings for keywords, and raise each keyword and listing pair once, for all time."""
+    """Watch arriving listings for keywords, and raise each keyword and listing pair once, for all time.
+
+    The alerts go into ``monitoring_alerts``, as those of the keyword scan do. Returns all that the stream has raised.
+    """
     tables = Workspace(spark, data_dir, output_dir)
 
     def outputs_of(sightings: DataFrame) -> list[Output]:
-        matches = (
-            alerts.keyword_matches(sightings, alerts.parse_keywords(keywords))
-            .groupBy("keyword", *LISTING_KEY)
-            .agg(F.min("arrived_at").alias("alerted_at"))
-            .join(tables.table("listings"), list(LISTING_KEY))
-            .selectExpr("keyword", "id AS property_id", "source_name", "'new' AS status", "alerted_at")
-        )
-        for raised in ("monitoring_alerts", "keyword_alerts"):
-            matches = unseen(matches, tables.table_or_empty(raised), KEYWORD_ALERT_KEY)
-        return [tables.appended("keyword_alerts", matches)]
+        matched = alerts.keyword_matches(sightings, alerts.parse_keywords(keywords)).select("keyword", *LISTING_KEY)
+        matches = tables.table("listings").join(broadcast_if_small(matched.distinct()), list(LISTING_KEY))
+        return raise_keyword_alerts(tables, matches, "stream", run_at)[1]
 
     run_stream("keyword_alerts", stream_table(spark, data_dir, "listing_sightings", pace), tables, outputs_of, pace)
-    return tables.table_or_empty("keyword_alerts").drop("alerted_at")
+    return with_origins(tables).where("origin = 'stream'").select(*RAISED_COLUMNS)
 
 
 def stream_urgency_alerts(
@@ -67,16 +69,27 @@ def stream_urgency_alerts(
         still_relevant = F.col("alerted_at") > moment(datetime.fromisoformat(measured["earliest"]) - URGENCY_SILENCE)
         fired = tables.table_or_empty("urgency_alerts").where(still_relevant)
         suppressed = tables.table_or_empty("suppressed_urgency_alerts").where(still_relevant)
-
-        fresh = unseen(urgent, fired.union(suppressed), ["sighting_id"])
-        silences = fired.groupBy(*LISTING_KEY).agg((F.max("alerted_at") + F.lit(URGENCY_SILENCE)).alias("silent_until"))
-        audible = attach(fresh, silences, LISTING_KEY, "left", salt="sighting_id").where(
+        decided = fired.withColumn("has_fired", F.lit(True)).union(suppressed.withColumn("has_fired", F.lit(False)))
+        decided = checkpoint(concerning(decided, urgent, LISTING_KEY))
+
+        fresh = unseen(urgent, decided, ["sighting_id"])
+        starts = fresh.groupBy(*LISTING_KEY).agg(F.min("alerted_at").alias("open_from"))
+        is_reopened = F.col("alerted_at") >= F.col("open_from")
+        decided = attach(decided, starts, LISTING_KEY, salt="sighting_id")
+        decided, measured = checkpoint_and_measure(decided, reopened=F.count_if(is_reopened))
+        reopened = decided.where(is_reopened).select(*fresh.columns)
+        silent_until = (F.max("alerted_at") + F.lit(URGENCY_SILENCE)).alias("silent_until")
+        silences = decided.where(F.col("has_fired") & ~is_reopened).groupBy(*LISTING_KEY).agg(silent_until)
+
+        undecided = fresh.union(reopened)
+        audible = attach(undecided, silences, LISTING_KEY, "left", salt="sighting_id").where(
             "silent_until IS NULL OR alerted_at >= silent_until"
         )
         firing = checkpoint(alerts.throttle(audible, LISTING_KEY, "alerted_at", "sighting_id", URGENCY_SILENCE))
+        replaced = reopened.select("sighting_id") if measured["reopened"] else None
         return [
-            tables.appended("urgency_alerts", fresh.join(firing, "sighting_id", "left_semi")),
-            tables.appended("suppressed_urgency_alerts", fresh.join(firing, "sighting_id", "left_anti")),
+            tables.appended("urgency_alerts", undecided.join(firing, "sighting_id", "left_semi"), replaced),
+            tables.appended("suppressed_urgency_alerts", undecided.join(firing, "sighting_id", "left_anti"), replaced),
         ]
 
     run_stream("urgency_alerts", stream_table(spark, data_dir, "listing_sightings", pace), tables, outputs_of, pace)
@@ -86,22 +99,33 @@ def stream_urgency_alerts(
 def stream_price_drop_alerts(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Alert users, once a day, when a listing that fits a saved search drops in price by their threshold."""
+    """Alert users, once a day, when a listing that fits a saved search drops in price by their threshold.
+
+    A listing for which a batch reaches back is worked out afresh from the landed files, so those must be kept.
+    """
     tables = Workspace(spark, data_dir, output_dir)
 
-    def outputs_of(sightings: DataFrame) -> list[Output]:
-        prices = tables.table_or_empty("last_listing_prices")
-        arrived = sightings.select(*LISTING_KEY).distinct()
-        known = prices.join(arrived, list(LISTING_KEY), "left_semi")
-        drops = alerts.price_drop_alerts(sightings, known, alerts.prepare_searches(tables.table("saved_searches")))
+    def outputs_of(batch: DataFrame) -> list[Output]:
+        sightings = batch.where("price > 0")
+        starts = sightings.groupBy(*LISTING_KEY).agg(F.min(F.struct(*ARRIVAL_ORDER)).alias("first_arrival"))
+        starts = broadcast_if_small(starts)
+        is_late = F.col("first_arrival") <= F.col("last_arrival")
+        known = tables.table_or_empty("last_listing_prices").join(starts, list(LISTING_KEY))
+        known, measured = checkpoint_and_measure(known, late=F.count_if(is_late))
         # Only the alerts of this batch's days can be repeated, so the older ones are not shuffled.
-        first_day = sightings.agg(day_of(F.min("arrived_at"))).scalar()
+        first_day = starts.agg(day_of(F.min("first_arrival.arrived_at"))).scalar()
         raised = tables.table_or_empty("price_drop_alerts").where(F.col("alert_date") >= first_day)
-        fresh = unseen(drops, raised, PRICE_DROP_KEY)
-        updated = alerts.last_prices(sightings.select(prices.columns).unionByName(known))
+
+        late = known.where(is_late).select(*LISTING_KEY) if measured["late"] else None
+        if late is not None:
+            history = concerning(read_table(spark, data_dir, "listing_sightings"), late, LISTING_KEY)
+            sightings = checkpoint(unseen(sightings, late, LISTING_KEY).union(history))
+            raised = unseen(raised, late, LISTING_KEY)
+        known = known.where(~is_late).drop("first_arrival")
+        drops = alerts.price_drop_alerts(sightings, known, alerts.prepare_searches(tables.table("saved_searches")))
         return [
-            tables.appended("price_drop_alerts", fresh),
-            Output("last_listing_prices", updated.unionByName(unseen(prices, arrived, LISTING_KEY))),
+            tables.appended("price_drop_alerts", unseen(drops, raised, PRICE_DROP_KEY), late),
+            tables.appended("last_listing_prices", alerts.last_prices(sightings, known), starts.select(*LISTING_KEY)),
         ]
 
     run_stream("price_drop_alerts", stream_table(spark, data_dir, "listing_sightings", pace), tables, outputs_of, pace)

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barriolens.functions.columns import row_of
-from barriolens.operators.merging import LISTING_MERGE, POST_MERGE, MergeRule, apply_changes
+from barriolens.operators.joins import concerning
+from barriolens.operators.merging import LISTING_MERGE, POST_MERGE, MergeRule, with_unused_ids
 from barriolens.operators.normalizing import DELIVERY_ORDER, STANDARD_RULES, IngestOptions, ingest
 from barriolens.operators.registry import parse_registry
-from barriolens.runtime import run_together
+from barriolens.runtime import checkpoint, run_together
 from barriolens.schemas import TABLES
 from barriolens.sources.tables import Workspace, empty_table
 from barriolens.sources.warehouse import Output
@@ -26,29 +27,31 @@ def _current(spark: SparkSession, tables: Workspace, rule: MergeRule) -> DataFra
     With those, a late delivery still finds its place. Rows from a batch load precede all deliveries.
     """
     rows = tables.read(rule.table) if rule.table in tables.names else empty_table(spark, TABLES[rule.table])
-    if "deliveries" in rows.columns:
-        return rows
-    ends = (f"{_NO_DELIVERY} AS {end}_delivery" for end in ("first", "last"))
-    return rows.selectExpr("*", "0L AS deliveries", *ends)
+    blanks = {"deliveries": "0L", "first_delivery": _NO_DELIVERY, "last_delivery": _NO_DELIVERY}
+    filled = {name: f"coalesce({name}, {blank})" if name in rows.columns else blank for name, blank in blanks.items()}
+    return rows.selectExpr(*TABLES[rule.table].names, *(f"{value} AS {name}" for name, value in filled.items()))
 
 
-def merge_deliveries(stored: DataFrame, survivors: DataFrame, rule: MergeRule) -> DataFrame:
-    """The table after some more deliveries. The result does not depend on the order in which they come."""
+def changed_rows(stored: DataFrame, survivors: DataFrame, rule: MergeRule) -> DataFrame:
+    """The rows that some more deliveries update or insert. Their values do not depend on the deliveries' order."""
     delivery = F.struct(*DELIVERY_ORDER)
-    arrived = survivors.withColumns({"deliveries": F.lit(1), "first_delivery": delivery, "last_delivery": delivery})
-    touched = stored.drop("id").join(survivors.select(*rule.keys).distinct(), list(rule.keys), "left_semi")
-    changes = (
-        arrived.selectExpr(*touched.columns)
-        .union(touched)
+    arrived = survivors.withColumns(
+        {"id": F.lit(None), "deliveries": F.lit(1), "first_delivery": delivery, "last_delivery": delivery}
+    )
+    changes = checkpoint(
+        arrived.selectExpr(*stored.columns)
+        .union(concerning(stored, survivors, rule.keys))
         .groupBy(*rule.keys)
         .agg(
+            F.collect_list("id").alias("ids"),
             F.min_by(row_of([*rule.kept, "first_delivery"]), "first_delivery").alias("first"),
             F.max_by(row_of([*rule.overwritten, "last_delivery"]), "last_delivery").alias("last"),
             F.sum("deliveries").alias("deliveries"),
         )
-        .select(*rule.keys, "first.*", "last.*", "deliveries")
+        .select(F.explode_outer("ids").alias("id"), *rule.keys, "first.*", "last.*", "deliveries")
     )
-    return apply_changes(stored, changes, rule.keys, changes.drop(*rule.keys).columns).drop("outcome")
+    inserted = with_unused_ids(changes.where("id IS NULL").drop("id"), stored, rule.keys)
+    return changes.where("id IS NOT NULL").unionByName(inserted).selectExpr(*stored.columns)
 
 
 def incremental_ingest(
@@ -61,13 +64,14 @@ def incremental_ingest(
 ) -> DataFrame:
     """Ingest and merge each new delivery, resuming after a stop without losing or repeating any.
 
-    The files of one delivery must arrive in the same batch. Returns every listing and post with how
-    often, and when first and last, it was delivered.
+    A batch writes only the rows that it changes. The files of one delivery must arrive in the same batch.
+    Returns every listing and post with how often, and when first and last, it was delivered.
     """
     tables = Workspace(spark, data_dir, output_dir)
 
     def merge(survivors: DataFrame, rule: MergeRule) -> Output:
-        return Output(rule.table, merge_deliveries(_current(spark, tables, rule), survivors, rule))
+        rows = changed_rows(_current(spark, tables, rule), survivors, rule)
+        return Output(rule.table, rows, append=True, replacing=rows.select("id"))
 
     def outputs_of(raw_files: DataFrame) -> list[Output]:
         ingestion = ingest(raw_files, parse_registry(tables.table("registry_files")), options)

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barriolens.runtime import scratch_scope
 from barriolens.schemas import TABLES
 from barriolens.sources.warehouse import Output, Warehouse
 
@@ -19,6 +20,8 @@ class Pace:
     files_per_batch: int | None = None
     # Keep running, and look for new files this often.
     every_seconds: int | None = None
+    # Readers can finish with the tables of this many batches. Older folders that the run wrote are deleted.
+    snapshots_kept: int = 100
 
 
 CATCH_UP = Pace()
@@ -46,7 +49,9 @@ def run_stream(
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         if batch_id > tables.progress.get(name, -1):
-            tables.publish(*outputs_of(batch), progress={name: batch_id})
+            with scratch_scope(batch.sparkSession):
+                tables.publish(*outputs_of(batch), progress={name: batch_id})
+            tables.expire(pace.snapshots_kept)
 
     trigger = {"processingTime": f"{pace.every_seconds} seconds"} if pace.every_seconds else {"availableNow": True}
     query = (

@@ -51,9 +51,17 @@ TALK = [
     "zonificación🌞permiso torres",
     *BLANKS,
 ]
+QUESTIONS = [
+    "¿Casas o depas en el Centro de 2 a 3 millones?",
+    "LOMAS DE IRZAL, VILLA ZUMARA O NAVAZCO, HASTA $4,500,000",
+    "departamento en Sierra An\N{COMBINING TILDE}il desde 3m",
+    "casa de 5 a 2 mdp en Toluca 🌞",
+    "casa " * 3000 + "mínimo $3,000,000.01",
+    *BLANKS,
+]
 KEYWORDS = ["crédito", "CRÉDITO", f" crédito{NBSP}", "credito", "precio", "seguridad", "teleférico", *BLANKS]
 METRICS = ['{"likes": 2, "replies": 1}', '{"a": -1.5, "b": "3", "c": true, "d": {"e": 4}, "f": 1e2}', "[1]", "7"]
-METRICS += ['{"likes": ', '{"likes": 1} x', "{}", *BLANKS]
+METRICS += ['{"likes": ', '{"likes": 5},1] x', "{}", *BLANKS]
 
 
 class Maker(random.Random):
@@ -310,4 +318,12 @@ def awkward_tables(seed: int) -> dict[str, list[Row]]:
             for number, time in enumerate(delivery_times)
             for name, fields in staged.items()
         ],
+        "broker_questions": [make.row(question=QUESTIONS, asker_municipality=TOWNS) for _ in range(80)],
+        "property_sales": [
+            make.row(property_id=[None, make.randrange(420)], sold_at=[make.time()], buyer_name=["Fondo", *BLANKS])
+            for _ in range(200)
+        ],
+        "competitor_subscriptions": [
+            make.row(user_id=[1, 2], municipality=TOWNS, own_brokers=[make.items(BLANKS)]) for _ in range(12)
+        ],
     }

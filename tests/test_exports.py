@@ -7,9 +7,9 @@ from pathlib import Path
 
 import pytest
 
-from barriolens.operators import places
 from barriolens.plans.exports import jobs
 from barriolens.schemas import TABLES
+from barriolens.sources.formats import GEOJSON
 from barriolens.sources.warehouse import Warehouse
 from tests.support import (
     assert_same_rows,
@@ -124,11 +124,27 @@ def test_geojson_points_lie_at_the_mean_of_each_neighbourhood(spark, any_dir, ou
     assert_same_rows(collection["features"], expected)
 
 
-def test_many_features_are_split_into_several_valid_collections(spark):
-    features = spark.range(100).selectExpr("to_json(struct(id)) AS feature")
-    collections = [json.loads(row.value) for row in places.feature_collections(features, 100, 30).collect()]
-    assert len(collections) == 4
-    assert sorted(feature["id"] for collection in collections for feature in collection["features"]) == list(range(100))
+def test_features_from_many_tasks_form_one_collection(spark, out):
+    features = spark.range(0, 100, 1, 5).where("id >= 30").selectExpr("to_json(struct(id)) AS feature")
+    GEOJSON.write(features, out)
+    (file,) = Path(out).iterdir()
+    assert [feature["id"] for feature in json.loads(file.read_text())["features"]] == list(range(30, 100))
+
+
+def test_every_widget_of_a_view_is_a_logged_csv_file(spark, tmp_path, out):
+    posts = [{"content_id": name, "title": name, "published_at": datetime(2025, 6, 25)} for name in ("Agua", "luz")]
+    data_dir = write_tables(tmp_path / "data", community_content=posts)
+    jobs.analytics_view_export(spark, data_dir, output_dir=out, days=7, source=" ", search="agua")
+    logged = {row["filename"]: row for row in published(spark, out, "export_history")}
+    records = {"discussions": 1, "questions": 1, "locations": 0, "sources": 1, "concerns": 0, "sentiment": 1}
+    for widget, count in records.items():
+        entry = logged.pop(f"{widget}-all-locations-ltimos-7-d-as.csv")
+        (file,) = published_files(spark, out, entry["filename"])
+        header, *lines = csv_lines(file)
+        assert header[0].startswith("\N{BYTE ORDER MARK}") and len(lines) == entry["row_count"] == count
+        assert json.loads(entry["filters"]) == {"date_range": "Últimos 7 días", "search": "agua"}
+        assert widget != "discussions" or (len(header), lines[0][0]) == (11, "Agua")
+    assert not logged
 
 
 def test_insights_are_exported_with_their_measured_figure(spark, tmp_path):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from barriolens.functions import listings, numbers, posts, text
 from barriolens.functions.dates import Period, time_text
-from barriolens.functions.parsing import json_sql, number_sql, time_sql
+from barriolens.functions.parsing import json_items_sql, json_sql, number_sql, time_sql
 from barriolens.schemas import COUNT, MONEY
 from tests.support import frame
 
@@ -90,10 +90,17 @@ def test_a_zone_offset_is_dropped_not_converted(spark):
 
 
 def test_json_must_be_one_whole_value(spark):
-    malformed = dict.fromkeys(["", "[1]]", "{} x", "1,2", "[1],0", "{'a': 1}", "[1,]"])
+    malformed = dict.fromkeys(["", "[1]]", "{} x", "1,2", "[1],0", "[1],5] junk", "{'a': 1}", "[1,]"])
     assert_maps(spark, F.expr(f"to_json({json_sql('value')})"), {" [1] ": "[1]", "null": "null"} | malformed)
 
 
+def test_json_items_come_from_one_whole_array_or_object(spark):
+    whole = {' \n{"a": 1} ': '[{"a":1}]', '[null, "{}", [1]]': '[null,"{}",[1]]', "[]": "[]"}
+    malformed = ["", "7", "null", '{"a":7},{"a":8}]', '{"a":7},{"a":8}', "[1],[5]] junk", "[1],[2]", "[1", "['a']"]
+    malformed += ["[NaN]", "[1,]", "[01]", '{"a":1}]', None]
+    assert_maps(spark, F.expr(f"to_json({json_items_sql('value')})"), whole | dict.fromkeys(malformed))
+
+
 def test_price_band_edges(spark):
     prices = {-1: "<2M", 1999999.99: "<2M", 2e6: "2M-5M", 19999999.99: "10M-20M", 2e7: "20M+", None: "20M+"}
     rows = frame(spark, "listings", [{"price": price} for price in prices])

@@ -1,9 +1,11 @@
 """However a stream is batched, stopped and replayed, it ends with the result of a single pass."""
 
+import json
 import os
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -17,7 +19,16 @@ from barriolens.streaming.ingest import incremental_ingest
 from barriolens.streaming.metrics import stream_community_metrics
 from barriolens.streaming.runner import Pace
 from tests.awkward import awkward_tables
-from tests.support import arrow_table, assert_same_rows, expected_rows, published, rows_of, stored_rows, write_tables
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    expected_rows,
+    published,
+    rows_of,
+    stored_rows,
+    values_of,
+    write_tables,
+)
 
 
 def run_in_stages(spark, job, folder: Path, out: str, table: str, batches: list[list[dict]]):
@@ -69,6 +80,40 @@ def test_every_urgent_sighting_either_fires_or_is_logged_once(spark, awkward_dir
     assert sorted(row["sighting_id"] for row in handled) == sorted(urgent)
 
 
+@pytest.mark.parametrize("job", [stream_urgency_alerts, stream_price_drop_alerts])
+def test_files_may_land_out_of_arrival_order(spark, awkward_dir, tmp_path, out, job):
+    early, middle, late = arrivals()
+    batches = [late + early[::2], middle, early[1::2]]
+    alerts = run_in_stages(spark, job, tmp_path / "data", out, "listing_sightings", batches)
+    assert_same_rows(alerts, expected_rows(job, awkward_dir))
+
+
+def test_a_small_batch_writes_only_its_own_rows(spark, small_dir, tmp_path, out):
+    stored = stored_rows(small_dir, "listings")
+    Warehouse(spark, out).publish(Output("listings", read_table(spark, small_dir, "listings")))
+    (before,) = Warehouse(spark, out).paths("listings")
+    update = {"listing_id": stored[0]["listing_id"], "title": "new title"}
+    data_dir = write_tables(
+        tmp_path / "data",
+        registry_files=[{"body": json.dumps([{"source_key": "s", "source_name": stored[0]["source_name"]}])}],
+        raw_files=[{"delivered_at": datetime(2025, 7, 1), "file_name": "s.json", "body": json.dumps(update)}],
+    )
+    incremental_ingest(spark, data_dir, output_dir=out)
+    untouched, added = Warehouse(spark, out).paths("listings")
+    assert untouched == before and pq.read_table(added)["id"].to_pylist() == [stored[0]["id"]]
+    titles = {row["id"]: row["title"] for row in stored} | {stored[0]["id"]: "new title"}
+    assert values_of(read_table(spark, out, "listings"), "id", "title") == sorted(titles.items())
+
+
+def test_a_stream_removes_the_versions_that_it_has_outlived(spark, tmp_path, out):
+    landing = tmp_path / "community_content.parquet"
+    landing.mkdir()
+    for number in range(3):
+        pq.write_table(arrow_table("community_content", [{"source_name": "S"}]), landing / f"{number}.parquet")
+    metrics = stream_community_metrics(spark, str(tmp_path), output_dir=out, pace=Pace(1, snapshots_kept=1))
+    assert values_of(metrics, "posts") == [3] and len(list(Path(out, "daily_community_metrics").iterdir())) == 1
+
+
 def test_community_metrics_count_late_posts_and_no_post_twice(spark, awkward_dir, tmp_path, out):
     posts = awkward_tables(seed=1)["community_content"]
     batches = [posts[0::3], posts[1::3], [], posts[2::3]]

@@ -40,6 +40,7 @@ def added_to(table, spark, data_dir, out):
         operations.contact_directory,
         operations.upsert_kpis,
         alerts.keyword_alert_scan,
+        alerts.unified_alert_feed,
         alerts.saved_search_alerts,
         history.price_history,
         territory.territory_dossier,
