@@ -1,164 +1,71 @@
-"""The most similar questions to each question, found exactly and without comparing all pairs.
+"""The most similar questions to each question, by MinHash, with work in proportion to their number.
 
-Similarity is shared words over words in either. Two similar questions become equal once each leaves out
-a few words, so every question is filed under each subset that it can be reduced to. Among the questions
-filed under one subset the shortest are the most similar to any other, so only the first few need to be
-kept, however many near-copies share the subset.
-
-A long question has too many subsets to file them all. Where that could hide a better match, a join on
-rare words finds the rest.
+Similarity is shared words over words in either. A *band* puts two questions into one bucket if they agree in
+several MinHash values, each of which they do with a probability equal to their similarity. A question is compared,
+exactly, with only the few shortest of each of its buckets, which are the most similar to the others on average.
+So no question has more than a fixed number of candidates, however long it is and however many near-copies it has.
+Wide bands split up the buckets that are crowded under narrow ones, and so find the closest matches.
 """
 
 from __future__ import annotations
 
-from itertools import count
-from math import comb
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barriolens.functions.text import label_of, words
 from barriolens.operators.joins import attach, join_salted
 from barriolens.operators.ordering import best_per_key, number_rows
-from barriolens.runtime import checkpoint, checkpoint_and_measure
+from barriolens.runtime import checkpoint, shuffle_tasks
 
-MAX_SUBSETS = 1024
-MAX_WORDS_LEFT_OUT = 4
-QUESTIONS_PER_TASK = 50_000
+# How many MinHash values each band joins. A pair with a similarity of 0.6 shares a bucket 98 times in 100.
+BAND_WIDTHS = (3,) * 10 + (4,) * 10 + (6,) * 8 + (10,) * 4
 
 
 def similar_questions(posts: DataFrame, limit: int = 5, min_percent: int = 60) -> DataFrame:
-    """For each distinct title, its ``limit`` best matches with a similarity of at least ``min_percent``."""
+    """For each distinct title, up to ``limit`` of its best matches with a similarity of at least ``min_percent``.
+
+    Every match is a true one with its exact similarity. A few may be missed, and more the lower the threshold is.
+    """
     if limit < 1 or not 0 < min_percent <= 100:
         raise ValueError("The limit must be at least 1, and the similarity from 1 to 100 percent.")
-    questions, measured = checkpoint_and_measure(
-        _questions(posts, min_percent), rows=F.count("*"), long=F.count_if(_is_long())
-    )
-    # Each row is about to become dozens, which adaptive execution cannot foresee.
-    tasks = max(posts.sparkSession.sparkContext.defaultParallelism, measured["rows"] // QUESTIONS_PER_TASK)
-    best = checkpoint(_best(_pairs_by_subset(questions.repartition(tasks, "id"), limit), limit, min_percent))
-    if measured["long"]:
-        missed = _pairs_by_rare_word(_unsettled(questions, best, limit), questions, limit, min_percent)
-        best = checkpoint(_best(best.drop("row_no").unionByName(missed), limit, min_percent))
-
-    # Words are matched by hash, so the similarity that is reported is worked out from the words themselves.
-    return (
-        _with_both_sides(best, questions)
-        .select("question", "similar_question", "row_no", _similarity().alias("similarity"))
+    questions = distinct_questions(posts)
+    others = questions.selectExpr("id AS other", "question AS similar_question", "words AS other_words")
+    matches = (
+        join_salted(checkpoint(candidate_pairs(questions, limit)), others, ["other"], "inner", salt="id")
+        .join(questions, "id")
+        .select("id", "other", "question", "similar_question", _similarity().alias("similarity"))
         .where(F.col("similarity") >= min_percent / 100)
     )
+    best = best_per_key(matches, ["id"], [F.desc("similarity"), "other"], limit)
+    return best.select("question", "similar_question", "row_no", "similarity")
 
 
-def _questions(posts: DataFrame, min_percent: int) -> DataFrame:
-    """The questions that may have a match, with ids in text order.
-
-    ``hashes`` are those of the words that another question uses too, rarest first; the rest cannot be
-    shared. ``spare`` is how many of those a match may lack.
-    """
+def distinct_questions(posts: DataFrame) -> DataFrame:
+    """Each distinct title that has a word, with its distinct ``words`` and an ``id`` in text order."""
     titles = posts.where(F.col("title") != "").select(label_of("title").alias("question")).distinct()
-    titles = number_rows(titles.withColumn("words", F.array_distinct(words("question"))), ["question"], name="id")
-    uses = titles.selectExpr("id", "explode(words) AS word")
-    shareable = (
-        attach(uses, uses.groupBy("word").count().where("count > 1"), ["word"], salt="id")
-        .groupBy("id")
-        .agg(F.expr("sort_array(collect_list(struct(count, xxhash64(word) AS hash))).hash AS hashes"))
-    )
-    spare = f"int(size(words) * {100 - min_percent:d} div 100) - size(words) + size(hashes) AS spare"
-    return titles.join(shareable, "id").selectExpr("*", "size(words) AS size", spare).where("spare >= 0")
-
-
-def _affordable(size: Column) -> Column:
-    """How many words a question of this size can leave out without exceeding ``MAX_SUBSETS``."""
-
-    def too_long(left_out: int) -> int:
-        return next(n for n in count() if sum(comb(n, k) for k in range(left_out + 1)) > MAX_SUBSETS)
-
-    return sum((size < too_long(left_out)).cast("int") for left_out in range(1, MAX_WORDS_LEFT_OUT + 1))
-
-
-def _is_long() -> Column:
-    """True if a match could lack more of the question's words than its subsets leave out."""
-    return F.col("spare") > _affordable(F.size("hashes"))
+    worded = titles.withColumn("words", F.array_distinct(words("question")))
+    return number_rows(worded, ["question"], name="id").where("size(words) > 0")
 
 
-def _subsets(questions: DataFrame) -> DataFrame:
-    """One row per question and subset of its words. A subset is the XOR of its words' hashes."""
-    rows = questions.withColumn("steps", F.least("spare", _affordable(F.size("hashes")))).selectExpr(
-        "*",
-        "aggregate(hashes, 0L, (subset, hash) -> subset ^ hash) AS subset",
-        "size(hashes) AS shared",
-        "size(hashes) AS stop",
-        "-1 AS omitted",
+def candidate_pairs(questions: DataFrame, limit: int) -> DataFrame:
+    """Distinct ``(id, other)`` pairs, no more than ``limit`` + 1 for each question and band."""
+    signature = "transform(sequence(1, width), row -> array_min(transform(hashes, hash -> xxhash64(hash, band, row))))"
+    # Each row is about to become dozens, which adaptive execution cannot foresee.
+    members = checkpoint(
+        questions.repartition(shuffle_tasks(questions.sparkSession), "id")
+        .selectExpr("id", "transform(words, word -> xxhash64(word)) AS hashes")
+        .select("*", F.posexplode(F.lit(list(BAND_WIDTHS))).alias("band", "width"))
+        .selectExpr("id", "size(hashes) AS size", f"xxhash64({signature}) AS bucket")
     )
-    # Each step omits a word after the last omitted one, or takes the place past the end to stop.
-    for step in range(MAX_WORDS_LEFT_OUT):
-        choices = F.expr(f"sequence(IF(steps > {step}, least(omitted + 1, stop), stop), stop)")
-        rows = rows.withColumn("omitted", F.explode(choices)).withColumns(
-            {
-                "subset": F.expr("subset ^ coalesce(get(hashes, omitted), 0)"),
-                "shared": F.expr("shared - int(omitted < stop)"),
-            }
-        )
-    return rows.select("subset", "id", "size", "shared")
-
-
-def _pairs_by_subset(questions: DataFrame, limit: int) -> DataFrame:
-    subsets = _subsets(questions)
     # One more than the limit is kept, because a question may find itself among them.
     shortest = (
-        best_per_key(subsets.drop("shared"), ["subset"], ["size", "id"], limit + 1)
-        .groupBy("subset")
-        .agg(F.expr("collect_list(struct(id AS other, size AS other_size)) AS others"))
+        best_per_key(members, ["bucket"], ["size", F.xxhash64("id", "bucket")], limit + 1)
+        .groupBy("bucket")
+        .agg(F.collect_list("id").alias("others"))
         .where("size(others) > 1")
     )
-    return (
-        attach(subsets, shortest, ["subset"], salt="id")
-        .select("id", "size", "shared", F.inline_outer("others"))
-        .selectExpr("id", "other", "shared / (size + other_size - shared) AS similarity")
-    )
-
-
-def _best(pairs: DataFrame, limit: int, min_percent: int) -> DataFrame:
-    """Each question's best partners. A pair's greatest figure is the one from all its shared words."""
-    matches = (
-        pairs.where((F.col("id") != F.col("other")) & (F.col("similarity") >= min_percent / 100))
-        .groupBy("id", "other")
-        .agg(F.max("similarity").alias("similarity"))
-    )
-    return best_per_key(matches, ["id"], [F.desc("similarity"), "other"], limit)
-
-
-def _unsettled(questions: DataFrame, best: DataFrame, limit: int) -> DataFrame:
-    """The questions whose last match could be equalled by a partner that is out of the subsets' reach."""
-    shareable = F.size("hashes")
-    out_of_reach = shareable / (F.col("size") + _affordable(shareable + MAX_WORDS_LEFT_OUT + 1) + 1)
-    last = best.where(F.col("row_no") == limit).select("id", "similarity")
-    return questions.join(last, "id", "left").where(F.coalesce("similarity", F.lit(0)) <= out_of_reach)
-
-
-def _pairs_by_rare_word(probes: DataFrame, questions: DataFrame, limit: int, min_percent: int) -> DataFrame:
-    """The matches of ``probes`` in which either side is long: such a pair shares one of its rarest words."""
-
-    def by_rare_word(rows: DataFrame) -> DataFrame:
-        rare_word = F.expr("explode(slice(hashes, 1, spare + 1)) AS word")
-        return rows.select("id", "size", _is_long().alias("long"), rare_word)
-
-    asking = by_rare_word(probes).withColumn("long", F.expr("explode(IF(long, array(true, false), array(true)))"))
-    # Of the questions that can share exactly the same words, again only the first few can be anyone's best.
-    offered = by_rare_word(best_per_key(questions, ["hashes"], ["size", "id"], limit + 1))
-    candidates = (
-        asking.join(offered.withColumnsRenamed({"id": "other", "size": "other_size"}), ["word", "long"])
-        .where(f"least(size, other_size) * 100 >= greatest(size, other_size) * {min_percent:d}")
-        .select("id", "other")
-        .distinct()
-    )
-    return _with_both_sides(checkpoint(candidates), questions).select("id", "other", _similarity().alias("similarity"))
-
-
-def _with_both_sides(pairs: DataFrame, questions: DataFrame) -> DataFrame:
-    others = questions.selectExpr("id AS other", "question AS similar_question", "words AS other_words")
-    paired = join_salted(pairs, others, ["other"], "inner", salt="id")
-    return paired.join(questions.select("id", "question", "words"), "id")
+    pairs = attach(members, shortest, ["bucket"], salt="id").selectExpr("id", "explode(others) AS other")
+    return pairs.where("id <> other").distinct()
 
 
 def _similarity() -> Column:
