@@ -1,7 +1,7 @@
 """Learning the labels that some sources supply, in order to estimate them for every post.
 
 The model is naive Bayes over the terms that tell the classes apart. It is trained by one aggregation and
-applied by one broadcast join. Its weights are integers, so no result depends on the order of adding them.
+applied by one join. Its weights are integers, so no result depends on the order of adding them.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from barriolens.functions.columns import lookup
 from barriolens.functions.numbers import ratio
 from barriolens.functions.posts import post_text
 from barriolens.functions.text import label_of, words
-from barriolens.operators.ordering import top_rows
+from barriolens.operators.joins import attach
 from barriolens.runtime import checkpoint, checkpoint_and_measure
 
 # The sources' labels and the classes that they stand for.
@@ -29,7 +29,7 @@ HOLD_OUT_DIVISOR = 5
 # A term is used if its chi-square reaches this much per class, which chance gives to one term in hundreds.
 # The very best are used regardless, so that a handful of labelled posts still teaches something.
 MIN_CHI_SQUARE_PER_CLASS = 4
-MIN_TERMS, MAX_TERMS = 50, 10_000
+MIN_TERMS = 50
 
 # Each class is smoothed with this many posts that use every term at its overall rate.
 SMOOTHING_POSTS = 10
@@ -79,7 +79,7 @@ def _terms(posts: DataFrame) -> DataFrame:
 
 
 def _weights(training: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
-    """The most telling terms, with each class's log-chance of ``having`` the term and of ``lacking`` it."""
+    """All telling terms, with each class's log-chance of ``having`` the term and of ``lacking`` it."""
     per_class = [F.count_if(F.col("label") == name).alias(name) for name in sizes]
     overall = (F.count("*") / sum(sizes.values())).alias("rate")
     counts = _terms(training).dropna().groupBy("term").agg(*per_class, overall)
@@ -90,10 +90,11 @@ def _weights(training: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
     def weight(chance: Column) -> Column:
         return F.round(F.log(chance) / WEIGHT_UNIT).cast("long")
 
-    tested = counts.where(rate < 1).withColumn("chi_square", deviations / (rate * (1 - rate)))
+    tested = checkpoint(counts.where(rate < 1).withColumn("chi_square", deviations / (rate * (1 - rate))))
+    passes = F.col("chi_square") >= MIN_CHI_SQUARE_PER_CLASS * len(sizes)
     return (
-        top_rows(tested, [F.desc("chi_square"), "term"], MAX_TERMS)
-        .where((F.col("chi_square") >= MIN_CHI_SQUARE_PER_CLASS * len(sizes)) | (F.col("row_no") <= MIN_TERMS))
+        tested.where(passes)
+        .union(tested.orderBy(F.desc("chi_square"), "term").limit(MIN_TERMS).where(~passes))
         .select(
             "term",
             F.struct(*(weight(chance).alias(name) for name, chance in chances.items())).alias("having"),
@@ -112,8 +113,7 @@ def _scores(labelled: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
         start = round(math.log(sizes[name]) / WEIGHT_UNIT) + (lacking_all[name] or 0)
         return start + F.coalesce(F.sum(F.col(f"having.{name}") - F.col(f"lacking.{name}")), F.lit(0))
 
-    # There are at most MAX_TERMS weights.
-    weighed = _terms(labelled).join(F.broadcast(weights), "term", "left")
+    weighed = attach(_terms(labelled), weights, ["term"], "left", salt="id")
     return weighed.groupBy("id", "label", "held_out").agg(*(score(name).alias(name) for name in sizes))
 
 

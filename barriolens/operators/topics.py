@@ -7,32 +7,31 @@ Adaptation", 2000).
 
 from __future__ import annotations
 
-import math
 from functools import cache
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, StopWordsRemover
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.feature import ElementwiseProduct, HashingTF, StopWordsRemover
+from pyspark.ml.linalg import SparseVector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barriolens.functions.posts import post_text
 from barriolens.functions.text import has_text, words
-from barriolens.operators.ordering import best_per_key
+from barriolens.operators.joins import attach
+from barriolens.operators.ordering import best_per_key, slice_in_order, sum_before, with_measures
 from barriolens.runtime import checkpoint, checkpoint_and_measure
 
-VOCABULARY_SIZE = 4096
+# Every word is hashed into one of this many features.
+FEATURES = 1 << 16
 KEYWORDS_PER_CLUSTER = 5
 
-# The cluster counts to try, in this order, until the clusters are usable: enough, and none too large.
-CLUSTER_COUNTS = (6, 7, 7, 7)
-MIN_CLUSTERS = 5
+MIN_CLUSTERS, USUAL_CLUSTERS, MAX_CLUSTERS = 5, 6, 7
 MAX_CLUSTER_SHARE = 0.6
 
-# The weight of a word that never recurs, and that of the stand-in word which every text gets.
+# The weight of a telling word that never recurs, and that of a stop word, number or very short word.
 BASE_WEIGHT = 0.01
-FILLER_WEIGHT = 0.001
-FILLERS = 32
+SLIGHT_WEIGHT = 0.0001
 
 # The layout of the training data depends only on its size, because the seeding depends on the layout.
 TEXTS_PER_PARTITION = 100_000
@@ -46,22 +45,27 @@ def is_verified() -> Column:
 def cluster_posts(posts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Cluster the posts that have a word. Returns their rows, and one summary row per cluster.
 
-    Clusters are numbered from the largest. Copies of a text count once in training.
+    Clusters are numbered from the largest. Copies of a text count once in training. There are five to seven
+    clusters, none with over 60 percent of the posts, unless the different texts are too few or one has more.
     """
-    texts = checkpoint(posts.select("id", words(post_text()).alias("words"))).where("size(words) > 0")
-    distinct, measured = checkpoint_and_measure(texts.select("words").distinct(), texts=F.count("*"))
-    assigned = _assign(texts, distinct, measured["texts"])
+    keyed = posts.withColumn("text_key", F.unhex(F.md5(F.to_json(F.struct("title", "content")))))
+    copies = keyed.groupBy("text_key", post_text().alias("text")).agg(F.count("*").alias("posts"))
+    worded = copies.select("text_key", "posts", words("text").alias("words"))
+    texts, measured = checkpoint_and_measure(worded, texts=F.count_if(F.size("words") > 0))
+    texts = texts.where("size(words) > 0")
+    terms = texts.withColumn("terms", F.expr("transform(words, word -> xxhash64(word))"))
+    assigned = _balanced(_vectorizer(texts, measured["texts"]).transform(terms), measured["texts"])
 
-    keywords = _keywords(assigned)
     summary = checkpoint(
         assigned.groupBy("prediction")
-        .agg(F.count("*").alias("cluster_mentions"))
-        .join(keywords, "prediction")
+        .agg(F.sum("posts").alias("cluster_mentions"))
+        .join(_keywords(assigned), "prediction")
         .withColumn("cluster_no", F.row_number().over(Window.orderBy(F.desc("cluster_mentions"), "prediction")))
     )
+    members = attach(keyed.select("id", "text_key"), assigned.select("text_key", "prediction"), ["text_key"], salt="id")
     shown = ("cluster_no", "cluster_keywords", "cluster_mentions")
     # There are at most seven summary rows.
-    return assigned.join(F.broadcast(summary), "prediction").select("id", *shown), summary.select(*shown)
+    return members.join(F.broadcast(summary), "prediction").select("id", *shown), summary.select(*shown)
 
 
 @cache
@@ -74,7 +78,7 @@ def _is_telling(word: Column) -> Column:
 
 
 def _vectorizer(distinct: DataFrame, texts: int) -> PipelineModel:
-    """Turns ``terms`` into weighted ``features``, over the words that recur most and are most common."""
+    """Turns ``terms``, the hashes of words, into ``features``. Words that share one share their mean weight."""
     # In a text's sorted words, the first of each word stands for it and is followed by any repeat.
     uses = (
         distinct.selectExpr("sort_array(words) AS words")
@@ -83,46 +87,71 @@ def _vectorizer(distinct: DataFrame, texts: int) -> PipelineModel:
     )
     recurs = F.expr("word = get(words, place + 1)")
     excess = F.greatest(F.col("recurring") / F.col("using") - F.col("using") / texts, F.lit(0.0))
-    vocabulary = (
+    weight = F.when(_is_telling(F.col("word")), BASE_WEIGHT + excess).otherwise(SLIGHT_WEIGHT)
+    weighted_uses = (weight * F.log1p(texts / F.col("using")) * F.col("using")).cast("decimal(30,9)")
+    weights = (
         uses.groupBy("word")
         .agg(F.count("*").alias("using"), F.count_if(recurs).alias("recurring"))
-        .withColumn("weight", F.when(_is_telling(F.col("word")), BASE_WEIGHT + excess).otherwise(0.0))
-        .orderBy((F.col("weight") * F.col("using")).desc(), "word")
-        .take(VOCABULARY_SIZE)
+        .groupBy(F.pmod(F.hash(F.xxhash64("word")), F.lit(FEATURES)))
+        .agg(F.sum(weighted_uses).cast("double") / F.sum("using"))
     )
-    weights = {row.word: row.weight * math.log1p(texts / row.using) for row in vocabulary if row.weight}
-    weights |= {f"#{number}": FILLER_WEIGHT for number in range(FILLERS)}
-    counting = CountVectorizerModel.from_vocabulary(list(weights), "terms", "present", binary=True)
-    weighting = ElementwiseProduct(scalingVec=list(weights.values()), inputCol="present", outputCol="features")
-    return PipelineModel([counting, weighting])
-
-
-def _assign(texts: DataFrame, distinct: DataFrame, distinct_count: int) -> DataFrame:
-    """``texts`` with the cluster, as ``prediction``, of the first usable attempt or else of the last."""
-    if distinct_count < 2:
-        return texts.withColumn("prediction", F.lit(0))
-    vectorizer = _vectorizer(distinct, distinct_count)
-    # The filler gives a direction, which the cosine needs, to a text without any vocabulary word.
-    terms = F.expr(f"array_append(words, concat('#', pmod(xxhash64(words), {FILLERS})))")
-    partitions = max(MIN_PARTITIONS, distinct_count // TEXTS_PER_PARTITION)
-    laid_out = distinct.repartition(partitions, F.xxhash64("words")).sortWithinPartitions(F.xxhash64("words"))
-    training, scored = (vectorizer.transform(rows.withColumn("terms", terms)) for rows in (laid_out, texts))
-    training = checkpoint(training.select("features"))
-
-    for seed, clusters in enumerate(CLUSTER_COUNTS):
-        model = KMeans(k=clusters, seed=seed, maxIter=10, distanceMeasure="cosine").fit(training)
-        sizes = {f"size_{number}": F.count_if(F.col("prediction") == number) for number in range(clusters)}
-        assigned, sizes = checkpoint_and_measure(model.transform(scored).select(*texts.columns, "prediction"), **sizes)
-        used = [size for size in sizes.values() if size]
-        if distinct_count < clusters or (len(used) >= MIN_CLUSTERS and max(used) <= MAX_CLUSTER_SHARE * sum(used)):
-            break
-    return assigned
+    hashing = HashingTF(numFeatures=FEATURES, binary=True, inputCol="terms", outputCol="present")
+    scale = SparseVector(FEATURES, dict(weights.collect())).toArray()
+    return PipelineModel([hashing, ElementwiseProduct(scalingVec=scale, inputCol="present", outputCol="features")])
+
+
+def _fit(vectors: DataFrame, texts: int, clusters: int) -> KMeansModel:
+    laid_out = vectors.repartition(max(MIN_PARTITIONS, texts // TEXTS_PER_PARTITION), "text_key")
+    training = checkpoint(laid_out.sortWithinPartitions("text_key").select("features"))
+    return KMeans(k=clusters, seed=0, maxIter=10, distanceMeasure="cosine").fit(training)
+
+
+def _balanced(vectors: DataFrame, texts: int) -> DataFrame:
+    """The texts with their cluster as ``prediction``.
+
+    After k-means, the largest cluster is split for as long as it is too large or the clusters are too few.
+    Where there is no room for another, the two smallest are merged first.
+    """
+    vectors, cluster = vectors.select("text_key", "posts", "words", "features"), F.col("prediction")
+    if texts < 2:
+        return vectors.withColumn("prediction", F.lit(0))
+    assigned = _fit(vectors, texts, USUAL_CLUSTERS).transform(vectors)
+    while True:
+        assigned = checkpoint(assigned)
+        tallies = assigned.groupBy(cluster).agg(F.sum("posts").alias("posts"), F.count("*").alias("texts"))
+        sizes = sorted(tallies.collect(), key=lambda size: (-size.posts, size.prediction))
+        allowed = MAX_CLUSTER_SHARE * sum(size.posts for size in sizes)
+        largest = next((size for size in sizes if size.texts > 1), None)
+        if largest is None or (largest.posts <= allowed and len(sizes) >= MIN_CLUSTERS):
+            return assigned
+        members, others = assigned.where(cluster == largest.prediction), assigned.where(cluster != largest.prediction)
+        if len(sizes) == MAX_CLUSTERS:
+            others = others.replace(sizes[-1].prediction, sizes[-2].prediction, "prediction")
+        halves = _halves(members.drop("prediction"), largest.texts, largest.posts, allowed)
+        number = F.when(cluster == 0, largest.prediction).otherwise(max(size.prediction for size in sizes) + 1)
+        assigned = others.unionByName(halves.withColumn("prediction", number))
+
+
+def _halves(members: DataFrame, texts: int, posts: int, allowed: float) -> DataFrame:
+    """The texts of one cluster with a ``prediction`` of 0 or 1.
+
+    2-means parts them if that leaves neither side too large. If not, they are cut in the middle of their posts,
+    in order of that side, their words and their hash, which also parts texts with equal vectors.
+    """
+    sided, measured = checkpoint_and_measure(
+        _fit(members, texts, 2).transform(members), second=F.expr("sum(posts * prediction)")
+    )
+    if max(measured["second"], posts - measured["second"]) <= min(allowed, posts - 1):
+        return sided
+    ordered = slice_in_order(sided, [], ["prediction", "words", "text_key"])
+    counted = with_measures(ordered, [], before=sum_before("posts"))
+    return counted.selectExpr(*members.columns, f"int(2 * before + posts > {posts:d}) AS prediction")
 
 
 def _keywords(assigned: DataFrame) -> DataFrame:
     """Per cluster, the words that are both frequent in it and rare elsewhere, telling words first."""
-    counts = assigned.select("prediction", F.explode(F.array_distinct("words")).alias("word"))
-    counts = counts.groupBy("prediction", "word").count()
+    counts = assigned.select("prediction", "posts", F.explode(F.array_distinct("words")).alias("word"))
+    counts = counts.groupBy("prediction", "word").agg(F.sum("posts").alias("count"))
     # A word has at most one row per cluster.
     marking = F.col("count") / F.sum("count").over(Window.partitionBy("word")) * F.col("count")
     scored = counts.withColumns({"marking": marking, "telling": _is_telling(F.col("word"))})
