@@ -39,6 +39,16 @@ def label_of(text: Column | str) -> Column:
     return F.lower(trimmed(text))
 
 
+def single_spaced(text: Column | str) -> Column:
+    """The trimmed text with one space for every run of white space."""
+    return F.regexp_replace(trimmed(text), f"[{WHITE_SPACE}]+", " ")
+
+
+def folded(text: Column | str) -> Column:
+    """The form in which typed names compare: single-spaced and lower-cased; null for a blank."""
+    return F.nullif(F.lower(single_spaced(text)), F.lit(""))
+
+
 def has_text(*names: str) -> Column:
     """True if each of these columns holds more than white space; never null."""
     # Most values start with a visible ASCII character, which a comparison tells without copying them.

@@ -1,204 +1,241 @@
 """Advisory briefs: measured, cited answers to free-text questions about a local market.
 
-A question is reduced to a *scope*: a zone, and perhaps a property type and a price range. The facts are
-worked out once per distinct scope, so their cost does not grow with the number of questions.
+A question is reduced to *scopes*: a zone, and perhaps a property type and a price range. The listings of each zone
+and type are put in order of price once. Every range is then read off that order at its two ends, so no listing
+is paired with a scope, and the cost is that of the listings plus that of the questions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barriolens.functions import posts as post
+from barriolens.functions.amounts import Cues
 from barriolens.functions.dates import Period
 from barriolens.functions.listings import days_listed
-from barriolens.functions.numbers import percent
-from barriolens.functions.text import has_text, lexicon_hits, trimmed
-from barriolens.operators.entities import find_names, gazetteer, name_key
+from barriolens.functions.numbers import percent, ratio
+from barriolens.functions.text import folded, has_text, label_of, single_spaced, trimmed, without_accents
+from barriolens.operators import intake
 from barriolens.operators.joins import attach, join_null_safe
-from barriolens.operators.ordering import best_per_key, first_per_key
-from barriolens.operators.quantiles import exact_quantiles, histogram_quantiles
+from barriolens.operators.ordering import slice_in_order, sum_before, with_measures
+from barriolens.operators.quantiles import histogram_quantiles
 from barriolens.runtime import checkpoint, run_together
 from barriolens.schemas import AREA_KEY, MONEY
 
-# The words by which people ask for each property type.
-PROPERTY_WORDS = {
-    "house": ("casa", "casas"),
-    "apartment": ("departamento", "departamentos", "depa", "depas"),
-    "lot": ("terreno", "terrenos", "lote", "lotes"),
-    "loft": ("loft", "lofts"),
-    "penthouse": ("penthouse", "penthouses"),
-    "commercial": ("local", "locales"),
-}
+# A brief also takes everyday wordings, and cues typed without their accent, for bounds.
+LENIENT_CUES = Cues(
+    (*Cues.lower, "minimo", "más de", "mas de", "arriba de"),
+    (*Cues.upper, "maximo", "menos de", "no más de", "no mas de", "presupuesto de"),
+)
 
-# Price ranges are widened to whole millions up to this one, which bounds the scopes of a zone.
-MAX_MILLIONS = 30
+WHOLE_MARKET = "market:the whole market"
 
-PROGRAMS_PER_BRIEF = 5
+SEGMENT = ("zone", "property_type")
+SCOPE = (*SEGMENT, "min_price", "max_price")
 
-SCOPE = ("zone", "property_type", "price_from", "price_to")
-
-_AMOUNT = r"(\d{1,3}(?:\.\d{1,3})?)"
-_MILLIONS = r"(?:m\b| ?mdp\b| ?mill)"
-_RANGE = rf"(?<![\d.]){_AMOUNT}(?:m| millones)? ?(?:-|a|y) ?\$?{_AMOUNT}{_MILLIONS}"
-_LOWER_BOUND = rf"(?:desde|m[aá]s de|arriba de) \$?{_AMOUNT}{_MILLIONS}"
-_UPPER_BOUND = rf"(?:hasta|menos de|m[aá]ximo|presupuesto de) \$?{_AMOUNT}{_MILLIONS}"
-
-
-def asked_questions(posts: DataFrame) -> DataFrame:
-    """The distinct questions in post titles as ``(id, question, municipality)``, under their lowest id."""
-    asked = posts.where(F.col("title").contains("?"))
-    return asked.groupBy(trimmed("title").alias("question"), "municipality").agg(F.min("id").alias("id"))
+_COMBINING_MARKS = r"\p{M}"
+_HIGHEST_PRICE = f"{'9' * (MONEY.precision - MONEY.scale)}.{'9' * MONEY.scale}BD"
 
 
 def advisory_briefs(questions: DataFrame, listings: DataFrame, posts: DataFrame, period: Period) -> DataFrame:
-    """One brief per ``(id, question, municipality)`` row, the municipality being the asker's own.
+    """One brief for every zone and property type of each question that is not blank.
 
-    Prices and days on market cover the priced listings of the scope; sentiment and programmes cover
-    the zone's posts of ``period``. ``citations`` links to the newest evidence for each.
+    Questions are read as by ``intake.question_intake``, but regardless of accents, and with states, and colonias
+    outside the asker's municipality, as zones too. A brief states its scope and what was not understood.
+    Prices and ``mean_days`` on the market cover the priced listings of the scope, the quartiles of those days its
+    zone and type at any price, and sentiment and programmes the zone's posts of ``period``. ``citations`` links to
+    the cheapest, the median and the dearest listing, the newest post, and the newest post on each programme.
     """
-    priced = listings.where("price > 0")
     recent = posts.where(period.holds("published_at")).withColumnRenamed("neighborhood", "colonia")
 
     def with_market_facts() -> DataFrame:
-        areas = checkpoint(_zones_by_area(priced))
-        scoped = checkpoint(_read_scopes(questions, priced, areas))
-        return attach(scoped, _market_facts(priced, areas, scoped.select(*SCOPE).distinct()), SCOPE, "left", salt="id")
+        areas = checkpoint(listings.groupBy(*AREA_KEY).count())
+        scoped = checkpoint(_read_scopes(questions, areas))
+        homes = checkpoint(_segment_listings(listings, areas, scoped))
+        pace = histogram_quantiles(homes, SEGMENT, "days", q1_days=0.25, median_days=0.5, q3_days=0.75)
+        priced = attach(scoped, _price_facts(homes, scoped), SCOPE, "left", salt="question_id")
+        return attach(priced, pace, SEGMENT, "left", salt="question_id")
 
     facts, community = run_together(posts.sparkSession, [with_market_facts, lambda: _community_facts(recent)])
-    facts = attach(facts, community, ["zone"], "left", salt="id")
-    links = F.concat(F.array("listing_url", "post_url"), F.coalesce("program_urls", F.array()))
+    lists = {name: F.coalesce(name, F.array()) for name in ("listing_urls", "programs", "program_urls")}
+    links = F.concat("listing_urls", F.array("post_url"), "program_urls")
     return (
-        facts.fillna(0, ["listings", "posts"])
-        .withColumn("programs", F.coalesce("programs", F.array()))
+        attach(facts, community, ["zone"], "left", salt="question_id")
+        .fillna(0, ["listings", "posts"])
+        .withColumns(lists)
         .withColumns({"citations": F.array_distinct(F.array_compact(links)), "brief": _wording(period)})
-        .withColumnRenamed("id", "question_id")
-        .drop("zone", "listing_url", "post_url", "program_urls")
+        .drop("zone", "listing_urls", "post_url", "program_urls")
     )
 
 
+def _key(name: Column | str) -> Column:
+    return without_accents(folded(name))
+
+
 def _zones(state: Column, municipality: Column, colonia: Column) -> Column:
-    """The zones that a place lies in, narrowest first; null where a part is unknown."""
-    return F.array(
-        F.concat(F.lit("colonia:"), colonia, F.lit(", "), municipality),
-        F.concat(F.lit("colonia:"), colonia),
-        F.concat(F.lit("municipality:"), municipality),
-        F.concat(F.lit("state:"), state),
-        F.lit("market:the whole market"),
+    """The zones that a place lies in, narrowest first, without those for which a part is unknown."""
+    return F.array_compact(
+        F.array(
+            F.concat(F.lit("colonia:"), colonia, F.lit(", "), municipality),
+            F.concat(F.lit("colonia:"), colonia),
+            F.concat(F.lit("municipality:"), municipality),
+            F.concat(F.lit("state:"), state),
+            F.lit(WHOLE_MARKET),
+        )
     )
 
 
-def _zones_by_area(rows: DataFrame) -> DataFrame:
-    """Each distinct spelling of a place with its zones, so that names are folded once and not per row."""
-    zones = F.array_compact(_zones(*map(name_key, AREA_KEY)))
-    return rows.select(*AREA_KEY).distinct().withColumn("zone", F.explode(zones))
+def _zones_by_area(areas: DataFrame) -> DataFrame:
+    """Distinct spellings of places with each of their zones, so that names are folded once and not per row."""
+    spelled = _zones(*(F.nullif(single_spaced(level), F.lit("")) for level in AREA_KEY))
+    return areas.select("*", F.inline(F.arrays_zip(_zones(*map(_key, AREA_KEY)).alias("zone"), spelled.alias("label"))))
+
 
+def _read_scopes(questions: DataFrame, areas: DataFrame) -> DataFrame:
+    """What each question asks about, one row for each scope."""
+    places = areas.select(*(_key(level).alias(level) for level in AREA_KEY))
+    unmarked = F.regexp_replace("question", _COMBINING_MARKS, "")
+    plain = questions.withColumns({"typed": F.col("question"), "question": unmarked})
+    asked = intake.with_named_places(plain, places, AREA_KEY, lambda token: without_accents(F.lower(token)))
+    local = intake.zones(asked.withColumn("home", _key("asker_municipality")), places)
 
-def _read_scopes(questions: DataFrame, listings: DataFrame, areas: DataFrame) -> DataFrame:
-    """What each question asks about. Its zone is the narrowest one with listings that it points to."""
-    names = gazetteer(listings, {level: F.array(level) for level in AREA_KEY})
-    named = (
-        find_names(questions.selectExpr("id", "question AS text"), names)
-        .groupBy("id")
-        .agg(*(F.expr(f"min_by(entity, start) FILTER (WHERE kind = '{level}') AS {level}") for level in AREA_KEY))
+    # A named colonia that lies in none of the question's municipalities stands for all colonias of its name.
+    per_question = Window.partitionBy("question_id")
+    unplaced = F.array_except("named_colonia", F.collect_set("colonia").over(per_question))
+    states = F.when(F.size(F.concat("named_colonia", "named_municipality")) == 0, F.col("named_state"))
+    elsewhere = F.concat(
+        F.transform(unplaced, lambda name: F.concat(F.lit("colonia:"), name)),
+        F.transform(F.coalesce(states, F.array()), lambda name: F.concat(F.lit("state:"), name)),
     )
-    # The asker's own municipality stands in unless the question names another place that could hold it.
-    municipality = F.coalesce("municipality", F.when(F.col("state").isNull(), trimmed("home")))
-    place = (F.col("state"), municipality, F.col("colonia"))
-    choices = F.arrays_zip(_zones(*map(name_key, place)).alias("zone"), _zones(*place).alias("label"))
-    options = (
-        questions.withColumnRenamed("municipality", "home")
-        .join(named, "id", "left")
-        .select("id", "question", F.posexplode(choices).alias("width", "choice"))
-        .select("id", "question", "width", "choice.*")
+    own = F.slice(_zones(F.lit(None), F.col("municipality"), F.col("colonia")), 1, 1)
+    is_found = F.col("place_found") | (F.size("elsewhere") > 0)
+    chosen = F.when(F.col("place_found") | ~is_found, F.concat(own, "elsewhere")).otherwise(F.col("elsewhere"))
+    zoned = local.withColumn("elsewhere", elsewhere).select(
+        "question_id", "question", "typed", is_found.alias("place_found"), F.explode(chosen).alias("zone")
     )
-    listed = attach(options, areas.select("zone").distinct(), ["zone"], salt="id")
 
-    text = F.lower("question")
+    usual = F.min(F.struct(-F.col("count"), "label"))["label"].alias("label")
+    labelled = attach(zoned, _zones_by_area(areas).groupBy("zone").agg(usual), ["zone"], "left", salt="question_id")
+    label = F.coalesce("label", F.lit(WHOLE_MARKET))
+    return intake.with_wishes(labelled.distinct(), LENIENT_CUES).select(
+        "question_id",
+        F.col("typed").alias("question"),
+        F.when(F.col("label").isNull(), WHOLE_MARKET).otherwise(F.col("zone")).alias("zone"),
+        F.substring_index(label, ":", 1).alias("zone_level"),
+        F.split(label, ":", 2)[1].alias("zone_name"),
+        "place_found",
+        "property_type",
+        "min_price",
+        "max_price",
+        "price_unclear",
+    )
 
-    def millions(pattern: str, group: int = 1) -> Column:
-        return F.regexp_extract(text, pattern, group).try_cast("double")
 
-    low = F.floor(F.coalesce(millions(_RANGE), millions(_LOWER_BOUND)))
-    high = F.ceil(F.coalesce(millions(_RANGE, 2), millions(_UPPER_BOUND)))
-    return first_per_key(listed, ["id"], ["width"]).select(
+def _segment_listings(listings: DataFrame, areas: DataFrame, scoped: DataFrame) -> DataFrame:
+    """The priced listings of every zone and type that is asked about. A listing is in ten of those at most."""
+    asked = attach(_zones_by_area(areas), scoped.select(*SEGMENT).distinct(), ["zone"], salt="colonia")
+    homes = listings.where("price > 0").select(
+        *AREA_KEY,
+        F.explode(F.array_distinct(F.array(label_of("property_type"), F.lit(None)))).alias("property_type"),
         "id",
-        "question",
-        "zone",
-        F.substring_index("label", ":", 1).alias("zone_level"),
-        F.split("label", ":", 2)[1].alias("zone_name"),
-        F.get(lexicon_hits(text, PROPERTY_WORDS), 0).alias("property_type"),
-        (F.when(low > MAX_MILLIONS, MAX_MILLIONS).otherwise(low) * 1_000_000).cast(MONEY).alias("price_from"),
-        (F.when(high <= MAX_MILLIONS, high) * 1_000_000).cast(MONEY).alias("price_to"),
+        "price",
+        days_listed().alias("days"),
+        F.when(has_text("source_url"), F.col("source_url")).alias("url"),
     )
+    return attach(homes, asked.select(*AREA_KEY, *SEGMENT), [*AREA_KEY, "property_type"], salt="id").drop(*AREA_KEY)
 
 
-def _newest_link(time: str) -> Column:
-    """Aggregate: the link of the newest row that has one."""
-    return F.max_by("source_url", F.when(has_text("source_url"), F.struct(time, "id")))
-
-
-def _market_facts(listings: DataFrame, areas: DataFrame, scopes: DataFrame) -> DataFrame:
-    homes = listings.withColumns({"type": F.lower(trimmed("property_type")), "days": days_listed()})
-    scopes_by_area = attach(areas, scopes, ["zone"], salt="colonia")
-    matching = attach(homes.drop("property_type"), scopes_by_area, AREA_KEY, salt="id").where(
-        """(property_type IS NULL OR type = property_type)
-           AND (price_from IS NULL OR price >= price_from)
-           AND (price_to IS NULL OR price <= price_to)"""
+def _price_facts(homes: DataFrame, scoped: DataFrame) -> DataFrame:
+    """The figures of each scope that has listings, from running totals over its segment in order of price."""
+    ends = scoped.select(*SCOPE).distinct().selectExpr(
+        "*", f"stack(2, coalesce(min_price, 0), -1, coalesce(max_price, {_HIGHEST_PRICE}), 1) AS (price, side)"
+    )
+    rows = homes.withColumn("side", F.lit(0)).unionByName(ends, allowMissingColumns=True)
+    totals = checkpoint(
+        with_measures(
+            slice_in_order(rows, SEGMENT, ["price", "side", "id", "min_price", "max_price"]),
+            SEGMENT,
+            rank=sum_before(F.col("id").isNotNull().cast("int")),
+            dated=sum_before(F.col("days").isNotNull().cast("int")),
+            day_total=sum_before("days"),
+        )
     )
-    totals = matching.groupBy(*SCOPE).agg(
-        F.count("*").alias("listings"),
-        F.min("price").alias("min_price"),
-        F.max("price").alias("max_price"),
-        _newest_link("last_seen_at").alias("listing_url"),
+    side = F.col("side")
+    ranges = (
+        totals.where(side != 0)
+        .groupBy(*SCOPE)
+        .agg(
+            F.min("rank").alias("first"),
+            F.sum(side * F.col("rank")).alias("listings"),
+            ratio(F.sum(side * F.col("day_total")), F.sum(side * F.col("dated"))).alias("mean_days"),
+        )
+        .where("listings > 0")
+    )
+    places = "array(first, first + (listings - 1) div 2, first + listings div 2, first + listings - 1)"
+    marks = ranges.selectExpr("*", f"explode({places}) AS rank")
+    return (
+        join_null_safe(marks, totals.where(side == 0).select(*SEGMENT, "rank", "price", "url"), [*SEGMENT, "rank"])
+        .groupBy(*SCOPE, "listings", "mean_days")
+        .agg(F.expr("sort_array(collect_list(struct(rank, price, url))) AS marks"))
+        .selectExpr(
+            *SCOPE,
+            "listings",
+            "marks[0].price AS lowest_price",
+            "double(marks[1].price + marks[2].price) / 2 AS median_price",
+            "marks[3].price AS highest_price",
+            "mean_days",
+            "marks.url AS listing_urls",
+        )
     )
-    prices = exact_quantiles(matching, SCOPE, "price", median_price=0.5)
-    pace = histogram_quantiles(matching, SCOPE, "days", q1_days=0.25, median_days=0.5, q3_days=0.75)
-    return join_null_safe(join_null_safe(totals, prices, SCOPE), pace, SCOPE, "left")
 
 
 def _community_facts(posts: DataFrame) -> DataFrame:
-    zoned = attach(posts, _zones_by_area(posts), AREA_KEY, salt="id")
+    newest_link = F.max_by("source_url", F.when(has_text("source_url"), F.struct("published_at", "id")))
+    areas = _zones_by_area(posts.select(*AREA_KEY).distinct()).drop("label")
+    zoned = attach(posts, areas, AREA_KEY, salt="id")
     mood = zoned.groupBy("zone").agg(
         F.count("*").alias("posts"),
         percent(F.sum(post.polarity()), F.count("*")).alias("net_sentiment"),
-        _newest_link("published_at").alias("post_url"),
+        newest_link.alias("post_url"),
     )
-    mentions = (
+    programs = (
         zoned.withColumn("program", F.explode(F.array_distinct("housing_program_references")))
         .where(has_text("program"))
         .groupBy("zone", trimmed("program").alias("program"))
-        .agg(F.count("*").alias("mentions"), _newest_link("published_at").alias("url"))
-    )
-    programs = (
-        best_per_key(mentions, ["zone"], [F.desc("mentions"), "program"], PROGRAMS_PER_BRIEF)
+        .agg((-F.count("*")).alias("rarity"), newest_link.alias("url"))
         .groupBy("zone")
-        .agg(F.array_sort(F.collect_list(F.struct("row_no", "program", "url"))).alias("top"))
-        .selectExpr("zone", "top.program AS programs", "top.url AS program_urls")
+        .agg(F.expr("sort_array(collect_list(struct(rarity, program, url))) AS mentioned"))
+        .selectExpr("zone", "mentioned.program AS programs", "mentioned.url AS program_urls")
     )
     return checkpoint(mood.join(programs, "zone", "left"))
 
 
 def _wording(period: Period) -> Column:
-    def number(name: str) -> Column:
-        return F.format_number(name, 0)
+    def sentence(template: str, *names: str) -> Column:
+        """The template with these figures in it; null if the first one is."""
+        figures = (F.expr(f"format_number({name}, '#,##0.##')") for name in names)
+        return F.when(F.col(names[0]).isNotNull(), F.format_string(template, *figures))
 
-    prices = F.format_string(
-        "%s: %d listings from $%s to $%s, median $%s.",
+    scope = F.concat_ws(
+        ", ",
         "zone_name",
-        "listings",
-        *map(number, ("min_price", "max_price", "median_price")),
+        F.coalesce("property_type", F.lit("all types")),
+        sentence("from $%s", "min_price"),
+        sentence("up to $%s", "max_price"),
     )
-    pace = F.format_string(
-        "They stay on the market for a median of %s days, the middle half for %s to %s.",
-        *map(number, ("median_days", "q1_days", "q3_days")),
+    prices = sentence(
+        "$%s to $%s, median $%s, among %s listed.", "lowest_price", "highest_price", "median_price", "listings"
     )
     mood = F.format_string("Net sentiment is %+.0f over %d recent posts.", "net_sentiment", "posts")
-    programs = F.format_string("Housing programmes mentioned: %s.", F.array_join("programs", ", "))
     return F.concat_ws(
         " ",
-        F.when(F.col("listings") > 0, prices).otherwise(F.format_string("%s: no matching listings.", "zone_name")),
-        F.when(F.col("median_days").isNotNull(), pace),
+        F.when(~F.col("place_found"), "The question names no place that has listings, so a default is used."),
+        F.when(F.col("price_unclear"), "The prices in the question were not all understood."),
+        F.concat(scope, F.lit(":")),
+        F.coalesce(prices, F.lit("no matching listings.")),
+        sentence("They have been on the market for %s days on average.", "mean_days"),
+        sentence("At any price the median is %s days, the middle half %s to %s.", "median_days", "q1_days", "q3_days"),
         F.when(F.col("posts") > 0, mood).otherwise(f"No sentiment data for this zone in past {period.days} days."),
-        F.when(F.size("programs") > 0, programs),
+        F.when(F.size("programs") > 0, F.format_string("Housing programmes: %s.", F.array_join("programs", ", "))),
     )

@@ -1,19 +1,19 @@
 """Finding the names of places, housing programmes, lenders and firms in free text.
 
 The names come from the data: from the fields and tags that sources fill in, and from capitalised names
-after a telling word. They are then recognised in every text, regardless of case and accents.
+after a telling word. They are then recognised in every text, regardless of case and accents, but not across
+the end of a field, sentence or clause.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barriolens.functions.text import without_accents, words
-from barriolens.operators.joins import attach
-from barriolens.runtime import checkpoint
+from barriolens.operators.phrases import find_phrases, outermost
 
 PLACE_KINDS = ("state", "municipality", "neighborhood")
 
@@ -24,10 +24,14 @@ PLACEHOLDERS = ("all", "unknown")
 LENDER_CUES = ("Banco", "Caja", "Financiera", "Hipotecaria", "Sofom")
 FIRM_CUES = ("Constructora", "Desarrolladora", "Grupo", "Inmobiliaria", "Notaría")
 
-# Anything longer is a sentence that ended up in a name field.
-MAX_NAME_WORDS = 8
+# The words after which a place is meant even if its name, like 'centro', is a common word in lower case.
+PLACE_CUES = ("barrio", "col", "colonia", "en", "fraccionamiento", "municipio", "zona")
 
-_FIRST_WORD_SLOTS = 1 << 16
+# A word as it is written, with whatever follows it up to the next one.
+_WRITTEN_WORD = r"[\p{L}\p{N}][\p{L}\p{N}\u0301\u0303\u0308]*+[^\p{L}\p{N}]*+"
+
+# What ends a sentence or a clause, where another word follows.
+_BREAK = r"[.,;:!?¡¿|\n][^\p{L}\p{N}]*+[\p{L}\p{N}]"
 
 
 def name_words(text: Column | str) -> Column:
@@ -42,7 +46,7 @@ def name_key(text: Column | str) -> Column:
 
 
 def gazetteer(rows: DataFrame, names: Mapping[str, Column]) -> DataFrame:
-    """One row per ``phrase``, with its commonest ``kind`` and spelling (``entity``).
+    """One row per name, as ``tokens``, with its commonest ``kind`` and spelling (``entity``).
 
     ``names`` gives, for each kind, the array of the names of that kind in a row.
     """
@@ -57,8 +61,7 @@ def gazetteer(rows: DataFrame, names: Mapping[str, Column]) -> DataFrame:
     return (
         keyed.groupBy("phrase")
         .agg(F.min(F.struct(-F.col("count"), "kind", "entity")).alias("usual"))
-        .selectExpr("phrase", "usual.kind", "usual.entity", "size(split(phrase, ' ')) AS length")
-        .where(F.col("length") <= MAX_NAME_WORDS)
+        .selectExpr("split(phrase, ' ') AS tokens", "usual.kind", "usual.entity")
     )
 
 
@@ -66,7 +69,7 @@ def post_gazetteer(posts: DataFrame) -> DataFrame:
     """The names that the posts themselves reveal."""
 
     def after(cues: tuple[str, ...]) -> Column:
-        pattern = rf"\b(?:{'|'.join(cues)})(?: (?:del? )?\p{{Lu}}[\p{{L}}\p{{M}}]+){{1,3}}"
+        pattern = rf"\b(?:{'|'.join(cues)})(?: (?:del? )?\p{{Lu}}[\p{{L}}\p{{M}}]++)++"
         return F.regexp_extract_all(F.concat_ws("\n", "title", "content"), F.lit(pattern), 0)
 
     def tagged(name: str) -> Column:
@@ -88,35 +91,31 @@ def post_gazetteer(posts: DataFrame) -> DataFrame:
 def find_names(texts: DataFrame, names: DataFrame) -> DataFrame:
     """Every occurrence of a gazetteer name in ``(id, text)`` rows, unless it lies inside a longer name.
 
-    A phrase is only put together where some name of that length may begin, so few rows reach the join.
+    A name may hold no more breaks than its usual spelling does. A place of one word needs a capital or a cue
+    before it, and must not go on like 'Centro de salud'.
     """
-    names = checkpoint(names)
-
-    def slot(word: Column | str) -> Column:
-        return F.pmod(F.xxhash64(word), F.lit(_FIRST_WORD_SLOTS)).alias("slot")
-
-    # At most one row per slot and length, however many names there are.
-    beginnings = F.broadcast(names.select(slot(F.substring_index("phrase", " ", 1)), "length").distinct())
-    phrases = (
-        texts.select("id", name_words("text").alias("words"))
-        .select("id", "words", F.posexplode_outer("words").alias("start", "word"))
-        .withColumn("slot", slot("word"))
-        .join(beginnings, "slot")
-        .selectExpr("id", "start", "length", "concat_ws(' ', slice(words, start + 1, length)) AS phrase")
+    written = F.regexp_extract_all("text", F.lit(_WRITTEN_WORD), 0)
+    found = find_phrases(
+        texts.select("id", name_words("text").alias("tokens"), written.alias("written")),
+        names,
+        "array_join(slice(written, start + 1, length), '') AS spelling",
+        "array_join(slice(written, start + 1, 3), '') AS onward",
+        "get(tokens, start - 1) AS previous",
     )
-    # A partition holds the names of one text.
-    earlier = Window.partitionBy("id").orderBy("start", F.desc("length")).rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        attach(phrases, names, ["phrase", "length"], salt="id")
-        .withColumn("covered_to", F.max(F.col("start") + F.col("length")).over(earlier))
-        .where("covered_to IS NULL OR start + length > covered_to")
-        .select("id", "start", "kind", "phrase", "entity")
+    is_unbroken = F.regexp_count("spelling", F.lit(_BREAK)) <= F.regexp_count("entity", F.lit(_BREAK))
+    is_meant = (
+        (F.col("length") > 1)
+        | ~F.col("kind").isin(*PLACE_KINDS)
+        | (F.col("previous").isin(*PLACE_CUES) | F.col("spelling").rlike(r"^\p{Lu}"))
+        & ~F.col("onward").rlike(r"^[\p{L}\p{M}]+ de \p{Ll}")
     )
+    return outermost(found.where(is_unbroken & is_meant)).select("id", "start", "kind", "entity")
 
 
 def extract_entities(posts: DataFrame) -> DataFrame:
     """One row per post and name in its title or content, with how often and where it first occurs."""
-    found = find_names(posts.selectExpr("id", "concat_ws(' ', title, content) AS text"), post_gazetteer(posts))
+    texts = posts.select("id", F.concat_ws("\n", "title", "content").alias("text"))
+    found = find_names(texts, post_gazetteer(posts))
     is_place = F.col("kind").isin(*PLACE_KINDS)
     return found.groupBy(
         "id",

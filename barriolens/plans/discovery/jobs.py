@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barriolens.functions.dates import Period, moment
-from barriolens.operators import briefs, classifiers, entities, linking, similarity, topics
+from barriolens.operators import briefs, classifiers, entities, intake, linking, similarity, topics
 from barriolens.plans.defaults import RUN_TIME
 from barriolens.sources.tables import Workspace, read_table
 from barriolens.sources.warehouse import Output
@@ -75,6 +75,12 @@ def entity_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     return entities.extract_entities(_posts(spark, data_dir))
 
 
+def question_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read each broker's question into zones, property types and exact price bounds, flagging what was unclear."""
+    questions, listings = (read_table(spark, data_dir, name) for name in ("broker_questions", "listings"))
+    return intake.question_intake(questions, listings)
+
+
 def advisory_briefs(
     spark: SparkSession,
     data_dir: str,
@@ -86,14 +92,15 @@ def advisory_briefs(
 ) -> DataFrame:
     """Answer questions with cited briefs on prices, days on market, sentiment and housing programmes.
 
-    Without ``questions``, every question asked in a post's title is answered.
+    Without ``questions``, all of ``broker_questions`` are answered, once for each zone and type that they name.
     """
     tables = Workspace(spark, data_dir, output_dir)
     posts = tables.table("community_content")
-    asked = briefs.asked_questions(posts)
     if questions:
         typed = spark.tvf.posexplode(F.lit(list(questions)))
-        asked = typed.selectExpr("bigint(pos + 1) AS id", "col AS question", "string(NULL) AS municipality")
+        asked = typed.selectExpr("pos + 1L AS question_id", "col AS question", "string(NULL) AS asker_municipality")
+    else:
+        asked = tables.table("broker_questions").drop("asked_at")
     answers = briefs.advisory_briefs(asked, tables.table("listings"), posts, Period.days_before(run_at.date(), days))
     tables.publish(Output("advisory_briefs", answers.withColumn("generated_at", moment(run_at))))
     return tables.read("advisory_briefs")

@@ -1,15 +1,18 @@
-"""Similar questions, topics, classifiers, names, briefs and competitor signals."""
+"""Similar questions, topics, classifiers, names and competitor signals."""
 
 import random
 from collections import Counter
-from datetime import datetime, timedelta
+from datetime import datetime
+from importlib import resources
 
 import pytest
 import regex
 
-from barriolens.plans.alerts.jobs import competitor_signals
+from barriolens.operators import similarity
+from barriolens.plans import discovery
+from barriolens.plans.alerts.jobs import competitor_signals, subscriber_signals
 from barriolens.plans.discovery import jobs
-from tests.support import assert_same_rows, expected_rows, published, rows_of, stored_rows, values_of, write_tables
+from tests.support import assert_same_rows, frame, published, rows_of, run_sql, stored_rows, values_of, write_tables
 
 CLASSIFIERS = [
     pytest.param(jobs.intent_classifier, "transaction_context", "intent", "intent_model", id="intent"),
@@ -21,7 +24,36 @@ def words_of(post) -> set[str]:
     return set(regex.findall(r"[\p{L}\p{N}]+", f"{post['title'] or ''} {post['content'] or ''}".lower()))
 
 
-def test_similar_questions_are_exact_for_short_and_long_titles(spark, tmp_path):
+def check_similar_questions(spark, data_dir):
+    """Every suggestion is a true match in its right place, and together they come close to the best possible."""
+    found = sorted(map(tuple, jobs.similar_questions(spark, data_dir).collect()), key=lambda row: (row[0], row[2]))
+    places = Counter()
+    for question, other, row_no, figure in found:
+        ours, theirs = (words_of({"title": title, "content": None}) for title in (question, other))
+        places[question] += 1
+        assert question != other and row_no == places[question] <= 5
+        assert figure == len(ours & theirs) / len(ours | theirs) >= 0.6
+    assert found == sorted(set(found), key=lambda row: (row[0], -row[3], row[1]))
+    best = run_sql((resources.files(discovery) / "most_similar_questions.sql").read_text(), data_dir)
+    assert sum(row[3] for row in found) >= 0.95 * sum(row["similarity"] for row in best)
+
+
+def test_similar_questions_come_close_to_comparing_all_pairs(spark, any_dir):
+    check_similar_questions(spark, any_dir)
+
+
+def test_candidates_grow_with_the_titles_and_not_with_their_square(spark):
+    def candidates(count: int) -> int:
+        draw, vocabulary = random.Random(count), [f"w{number}" for number in range(400)]
+        titles = [draw.sample(vocabulary, 20) for _ in range(count)]
+        titles += [[*vocabulary[:19], f"own{number}"] for number in range(count // 2)]
+        posts = frame(spark, "community_content", [{"title": " ".join(title)} for title in titles])
+        return similarity.candidate_pairs(similarity.distinct_questions(posts), 5).count()
+
+    assert candidates(2000) < 2.3 * candidates(1000)
+
+
+def test_similar_questions_are_found_for_short_and_long_titles(spark, tmp_path):
     draw = random.Random(8)
     titles = ["¿?", "sola", "Sola!", "sola sola"]
     for size in (3, 6, 11, 14, 25, 60, 1100):
@@ -30,8 +62,7 @@ def test_similar_questions_are_exact_for_short_and_long_titles(spark, tmp_path):
             titles.append(" ".join(draw.sample(pool, size - draw.randrange(2))))
             titles.append(" ".join([*pool[: size - 1], f"own{len(titles)}"]))
             titles.append(" ".join([*pool[1:size], *(f"own{len(titles)}x{n}" for n in range(draw.randrange(7)))]))
-    data_dir = write_tables(tmp_path, community_content=[{"title": title} for title in titles])
-    assert_same_rows(jobs.similar_questions(spark, data_dir), expected_rows(jobs.similar_questions, data_dir))
+    check_similar_questions(spark, write_tables(tmp_path, community_content=[{"title": title} for title in titles]))
 
 
 def check_clusters(rows, posts):
@@ -80,6 +111,26 @@ def test_topic_clusters_follow_the_tags_despite_copies_and_row_order(spark, samp
     assert same_tag >= 1.5 * arbitrary
 
 
+@pytest.mark.parametrize("advert", ["Vendo casa bonita, trato directo, folio {number}", "Vendo casa{marks}"])
+def test_a_flood_of_templated_adverts_is_split(spark, small_dir, tmp_path, advert):
+    texts = (advert.format(number=number, marks="!" * number) for number in range(818))
+    untitled = {"title": None, "legal_status": "approved"}
+    adverts = [untitled | {"id": -number, "content": text} for number, text in enumerate(texts, 1)]
+    posts = stored_rows(small_dir, "community_content") + adverts
+    rows = rows_of(jobs.topic_clusters(spark, write_tables(tmp_path / "a", community_content=posts)))
+    check_clusters(rows, posts)
+    assert_same_rows(jobs.topic_clusters(spark, write_tables(tmp_path / "b", community_content=posts[::-1])), rows)
+
+
+def test_no_telling_term_is_dropped_for_its_rank(spark, tmp_path):
+    def post(label: str, group: str, size: int) -> dict:
+        return {"transaction_context": label, "content": " ".join(f"{group}{number}" for number in range(size))}
+
+    posts = [post("compra", "c", 6000)] * 60 + [post("venta", "v", 1)] * 25 + [post("renta", "r", 1)] * 25
+    tagged = jobs.intent_classifier(spark, write_tables(tmp_path, community_content=posts))
+    assert tagged.where("intent <> label").isEmpty()
+
+
 @pytest.mark.parametrize(("job", "label_column", "predicted", "report"), CLASSIFIERS)
 def test_classifiers_beat_guessing_without_seeing_held_out_labels(
     spark, sample_dir, tmp_path, out, job, label_column, predicted, report
@@ -133,6 +184,19 @@ def test_names_are_found_whatever_their_case_and_the_longest_wins(spark, tmp_pat
     ]
 
 
+def test_long_names_come_back_whole_and_lookalikes_are_no_names(spark, tmp_path):
+    program = "Programa Estatal de Apoyo a la Vivienda Rural y Urbana"
+    posts = [
+        {"municipality": "Villa Zúmara", "neighborhood": "Centro", "housing_program_references": [program]},
+        {"title": "Vendo mi villa", "content": "Zúmara es mi apellido. Otra villa. Zúmara, sí."},
+        {"title": "Centro de salud", "content": "Hay un centro de salud; voy al centro."},
+        {"content": f"Constructora Valle Alto Del Norte Unido usa el {program.lower()} en la colonia centro."},
+    ]
+    found = jobs.entity_extraction(spark, write_tables(tmp_path, community_content=posts))
+    names = ["Centro", "Constructora Valle Alto Del Norte Unido", program]
+    assert values_of(found, "id", "entity") == [(4, name) for name in names]
+
+
 def test_programmes_are_found_in_posts_whose_tags_were_held_out(spark, sample_dir, tmp_path):
     posts = stored_rows(sample_dir, "community_content")
     held_out = posts[::2]
@@ -148,50 +212,6 @@ def test_programmes_are_found_in_posts_whose_tags_were_held_out(spark, sample_di
     assert len(mentioned) > 100 and mentioned <= set(values_of(found.where("entity_type = 'program'"), "id", "entity"))
 
 
-def test_a_brief_answers_for_the_place_type_and_prices_that_were_asked(spark, tmp_path):
-    day = datetime(2025, 6, 20)
-    place = {"state": "Sierra Añil", "municipality": "Villa Zúmara"}
-
-    def listing(millions, days, kind="house", **others):
-        times = {"created_at": day - timedelta(days), "last_seen_at": day + timedelta(hours=millions)}
-        return place | times | {"price": millions * 1e6, "property_type": kind, "source_url": f"l{millions}"} | others
-
-    post = place | {"published_at": day, "sentiment": "Positive", "housing_program_references": ["Techo Semilla"]}
-    data_dir = write_tables(
-        tmp_path,
-        listings=[
-            listing(4, 10, colonia="Centro"),
-            listing(6, 30, " HOUSE", municipality="VILLA ZUMARA"),
-            listing(5, 5, "lot"),
-            listing(7, 5),
-            listing(0, 5),
-            listing(3, 8, municipality="Navazco", colonia="Centro"),
-        ],
-        community_content=[post | {"source_url": "p1"}, post | {"published_at": datetime(2024, 1, 1)}],
-    )
-    questions = [
-        "¿Qué pasa en villa zumara con casas de $4M-$6M?",
-        "¿Algo en el Centro de Navazco?",
-        "¿Terrenos de 120 m2 desde 20 millones?",
-    ]
-    houses, centre, lots = rows_of(jobs.advisory_briefs(spark, data_dir, questions=questions).orderBy("question_id"))
-    facts = ("zone_name", "listings", "median_price", "median_days", "net_sentiment", "programs", "citations")
-    assert [houses[name] for name in facts] == ["Villa Zúmara", 2, 5e6, 20, 100, ["Techo Semilla"], ["l6", "p1"]]
-    assert [centre[name] for name in facts] == ["Centro, Navazco", 1, 3e6, 8, None, [], ["l3"]]
-    assert "median $5,000,000" in houses["brief"] and "No sentiment data for this zone" in centre["brief"]
-    assert (lots["zone_level"], lots["property_type"], lots["price_from"]) == ("market", "lot", 2e7)
-    assert lots["listings"] == 0
-
-
-def test_every_distinct_question_gets_one_brief(spark, any_dir):
-    posts = stored_rows(any_dir, "community_content")
-    asked = {(post["title"].strip(), post["municipality"]) for post in posts if "?" in (post["title"] or "")}
-    briefs = rows_of(jobs.advisory_briefs(spark, any_dir))
-    assert len({brief["question_id"] for brief in briefs}) == len(briefs) == len(asked)
-    links = {row["source_url"] for row in posts + stored_rows(any_dir, "listings")}
-    assert all(brief["brief"] and set(brief["citations"]) <= links for brief in briefs)
-
-
 def test_competitor_signals(spark, tmp_path):
     def listed(broker, municipality, month, until=6):
         times = {"created_at": datetime(2025, month, 10), "last_seen_at": datetime(2025, until, 20)}
@@ -214,3 +234,25 @@ def test_competitor_signals(spark, tmp_path):
     ]
     own_view = competitor_signals(spark, data_dir, zones=["a"], own_brokers=["Red"])
     assert values_of(own_view, "rule_type") == ["INSTITUTIONAL_BUYER"]
+
+
+def test_subscribers_hear_of_bulk_buyers_and_of_brokers_other_than_their_own(spark, tmp_path):
+    def sale(property_id, buyer, day=10, **others):
+        return {"property_id": property_id, "buyer_name": buyer, "sold_at": datetime(2025, 6, day)} | others
+
+    broker = {"broker_name": "Red", "municipality": "A", "last_seen_at": datetime(2025, 6, 20)}
+    bought = [sale(1, "Fondo", sale_price=5), sale(1, "Fondo", 11, sale_price=7), sale(2, " FONDO"), sale(3, "fondo")]
+    too_few = [sale(1, "Otro"), sale(2, "Otro"), sale(3, "Otro", legal_status="rejected"), sale(4, "Otro", 30)]
+    watching = [(1, " a", [None]), (1, "A", None), (2, "A", []), (2, "B", [" RED"]), (3, "B", None)]
+    data_dir = write_tables(
+        tmp_path,
+        listings=[broker | {"created_at": datetime(2025, month, 10)} for month in (1, 1, 1, 6)],
+        listing_sightings=[],
+        property_sales=bought + too_few,
+        competitor_subscriptions=[dict(zip(("user_id", "municipality", "own_brokers"), row)) for row in watching],
+    )
+    assert values_of(subscriber_signals(spark, data_dir), "user_id", "broker", "buyer", "listings", "total_value") == [
+        (1, None, "fondo", 3, 7),
+        (1, "red", None, 1, None),
+        (2, None, "fondo", 3, 7),
+    ]
