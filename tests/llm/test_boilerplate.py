@@ -2,8 +2,10 @@
 
 from collections import defaultdict
 
+import duckdb
 import pytest
 
+from barriolens.catalog import equivalent_sql
 from barriolens.llm.boilerplate import BLANKS, remove_boilerplate
 from barriolens.llm.queries import documents_without_boilerplate
 from tests.conftest import scalable_plans_only
@@ -27,7 +29,11 @@ def expected_rows(docs: list[dict], min_sites: int) -> list[dict]:
 
 
 def test_the_stored_documents_are_cleaned_without_python(spark, sample_dir):
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{sample_dir}/documents.parquet").create_view("documents")
+        stated = connection.sql(equivalent_sql(documents_without_boilerplate)).fetchall()
     expected = expected_rows(stored_rows(sample_dir, "documents"), 5)
+    assert_same_rows([dict(zip(SHOWN, row)) for row in stated], expected)
     with scalable_plans_only(spark):
         assert_same_rows(documents_without_boilerplate(spark, sample_dir), expected)
     assert 100 < sum(row["n_removed"] > 0 for row in expected) < 600
