@@ -17,7 +17,7 @@ from barriolens.llm.frames import read_corpus_table
 from barriolens.llm.mixing import mix
 from barriolens.llm.queries import DOCUMENT_EVIDENCE, MIXTURE, SIMHASH, benchmark_items
 from barriolens.llm.simhash import drop_near_duplicates
-from barriolens.runtime import scratch_table
+from barriolens.runtime import new_run_folder, scratch_scope
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,6 +66,10 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the stored documents. Each result is written to the shared folder and read again."""
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = scratch_table(stage(spark, docs, sf_dir))
+    folder = new_run_folder(spark)
+    for name, stage in STAGES:
+        with scratch_scope(spark):
+            kept = stage(spark, docs, sf_dir)
+            kept.write.parquet(f"{folder}/{name}")
+        docs = spark.read.schema(kept.schema).parquet(f"{folder}/{name}")
     return docs
