@@ -109,7 +109,7 @@ def stream_price_drop_alerts(
         sightings = batch.where("price > 0")
         starts = sightings.groupBy(*LISTING_KEY).agg(F.min(F.struct(*ARRIVAL_ORDER)).alias("first_arrival"))
         starts = broadcast_if_small(starts)
-        is_late = F.col("first_arrival") <= F.col("last_arrival")
+        is_late = F.expr("(first_arrival <= last_arrival) IS NOT FALSE")
         known = tables.table_or_empty("last_listing_prices").join(starts, list(LISTING_KEY))
         known, measured = checkpoint_and_measure(known, late=F.count_if(is_late))
         # Only the alerts of this batch's days can be repeated, so the older ones are not shuffled.
