@@ -1,8 +1,9 @@
 """Learning how far to trust labellers from their agreement alone, by expectation-maximisation.
 
 Each labeller calls a document bad or good, or abstains. Given the document's true class, labellers are taken
-to vote independently (Dawid and Skene, 1979). Documents with the same votes are alike to the model, so it
-needs only the count of each pattern of votes.
+to vote independently (Dawid and Skene, 1979). An abstention is no evidence: labellers abstain together on short
+texts, which would otherwise pass for a class of their own. Documents with the same votes are alike to the model,
+so it needs only the count of each pattern of votes.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import numpy as np
 BAD, GOOD, ABSTAIN = 0, 1, 2
 
 # Imaginary votes, by true class, that keep every probability above 0 and say that labellers beat chance.
-PRIOR_VOTES = np.array([[0.5, 0.25, 0.25], [0.01, 0.74, 0.25]])
+PRIOR_VOTES = np.array([[0.7, 0.3], [0.01, 0.99]])
 
 MAX_STEPS = 500
 TOLERANCE = 1e-9
@@ -22,7 +23,7 @@ TOLERANCE = 1e-9
 
 @dataclass(frozen=True)
 class LabelModel:
-    """``shares[class]`` is the prior, and ``confusion[labeller, class, vote]`` the probability of a vote."""
+    """``shares[class]`` is the prior, and ``confusion[labeller, class, vote]`` the probability of a cast vote."""
 
     shares: np.ndarray
     confusion: np.ndarray
@@ -30,7 +31,7 @@ class LabelModel:
     @classmethod
     def fit(cls, patterns: np.ndarray, counts: np.ndarray) -> LabelModel:
         """Fit to rows of votes that occur ``counts`` times each, starting from distrust of any accused document."""
-        cast_votes = np.eye(3)[patterns]
+        cast_votes = np.eye(3, 2)[patterns]
         good = 0.25 ** (patterns == BAD).sum(axis=1)
         for _ in range(MAX_STEPS):
             members = counts[:, None] * np.column_stack([1 - good, good])
@@ -44,14 +45,13 @@ class LabelModel:
     def posterior(self, patterns: np.ndarray) -> np.ndarray:
         """For each row of votes, the probability that its document is good."""
         evidence = np.log(self.confusion[:, GOOD] / self.confusion[:, BAD])
-        log_odds = np.log(self.shares[GOOD] / self.shares[BAD]) + evidence[np.arange(len(evidence)), patterns].sum(1)
-        return logistic(log_odds)
+        from_votes = np.einsum("plv,lv->p", np.eye(3, 2)[patterns], evidence)
+        return logistic(np.log(self.shares[GOOD] / self.shares[BAD]) + from_votes)
 
     @property
     def accuracies(self) -> np.ndarray:
         """For each labeller, the probability that a vote which it casts is right."""
-        cast = (self.confusion * self.shares[:, None])[:, :, :ABSTAIN]
-        return np.trace(cast, axis1=1, axis2=2) / cast.sum(axis=(1, 2))
+        return np.einsum("lcc,c->l", self.confusion, self.shares)
 
 
 def logistic(log_odds: np.ndarray) -> np.ndarray:

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from barriolens.llm.label_model import ABSTAIN, LabelModel
+from barriolens.llm.label_model import ABSTAIN, GOOD, LabelModel
 from barriolens.llm.quality import fit_quality_model, score_quality
 from barriolens.llm.queries import document_quality
 from tests.llm.corpus import doc, documents, odd_docs, prose, with_clashing_columns
@@ -30,6 +30,11 @@ def test_accuracies_are_recovered_from_agreement_alone():
     assert np.mean((model.posterior(votes) > 0.5) == truth[:, 0]) > np.mean(majority == truth[:, 0]) + 0.03
 
 
+def test_short_texts_in_a_clean_corpus_do_not_become_the_bad_class():
+    patterns = np.array([[GOOD] * 11, [GOOD] * 6 + [ABSTAIN] * 5])
+    assert LabelModel.fit(patterns, np.array([100_000, 300])).posterior(patterns).min() > 0.99
+
+
 def test_the_stored_documents_are_judged_as_their_hand_labels_say(spark, sample_dir):
     keeps = dict(values_of(document_quality(spark, sample_dir), "doc_id", "keep"))
     labels = stored_rows(sample_dir, "labels")
