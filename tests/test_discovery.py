@@ -126,9 +126,11 @@ def test_no_telling_term_is_dropped_for_its_rank(spark, tmp_path):
     def post(label: str, group: str, size: int) -> dict:
         return {"transaction_context": label, "content": " ".join(f"{group}{number}" for number in range(size))}
 
-    posts = [post("compra", "c", 6000)] * 60 + [post("venta", "v", 1)] * 25 + [post("renta", "r", 1)] * 25
+    # The first two posts make the terms of 'venta' and 'renta' rank below the 12,000 of 'compra'.
+    posts = [post("compra", "v", 1), post("compra", "r", 1), *[post("compra", "c", 6000)] * 150]
+    posts += [post("venta", "v", 1), post("renta", "r", 1)] * 20
     tagged = jobs.intent_classifier(spark, write_tables(tmp_path, community_content=posts))
-    assert tagged.where("intent <> label").isEmpty()
+    assert values_of(tagged.where("intent <> label"), "id") == [1, 2]
 
 
 @pytest.mark.parametrize(("job", "label_column", "predicted", "report"), CLASSIFIERS)
