@@ -3,8 +3,12 @@
 from datetime import datetime, timedelta
 from decimal import Decimal
 
+import regex
+
+from barriolens.functions.amounts import UNIT_EXPONENTS
+from barriolens.operators.intake import PROPERTY_WORDS
 from barriolens.plans.discovery.jobs import advisory_briefs, question_intake
-from tests.support import rows_of, stored_rows, values_of, write_tables
+from tests.support import assert_same_rows, rows_of, stored_rows, values_of, write_tables
 
 PLACE = {"state": "Sierra Añil", "municipality": "Villa Zúmara"}
 
@@ -28,6 +32,68 @@ PRICES = {
 }
 
 
+def fold(text: str | None) -> str | None:
+    return " ".join((text or "").lower().split()) or None
+
+
+def bounds_by_scanning(text: str) -> dict:
+    """The price bounds, from a list of all figures and the words between them."""
+    figure = rf"(\$ ?)?\b(\d+(?:,\d{{3}})*(?:\.\d+)?)(?: ?({'|'.join(UNIT_EXPONENTS)})\b)?(?: (?:de )?pesos\b)?"
+    figures, lows, highs, is_unclear = list(regex.finditer(figure, text)), [], [], False
+
+    def pesos(found, unit=None):
+        return Decimal(found[2].replace(",", "")).scaleb(UNIT_EXPONENTS.get(found[3] or unit, 0))
+
+    while figures:
+        first = figures.pop(0)
+        second = figures[0] if figures and (figures[0][1] or figures[0][3]) else None
+        if second and text[first.end() : second.start()].strip() in ("a", "y", "hasta", "-", "–"):
+            lows.append(pesos(first, second[3] if pesos(first) < 1000 else None))
+            highs.append(pesos(figures.pop(0)))
+        elif first[1] or first[3]:
+            cue = regex.search(r"\b(?:(desde|a partir de|mínimo)|hasta|máximo) ?$", text[: first.start()])
+            if cue:
+                (lows if cue[1] else highs).append(pesos(first))
+            is_unclear |= not cue
+    is_unclear |= bool(lows and highs and lows[0] > highs[0])
+    return {"min_price": next(iter(lows), None), "max_price": next(iter(highs), None), "price_unclear": is_unclear}
+
+
+def zones_by_searching(question: dict, places: set[tuple]) -> list[dict]:
+    """The zones, from looking for every place at every position of the question."""
+    typed, text = " ".join(question["question"].split()), fold(question["question"])
+    inside_word = {found.start() for found in regex.finditer(r"(?<=[\p{L}\p{N}])[\p{L}\p{N}]", text)}
+    spans = [
+        (start, start + len(name), level, name)
+        for level, name in {pair for place in places for pair in enumerate(place) if pair[1] and pair[1] in text}
+        for start in range(len(text))
+        if text.startswith(name, start) and not inside_word & {start, start + len(name)}
+    ]
+    named = [set(), set()]
+    for start, end, level, name in spans:
+        is_covered = any(low <= start and end <= high and high - low > end - start for low, high, *_ in spans)
+        if not is_covered and (level == 0 or not name.isalnum() or typed[start].isupper()):
+            named[level].add(name)
+    return [
+        {"municipality": town, "colonia": colonia, "place_found": bool(named[0] or colonia)}
+        for town in named[0] or [fold(question["asker_municipality"])]
+        for colonia in [name for name in named[1] if town and (town, name) in places] or [None]
+    ]
+
+
+def test_questions_are_read_as_a_plain_search_reads_them(spark, any_dir):
+    places = {(fold(row["municipality"]), fold(row["colonia"])) for row in stored_rows(any_dir, "listings")}
+    expected = [
+        {"question_id": question["question_id"], "property_type": kind} | zone | bounds_by_scanning(text)
+        for question in stored_rows(any_dir, "broker_questions")
+        if (text := fold(question["question"]))
+        for words in [set(regex.findall(r"[\p{L}\p{N}]+", text))]
+        for kind in [kind for kind, asking in PROPERTY_WORDS.items() if words & set(asking)] or [None]
+        for zone in zones_by_searching(question, places)
+    ]
+    assert_same_rows(question_intake(spark, any_dir), expected)
+
+
 def test_price_bounds_are_exact_and_stray_amounts_are_flagged(spark, tmp_path):
     data_dir = write_tables(tmp_path, listings=[], broker_questions=[{"question": text} for text in PRICES])
     read = values_of(question_intake(spark, data_dir), "question_id", "min_price", "max_price", "price_unclear")
