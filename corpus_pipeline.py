@@ -7,6 +7,8 @@ and empty tables as the docstring of its operator says, and carries any other co
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from barriolens.llm.mixing import mix
 from barriolens.llm.queries import DOCUMENT_EVIDENCE, MIXTURE, SIMHASH, benchmark_items
 from barriolens.llm.simhash import drop_near_duplicates
 from barriolens.runtime import new_run_folder, scratch_scope
+from barriolens.session import build_session
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,3 +76,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             kept.write.parquet(f"{folder}/{name}")
         docs = spark.read.schema(kept.schema).parquet(f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("result_dir", help="a new folder for the mix")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data_dir).write.parquet(arguments.result_dir)
+
+
+if __name__ == "__main__":
+    main()
