@@ -46,5 +46,5 @@ def equivalent_sql(job: Job) -> str | None:
 
     It lies beside the job's module. Written for clarity on small tables, it serves to test the job.
     """
-    file = resources.files(job.__module__.rpartition(".")[0]) / f"{job.__name__}.sql"
+    file = resources.files(job.__module__) / f"{job.__name__}.sql"
     return file.read_text(encoding="utf-8") if file.is_file() else None
