@@ -25,7 +25,8 @@ def row_key(id_column: str, *inputs: Column | str) -> Column:
     Operators work on narrow tables and meet the texts again by this key, which tells rows apart even
     where ids are null or repeated. Rows with the same key are copies as far as the operator is concerned.
     """
-    content = F.xxhash64(*inputs, *map(F.isnull, inputs))
+    # Nullable, as it is when read from a table: a cast between the two would make a join shuffle the texts again.
+    content = F.nullifzero(F.xxhash64(*inputs, *map(F.isnull, inputs)))
     return F.struct(F.col(id_column).alias("id"), content.alias("content")).alias(ROW_KEY)
 
 
