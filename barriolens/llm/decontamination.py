@@ -11,7 +11,6 @@ import math
 import unicodedata
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +20,7 @@ from pyspark.sql import functions as F
 
 from barriolens.llm import arrays
 from barriolens.llm.bm25 import Bm25Index
-from barriolens.llm.frames import ROW_KEY, over_texts, revise, row_key
-from barriolens.operators.joins import attach
+from barriolens.llm.frames import over_texts, unused_name
 from barriolens.runtime import checkpoint_and_measure, scratch_table
 
 ANSWER_LABEL = r"(?i)\b(?:answer|solution)\s*:"
@@ -37,7 +35,6 @@ QUESTION_PATTERNS = (
 
 _NON_ASCII_SEPARATORS = r"[^\x00-\x7F\pL\pN\pM]"
 _MEASURES = ("score", "question_overlap", "answer_overlap")
-_LEAKS = pa.list_(pa.struct([("item_no", pa.int64()), *((name, pa.float64()) for name in _MEASURES)]))
 
 
 @dataclass(frozen=True)
@@ -59,7 +56,6 @@ class LeakSearch:
     run_words: int = 4
     stride: int = 32
     index_bytes: int = 8 << 20
-    id_column: str = "doc_id"
     text_column: str = "text"
 
     def __post_init__(self):
@@ -82,16 +78,16 @@ def as_questions_and_answers(items: DataFrame, text_column: str = "text") -> Dat
     return asked.select("item_id", "question", answer.alias("answer"))
 
 
-def find_leaks(docs: DataFrame, items: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
-    """The pairs of a document and an item (``item_id``, ``question``, ``answer``) that it leaks.
+def with_leaks(docs: DataFrame, items: DataFrame, search: LeakSearch = LeakSearch(), name: str = "leaks") -> DataFrame:
+    """Add to every row the array of the items (``item_id``, ``question``, ``answer``) that its text leaks.
 
-    Gives ``row_key``, the document's id, ``item_id``, the best passage's ``score``, ``question_overlap`` and
-    ``answer_overlap``, all from 0 to 1. Case, punctuation, spacing and Unicode form do not matter.
+    Each has its ``item_id``, the best passage's ``score``, ``question_overlap`` and ``answer_overlap``, all from
+    0 to 1. Case, punctuation, spacing and Unicode form do not matter. No document is shuffled.
 
     Texts and items are read whole. Null ones are empty, and an empty question or answer has the overlap 0.
     An item of fewer than ``run_words`` words is too short to be told from chance and matches nothing. Null ids are
-    carried along, repeated documents give their pairs once, and repeated items each give theirs. Other columns
-    are ignored; without documents or items there are no rows.
+    carried along, and repeated documents and items each count. A column called ``name`` is replaced, and all others
+    stay. Without items every array is empty.
     """
     items, total = _tokenized(items, search)
     indexes = max(1, math.ceil((total["bytes"] or 0) / search.index_bytes))
@@ -103,41 +99,42 @@ def find_leaks(docs: DataFrame, items: DataFrame, search: LeakSearch = LeakSearc
         .withColumn("idf", F.log1p((total["items"] - F.col("items") + 0.5) / (F.col("items") + 0.5)))
     )
     mean_length = total["words"] / total["parts"] if total["items"] else 1.0
-    key = row_key(search.id_column, search.text_column)
-    returns = f"array<struct<item_no: long, {', '.join(f'{name}: double' for name in _MEASURES)}>>"
+    measures = ", ".join(f"{measure}: double" for measure in _MEASURES)
+    returns = f"array<struct<item_id: {items.schema['item_id'].dataType.simpleString()}, {measures}>>"
 
-    def scan(index_no: int) -> DataFrame:
-        own_items = items.where(F.col("index_no") == index_no).select("item_no", "words", "question_words")
+    def leaks(index_no: int) -> Column:
+        own_items = items.where(F.col("index_no") == index_no).select("item_id", "words", "question_words")
         own_terms = terms.where(F.array_contains("index_nos", index_no)).select("term", "idf")
         finder = _LeakFinder(own_items.toArrow(), own_terms.toArrow(), mean_length, search)
-        leaks = over_texts(finder.leaks_in, F.col(search.text_column), returns)
-        return scratch_table(docs.select(key, leaks.alias("leaks")).select(ROW_KEY, F.inline("leaks")).distinct())
+        return over_texts(finder.leaks_in, F.col(search.text_column), returns)
 
-    leaks = reduce(DataFrame.union, map(scan, range(indexes)))
-    named = attach(leaks, items.select("item_no", "item_id"), ["item_no"], salt=ROW_KEY)
-    return named.select(ROW_KEY, F.col(ROW_KEY)["id"].alias(search.id_column), "item_id", *_MEASURES)
+    searched = docs.withColumn(name, leaks(0))
+    for index_no in range(1, indexes):
+        searched = scratch_table(searched).withColumn(name, F.concat(name, leaks(index_no)))
+    return searched
 
 
 def flag_contaminated(docs: DataFrame, items: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
-    """Every input row with what ``find_leaks`` says about it, in place of any columns of the same names.
+    """Every input row with a summary of what ``with_leaks`` finds, in place of any columns of the same names.
 
-    Adds ``contaminated``, ``leaked_items``, and the ``item_id`` and measures of the fullest leak (else null).
+    Adds ``contaminated``, ``leaked_items``, and the ``item_id`` and measures of the fullest leak (else null);
+    between equally full ones the greatest id wins.
     """
-    fullest = F.max(F.struct(F.expr("question_overlap + answer_overlap AS overlap"), *_MEASURES, "item_id"))
-    findings = find_leaks(docs, items, search).groupBy(ROW_KEY).agg(F.count("*").alias("items"), fullest.alias("leak"))
+    name = unused_name(docs, "_leaks")
 
-    def flag(rows: DataFrame, found: Column) -> DataFrame:
-        summary = {"contaminated": found.isNotNull(), "leaked_items": F.coalesce(found["items"], F.lit(0))}
-        return rows.withColumns(summary | {name: found["leak"][name] for name in ("item_id", *_MEASURES)})
+    def rank(leak: Column) -> Column:
+        return F.struct((leak["question_overlap"] + leak["answer_overlap"]).alias("overlap"), leak.alias("leak"))
 
-    return revise(docs, row_key(search.id_column, search.text_column), findings, flag)
+    fullest = F.array_max(F.transform(name, rank))["leak"]
+    summary = {"contaminated": F.size(name) > 0, "leaked_items": F.size(name)}
+    details = {field: fullest[field] for field in ("item_id", *_MEASURES)}
+    return with_leaks(docs, items, search, name).withColumns(summary | details).drop(name)
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
-    """The input rows, unchanged, in which ``find_leaks`` finds nothing."""
-    findings = find_leaks(docs, items, search).groupBy(ROW_KEY).count()
-    key = row_key(search.id_column, search.text_column)
-    return revise(docs, key, findings, lambda rows, found: rows.where(found.isNull()))
+    """The input rows, unchanged, in which ``with_leaks`` finds nothing."""
+    name = unused_name(docs, "_leaks")
+    return with_leaks(docs, items, search, name).where(F.size(name) == 0).drop(name)
 
 
 def _folded_words(texts: pa.Array) -> arrays.Words:
@@ -179,7 +176,7 @@ class _LeakFinder:
         lengths = words.value_lengths().to_numpy()
         self._search = search
         self._vocabulary = terms["term"].combine_chunks().cast(pa.binary())
-        self._item_nos = items["item_no"].to_numpy()
+        self._item_ids = items["item_id"].combine_chunks()
         self._terms = arrays.positions_in(words.flatten().cast(pa.binary()), self._vocabulary)
         self._offsets = arrays.offsets_of(lengths)
         self._answer_starts = self._offsets[:-1] + items["question_words"].to_numpy()
@@ -192,10 +189,14 @@ class _LeakFinder:
     def leaks_in(self, texts: pa.Array) -> pa.Array:
         words = _folded_words(texts)
         terms = arrays.positions_in(words.values, self._vocabulary)
-        leaks = [[] for _ in range(len(texts))]
-        for text, scores in self._retrieve(terms, words.counts).items():
-            leaks[text] = list(self._verify(terms[words.offsets[text] : words.offsets[text + 1]].tolist(), scores))
-        return pa.array(leaks, _LEAKS)
+        verified = [
+            (text, *leak)
+            for text, scores in sorted(self._retrieve(terms, words.counts).items())
+            for leak in self._verify(terms[words.offsets[text] : words.offsets[text + 1]].tolist(), scores)
+        ]
+        text_nos, item_nos, *measures = np.reshape(verified, (-1, 2 + len(_MEASURES))).T
+        leaks = arrays.struct_array(item_id=self._item_ids.take(item_nos.astype(int)), **dict(zip(_MEASURES, measures)))
+        return arrays.list_array(leaks, np.searchsorted(text_nos, np.arange(len(texts) + 1)))
 
     def _retrieve(self, terms: np.ndarray, counts: np.ndarray) -> dict[int, dict[int, float]]:
         """For each text that retrieves anything, the best score of its passages for each such item."""
@@ -236,7 +237,7 @@ class _LeakFinder:
             shares = in_question / max(1, len(question)), in_answer / max(1, len(answer))
             enough_words = min(self._search.min_words, len(question) + len(answer))
             if max(shares) >= self._search.min_overlap and in_question + in_answer >= enough_words:
-                yield int(self._item_nos[item]), score, *shares
+                yield item, score, *shares
 
 
 def _runs(terms: Sequence[int], width: int) -> Iterator[tuple[int, ...]]:

@@ -23,6 +23,7 @@ SYLLABLES = {
 CLASHING_NAMES = (
     *"row_key _key _finding _fields _lines _copies id size count rate copies fingerprint site lines rest".split(),
     *"n_removed score item_id keep language host detections words label is_training classes Shard a.b".split(),
+    *"leaks _leaks contaminated quality_score n_words".split(),
 )
 
 

@@ -11,8 +11,8 @@ from barriolens.llm.decontamination import (
     LeakSearch,
     as_questions_and_answers,
     drop_contaminated,
-    find_leaks,
     flag_contaminated,
+    with_leaks,
 )
 from barriolens.llm.queries import benchmark_contamination
 from tests.llm.corpus import doc, documents, odd_docs, prose, with_clashing_columns
@@ -75,9 +75,10 @@ def test_disguised_and_partial_leaks_are_found_and_lookalikes_are_not(spark, ind
         8: " ".join(LONG_QUESTION.split()[:40]),
     }
     docs = documents(spark, [*(doc(*pair) for pair in texts.items()), *[doc(None, whole)] * 2, *odd_docs()])
-    leaks = find_leaks(with_clashing_columns(docs), items(spark), LeakSearch(index_bytes=index_bytes))
+    searched = with_leaks(with_clashing_columns(docs), items(spark), LeakSearch(index_bytes=index_bytes))
+    leaks = searched.selectExpr("doc_id", "inline(leaks)")
     assert values_of(leaks, "doc_id", "item_id", "question_overlap", "answer_overlap") == [
-        (None, 1, 1, 1),
+        *[(None, 1, 1, 1)] * 2,
         (1, 1, 1, 1),
         (2, 1, 1, 1),
         (3, 1, 1, 0),
