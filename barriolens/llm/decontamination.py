@@ -45,7 +45,8 @@ class LeakSearch:
     words, so each part of a quoted item lies wholly in one. A passage retrieves an item if its BM25 score for
     a part is ``min_score`` of the most that the part can give. A word of the item overlaps if it lies in a run
     of ``run_words`` words that the document has too. The item has leaked if ``min_overlap`` of its question or of
-    its answer overlaps, and no fewer than ``min_words`` of its words in all (every word of a shorter item).
+    its answer overlaps, and no fewer than ``min_words`` of its words in all (every word of a shorter item);
+    or if the document quotes ``quoted_words`` of its words in a row, however small a share that is.
 
     One index holds about ``index_bytes`` of benchmark text, which bounds what is sent to the executors.
     """
@@ -54,15 +55,16 @@ class LeakSearch:
     min_overlap: float = 0.5
     min_words: int = 10
     run_words: int = 4
-    stride: int = 32
+    quoted_words: int = 13
+    stride: int = 12
     index_bytes: int = 8 << 20
     text_column: str = "text"
 
     def __post_init__(self):
         if not (0 < self.min_score <= 1 and 0 < self.min_overlap <= 1):
             raise ValueError("min_score and min_overlap must lie above 0 and not above 1.")
-        if min(self.run_words, self.stride, self.index_bytes) < 1:
-            raise ValueError("run_words, stride and index_bytes must be at least 1.")
+        if min(self.run_words, self.quoted_words, self.stride, self.index_bytes) < 1:
+            raise ValueError("run_words, quoted_words, stride and index_bytes must be at least 1.")
 
 
 def as_questions_and_answers(items: DataFrame, text_column: str = "text") -> DataFrame:
@@ -179,7 +181,7 @@ class _LeakFinder:
         self._item_ids = items["item_id"].combine_chunks()
         self._terms = arrays.positions_in(words.flatten().cast(pa.binary()), self._vocabulary)
         self._offsets = arrays.offsets_of(lengths)
-        self._answer_starts = self._offsets[:-1] + items["question_words"].to_numpy()
+        self._question_words = items["question_words"].to_numpy()
 
         parts = -(-lengths // search.stride)
         self._item_of_part = owner = arrays.run_numbers(parts)
@@ -221,22 +223,23 @@ class _LeakFinder:
         return found
 
     def _verify(self, text: list[int], scores: dict[int, float]) -> Iterator[tuple[int, float, float, float]]:
-        runs_by_width = {}
+        search, runs_by_width = self._search, {}
 
-        def overlapping_words(part: np.ndarray) -> int:
-            width = min(self._search.run_words, len(part))
+        def overlapping_words(part: np.ndarray, run_words: int = search.run_words) -> int:
+            width = min(run_words, len(part))
             if width not in runs_by_width:
                 runs_by_width[width] = {run for run in _runs(text, width) if -1 not in run}
             starts = [start for start, run in enumerate(_runs(part.tolist(), width)) if run in runs_by_width[width]]
             return len({start + step for start in starts for step in range(width)})
 
         for item, score in scores.items():
-            question = self._terms[self._offsets[item] : self._answer_starts[item]]
-            answer = self._terms[self._answer_starts[item] : self._offsets[item + 1]]
+            whole = self._terms[self._offsets[item] : self._offsets[item + 1]]
+            question, answer = whole[: self._question_words[item]], whole[self._question_words[item] :]
             in_question, in_answer = overlapping_words(question), overlapping_words(answer)
             shares = in_question / max(1, len(question)), in_answer / max(1, len(answer))
-            enough_words = min(self._search.min_words, len(question) + len(answer))
-            if max(shares) >= self._search.min_overlap and in_question + in_answer >= enough_words:
+            if in_question + in_answer < min(search.min_words, len(whole)):
+                continue
+            if max(shares) >= search.min_overlap or overlapping_words(whole, search.quoted_words):
                 yield item, score, *shares
 
 

@@ -72,7 +72,8 @@ def test_disguised_and_partial_leaks_are_found_and_lookalikes_are_not(spark, ind
         5: f"{prose(5.5, 77)} {LONG_QUESTION}",
         6: " ".join(sorted(whole.split())),
         7: f"{prose(7, 30)} {ANSWER} th er",
-        8: " ".join(LONG_QUESTION.split()[:40]),
+        8: " ".join(LONG_QUESTION.split()[100:112]),
+        9: " ".join(LONG_QUESTION.split()[100:120]),
     }
     docs = documents(spark, [*(doc(*pair) for pair in texts.items()), *[doc(None, whole)] * 2, *odd_docs()])
     searched = with_leaks(with_clashing_columns(docs), items(spark), LeakSearch(index_bytes=index_bytes))
@@ -84,6 +85,7 @@ def test_disguised_and_partial_leaks_are_found_and_lookalikes_are_not(spark, ind
         (3, 1, 1, 0),
         (4, 1, 24 / 25, 1),
         (5, 2, 1, 0),
+        (9, 2, 0.05, 0),
     ]
 
 
