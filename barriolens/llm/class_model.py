@@ -13,24 +13,24 @@ others by a join, so no word is hot in a shuffle and none is left out.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barriolens.llm import arrays
 from barriolens.llm.exchange import END, RARE, RESERVED, class_pairs, exchange_classes, neighbour_gains
 from barriolens.llm.frames import count_cells, map_pieces, over_texts
+from barriolens.llm.word_tallies import COUNTING_BYTES, tally_words
 from barriolens.operators.joins import join_salted
-from barriolens.runtime import checkpoint_and_measure, scratch_table
+from barriolens.runtime import checkpoint_and_measure, scratch_table, shuffle_tasks
 
-# Larger pieces repeat more of their words, so less is shuffled when words are counted.
-COUNTING_BYTES = 8 << 20
+# Words are tallied in several buckets per task, and in so many that their neighbour counts take little memory.
+BUCKETS_PER_TASK = 4
+WORDS_PER_BUCKET = 1 << 14
 
 # Longer words are never sent to all tasks. They take the way of the less common ones.
 SHARED_WORD_BYTES = 64
@@ -135,15 +135,19 @@ def transitions(ngram_counts: np.ndarray) -> np.ndarray:
 
 def learn_lexicon(texts: DataFrame, model: ClassModel = ClassModel()) -> DataFrame:
     """Every ``word`` of the column ``text``, in UTF-8, with its ``count`` and the ``class_no`` that it is given."""
-    counts = map_pieces(texts, _word_counts, "word binary, count long", COUNTING_BYTES)
-    core = (
-        counts.where(F.octet_length("word") <= SHARED_WORD_BYTES)
-        .groupBy("word")
-        .agg(F.sum("count").alias("count"))
-        .orderBy(F.desc("count"), "word")
-        .limit(model.core_words)
-        .toArrow()
-    )
+
+    def unmarked(text: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        words = arrays.split_words(text, _ALPHABET).values
+        return words, np.zeros((len(words), 0), np.uint8)
+
+    def counted(words: pa.Array, counts: np.ndarray, _: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch({"word": words, "count": counts})
+
+    tasks = shuffle_tasks(texts.sparkSession)
+    vocabulary = tally_words(texts, unmarked, (0, 0), counted, "word binary, count long", BUCKETS_PER_TASK * tasks)
+    vocabulary, measured = checkpoint_and_measure(vocabulary, scratch_table, words=F.count("*"))
+    short = vocabulary.where(F.octet_length("word") <= SHARED_WORD_BYTES)
+    core = short.orderBy(F.desc("count"), "word").limit(model.core_words).toArrow()
     core_words, symbols = core["word"].combine_chunks().cast(pa.binary()), len(core) + RESERVED
 
     def pair_cells(batch: pa.RecordBatch) -> np.ndarray:
@@ -154,16 +158,21 @@ def learn_lexicon(texts: DataFrame, model: ClassModel = ClassModel()) -> DataFra
     classes = exchange_classes(word_pairs, model.classes, model.max_sweeps)
     gains = neighbour_gains(class_pairs(word_pairs, classes, model.classes))
 
-    gather = partial(_neighbour_classes, core_words=core_words, classes=classes.astype(np.uint8))
-    neighbours = map_pieces(texts, gather, "word binary, neighbours binary", COUNTING_BYTES)
-    others = neighbours.repartition("word").sortWithinPartitions("word").mapInArrow(partial(_move, gains), _LEXICON)
-    settled = core.append_column("class_no", pa.array(classes[RESERVED:]))
-    return others.union(texts.sparkSession.createDataFrame(settled, _LEXICON))
+    def with_neighbours(text: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        words = arrays.split_words(text, _ALPHABET)
+        stream, is_other = _symbol_stream(words, core_words)
+        places, stream_classes = np.flatnonzero(stream == RARE), classes.astype(np.uint8)[stream]
+        return words.values.filter(is_other), np.column_stack([stream_classes[places - 1], stream_classes[places + 1]])
 
+    def moved(words: pa.Array, counts: np.ndarray, neighbours: np.ndarray) -> pa.RecordBatch:
+        best = np.full(len(words), RARE)
+        best[counts > 1] = (neighbours[counts > 1] @ gains).argmax(axis=1)
+        return pa.record_batch({"word": words, "count": counts, "class_no": best})
 
-def _word_counts(batch: pa.RecordBatch) -> pa.RecordBatch:
-    counted = pc.value_counts(arrays.split_words(batch["text"], _ALPHABET).values)
-    return pa.record_batch(counted.flatten(), ["word", "count"])
+    buckets = max(BUCKETS_PER_TASK * tasks, measured["words"] // WORDS_PER_BUCKET)
+    others = tally_words(texts, with_neighbours, (2, model.classes), moved, _LEXICON, buckets)
+    settled = core.append_column("class_no", pa.array(classes[RESERVED:]))
+    return others.union(texts.sparkSession.createDataFrame(settled, _LEXICON))
 
 
 def _with_ends(symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -178,40 +187,6 @@ def _symbol_stream(words: arrays.Words, core_words: pa.Array) -> tuple[np.ndarra
     return np.insert(np.where(is_other, RARE, found + RESERVED), words.offsets, END), is_other
 
 
-def _neighbour_classes(batch: pa.RecordBatch, core_words: pa.Array, classes: np.ndarray) -> pa.RecordBatch:
-    """For each word outside the core, two bytes per occurrence: the classes before and after it."""
-    words = arrays.split_words(batch["text"], _ALPHABET)
-    stream, is_other = _symbol_stream(words, core_words)
-    others = words.values.filter(is_other).dictionary_encode()
-    word_nos = others.indices.to_numpy()
-    places = np.flatnonzero(stream == RARE)[np.argsort(word_nos)]
-    neighbours = np.column_stack([classes[stream[places - 1]], classes[stream[places + 1]]])
-    lists = arrays.binary_array(neighbours.ravel(), 2 * arrays.offsets_of(np.bincount(word_nos)))
-    return pa.record_batch({"word": others.dictionary, "neighbours": lists})
-
-
-def _move(gains: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Give each word its best class. Rows come sorted by word, and only their running totals are held."""
-    classes = gains.shape[1]
-    open_word, open_counts = pa.array([], pa.binary()), np.zeros((0, 2 * classes), np.int64)
-
-    def entries(words: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
-        frequencies = counts.sum(axis=1) // 2
-        best = np.where(frequencies > 1, (counts @ gains).argmax(axis=1), RARE)
-        return pa.record_batch({"word": words, "count": frequencies, "class_no": best})
-
-    for batch in (whole[piece] for whole in batches for piece in arrays.pieces(whole["neighbours"]) if len(whole)):
-        words = pa.concat_arrays([open_word, batch["word"].cast(pa.binary())]).dictionary_encode()
-        neighbours, offsets = arrays.flat_bytes(batch["neighbours"])
-        cells = np.repeat(words.indices.to_numpy()[len(open_word) :], np.diff(offsets)) * 2 * classes + neighbours
-        cells[1::2] += classes
-        counts = np.bincount(cells, minlength=len(words.dictionary) * 2 * classes).reshape(-1, 2 * classes)
-        counts[: len(open_word)] += open_counts
-        open_word, open_counts = words.dictionary[-1:], counts[-1:]
-        yield entries(words.dictionary[:-1], counts[:-1])
-    yield entries(open_word, open_counts)
-
-
 def _shared_lexicon(lexicon: DataFrame, max_words: int) -> pa.Table:
     """The short words from the lowest count upward that leaves no more than ``max_words`` of them."""
     short = lexicon.where(F.octet_length("word") <= SHARED_WORD_BYTES)
@@ -223,10 +198,11 @@ def _shared_lexicon(lexicon: DataFrame, max_words: int) -> pa.Table:
 def _class_sequences(rows: DataFrame, lexicon: DataFrame, model: ClassModel) -> DataFrame:
     """Each text as one byte per token, its class, with the sums over its words that scoring needs."""
     shared = _shared_lexicon(lexicon, model.shared_words)
+    counts = shared["count"].to_numpy()
     encode = partial(
         _encode,
         known=shared["word"].combine_chunks().cast(pa.binary()),
-        counts=np.append(shared["count"].to_numpy(), 0),
+        logs=np.log10([np.append(counts, 1), np.append(counts + 1, 1)]),
         classes=np.append(shared["class_no"].to_numpy(), RARE).astype(np.uint8),
     )
     carried = f"id {rows.schema['id'].dataType.simpleString()}, is_training boolean, n_tokens long"
@@ -257,10 +233,10 @@ def _class_sequences(rows: DataFrame, lexicon: DataFrame, model: ClassModel) ->
     return scratch_table(map_pieces(completed, _patched, f"classes binary, {carried}, {sums}"))
 
 
-def _encode(batch: pa.RecordBatch, known: pa.Array, counts: np.ndarray, classes: np.ndarray) -> pa.RecordBatch:
+def _encode(batch: pa.RecordBatch, known: pa.Array, logs: np.ndarray, classes: np.ndarray) -> pa.RecordBatch:
     """Look the words up among the shared ones. The others are listed as gaps, and are unknown until patched.
 
-    ``counts`` and ``classes`` end in the values of an unknown word.
+    ``logs`` has the logarithms of their counts, and of those plus one. It and ``classes`` end with the unknown word.
     """
     words = arrays.split_words(batch["text"], _ALPHABET)
     found = arrays.positions_in(words.values, known)
@@ -276,8 +252,8 @@ def _encode(batch: pa.RecordBatch, known: pa.Array, counts: np.ndarray, classes:
             "is_training": batch["is_training"],
             "n_tokens": tokens,
             "known_words": words.counts - np.diff(gap_offsets),
-            "log_counts": arrays.reduce_runs(np.log10(np.maximum(counts, 1))[found], words.offsets, np.float64),
-            "log_counts_plus_one": arrays.reduce_runs(np.log10(counts + 1)[found], words.offsets, np.float64),
+            "log_counts": arrays.reduce_runs(logs[0][found], words.offsets, np.float64),
+            "log_counts_plus_one": arrays.reduce_runs(logs[1][found], words.offsets, np.float64),
             "gaps": arrays.list_array(gaps, gap_offsets),
         }
     )

@@ -43,7 +43,7 @@ def test_the_model_beats_unigrams_on_held_out_stored_documents(spark, sample_dir
 
 
 def test_scores_follow_from_the_lexicon_whichever_words_the_tasks_hold(spark, configure, many_tasks):
-    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "97"})
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     docs = [doc(number, prose(number, 150, ("en", "es")[number % 2])) for number in range(60)] + odd_docs()
     training = [row for row in docs if row["doc_id"] is not None and row["doc_id"] >= 10]
     model = ClassModel(classes=6, core_words=20, shared_words=50)
