@@ -29,7 +29,7 @@ from barriolens.operators.joins import join_salted
 from barriolens.runtime import checkpoint_and_measure, scratch_table, shuffle_tasks
 
 # Words are tallied in several buckets per task, and in so many that their neighbour counts take little memory.
-BUCKETS_PER_TASK = 4
+BUCKETS_PER_TASK = 16
 WORDS_PER_BUCKET = 1 << 14
 
 # Longer words are never sent to all tasks. They take the way of the less common ones.
