@@ -91,8 +91,8 @@ def post_gazetteer(posts: DataFrame) -> DataFrame:
 def find_names(texts: DataFrame, names: DataFrame) -> DataFrame:
     """Every occurrence of a gazetteer name in ``(id, text)`` rows, unless it lies inside a longer name.
 
-    A name may hold no more breaks than its usual spelling does. A place of one word needs a capital or a cue
-    before it, and must not go on like 'Centro de salud'.
+    A name may hold no more breaks than its usual spelling does. A place of one word needs two of three signs:
+    a cue before it, a capital, and not going on like 'Centro de salud'.
     """
     written = F.regexp_extract_all("text", F.lit(_WRITTEN_WORD), 0)
     found = find_phrases(
@@ -103,12 +103,12 @@ def find_names(texts: DataFrame, names: DataFrame) -> DataFrame:
         "get(tokens, start - 1) AS previous",
     )
     is_unbroken = F.regexp_count("spelling", F.lit(_BREAK)) <= F.regexp_count("entity", F.lit(_BREAK))
-    is_meant = (
-        (F.col("length") > 1)
-        | ~F.col("kind").isin(*PLACE_KINDS)
-        | (F.col("previous").isin(*PLACE_CUES) | F.col("spelling").rlike(r"^\p{Lu}"))
-        & ~F.col("onward").rlike(r"^[\p{L}\p{M}]+ de \p{Ll}")
+    signs = (
+        F.col("previous").isin(*PLACE_CUES).eqNullSafe(True),
+        F.col("spelling").rlike(r"^\p{Lu}"),
+        ~F.col("onward").rlike(r"^[\p{L}\p{M}]+ de \p{Ll}"),
     )
+    is_meant = (F.col("length") > 1) | ~F.col("kind").isin(*PLACE_KINDS) | (sum(sign.cast("int") for sign in signs) > 1)
     return outermost(found.where(is_unbroken & is_meant)).select("id", "start", "kind", "entity")
 
 

@@ -193,10 +193,11 @@ def test_long_names_come_back_whole_and_lookalikes_are_no_names(spark, tmp_path)
         {"title": "Vendo mi villa", "content": "Zúmara es mi apellido. Otra villa. Zúmara, sí."},
         {"title": "Centro de salud", "content": "Hay un centro de salud; voy al centro."},
         {"content": f"Constructora Valle Alto Del Norte Unido usa el {program.lower()} en la colonia centro."},
+        {"content": "Llegó en Centro de noche."},
     ]
     found = jobs.entity_extraction(spark, write_tables(tmp_path, community_content=posts))
     names = ["Centro", "Constructora Valle Alto Del Norte Unido", program]
-    assert values_of(found, "id", "entity") == [(4, name) for name in names]
+    assert values_of(found, "id", "entity") == [*((4, name) for name in names), (5, "Centro")]
 
 
 def test_programmes_are_found_in_posts_whose_tags_were_held_out(spark, sample_dir, tmp_path):
