@@ -12,7 +12,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barriolens.llm.frames import ROW_KEY, revise, row_key, unused_name
+from barriolens.llm.frames import ROW_KEY, revise, row_key
 from barriolens.operators.joins import attach
 from barriolens.runtime import scratch_table
 
@@ -76,13 +76,17 @@ def widespread_lines(occurrences: DataFrame, min_sites: int, sketch_bits: int =
 
 
 def _without_lines(rows: DataFrame, text_column: str, line_nos: Column) -> DataFrame:
-    name = unused_name(rows, "_lines")
-    lines = F.col(name)
-    kept = F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), line_nos)
-    cleaned = F.array_join(F.transform(kept, lambda line_no: F.get(lines, line_no)), "\n")
-    results = {
-        text_column: F.when(line_nos.isNull(), F.col(text_column)).otherwise(cleaned),
-        "n_lines": F.coalesce(F.array_size(lines), F.lit(0)),
-        "n_removed": F.coalesce(F.array_size(line_nos), F.lit(0)),
-    }
-    return rows.withColumn(name, F.split(text_column, "\n")).withColumns(results).drop(name)
+    def others(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), line_nos)
+        return F.array_join(F.transform(kept, lambda line_no: F.get(lines, line_no)), "\n")
+
+    # The lines are bound by a lambda. As a column, a later filter would inline them and split the text once per line.
+    all_lines = F.split(text_column, "\n")
+    cleaned = F.transform(F.array(all_lines), others)[0]
+    return rows.withColumns(
+        {
+            text_column: F.when(line_nos.isNull(), F.col(text_column)).otherwise(cleaned),
+            "n_lines": F.coalesce(F.array_size(all_lines), F.lit(0)),
+            "n_removed": F.coalesce(F.array_size(line_nos), F.lit(0)),
+        }
+    )

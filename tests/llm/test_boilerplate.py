@@ -64,5 +64,11 @@ def test_lines_near_the_threshold_are_counted_exactly(spark, sketch_bits):
     assert_same_rows(cleaned.select(*SHOWN), expected_rows(docs, 300))
 
 
+def test_filtering_on_a_text_of_very_many_lines_takes_linear_time(spark):
+    docs = [doc(1, "Menu\n" + "kept\n" * 300_000), doc(2, "Menu", "b")]
+    cleaned = remove_boilerplate(documents(spark, docs), 2).where("trim(text) <> ''")
+    assert [tuple(row) for row in cleaned.select("doc_id", "n_removed").collect()] == [(1, 1)]
+
+
 def test_no_documents(spark):
     assert remove_boilerplate(documents(spark, [])).isEmpty()
