@@ -4,6 +4,8 @@ Each document gets a rate, its expected number of copies. The rates stay as clos
 allows while every source supplies its target number of words. In the dual of that problem each source has
 one unknown, its *tilt*, and a document's rate is ``min(max_copies, exp(tilt * size))``. The dual is convex, and
 since a document has one source its Hessian is diagonal, so a Newton step for all sources is one aggregation.
+
+Each rate is then rounded up or down. Long documents go first, and shorter ones make up for what that gains or loses.
 """
 
 from __future__ import annotations
@@ -32,6 +34,9 @@ MAX_STEPS = 120
 # Rates are summed as whole multiples of 1 / RATE_UNITS, so that the order of summation cannot matter.
 RATE_UNITS = 1 << 24
 
+# A document is long if this many of its size would outweigh its source, which therefore has fewer long ones.
+LONG_DOCUMENTS = 1000
+
 Weigher = Callable[[DataFrame], DataFrame]
 
 
@@ -90,7 +95,8 @@ def mixing_plan(docs: DataFrame, mixture: Mixture) -> DataFrame:
 
     Gives one row per input row: ``row_key``, the id, ``source``, ``size`` in words, ``source_size``, the
     source's ``target``, the document's ``rate``, and ``copies``, which is the rate rounded up or down. A source's
-    copies miss its target by at most half its longest document. The plan does not depend on partitioning.
+    copies miss its target by at most 0.05 percent of its size, unless it has a document whose rounding all the
+    shorter ones cannot make up for; then by at most half of that one. The plan does not depend on partitioning.
 
     A null or blank text has size 0 and no copies, and a long one is counted whole. Null is a source like any other.
     Repeated rows and rows with a null id each count. Other columns are ignored; no documents give no rows.
@@ -107,7 +113,8 @@ def mixing_plan(docs: DataFrame, mixture: Mixture) -> DataFrame:
     )
     targets = _with_targets(mixture.weigh(scratch_table(sources)), mixture)
     tilts = _solve_tilts(histogram, targets, mixture.max_copies)
-    rated = attach(sizes, tilts, ["source"], salt=ROW_KEY).withColumn("rate", _rate(mixture.max_copies))
+    settled = _settle_long_documents(histogram, tilts, mixture.max_copies)
+    rated = attach(sizes, settled, ["source"], salt=ROW_KEY).withColumn("rate", _rate(mixture.max_copies))
     identity = F.col(ROW_KEY)["id"].alias(mixture.id_column)
     return _with_copies(rated, mixture.seed).select(
         ROW_KEY, identity, "source", "size", "source_size", "target", "rate", "copies"
@@ -199,12 +206,65 @@ def _newton_step(sums: DataFrame, halve: bool) -> DataFrame:
     return narrowed.select("source", "source_size", "target", tilt.alias("tilt"), "low", "high", "is_balanced")
 
 
+def _settle_long_documents(histogram: DataFrame, tilts: DataFrame, max_copies: int) -> DataFrame:
+    """Round every source's long documents, the longest first.
+
+    Adds ``raised_shares``, the share that is rounded up of the documents of each long size, and the account that
+    this leaves for the others. In words: what rounding up has yet to supply (``owed``), what their own rates would
+    supply (``expected``), and the most that they can (``room``).
+    """
+    cells = attach(histogram, tilts, ["source"], salt="size").withColumn("fraction", _rate(max_copies) % 1)
+    is_long = F.expr(f"fraction > 0 AND size * {LONG_DOCUMENTS} > source_size")
+    sources = cells.groupBy(*tilts.columns).agg(
+        _exact_sum(F.col("fraction") * F.col("words")).alias("expected"),
+        F.expr("sum(IF(fraction > 0, words, 0)) AS room"),
+        F.sort_array(F.collect_list(F.when(is_long, F.struct("size", "words", "fraction"))), asc=False).alias("cells"),
+    )
+    opening = F.expr("struct(expected AS owed, expected, room, CAST(array() AS array<double>) AS shares)")
+    return sources.withColumn("account", F.aggregate("cells", opening, _settle_size)).select(
+        *tilts.columns,
+        F.map_from_arrays("cells.size", "account.shares").alias("raised_shares"),
+        "account.owed",
+        "account.expected",
+        "account.room",
+    )
+
+
+def _settle_size(account: Column, cell: Column) -> Column:
+    """Round up as many documents of one size as keeps the account level and leaves the rest a debt they can meet."""
+    owed, size, documents = account["owed"], cell["size"], cell["words"] / cell["size"]
+    expected, room = account["expected"] - cell["fraction"] * cell["words"], account["room"] - cell["words"]
+    fewest, most = F.ceil((owed - room) / size), F.floor(owed / size)
+    level, least_miss = F.round((owed - expected) / size), F.round((owed - room / 2) / size)
+    raised = _clamped(F.when(fewest <= most, _clamped(level, fewest, most)).otherwise(least_miss), 0, documents)
+    return F.struct(
+        (owed - raised * size).alias("owed"),
+        expected.alias("expected"),
+        room.alias("room"),
+        F.array_append(account["shares"], raised / documents).alias("shares"),
+    )
+
+
+def _clamped(value: Column, low: Column | int, high: Column | int) -> Column:
+    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
+
+
+def _raised_share() -> Column:
+    """The share of a size's documents to round up: as settled, or their rate's fraction stretched to what is owed."""
+    fraction, owed, expected = F.col("rate") % 1, F.col("owed"), F.col("expected")
+    lowered = fraction * _clamped(F.try_divide(owed, expected), 0, 1)
+    lifted = fraction + (1 - fraction) * _clamped(F.try_divide(owed - expected, F.col("room") - expected), 0, 1)
+    stretched = F.when((fraction > 0) & (owed >= expected), lifted).otherwise(lowered)
+    return F.coalesce(F.try_element_at("raised_shares", "size"), stretched)
+
+
 def _with_copies(rated: DataFrame, seed: int) -> DataFrame:
     """Round systematically: a document gets as many copies as it moves its source's rounded running total.
 
     Going by size makes the rounding errors of neighbours cancel in words as well as in documents.
     """
-    units = rated.withColumn("units", F.round(F.col("rate") * RATE_UNITS).cast("long"))
+    mean_copies = F.round((F.floor("rate") + _raised_share()) * RATE_UNITS).cast("long")
+    units = rated.select(ROW_KEY, "source", "size", "source_size", "target", "rate", mean_copies.alias("units"))
     ordered = slice_in_order(units, ["source"], [F.desc("size"), F.xxhash64(ROW_KEY, F.lit(seed)), ROW_KEY])
     totals = with_measures(ordered, ["source"], before=sum_before("units"))
     half = RATE_UNITS // 2

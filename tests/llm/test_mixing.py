@@ -61,6 +61,16 @@ def test_a_hot_source_exhausted_ones_and_odd_rows_on_any_partitioning(spark, man
     assert_same_rows(mixing_plan(documents(spark, docs[::-1], 1), mixture), plan)
 
 
+def test_short_documents_make_up_for_the_rounding_of_long_ones(spark):
+    sizes = [30_000, 9000, 9000, 9000, *(20 + number % 40 for number in range(1500))]
+    docs = [doc(number, "w " * size, name) for name in "abc" for number, size in enumerate(sizes)]
+    plan = rows_of(mixing_plan(documents(spark, docs), Mixture(repeating_weights([1, 2, 3]))))
+    check_plan(plan, docs)
+    for name, multiple in zip("abc", (0.5, 1, 1.5)):
+        taken = sum(row["copies"] * row["size"] for row in plan if row["source"] == name)
+        assert abs(taken - multiple * sum(sizes)) <= 30
+
+
 def test_the_mix_repeats_whole_rows(spark):
     docs = [doc(1, "a b"), doc(1, "a b"), doc(2, "c d e f", "b"), doc(3, "g h i j", None), doc(4, None)]
     mixed = mix(with_clashing_columns(documents(spark, docs)), Mixture(fixed_weights({"a": 2, None: 1})))
