@@ -18,8 +18,8 @@ from barriolens.functions.text import equals_ignoring_case, first_filled
 from barriolens.operators.grouping import grouped_by_each
 from barriolens.operators.joins import join_null_safe
 from barriolens.operators.ordering import among_greatest, number_rows, page_number, page_of, top_rows
-from barriolens.operators.quantiles import exact_quantiles
-from barriolens.runtime import checkpoint, on_bounded_tasks, run_together
+from barriolens.operators.quantiles import approx_quantiles, exact_quantiles
+from barriolens.runtime import checkpoint, run_together
 from barriolens.schemas import AREA_KEY, LISTING_FIELDS, MONEY, TIME
 
 PAGE_SIZE = 50
@@ -182,16 +182,10 @@ def listing_facets(listings: DataFrame, facets: Sequence[str] = FACETS) -> DataF
 def approx_quartiles(listings: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Price quartiles of the market, each state and each source, within 1/``accuracy`` in rank."""
     groups = F.expr("map('all', NULL, 'state', state, 'source_name', source_name)")
-    quartiles = F.percentile_approx("price", [0.25, 0.5, 0.75], accuracy)
-    return (
-        on_bounded_tasks(listings.where(F.col("price").isNotNull()))
-        .select(F.col("price").cast("double"), F.explode(groups).alias("dimension", "group_value"))
-        .groupBy("dimension", "group_value")
-        .agg(
-            F.count("*").alias("listings"),
-            *(quartiles[place].alias(name) for place, name in enumerate(("q1_price", "median_price", "q3_price"))),
-        )
-    )
+    keys = ["dimension", "group_value"]
+    prices = listings.where("price IS NOT NULL").select(F.col("price").cast("double"), F.explode(groups).alias(*keys))
+    quartiles = approx_quantiles(prices, keys, "price", accuracy, q1_price=0.25, median_price=0.5, q3_price=0.75)
+    return quartiles.withColumnRenamed("count", "listings")
 
 
 def _cells(listings: DataFrame, *choices: Column) -> DataFrame:

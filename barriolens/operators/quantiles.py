@@ -1,4 +1,4 @@
-"""Exact quantiles that never gather a group's rows on one task.
+"""Quantiles that never gather a group's rows on one task.
 
 The quantile ``q`` of ``n`` values is the value at place ``q * (n - 1)`` of the sorted values, counted
 from 0 and interpolated linearly. Null values are ignored, and a group without values gives no row.
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from barriolens.functions.columns import any_of, column
 from barriolens.operators.joins import checkpoint_and_weigh, join_null_safe
+from barriolens.runtime import merging_group
 
 # A bucket is 0.4 percent of its value wide. Every amount of money falls into one of 19,000.
 BUCKETS_PER_LOG_UNIT = 256
@@ -56,6 +57,28 @@ def histogram_quantiles(
     return _interpolate(_histogram(_values(rows, keys, value), keys, "_value"), keys, wanted)
 
 
+def approx_quantiles(
+    rows: DataFrame, keys: Sequence[str], value: Column | str, accuracy: int, **wanted: float
+) -> DataFrame:
+    """In one pass, each group's exact ``count`` and values within 1/``accuracy`` in rank of the ``wanted`` quantiles.
+
+    The tasks' sketches are merged in two levels, so no task gets one from all others. Each merging group passes on
+    ``accuracy`` evenly spaced values, weighted by its rows. The sketch and that spacing take half of the error each.
+    """
+    ranks = ", ".join(f"{(step + 0.5) / accuracy}D" for step in range(accuracy))
+    summaries = (
+        _values(rows, keys, value)
+        .groupBy(*keys, merging_group())
+        .agg(
+            F.count("*").alias("_copies"),
+            F.percentile_approx("_value", F.expr(f"array({ranks})"), 2 * accuracy).alias("_steps"),
+        )
+    )
+    counts = _histogram(summaries.withColumn("_value", F.explode("_steps")), keys, "_value")
+    estimates = [F.max(F.when(_covers(F.floor(_place(q))), F.col("_value"))).alias(name) for name, q in wanted.items()]
+    return counts.groupBy(*keys).agg(F.expr(f"max(_total) div {accuracy:d} AS count"), *estimates)
+
+
 def _values(rows: DataFrame, keys: Sequence[str], value: Column | str, copies: str | None = None) -> DataFrame:
     counted = (F.col(copies) if copies else F.lit(1)).alias("_copies")
     return rows.select(*keys, column(value).alias("_value"), counted).where("_value IS NOT NULL")

@@ -106,16 +106,6 @@ def dealt_evenly(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.hint("rebalance", *keys)
 
 
-def on_bounded_tasks(rows: DataFrame) -> DataFrame:
-    """The same rows on no more tasks than a shuffle has, without shuffling them.
-
-    Use it before a sketch that cannot be merged in two levels. Every task hands one partial result to a single
-    merging task, and the scan of a very large table has hundreds of thousands of tasks.
-    """
-    spark = rows.sparkSession
-    return rows.coalesce(max(shuffle_tasks(spark), spark.sparkContext.defaultParallelism))
-
-
 def merging_group() -> Column:
     """A key that deals the tasks out to a fixed number of groups, for merging their partial results in two levels."""
     return (F.spark_partition_id() % MERGING_GROUPS).alias("_merging_group")

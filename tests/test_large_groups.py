@@ -14,7 +14,7 @@ from barriolens.operators import ordering
 from barriolens.operators.alerts import throttle
 from barriolens.operators.graphs import connected_components, follow_links
 from barriolens.operators.joins import attach
-from barriolens.operators.quantiles import exact_quantiles, histogram_quantiles
+from barriolens.operators.quantiles import approx_quantiles, exact_quantiles, histogram_quantiles
 from tests.support import assert_same_rows, rows_of, values_of
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
@@ -136,3 +136,15 @@ def test_throttling_equals_going_through_the_events_in_order(spark):
             silent_until[key] = time + day
     rows = spark.createDataFrame(events, "key string, moment timestamp_ntz, id long")
     assert values_of(throttle(rows, ["key"], "moment", "id", day), "id") == sorted(expected)
+
+
+def test_estimated_quantiles_merge_more_tasks_than_there_are_merging_groups(spark):
+    numbers = spark.range(0, 90_000, 1, 300).where("id < 9000 OR id % 10 = 0")
+    rows = numbers.selectExpr("IF(id = 7, NULL, 'hot') AS key", "id AS value")
+    estimates = approx_quantiles(rows, ["key"], "value", 200, low=0.25, high=0.75)
+    assert "Coalesce" not in estimates._jdf.queryExecution().executedPlan().toString()
+    found = {row["key"]: row for row in estimates.collect()}
+    values = sorted(row["value"] for row in rows.where("key = 'hot'").collect())
+    assert tuple(found[None]) == (None, 1, 7, 7) and found["hot"]["count"] == len(values)
+    for name, fraction in (("low", 0.25), ("high", 0.75)):
+        assert abs(values.index(found["hot"][name]) / len(values) - fraction) <= 1 / 200
