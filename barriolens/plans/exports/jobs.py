@@ -77,8 +77,9 @@ def discussions_csv_export(
     rows = sections.analytics_section(section, tables.table("community_content"), chosen, run_at).rows
     name = f"{export_name(section, chosen.labels())}.csv"
     tables.publish(Output(name, rows, SPREADSHEET_CSV))
-    tables.publish(_log_entries(tables, section, "CSV", {name: [rows]}, chosen.labels(), run_at))
-    return tables.read(name)
+    written = tables.read(name)
+    tables.publish(_log_entries(tables, section, "CSV", {name: [written]}, chosen.labels(), run_at))
+    return written
 
 
 def analytics_json_export(
