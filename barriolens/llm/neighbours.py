@@ -90,10 +90,11 @@ def top_neighbours(
 
 
 def _dealt(rows: DataFrame, name: str, part_rows: int, least_parts: int) -> tuple[DataFrame, int]:
-    """Deal the rows into parts by a hash, so that a retried task deals them alike."""
-    rows, measured = checkpoint_and_measure(rows, scratch_table, rows=F.count("*"))
+    """Deal the rows evenly into parts, repeated ones too. The draws are saved, so a retried task deals alike."""
+    drawn = rows.withColumn(name, F.xxhash64(F.monotonically_increasing_id()))
+    drawn, measured = checkpoint_and_measure(drawn, scratch_table, rows=F.count("*"))
     parts = max(least_parts, math.ceil(measured["rows"] / part_rows))
-    return rows.withColumn(name, F.pmod(F.xxhash64("id", "vector"), F.lit(parts))), parts
+    return drawn.withColumn(name, F.pmod(name, F.lit(parts))), parts
 
 
 def _copied(rows: DataFrame, name: str, parts: int) -> DataFrame:

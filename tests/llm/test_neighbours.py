@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barriolens.catalog import equivalent_sql
+from barriolens.llm import neighbours
 from barriolens.llm.neighbours import LARGEST_LONG, quantized, top_neighbours
 from barriolens.llm.queries import nearest_embeddings
 from tests.llm.corpus import with_clashing_columns
@@ -63,3 +64,17 @@ def test_integer_scores_stay_exact_beyond_what_a_double_holds(spark):
 def test_an_empty_side(spark):
     some, none = vectors(spark, [(1, [1])]), vectors(spark, [])
     assert all(top_neighbours(*sides, 2).isEmpty() for sides in ((some, none), (none, some), (some, some)))
+
+
+def test_a_row_that_is_repeated_very_often_is_spread_over_the_shards(spark, monkeypatch):
+    search_tile = neighbours._search_tile
+
+    def search_small_tile(block, shard, *arguments):
+        assert len(shard) < 200
+        return search_tile(block, shard, *arguments)
+
+    monkeypatch.setattr(neighbours, "_search_tile", search_small_tile)
+    ids = spark.range(1500).selectExpr("IF(id % 3 = 0, 1499, id) AS vec_id")
+    vectors = ids.selectExpr("vec_id", "array(vec_id, 1L) AS embedding")
+    found = top_neighbours(vectors.where("vec_id = 2"), vectors, 3, tile_rows=100)
+    assert sorted(map(tuple, found.collect())) == [(2, rank, 1499, 2999) for rank in (1, 2, 3)]
