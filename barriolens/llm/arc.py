@@ -57,7 +57,30 @@ def opened(content: bytes) -> BinaryIO:
     return gzip.GzipFile(fileobj=stream) if content.startswith(GZIP_MAGIC) else stream
 
 
-def read_block(stream: BinaryIO, length: int) -> bytes:
+class _Cursor:
+    """A stream that takes bytes back. Seeking back in a gzip stream would decompress it again from its start."""
+
+    def __init__(self, stream: BinaryIO):
+        self._stream, self._returned, self.offset = stream, io.BytesIO(), 0
+
+    def read(self, size: int) -> bytes:
+        data = self._returned.read(size) or self._stream.read(size)
+        self.offset += len(data)
+        return data
+
+    def readline(self) -> bytes:
+        line = self._returned.readline()
+        if not line.endswith(b"\n"):
+            line += self._stream.readline()
+        self.offset += len(line)
+        return line
+
+    def unread(self, data: bytes) -> None:
+        self._returned = io.BytesIO(data + self._returned.read())
+        self.offset -= len(data)
+
+
+def read_block(stream: BinaryIO | _Cursor, length: int) -> bytes:
     """The next ``length`` bytes, or all that are left."""
     parts = []
     while length and (part := stream.read(min(length, _READ_BYTES))):
@@ -68,7 +91,7 @@ def read_block(stream: BinaryIO, length: int) -> bytes:
 
 def arc_records(content: bytes) -> Iterator[ArcRecord | Damage]:
     """The records of a file. After damage, reading goes on at the next line that is a header."""
-    stream, version, is_lost, offset = opened(content), None, False, 0
+    stream, version, is_lost, offset = _Cursor(opened(content)), None, False, 0
     try:
         while line := stream.readline():
             if not line.isspace():
@@ -79,22 +102,23 @@ def arc_records(content: bytes) -> Iterator[ArcRecord | Damage]:
                     version = None if is_lost else _version(record.block)
                 if not (was_lost and is_lost):
                     yield record
-            offset = stream.tell()
+            offset = stream.offset
     except GZIP_ERRORS:
         yield Damage(offset, "broken compression")
 
 
-def _record(stream: BinaryIO, offset: int, header: dict | None) -> ArcRecord | Damage:
+def _record(stream: _Cursor, offset: int, header: dict | None) -> ArcRecord | Damage:
     """Read the block that a header declares. If its length is wrong, leave the stream right after the header."""
     if header is None:
         return Damage(offset, "unreadable header line")
-    start, length = stream.tell(), int(header["length"])
+    length = int(header["length"])
     block = read_block(stream, length)
     # Some writers count the line break after a file's description into its length.
     has_own_ending = header["url"].startswith(FILE_SCHEME) and block.endswith(b"\n")
-    if len(block) == length and (has_own_ending or stream.read(1) in (b"\n", b"\r", b"")):
+    ending = b"" if has_own_ending else stream.read(1)
+    if len(block) == length and ending in (b"\n", b"\r", b""):
         return ArcRecord(offset, header["url"], header["ip_address"], header["date"], header["content_type"], block)
-    stream.seek(start)
+    stream.unread(block + ending)
     return Damage(offset, "block cut off" if len(block) < length else "block does not end at its declared length")
 
 
