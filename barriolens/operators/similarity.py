@@ -1,37 +1,44 @@
-"""The most similar questions to each question, by MinHash, with work in proportion to their number.
+"""The most similar questions to each question, found exactly and without comparing all pairs.
 
-Similarity is shared words over words in either. A *band* puts two questions into one bucket if they agree in
-several MinHash values, each of which they do with a probability equal to their similarity. A question is compared,
-exactly, with only the few shortest of each of its buckets, which are the most similar to the others on average.
-So no question has more than a fixed number of candidates, however long it is and however many near-copies it has.
-Wide bands split up the buckets that are crowded under narrow ones, and so find the closest matches.
+Similarity is shared words over words in either. Two similar questions become equal once each leaves out
+a few words, so every question is filed under each subset that it can be reduced to. Of the questions that
+share just that subset with another, the shortest are the most similar to it. One that shares more is met
+under a larger subset, so keeping the first few of each loses nothing, however many near-copies there are.
+
+A long question has too many subsets to file them all. Where that could hide a better match, a join on
+combinations of rare words finds the rest.
 """
 
 from __future__ import annotations
 
+from itertools import count
+from math import comb
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barriolens.functions.text import label_of, words
 from barriolens.operators.joins import attach, join_salted
 from barriolens.operators.ordering import best_per_key, number_rows
-from barriolens.runtime import checkpoint, shuffle_tasks
+from barriolens.runtime import checkpoint, checkpoint_and_measure, shuffle_tasks
 
-# How many MinHash values each band joins. A pair with a similarity of 0.6 shares a bucket 98 times in 100.
-BAND_WIDTHS = (3,) * 10 + (4,) * 10 + (6,) * 8 + (10,) * 4
+# These divide the work between the two searches, and have no effect on the result.
+MAX_SUBSETS = 1024
+MAX_WORDS_LEFT_OUT = 4
+MAX_KEY_WORDS = 4
 
 
 def similar_questions(posts: DataFrame, limit: int = 5, min_percent: int = 60) -> DataFrame:
-    """For each distinct title, up to ``limit`` of its best matches with a similarity of at least ``min_percent``.
+    """For each distinct title, its ``limit`` best matches with a similarity of at least ``min_percent``.
 
-    Every match is a true one with its exact similarity. A few may be missed, and more the lower the threshold is.
+    Equally similar matches rank in text order.
     """
     if limit < 1 or not 0 < min_percent <= 100:
         raise ValueError("The limit must be at least 1, and the similarity from 1 to 100 percent.")
     questions = distinct_questions(posts)
     others = questions.selectExpr("id AS other", "question AS similar_question", "words AS other_words")
     matches = (
-        join_salted(checkpoint(candidate_pairs(questions, limit)), others, ["other"], "inner", salt="id")
+        join_salted(checkpoint(candidate_pairs(questions, limit, min_percent)), others, ["other"], "inner", salt="id")
         .join(questions, "id")
         .select("id", "other", "question", "similar_question", _similarity().alias("similarity"))
         .where(F.col("similarity") >= min_percent / 100)
@@ -47,25 +54,151 @@ def distinct_questions(posts: DataFrame) -> DataFrame:
     return number_rows(worded, ["question"], name="id").where("size(words) > 0")
 
 
-def candidate_pairs(questions: DataFrame, limit: int) -> DataFrame:
-    """Distinct ``(id, other)`` pairs, no more than ``limit`` + 1 for each question and band."""
-    signature = "transform(sequence(1, width), row -> array_min(transform(hashes, hash -> xxhash64(hash, band, row))))"
-    # Each row is about to become dozens, which adaptive execution cannot foresee.
-    members = checkpoint(
-        questions.repartition(shuffle_tasks(questions.sparkSession), "id")
-        .selectExpr("id", "transform(words, word -> xxhash64(word)) AS hashes")
-        .select("*", F.posexplode(F.lit(list(BAND_WIDTHS))).alias("band", "width"))
-        .selectExpr("id", "size(hashes) AS size", f"xxhash64({signature}) AS bucket")
+def candidate_pairs(questions: DataFrame, limit: int, min_percent: int = 60) -> DataFrame:
+    """Distinct ``(id, other)`` pairs, among which are the ``limit`` best matches of every question."""
+    questions, measured = checkpoint_and_measure(_shareable(questions, min_percent), long=F.count_if(_is_long()))
+    best = _best_by_subset(questions, limit, min_percent)
+    if not measured["long"]:
+        return best.select("id", "other")
+    best = checkpoint(best)
+    missed = _pairs_by_rare_words(_unsettled(questions, best, limit), questions, limit, min_percent)
+    return best.select("id", "other").union(missed).distinct()
+
+
+def _shareable(questions: DataFrame, min_percent: int) -> DataFrame:
+    """The questions that may have a match, each with its ``size`` in words.
+
+    ``hashes`` are those of the words that another question uses too, rarest first; the rest cannot be
+    shared. ``spare`` is how many of those a match may lack.
+    """
+    uses = questions.selectExpr("id", "size(words) AS size", "explode(words) AS word")
+    return (
+        attach(uses, uses.groupBy("word").count().where("count > 1"), ["word"], salt="id")
+        .groupBy("id", "size")
+        .agg(F.expr("sort_array(collect_list(struct(count, xxhash64(word) AS hash))).hash AS hashes"))
+        .selectExpr("*", f"int(size * {100 - min_percent:d}L div 100) - size + size(hashes) AS spare")
+        .where("spare >= 0")
+    )
+
+
+def _spread(questions: DataFrame) -> DataFrame:
+    """Each row is about to become dozens or hundreds, which adaptive execution cannot foresee."""
+    return questions.repartition(shuffle_tasks(questions.sparkSession), "id")
+
+
+def _affordable(size: Column) -> Column:
+    """How many words a question of this size can leave out without exceeding ``MAX_SUBSETS``."""
+
+    def too_long(left_out: int) -> int:
+        return next(n for n in count() if sum(comb(n, k) for k in range(left_out + 1)) > MAX_SUBSETS)
+
+    return sum((size < too_long(left_out)).cast("int") for left_out in range(1, MAX_WORDS_LEFT_OUT + 1))
+
+
+def _is_long() -> Column:
+    """True if a match could lack more of the question's words than its subsets leave out."""
+    return F.col("spare") > _affordable(F.size("hashes"))
+
+
+def _subsets(questions: DataFrame) -> DataFrame:
+    """One row per question and subset of its words. A subset is the XOR of its words' hashes."""
+    rows = questions.withColumn("steps", F.least("spare", _affordable(F.size("hashes")))).selectExpr(
+        "*",
+        "aggregate(hashes, 0L, (subset, hash) -> subset ^ hash) AS subset",
+        "size(hashes) AS shared",
+        "size(hashes) AS stop",
+        "-1 AS omitted",
     )
+    # Each step omits a word after the last omitted one, or takes the place past the end to stop.
+    for step in range(MAX_WORDS_LEFT_OUT):
+        choices = F.expr(f"sequence(IF(steps > {step}, least(omitted + 1, stop), stop), stop)")
+        rows = rows.withColumn("omitted", F.explode(choices)).withColumns(
+            {
+                "subset": F.expr("subset ^ coalesce(get(hashes, omitted), 0)"),
+                "shared": F.expr("shared - int(omitted < stop)"),
+            }
+        )
+    return rows.select("subset", "id", "size", "shared")
+
+
+def _best_by_subset(questions: DataFrame, limit: int, min_percent: int) -> DataFrame:
+    """Each question's best partners within reach. A pair's greatest figure is the one from all its shared words."""
+    subsets = _subsets(_spread(questions))
     # One more than the limit is kept, because a question may find itself among them.
     shortest = (
-        best_per_key(members, ["bucket"], ["size", F.xxhash64("id", "bucket")], limit + 1)
-        .groupBy("bucket")
-        .agg(F.collect_list("id").alias("others"))
+        best_per_key(subsets.drop("shared"), ["subset"], ["size", "id"], limit + 1)
+        .groupBy("subset")
+        .agg(F.expr("collect_list(struct(id AS other, size AS other_size)) AS others"))
         .where("size(others) > 1")
     )
-    pairs = attach(members, shortest, ["bucket"], salt="id").selectExpr("id", "explode(others) AS other")
-    return pairs.where("id <> other").distinct()
+    matches = (
+        attach(subsets, shortest, ["subset"], salt="id")
+        .select("id", "size", "shared", F.inline_outer("others"))
+        .selectExpr("id", "other", "shared / (size + other_size - shared) AS similarity")
+        .where((F.col("id") != F.col("other")) & (F.col("similarity") >= min_percent / 100))
+        .groupBy("id", "other")
+        .agg(F.max("similarity").alias("similarity"))
+    )
+    return best_per_key(matches, ["id"], [F.desc("similarity"), "other"], limit)
+
+
+def _unsettled(questions: DataFrame, best: DataFrame, limit: int) -> DataFrame:
+    """The questions whose last match could be equalled by a partner that is out of the subsets' reach."""
+    shareable = F.size("hashes")
+    out_of_reach = shareable / (F.col("size") + _affordable(shareable + MAX_WORDS_LEFT_OUT + 1) + 1)
+    last = best.where(F.col("row_no") == limit).select("id", "similarity")
+    return questions.join(last, "id", "left").where(F.coalesce("similarity", F.lit(0)) <= out_of_reach)
+
+
+def _key_words(size: Column, min_percent: int) -> Column:
+    """On how many words a pair is joined whose longer side has this size: never more than a match must share."""
+
+    def too_long(width: int) -> int:
+        return next(spare for spare in count() if comb(spare + width, width) > MAX_SUBSETS)
+
+    spare = F.floor(size.cast("long") * (100 - min_percent) / 100)
+    affordable = 1 + sum((spare < too_long(width)).cast("int") for width in range(2, MAX_KEY_WORDS + 1))
+    return F.least(affordable, size - spare).cast("int")
+
+
+def _rare_word_keys(questions: DataFrame, min_percent: int) -> DataFrame:
+    """One row per question and ``key``, a choice of words that could be the rarest it shares with a match.
+
+    ``rest`` stands for its commoner words, and ``reach`` is how many it can share in all if that is so.
+    Each word sets one of the ``bits``, so two questions differ in at least as many words as bits.
+    """
+    longer_sizes = F.expr(f"sequence(size, size * 100L div {min_percent:d})")
+    widths = F.array_distinct(F.transform(longer_sizes, lambda size: _key_words(size, min_percent)))
+    bits = F.expr("aggregate(hashes, 0L, (bits, hash) -> bits | shiftleft(1L, int(hash & 63))) AS bits")
+    rows = (
+        questions.select("*", bits, _is_long().alias("long"))
+        .withColumn("width", F.explode(widths))
+        .where("width <= size(hashes)")
+        .selectExpr("*", "least(spare, size(hashes) - width) AS skips", "0L AS key", "-1 AS place")
+    )
+    for step in range(MAX_KEY_WORDS):
+        choices = F.expr(f"IF(width > {step}, sequence(place + 1, skips + {step}), array(place))")
+        key = F.expr(f"IF(width > {step}, key ^ hashes[place], key)")
+        rows = rows.withColumn("place", F.explode(choices)).withColumn("key", key)
+    rest = "xxhash64(slice(hashes, place + 1, size(hashes))) AS rest"
+    return rows.selectExpr("key", "long", "id", "size", "bits", "width + size(hashes) - place - 1 AS reach", rest)
+
+
+def _pairs_by_rare_words(probes: DataFrame, questions: DataFrame, limit: int, min_percent: int) -> DataFrame:
+    """The pairs that could be best matches of ``probes``, and in which either side is long."""
+    asking = _rare_word_keys(_spread(checkpoint(probes)), min_percent).drop("rest")
+    asking = asking.withColumn("long", F.expr("explode(IF(long, array(true, false), array(true)))"))
+    # Of the questions that offer exactly the same words under a key, again only the first few can be anyone's best.
+    keys = _rare_word_keys(_spread(questions), min_percent)
+    offered = best_per_key(keys, ["key", "long", "rest"], ["size", "id"], limit + 1).selectExpr(
+        "key", "long", "id AS other", "size AS other_size", "bits AS other_bits", "reach AS other_reach"
+    )
+    most_shared = "least(reach, other_reach, (size + other_size - bit_count(bits ^ other_bits)) div 2)"
+    return (
+        join_salted(asking, offered, ["key", "long"], "inner", salt="id")
+        .where(f"id <> other AND {most_shared} * {100 + min_percent:d} >= (size + other_size) * {min_percent:d}L")
+        .select("id", "other")
+    )
 
 
 def _similarity() -> Column:

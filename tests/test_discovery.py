@@ -25,7 +25,7 @@ def words_of(post) -> set[str]:
 
 
 def check_similar_questions(spark, data_dir):
-    """Every suggestion is a true match in its right place, and together they come close to the best possible."""
+    """Every suggestion is a true match in its right place, and they are those that comparing all pairs gives."""
     found = sorted(map(tuple, jobs.similar_questions(spark, data_dir).collect()), key=lambda row: (row[0], row[2]))
     places = Counter()
     for question, other, row_no, figure in found:
@@ -35,13 +35,33 @@ def check_similar_questions(spark, data_dir):
         assert figure == len(ours & theirs) / len(ours | theirs) >= 0.6
     assert found == sorted(set(found), key=lambda row: (row[0], -row[3], row[1]))
     best = run_sql((resources.files(discovery) / "most_similar_questions.sql").read_text(), data_dir)
-    assert sum(row[3] for row in found) >= 0.95 * sum(row["similarity"] for row in best)
+    assert set(found) == {(row["question"], row["similar_question"], row["row_no"], row["similarity"]) for row in best}
 
 
-def test_similar_questions_come_close_to_comparing_all_pairs(spark, any_dir):
+def test_similar_questions_equal_comparing_all_pairs(spark, any_dir):
     check_similar_questions(spark, any_dir)
 
 
+@pytest.mark.parametrize(("limit", "min_percent"), [(5, 60), (2, 25), (3, 85)])
+def test_crowded_templates_keep_their_best_matches(spark, limit, min_percent):
+    draw, titles = random.Random(4), {}
+    for fixed, varied, choices in ((0, 3, 12), (5, 3, 14), (9, 6, 20), (15, 6, 40), (0, 18, 26), (40, 12, 30)):
+        for _ in range(100):
+            own = draw.sample(range(choices), varied - draw.randrange(3))
+            title = [*(f"f{number}" for number in range(fixed)), *(f"v{number}" for number in own)]
+            titles[" ".join(title)] = set(title)
+
+    def best(title):
+        ours = titles[title]
+        ranked = sorted((-len(ours & theirs) / len(ours | theirs), other) for other, theirs in titles.items())
+        matches = [(other, -figure) for figure, other in ranked if other != title and -figure >= min_percent / 100]
+        return [(title, other, row_no, figure) for row_no, (other, figure) in enumerate(matches[:limit], 1)]
+
+    posts = frame(spark, "community_content", [{"title": title} for title in titles])
+    found = similarity.similar_questions(posts, limit, min_percent).collect()
+    assert sorted(map(tuple, found)) == sorted(match for title in titles for match in best(title))
+
+
 def test_candidates_grow_with_the_titles_and_not_with_their_square(spark):
     def candidates(count: int) -> int:
         draw, vocabulary = random.Random(count), [f"w{number}" for number in range(400)]
