@@ -2,7 +2,8 @@
 
 The items go into a BM25 index, and every passage of every document is put to it as a query. Each item that a
 passage retrieves is then verified: how much of its question, and of its answer, stands in the document word for
-word? Documents are searched where they lie. A benchmark too large for one index is split, one scan for each part.
+word? A long quotation is a leak whatever it scores, so those are also looked up directly, by a hash of their words.
+Documents are searched where they lie. A benchmark too large for one index is split, one scan for each part.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barriolens.llm import arrays
-from barriolens.llm.bm25 import Bm25Index
+from barriolens.llm.bm25 import Bm25Index, Hits
 from barriolens.llm.frames import over_texts, unused_name
 from barriolens.runtime import checkpoint_and_measure, scratch_table
 
@@ -35,6 +36,7 @@ QUESTION_PATTERNS = (
 
 _NON_ASCII_SEPARATORS = r"[^\x00-\x7F\pL\pN\pM]"
 _MEASURES = ("score", "question_overlap", "answer_overlap")
+_HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
@@ -46,7 +48,8 @@ class LeakSearch:
     a part is ``min_score`` of the most that the part can give. A word of the item overlaps if it lies in a run
     of ``run_words`` words that the document has too. The item has leaked if ``min_overlap`` of its question or of
     its answer overlaps, and no fewer than ``min_words`` of its words in all (every word of a shorter item);
-    or if the document quotes ``quoted_words`` of its words in a row, however small a share that is.
+    or if the document quotes ``quoted_words`` of its words in a row, however small a share that is, and
+    whether or not a passage retrieves it.
 
     One index holds about ``index_bytes`` of benchmark text, which bounds what is sent to the executors.
     """
@@ -185,23 +188,58 @@ class _LeakFinder:
 
         parts = -(-lengths // search.stride)
         self._item_of_part = owner = arrays.run_numbers(parts)
-        part_lengths = (lengths[owner] + arrays.ranges(0, parts)) // parts[owner]
-        self._index = Bm25Index.build(self._terms, part_lengths, terms["idf"].to_numpy(), mean_length)
+        self._part_offsets = arrays.offsets_of(parts)
+        self._part_lengths = (lengths[owner] + arrays.ranges(0, parts)) // parts[owner]
+        self._idf, self._mean_length = terms["idf"].to_numpy(), mean_length
+        self._index = Bm25Index.build(self._terms, self._part_lengths, self._idf, mean_length)
+
+        item_of_quote, quotes = _run_hashes(self._terms, self._offsets, search.quoted_words)
+        order = np.argsort(quotes)
+        self._quotes, self._item_of_quote = quotes[order], item_of_quote[order].astype(np.int32)
 
     def leaks_in(self, texts: pa.Array) -> pa.Array:
         words = _folded_words(texts)
         terms = arrays.positions_in(words.values, self._vocabulary)
-        verified = [
-            (text, *leak)
-            for text, scores in sorted(self._retrieve(terms, words.counts).items())
-            for leak in self._verify(terms[words.offsets[text] : words.offsets[text + 1]].tolist(), scores)
-        ]
+        retrieved, quoted = self._retrieve(terms, words.counts), self._quoted(terms, words.offsets)
+        verified = []
+        for text in sorted(retrieved.keys() | quoted.keys()):
+            own_terms = terms[words.offsets[text] : words.offsets[text + 1]]
+            scores, quoted_items = retrieved.get(text, {}), quoted.get(text, set())
+            scores |= {item: self._best_score(own_terms, item) for item in sorted(quoted_items - scores.keys())}
+            verified += [(text, *leak) for leak in self._verify(own_terms.tolist(), scores, quoted_items)]
         text_nos, item_nos, *measures = np.reshape(verified, (-1, 2 + len(_MEASURES))).T
         leaks = arrays.struct_array(item_id=self._item_ids.take(item_nos.astype(int)), **dict(zip(_MEASURES, measures)))
         return arrays.list_array(leaks, np.searchsorted(text_nos, np.arange(len(texts) + 1)))
 
     def _retrieve(self, terms: np.ndarray, counts: np.ndarray) -> dict[int, dict[int, float]]:
         """For each text that retrieves anything, the best score of its passages for each such item."""
+        found = {}
+        for texts, parts, scores in self._hits(self._index, terms, counts, self._search.min_score):
+            for text, item, score in zip(texts.tolist(), self._item_of_part[parts].tolist(), scores.tolist()):
+                best = found.setdefault(text, {})
+                best[item] = max(score, best.get(item, 0))
+        return found
+
+    def _quoted(self, terms: np.ndarray, offsets: np.ndarray) -> dict[int, set[int]]:
+        """For each text that has any, the items with a run of ``quoted_words`` that hashes like one of its own."""
+        texts, quotes = _run_hashes(terms, offsets, self._search.quoted_words)
+        starts, stops = (np.searchsorted(self._quotes, quotes, side) for side in ("left", "right"))
+        found = {}
+        for text, start, stop in np.column_stack([texts, starts, stops])[starts < stops].tolist():
+            found.setdefault(text, set()).update(self._item_of_quote[start:stop].tolist())
+        return found
+
+    def _best_score(self, text: np.ndarray, item: int) -> float:
+        """The best score of a text's passages for one item, however low it is."""
+        used, terms = np.unique(self._terms[self._offsets[item] : self._offsets[item + 1]], return_inverse=True)
+        part_lengths = self._part_lengths[self._part_offsets[item] : self._part_offsets[item + 1]]
+        index = Bm25Index.build(terms, part_lengths, self._idf[used], self._mean_length)
+        renumbered = np.where(np.isin(text, used), np.searchsorted(used, text), -1)
+        hits = self._hits(index, renumbered, np.array([len(text)]), 0)
+        return max((scores.max(initial=0) for _, _, scores in hits), default=0)
+
+    def _hits(self, index: Bm25Index, terms: np.ndarray, counts: np.ndarray, min_score: float) -> Iterator[Hits]:
+        """Yield arrays of text, part and score, for every passage that gives a part at least ``min_score``."""
         stride, vocabulary = self._search.stride, max(1, len(self._vocabulary))
         strides = -(-counts // stride)
         text_of_passage = arrays.run_numbers(strides)
@@ -213,16 +251,12 @@ class _LeakFinder:
         pairs = np.sort(np.concatenate([pairs, pairs[stride_no > 0] - vocabulary]))
         passage, query_terms = np.divmod(pairs[arrays.offsets_of_equal(pairs)[:-1]], vocabulary)
         offsets = np.searchsorted(passage, np.arange(len(text_of_passage) + 1))
+        for passages, parts, scores in index.search(query_terms, offsets, min_score):
+            yield text_of_passage[passages], parts, scores
 
-        found = {}
-        for passages, parts, scores in self._index.search(query_terms, offsets, self._search.min_score):
-            hits = zip(text_of_passage[passages].tolist(), self._item_of_part[parts].tolist(), scores.tolist())
-            for text, item, score in hits:
-                best = found.setdefault(text, {})
-                best[item] = max(score, best.get(item, 0))
-        return found
-
-    def _verify(self, text: list[int], scores: dict[int, float]) -> Iterator[tuple[int, float, float, float]]:
+    def _verify(
+        self, text: list[int], scores: dict[int, float], quoted: set[int]
+    ) -> Iterator[tuple[int, float, float, float]]:
         search, runs_by_width = self._search, {}
 
         def overlapping_words(part: np.ndarray, run_words: int = search.run_words) -> int:
@@ -237,11 +271,24 @@ class _LeakFinder:
             question, answer = whole[: self._question_words[item]], whole[self._question_words[item] :]
             in_question, in_answer = overlapping_words(question), overlapping_words(answer)
             shares = in_question / max(1, len(question)), in_answer / max(1, len(answer))
-            if in_question + in_answer < min(search.min_words, len(whole)):
-                continue
-            if max(shares) >= search.min_overlap or overlapping_words(whole, search.quoted_words):
+            overlaps = max(shares) >= search.min_overlap
+            has_enough_words = in_question + in_answer >= min(search.min_words, len(whole))
+            if (overlaps and has_enough_words) or (item in quoted and overlapping_words(whole, search.quoted_words)):
                 yield item, score, *shares
 
 
+def _run_hashes(terms: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """For every ``width`` known words in a row within one text, the number of that text and their hash."""
+    unknown_before = arrays.offsets_of(terms < 0)
+    starts = np.flatnonzero(unknown_before[width:] == unknown_before[:-width])
+    texts = np.searchsorted(offsets, starts, "right") - 1
+    is_inside = starts + width <= offsets[texts + 1]
+    texts, starts = texts[is_inside], starts[is_inside]
+    hashes = np.zeros(len(starts), np.uint64)
+    for step in range(width):
+        hashes = hashes * _HASH_FACTOR + terms[starts + step].astype(np.uint64)
+    return texts, hashes
+
+
 def _runs(terms: Sequence[int], width: int) -> Iterator[tuple[int, ...]]:
     return zip(*(terms[start:] for start in range(width)))

@@ -95,6 +95,21 @@ def test_a_quotation_gets_the_full_score_wherever_it_starts(spark, many_tasks):
     assert [(row["leaked_items"], row["item_id"], row["score"]) for row in flagged] == [(2, 1, 1)] * 70
 
 
+def test_a_quotation_of_common_words_is_a_leak_however_low_it_scores(spark):
+    # The common words straddle the two parts of item 0, whose weight lies in their rare words.
+    common, rare = [f"common{number}" for number in range(13)], [f"rare{number}" for number in range(11)]
+    whole = [*rare[:5], *common, *rare[5:]]
+    rows = [(0, " ".join(whole), None), *((number, " ".join(common[::-1]), None) for number in range(1, 20))]
+    quotes = {start: whole[start : start + 13] for start in range(12)}
+    docs = [doc(start, f"{prose(start, 30 + start)} {' '.join(quote)}") for start, quote in quotes.items()]
+    docs += [doc(20, " ".join(common[:12])), doc(21, common[12])]
+    leaks = with_leaks(documents(spark, docs, 1), items(spark, rows)).selectExpr("doc_id", "inline(leaks)")
+    found = values_of(leaks, "doc_id", "item_id", "question_overlap", "score")
+    assert [row[:3] for row in found] == [(start, 0, 13 / 24) for start in quotes]
+    light, heavy = np.log1p(0.5 / 20.5), np.log1p(19.5 / 1.5)
+    assert found[5][3] == pytest.approx(7 * light / (7 * light + 5 * heavy), abs=1e-5)
+
+
 def test_only_the_leaking_row_of_a_shared_id_is_dropped(spark):
     docs = documents(spark, [doc(1, QUESTION), doc(1, "clean"), doc(None, QUESTION), doc(None, None)])
     assert values_of(drop_contaminated(docs, items(spark)), "doc_id", "text") == [(None, None), (1, "clean")]
