@@ -215,10 +215,10 @@ def minimized_export(
 
 
 def geojson_export(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Export each neighbourhood's activity as a GeoJSON point, in one FeatureCollection for mapping tools."""
+    """Export each neighbourhood's activity as a GeoJSON point, in one FeatureCollection per municipality."""
     tables = Workspace(spark, data_dir, output_dir)
     areas = checkpoint(places.area_features(tables.table("listings"), tables.table("community_content")))
-    tables.publish(Output("neighborhood_activity", areas.select("feature"), GEOJSON))
+    tables.publish(Output("neighborhood_activity", areas.select("state", "municipality", "feature"), GEOJSON))
     return areas
 
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import SparkSession
 
 
@@ -59,22 +57,6 @@ class Folder:
         finally:
             stream.close()
 
-    def write_joined(self, name: str, opening: str, parts: Iterable[tuple[str, int]], closing: str) -> None:
-        """Create a file from two texts and, between them, other files: each a name and the byte to start at."""
-        stream = self._files.create(self._at(name), False)
-        try:
-            stream.write(opening.encode())
-            for part, start in parts:
-                source = self._files.open(self._at(part))
-                try:
-                    source.seek(start)
-                    source.transferTo(stream)
-                finally:
-                    source.close()
-            stream.write(closing.encode())
-        finally:
-            stream.close()
-
     def claim(self, name: str) -> str:
         """The path of a subfolder that does not exist yet, for the caller to create."""
         if self.exists(name):

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,6 +20,8 @@ ROWS_PER_STAGED_FILE = 200_000
 
 _TIME_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
+_COLLECTION_OPENING, _COLLECTION_CLOSING = '{"type":"FeatureCollection","features":[\n', "\n]}"
+
 # Rows end in a bare line feed: with CRLF the writer would also rewrite the line breaks inside values.
 _CSV_OPTIONS = {
     "header": True,
@@ -68,13 +70,33 @@ def _write_json(frame: DataFrame, path: str) -> None:
     frame.write.options(ignoreNullFields=False, **_TIME_OPTIONS).json(path)
 
 
+def _file_label(keys: Sequence[str]) -> Column:
+    """Part of a file name: the start of the keys in plain letters, and a digest that tells any two values apart."""
+    plain = F.translate(F.lower(F.concat_ws("-", *keys)), "áéíóúüñ", "aeiouun")
+    readable = F.substring(F.regexp_replace(plain, "[^a-z0-9]+", "-"), 1, 80)
+    return F.concat_ws("-", readable, F.substring(F.sha2(F.to_json(F.struct(*keys)), 256), 1, 32))
+
+
 def _write_geojson(features: DataFrame, path: str) -> None:
-    """The tasks write the features, each after a comma; their files are then streamed into one."""
+    """The tasks write whole collections, a feature to a line. Their files are then only renamed."""
     folder = Folder(features.sparkSession, path)
-    features.select(F.concat(F.lit(","), features[0])).write.text(folder.claim("_parts"), compression="none")
-    written = (f"_parts/{name}" for name in folder.names_in("_parts") if name.startswith("part-"))
-    parts = [(name, int(place == 0)) for place, name in enumerate(filter(folder.size_of, written))]
-    folder.write_joined("part-00000.geojson", '{"type":"FeatureCollection","features":[\n', parts, "]}\n")
+    *keys, feature = features.columns
+    labelled = features.select(_file_label(keys).alias("label"), F.col(feature).alias("feature"))
+    in_order = Window.partitionBy("label").orderBy("feature")
+    placed = labelled.withColumns(
+        {"place": F.row_number().over(in_order), "is_last": F.lead("feature").over(in_order).isNull()}
+    )
+    before = F.when(F.col("place") == 1, _COLLECTION_OPENING).otherwise("")
+    after = F.when(F.col("is_last"), _COLLECTION_CLOSING).otherwise(",")
+    lines = placed.sortWithinPartitions("label", "place").select("label", F.concat(before, "feature", after))
+    lines.write.partitionBy("label").option("maxRecordsPerFile", 0).text(folder.claim("_parts"), compression="none")
+
+    labels = [name.removeprefix("label=") for name in folder.names_in("_parts") if name.startswith("label=")]
+    for label in labels:
+        (file,) = (name for name in folder.names_in(f"_parts/label={label}") if name.startswith("part-"))
+        folder.rename(f"_parts/label={label}/{file}", f"part-{label}.geojson")
+    if not labels:
+        folder.write_text("part-empty.geojson", f"{_COLLECTION_OPENING}{_COLLECTION_CLOSING}\n")
     folder.remove_if_own("_parts")
 
 
@@ -89,7 +111,8 @@ SPREADSHEET_CSV = FileFormat("csv", _write_spreadsheet_csv)
 # One JSON record per line, null fields included.
 JSON = FileFormat("json", _write_json)
 
-# One *.geojson file with a FeatureCollection, from a frame of GeoJSON features as text.
+# From key columns and, last, GeoJSON features as text: one *.geojson file with a FeatureCollection for each key.
+# Without rows there is one empty collection.
 GEOJSON = FileFormat("text", _write_geojson)
 
 

@@ -3,9 +3,11 @@
 import json
 from datetime import datetime
 from decimal import ROUND_HALF_UP, Decimal
+from operator import itemgetter
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from barriolens.plans.exports import jobs
 from barriolens.schemas import TABLES
@@ -101,6 +103,12 @@ def test_the_minimized_export_has_no_phone_column(spark, awkward_dir, out):
     assert new_log_entries(spark, awkward_dir, out) == logged
 
 
+def features_in(file: Path) -> list[dict]:
+    collection = json.loads(file.read_text(encoding="utf-8"))
+    assert (file.suffix, collection["type"]) == (".geojson", "FeatureCollection")
+    return collection["features"]
+
+
 def test_geojson_points_lie_at_the_mean_of_each_neighbourhood(spark, any_dir, out):
     areas, posts = {}, stored_rows(any_dir, "community_content")
     for row in stored_rows(any_dir, "listings"):
@@ -118,17 +126,22 @@ def test_geojson_points_lie_at_the_mean_of_each_neighbourhood(spark, any_dir, ou
     expected = [feature(area, points) for area, points in areas.items()]
     rows = rows_of(jobs.geojson_export(spark, any_dir, output_dir=out))
     assert_same_rows([json.loads(row["feature"]) for row in rows], expected)
-    (file,) = published_files(spark, out, "neighborhood_activity")
-    collection = json.loads(file.read_text(encoding="utf-8"))
-    assert (file.suffix, collection["type"]) == (".geojson", "FeatureCollection")
-    assert_same_rows(collection["features"], expected)
-
-
-def test_features_from_many_tasks_form_one_collection(spark, out):
-    features = spark.range(0, 100, 1, 5).where("id >= 30").selectExpr("to_json(struct(id)) AS feature")
-    GEOJSON.write(features, out)
-    (file,) = Path(out).iterdir()
-    assert [feature["id"] for feature in json.loads(file.read_text())["features"]] == list(range(30, 100))
+    collections = [features_in(file) for file in published_files(spark, out, "neighborhood_activity")]
+    assert_same_rows([feature for features in collections for feature in features], expected)
+    town_of = itemgetter("state", "municipality")
+    towns = [sorted({town_of(feature["properties"]) for feature in features}) for features in collections]
+    assert sorted(towns) == ([[town] for town in sorted({area[:2] for area in areas})] or [[]])
+
+
+def test_features_from_many_tasks_form_one_collection_per_key(spark, out, configure, many_tasks):
+    configure({"spark.sql.files.maxRecordsPerFile": "3"})
+    # Made-up names that would clash, or be refused, as file names.
+    towns = ["León", "leon", "../a/b", "a=b%", "🌞", "x" * 400, None]
+    numbers = spark.range(0, 100, 1, 5).where("id >= 30")
+    town = F.lit(towns)[(F.col("id") % 7).cast("int")].alias("town")
+    GEOJSON.write(numbers.select(town, F.to_json(F.struct("id")).alias("feature")), out)
+    found = [sorted(feature["id"] for feature in features_in(file)) for file in Path(out).iterdir()]
+    assert sorted(found) == [list(range(first, 100, 7)) for first in range(30, 37)]
 
 
 def test_every_widget_of_a_view_is_a_logged_csv_file(spark, tmp_path, out):
