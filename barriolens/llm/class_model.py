@@ -4,7 +4,7 @@ A text's probability is the product, over its words and its end, of P(class | pr
 P(word | class). The model is learned from all training texts:
 
 1. The commonest words are exchanged between classes until they settle, on their exact pair counts.
-2. Every other word then makes one exchange move, in parallel, by the classes of all its neighbours.
+2. All other words seen twice are then exchanged in parallel, by their neighbours' current classes, until they settle.
 3. The texts are rewritten as class sequences, whose n-grams give the transitions.
 
 The lexicon grows with the corpus and stays a table. Its commonest words are looked up inside the tasks and the
@@ -22,15 +22,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barriolens.llm import arrays
-from barriolens.llm.exchange import END, RARE, RESERVED, class_pairs, exchange_classes, neighbour_gains
+from barriolens.llm.exchange import END, RARE, RESERVED, exchange_classes
 from barriolens.llm.frames import count_cells, map_pieces, over_texts
+from barriolens.llm.word_moves import LEXICON, exchange_other_words
 from barriolens.llm.word_tallies import COUNTING_BYTES, tally_words
 from barriolens.operators.joins import join_salted
 from barriolens.runtime import checkpoint_and_measure, scratch_table, shuffle_tasks
 
-# Words are tallied in several buckets per task, and in so many that their neighbour counts take little memory.
+# Words are tallied in several buckets per task, and in so many that a bucket's neighbours take little memory.
 BUCKETS_PER_TASK = 16
 WORDS_PER_BUCKET = 1 << 14
+TOKENS_PER_BUCKET = 1 << 22
 
 # Longer words are never sent to all tasks. They take the way of the less common ones.
 SHARED_WORD_BYTES = 64
@@ -39,15 +41,14 @@ MAX_CLASSES = 256
 MAX_TABLE_CELLS = 1 << 24
 
 _ALPHABET = arrays.NON_BLANKS.lower()
-_LEXICON = "word binary, count long, class_no long"
 
 
 @dataclass(frozen=True)
 class ClassModel:
     """A model of n-grams of ``order`` out of ``classes`` classes.
 
-    The ``core_words`` commonest words are exchanged for up to ``max_sweeps`` sweeps. The tasks hold up to
-    ``shared_words`` words of the lexicon, which affects speed only.
+    The ``core_words`` commonest words are exchanged for up to ``max_sweeps`` sweeps, and then the others are.
+    The tasks hold up to ``shared_words`` words of the lexicon, which affects speed only.
     """
 
     classes: int = 48
@@ -135,17 +136,13 @@ def transitions(ngram_counts: np.ndarray) -> np.ndarray:
 
 def learn_lexicon(texts: DataFrame, model: ClassModel = ClassModel()) -> DataFrame:
     """Every ``word`` of the column ``text``, in UTF-8, with its ``count`` and the ``class_no`` that it is given."""
-
-    def unmarked(text: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        words = arrays.split_words(text, _ALPHABET).values
-        return words, np.zeros((len(words), 0), np.uint8)
-
-    def counted(words: pa.Array, counts: np.ndarray, _: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch({"word": words, "count": counts})
-
     tasks = shuffle_tasks(texts.sparkSession)
-    vocabulary = tally_words(texts, unmarked, (0, 0), counted, "word binary, count long", BUCKETS_PER_TASK * tasks)
-    vocabulary, measured = checkpoint_and_measure(vocabulary, scratch_table, words=F.count("*"))
+    vocabulary, measured = checkpoint_and_measure(
+        tally_words(texts, _ALPHABET, BUCKETS_PER_TASK * tasks),
+        scratch_table,
+        words=F.count("*"),
+        tokens=F.coalesce(F.sum("count"), F.lit(0)),
+    )
     short = vocabulary.where(F.octet_length("word") <= SHARED_WORD_BYTES)
     core = short.orderBy(F.desc("count"), "word").limit(model.core_words).toArrow()
     core_words, symbols = core["word"].combine_chunks().cast(pa.binary()), len(core) + RESERVED
@@ -156,23 +153,17 @@ def learn_lexicon(texts: DataFrame, model: ClassModel = ClassModel()) -> DataFra
 
     word_pairs = count_cells(texts, pair_cells, (symbols, symbols))
     classes = exchange_classes(word_pairs, model.classes, model.max_sweeps)
-    gains = neighbour_gains(class_pairs(word_pairs, classes, model.classes))
 
-    def with_neighbours(text: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    def symbols_of(text: pa.Array) -> tuple[np.ndarray, pa.Array]:
         words = arrays.split_words(text, _ALPHABET)
         stream, is_other = _symbol_stream(words, core_words)
-        places, stream_classes = np.flatnonzero(stream == RARE), classes.astype(np.uint8)[stream]
-        return words.values.filter(is_other), np.column_stack([stream_classes[places - 1], stream_classes[places + 1]])
-
-    def moved(words: pa.Array, counts: np.ndarray, neighbours: np.ndarray) -> pa.RecordBatch:
-        best = np.full(len(words), RARE)
-        best[counts > 1] = (neighbours[counts > 1] @ gains).argmax(axis=1)
-        return pa.record_batch({"word": words, "count": counts, "class_no": best})
+        return stream, words.values.filter(is_other)
 
-    buckets = max(BUCKETS_PER_TASK * tasks, measured["words"] // WORDS_PER_BUCKET)
-    others = tally_words(texts, with_neighbours, (2, model.classes), moved, _LEXICON, buckets)
+    sizes = measured["words"] // WORDS_PER_BUCKET, measured["tokens"] // TOKENS_PER_BUCKET
+    buckets = max(BUCKETS_PER_TASK * tasks, *sizes)
+    others = exchange_other_words(texts, symbols_of, word_pairs, classes, model.classes, model.max_sweeps, buckets)
     settled = core.append_column("class_no", pa.array(classes[RESERVED:]))
-    return others.union(texts.sparkSession.createDataFrame(settled, _LEXICON))
+    return others.union(texts.sparkSession.createDataFrame(settled, LEXICON))
 
 
 def _with_ends(symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:

@@ -27,6 +27,11 @@ def class_pairs(word_pairs: np.ndarray, classes: np.ndarray, class_count: int) -
     return membership.T @ word_pairs @ membership
 
 
+def log_likelihood(pairs: np.ndarray) -> float:
+    """That of a text with these counts of class pairs, up to a constant."""
+    return _n_log_n(pairs).sum() - 2 * _n_log_n(pairs.sum(axis=1)).sum()
+
+
 def exchange_classes(word_pairs: np.ndarray, class_count: int, max_sweeps: int) -> np.ndarray:
     """The class of each word. The first ``RESERVED`` rows and columns stand for the reserved classes themselves."""
     word_pairs = word_pairs.astype(np.float64)

@@ -1,4 +1,4 @@
-"""Exact counts for every word of a corpus, and of the marks that its occurrences carry.
+"""Exact counts for every word of a corpus.
 
 A shuffle costs far more per row than per byte. So each piece of text is first counted by itself, and all its words
 that hash to one bucket travel as a single row. A task adds up one bucket at a time and holds only its totals.
@@ -6,7 +6,7 @@ that hash to one bucket travel as a single row. A task adds up one bucket at a t
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,59 +20,41 @@ from barriolens.llm.frames import map_pieces
 # Larger pieces repeat more of their words, so less is shuffled.
 COUNTING_BYTES = 2 << 20
 
+PACKED = "bucket long, words binary, counts array<int>"
 
-def tally_words(
-    texts: DataFrame,
-    marked_words: Callable[[pa.Array], tuple[pa.Array, np.ndarray]],
-    marks_shape: tuple[int, int],
-    summarize: Callable[[pa.Array, np.ndarray, np.ndarray], pa.RecordBatch],
-    schema: str,
-    buckets: int,
-) -> DataFrame:
-    """The rows that ``summarize`` makes of each bucket's words, their counts, and how often each had each mark.
 
-    ``marked_words`` turns values of the column ``text`` into word occurrences and a row of bytes for each.
-    ``marks_shape`` is the length of such a row and the number of values that a byte of it can take.
-    """
-    places, values = marks_shape
+def tally_words(texts: DataFrame, alphabet: bytes, buckets: int) -> DataFrame:
+    """Every ``word`` of the column ``text`` with its ``count``."""
+
+    def pack(batch: pa.RecordBatch) -> pa.RecordBatch:
+        return packed(arrays.split_words(batch["text"], alphabet).values, buckets)[0]
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, totals = pa.array([], pa.binary()), np.zeros((0, 1 + places * values), np.int64)
+        words, totals = pa.array([], pa.binary()), np.zeros(0, np.int64)
         for rows in (batch[piece] for batch in batches for piece in arrays.pieces(batch["words"], COUNTING_BYTES)):
             arrived = arrays.split_words(rows["words"], arrays.NON_BLANKS).values
             encoded = pa.concat_arrays([words, arrived]).dictionary_encode()
-            first_cells = encoded.indices.to_numpy()[len(words) :].astype(np.int64) * totals.shape[1]
-            words, totals = encoded.dictionary, np.pad(totals, [(0, len(encoded.dictionary) - len(words)), (0, 0)])
-            counts, (marks, _) = rows["counts"].flatten().to_numpy(), arrays.flat_bytes(rows["marks"])
-            np.add.at(totals.reshape(-1), first_cells, counts.astype(np.int64))
-            for place in range(places):
-                cells = np.repeat(first_cells + 1 + place * values, counts) + marks[place::places]
-                np.add.at(totals.reshape(-1), cells, 1)
-        yield summarize(words, totals[:, 0], totals[:, 1:])
+            word_nos = encoded.indices.to_numpy()[len(words) :]
+            words, totals = encoded.dictionary, np.pad(totals, (0, len(encoded.dictionary) - len(words)))
+            np.add.at(totals, word_nos, rows["counts"].flatten().to_numpy().astype(np.int64))
+        yield pa.record_batch({"word": words, "count": totals})
 
-    packed = map_pieces(
-        texts,
-        lambda batch: _packed(*marked_words(batch["text"]), buckets),
-        "bucket long, words binary, counts array<int>, marks binary",
-        COUNTING_BYTES,
-    )
-    return packed.groupBy("bucket").applyInArrow(add_up, schema)
+    counted = map_pieces(texts, pack, PACKED, COUNTING_BYTES)
+    return counted.groupBy("bucket").applyInArrow(add_up, "word binary, count long")
 
 
-def _packed(occurrences: pa.Array, marks: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """One row per bucket: its words with spaces between them, their counts, and their marks word after word."""
+def packed(occurrences: pa.Array, buckets: int) -> tuple[pa.RecordBatch, np.ndarray]:
+    """One row per bucket, with its words between spaces and their counts; and each occurrence's place among them."""
     encoded = occurrences.dictionary_encode()
     bucket_of_word = np.fromiter(map(xxh32_intdigest, encoded.dictionary.to_numpy(False)), np.int64) % buckets
     order = np.argsort(bucket_of_word)
     offsets = arrays.offsets_of_equal(bucket_of_word[order])
     word_nos = np.argsort(order)[encoded.indices.to_numpy()]
-    counts = np.bincount(word_nos)
-    sorted_marks = marks.take(np.argsort(word_nos), axis=0) if marks.size else marks
-    return pa.record_batch(
+    rows = pa.record_batch(
         {
             "bucket": bucket_of_word[order[offsets[:-1]]],
             "words": pc.binary_join(arrays.list_array(encoded.dictionary.take(order), offsets), b" "),
-            "counts": arrays.list_array(counts.astype(np.int32), offsets),
-            "marks": arrays.binary_array(sorted_marks.ravel(), marks.shape[1] * arrays.offsets_of(counts)[offsets]),
+            "counts": arrays.list_array(np.bincount(word_nos).astype(np.int32), offsets),
         }
     )
+    return rows, word_nos

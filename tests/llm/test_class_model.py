@@ -83,6 +83,19 @@ def test_words_outside_the_core_join_the_class_of_those_that_behave_alike(spark)
     assert len(kinds) == len({class_no for _, class_no in kinds}) == 3
 
 
+def test_words_whose_neighbours_are_all_outside_the_core_find_their_class(spark, many_tasks):
+    draw = np.random.default_rng(0)
+    texts = [
+        " ".join(f"{kind}{draw.zipf(1.5) % 12}" for _ in range(1000) for kind in ("article", "noun", "verb"))
+        + " article1 noun1 verb1 article90 noun90 verb90 article1 noun91 verb91 article91 noun1 verb1"
+        for _ in range(3)
+    ]
+    docs = documents(spark, [doc(*pair) for pair in enumerate(texts)]).repartition(3)
+    lexicon = learn_lexicon(docs.select("text"), ClassModel(classes=5, core_words=9))
+    kinds = {(bytes(word).rstrip(b"0123456789"), class_no) for word, _, class_no in lexicon.collect()}
+    assert len(kinds) == len({class_no for _, class_no in kinds}) == 3
+
+
 def test_after_the_exchange_no_single_move_raises_the_likelihood():
     stream = np.random.default_rng(1).zipf(1.3, 4000) % 14
     word_pairs = np.zeros((14, 14), int)
