@@ -25,6 +25,8 @@ T = TypeVar("T")
 # The thread's Spark property that names the folder of the enclosing ``scratch_scope``.
 _SCOPE_PROPERTY = "barriolens.scratchFolder"
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _folder_lock = threading.Lock()
 
 
@@ -86,10 +88,46 @@ def scratch_table(frame: DataFrame) -> DataFrame:
     A checkpoint inherits the size estimate of its plan. Joins multiply estimates, so in a loop the number
     soon has millions of digits and planning stalls. A table's size is simply that of its files.
     """
-    spark = frame.sparkSession
-    path = f"{spark.sparkContext.getLocalProperty(_SCOPE_PROPERTY) or shared_folder(spark)}/table-{uuid.uuid4().hex}"
+    return _written(frame, f"{_scratch_folder(frame.sparkSession)}/table-{uuid.uuid4().hex}")
+
+
+def _scratch_folder(spark: SparkSession) -> str:
+    return spark.sparkContext.getLocalProperty(_SCOPE_PROPERTY) or shared_folder(spark)
+
+
+def _written(frame: DataFrame, path: str) -> DataFrame:
     frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+class ScratchTables:
+    """Scratch tables that a long job gives up one by one, so that its steps do not pile up on disk."""
+
+    def __init__(self, spark: SparkSession):
+        self._folder = Folder(spark, _scratch_folder(spark))
+        self._names = {}
+
+    def save(self, frame: DataFrame) -> DataFrame:
+        name = f"table-{uuid.uuid4().hex}"
+        table = _written(frame, self._folder.claim(name))
+        self._names[table] = name
+        return table
+
+    def drop(self, *tables: DataFrame) -> None:
+        """Remove tables that ``save`` returned. Whatever is still needed of them must have been saved itself."""
+        for table in tables:
+            self._folder.remove_if_own(self._names.pop(table))
+
+
+@contextmanager
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Have Spark remove the shuffle files of each action in this block when it ends, not at some later collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
 
 
 def checkpoint_and_measure(

@@ -81,9 +81,8 @@ def executed_plan(result: DataFrame) -> str:
 
 def run_sql(sql: str, data_dir: str) -> list[Row]:
     with duckdb.connect(config={"threads": 2}) as connection:
-        for name in TABLES:
-            if (path := Path(data_dir, f"{name}.parquet")).exists():
-                connection.read_parquet(str(path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path)).create_view(path.stem)
         result = connection.sql(sql)
         return [dict(zip(result.columns, row)) for row in result.fetchall()]
 
