@@ -66,6 +66,21 @@ def running_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return totals[1:] - np.repeat(totals[offsets[:-1]], np.diff(offsets))
 
 
+def followers(offsets: np.ndarray) -> np.ndarray:
+    """For each element, how many come after it in its run."""
+    return np.repeat(offsets[1:], np.diff(offsets)) - np.arange(offsets[-1]) - 1
+
+
+def united(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Each element's least relative, once the pairs have been added to the trees in ``roots``."""
+    while (is_apart := roots[left] != roots[right]).any():
+        left, right = roots[left[is_apart]], roots[right[is_apart]]
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while (roots != (further := roots[roots])).any():
+            roots = further
+    return roots
+
+
 def slices_by_weight(weights: np.ndarray, limit: int) -> list[slice]:
     """Cut a sequence into slices that weigh less than ``limit`` without their first element."""
     cuts = np.flatnonzero(np.diff(np.cumsum(weights, dtype=np.int64) // limit)) + 1
@@ -92,6 +107,22 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
+def number_runs(numbers: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Runs of 32-bit numbers as binary values, which Spark copies whole instead of number by number."""
+    return binary_array(numbers.astype("<i4", copy=False).view(np.uint8), 4 * offsets)
+
+
+def flat_numbers(runs: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers and offsets that ``number_runs`` was given."""
+    data, offsets = flat_bytes(runs)
+    return data.view("<i4"), offsets // 4
+
+
+def flat_lists(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers in all lists, and the lists' offsets. A null list is empty."""
+    return pc.list_flatten(lists).to_numpy(), offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
+
+
 def list_array(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 

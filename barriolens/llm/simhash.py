@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from barriolens.llm.arrays import offsets_of, offsets_of_equal, ranges, run_numbers, slices_by_weight
+from barriolens.llm.arrays import followers, offsets_of, offsets_of_equal, ranges, run_numbers, slices_by_weight, united
 from barriolens.llm.frames import ROW_KEY, over_texts, row_key, unused_name
 from barriolens.operators.graphs import connected_components
 from barriolens.operators.joins import attach
@@ -181,7 +181,7 @@ def _link_lists(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterato
             roots = np.arange(len(prints))
             for left, right in _count_filter(prints, lengths, position, missing):
                 is_near = np.bitwise_count((prints[left] ^ prints[right]).view(np.uint64)) <= max_distance
-                roots = _united(roots, left[is_near], right[is_near])
+                roots = united(roots, left[is_near], right[is_near])
             is_linked = prints != prints[roots]
             yield pa.record_batch({"a": prints[is_linked], "b": prints[roots[is_linked]]})
 
@@ -194,31 +194,16 @@ def _count_filter(
     If a list lacks none to begin with, its own last byte is tallied instead, which yields its pairs.
     """
     list_no = run_numbers(lengths)
-    first_counter = offsets_of(_followers(offsets_of(lengths)))
+    first_counter = offsets_of(followers(offsets_of(lengths)))
     tally = np.zeros(first_counter[-1], np.uint8)
     goal = np.maximum(missing, 1)
     for position in range(POSITIONS):
         members = np.flatnonzero(np.where(missing > 0, position > last_position, position == last_position))
         terms = list_no[members] << 8 | prints[members] >> 8 * position & 0xFF
         order = np.argsort(terms, kind="stable")
-        postings, partners = members[order], _followers(offsets_of_equal(terms[order]))
+        postings, partners = members[order], followers(offsets_of_equal(terms[order]))
         left, right = np.repeat(postings, partners), postings[ranges(np.arange(len(postings)) + 1, partners)]
         counters = first_counter[left] + (right - left - 1)
         tally[counters] += 1
         has_enough = tally[counters] == goal[left]
         yield left[has_enough], right[has_enough]
-
-
-def _followers(offsets: np.ndarray) -> np.ndarray:
-    """For each element, how many come after it in its run."""
-    return np.repeat(offsets[1:], np.diff(offsets)) - np.arange(offsets[-1]) - 1
-
-
-def _united(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Each element's least relative, once the pairs have been added to the trees in ``roots``."""
-    while (is_apart := roots[left] != roots[right]).any():
-        left, right = roots[left[is_apart]], roots[right[is_apart]]
-        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
-        while (roots != (further := roots[roots])).any():
-            roots = further
-    return roots
