@@ -13,7 +13,9 @@ from barriolens.llm import language, web
 from barriolens.llm.boilerplate import remove_boilerplate
 from barriolens.llm.class_model import score_texts
 from barriolens.llm.decontamination import as_questions_and_answers, flag_contaminated
+from barriolens.llm.divergence import audit_sources
 from barriolens.llm.frames import ROW_KEY, read_corpus_table
+from barriolens.llm.jaccard import JaccardJoin, similar_groups
 from barriolens.llm.license_rules import BASE_RULES
 from barriolens.llm.licenses import scan_licenses
 from barriolens.llm.mixing import Mixture, mixing_plan, repeating_weights
@@ -23,6 +25,7 @@ from barriolens.llm.simhash import SimHash, near_duplicate_groups
 
 MIXTURE = Mixture(repeating_weights([1, 2, 3]), budget=1.0, max_copies=3)
 SIMHASH = SimHash(shingle_words=4, max_distance=4)
+JACCARD = JaccardJoin(shingle_words=3, min_similarity=0.9)
 
 # A document has no markup or URL. Its language tag is its declaration, and its source stands for its host.
 DOCUMENT_EVIDENCE = language.Evidence(declared="lang", address="source")
@@ -128,3 +131,13 @@ def identified_languages(spark: SparkSession, data_dir: str) -> DataFrame:
         "declared",
         "host",
     )
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank for every language and source the other sources by their distance, and the 200 terms that it overuses."""
+    return audit_sources(read_corpus_table(spark, data_dir, "documents"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that are joined by links of 90 percent Jaccard similarity in their word trigrams."""
+    return similar_groups(read_corpus_table(spark, data_dir, "documents"), JACCARD)
