@@ -3,8 +3,8 @@
 A text's probability is the product, over its words and its end, of P(class | preceding classes) and
 P(word | class). The model is learned from all training texts:
 
-1. The commonest words are exchanged between classes until they settle, on their exact pair counts.
-2. All other words seen twice are then exchanged in parallel, by their neighbours' current classes, until they settle.
+1. For a start, the commonest words, the *core*, are exchanged between classes on their exact pair counts.
+2. Sweeps then exchange all other words seen twice in parallel, and the core words again, until all of them settle.
 3. The texts are rewritten as class sequences, whose n-grams give the transitions.
 
 The lexicon grows with the corpus and stays a table. Its commonest words are looked up inside the tasks and the
@@ -24,13 +24,12 @@ from pyspark.sql import functions as F
 from barriolens.llm import arrays
 from barriolens.llm.exchange import END, RARE, RESERVED, exchange_classes
 from barriolens.llm.frames import count_cells, map_pieces, over_texts
-from barriolens.llm.word_moves import LEXICON, exchange_other_words
+from barriolens.llm.word_moves import LEXICON, exchange_all_words
 from barriolens.llm.word_tallies import COUNTING_BYTES, tally_words
 from barriolens.operators.joins import join_salted
-from barriolens.runtime import checkpoint_and_measure, scratch_table, shuffle_tasks
+from barriolens.runtime import checkpoint_and_measure, scratch_table, shuffles_freed
 
-# Words are tallied in several buckets per task, and in so many that a bucket's neighbours take little memory.
-BUCKETS_PER_TASK = 16
+# Words are moved in so many buckets that a bucket's neighbours take little memory.
 WORDS_PER_BUCKET = 1 << 14
 TOKENS_PER_BUCKET = 1 << 22
 
@@ -47,7 +46,7 @@ _ALPHABET = arrays.NON_BLANKS.lower()
 class ClassModel:
     """A model of n-grams of ``order`` out of ``classes`` classes.
 
-    The ``core_words`` commonest words are exchanged for up to ``max_sweeps`` sweeps, and then the others are.
+    The ``core_words`` commonest words give the start, from which all words move for up to ``max_sweeps`` sweeps.
     The tasks hold up to ``shared_words`` words of the lexicon, which affects speed only.
     """
 
@@ -90,9 +89,10 @@ def score_texts(
         F.col(id_column).alias("id"),
         F.coalesce(is_training, F.lit(False)).alias("is_training"),
     )
-    lexicon = learn_lexicon(rows.where("is_training").select("text"), model)
-    lexicon, words = checkpoint_and_measure(lexicon, scratch_table, distinct=F.count("*"))
-    sequences = _class_sequences(rows, lexicon, model)
+    with shuffles_freed(docs.sparkSession):
+        lexicon = learn_lexicon(rows.where("is_training").select("text"), model)
+        lexicon, words = checkpoint_and_measure(lexicon, scratch_table, distinct=F.count("*"))
+        sequences = _class_sequences(rows, lexicon, model)
 
     shape = (model.classes,) * model.order
     training = sequences.where("is_training").select("classes")
@@ -136,9 +136,8 @@ def transitions(ngram_counts: np.ndarray) -> np.ndarray:
 
 def learn_lexicon(texts: DataFrame, model: ClassModel = ClassModel()) -> DataFrame:
     """Every ``word`` of the column ``text``, in UTF-8, with its ``count`` and the ``class_no`` that it is given."""
-    tasks = shuffle_tasks(texts.sparkSession)
     vocabulary, measured = checkpoint_and_measure(
-        tally_words(texts, _ALPHABET, BUCKETS_PER_TASK * tasks),
+        tally_words(texts, _ALPHABET),
         scratch_table,
         words=F.count("*"),
         tokens=F.coalesce(F.sum("count"), F.lit(0)),
@@ -159,10 +158,11 @@ def learn_lexicon(texts: DataFrame, model: ClassModel = ClassModel()) -> DataFra
         stream, is_other = _symbol_stream(words, core_words)
         return stream, words.values.filter(is_other)
 
-    sizes = measured["words"] // WORDS_PER_BUCKET, measured["tokens"] // TOKENS_PER_BUCKET
-    buckets = max(BUCKETS_PER_TASK * tasks, *sizes)
-    others = exchange_other_words(texts, symbols_of, word_pairs, classes, model.classes, model.max_sweeps, buckets)
-    settled = core.append_column("class_no", pa.array(classes[RESERVED:]))
+    buckets = 1 + max(measured["words"] // WORDS_PER_BUCKET, measured["tokens"] // TOKENS_PER_BUCKET)
+    others, core_classes = exchange_all_words(
+        texts, symbols_of, word_pairs, classes, model.classes, model.max_sweeps, buckets
+    )
+    settled = core.append_column("class_no", pa.array(core_classes))
     return others.union(texts.sparkSession.createDataFrame(settled, LEXICON))
 
 

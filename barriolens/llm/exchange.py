@@ -34,15 +34,20 @@ def log_likelihood(pairs: np.ndarray) -> float:
 
 def exchange_classes(word_pairs: np.ndarray, class_count: int, max_sweeps: int) -> np.ndarray:
     """The class of each word. The first ``RESERVED`` rows and columns stand for the reserved classes themselves."""
-    word_pairs = word_pairs.astype(np.float64)
-    frequencies = word_pairs.sum(axis=1)
     classes = np.arange(len(word_pairs))
     classes[RESERVED:] = RESERVED + classes[:-RESERVED] % (class_count - RESERVED)
+    return resettled(word_pairs, classes, RESERVED, class_count, max_sweeps)
+
+
+def resettled(word_pairs: np.ndarray, classes: np.ndarray, fixed: int, class_count: int, max_sweeps: int) -> np.ndarray:
+    """The classes after exchanging, from these ``classes`` on, all but the first ``fixed`` words."""
+    word_pairs, classes = word_pairs.astype(np.float64), classes.copy()
+    frequencies = word_pairs.sum(axis=1)
     pairs = class_pairs(word_pairs, classes, class_count)
 
     for _ in range(max_sweeps):
         earlier = classes.copy()
-        for word in range(RESERVED, len(classes)):
+        for word in range(fixed, len(classes)):
             own, doubled = classes[word], word_pairs[word, word]
             before = np.bincount(classes, word_pairs[:, word], class_count)
             after = np.bincount(classes, word_pairs[word], class_count)

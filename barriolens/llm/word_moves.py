@@ -1,14 +1,17 @@
-"""Exchange sweeps over the words outside the core, however many there are.
+"""Exchange sweeps over all words of a corpus, however many there are.
 
-The texts are read once, into a row for each piece of text and bucket of words. In a sweep each bucket moves its
-words by the classes of their neighbours and tells the pieces, which look up the neighbours' new classes and recount
-the class pairs. Only those counts leave the tasks.
+The texts are read once, into a row for each piece of text and bucket of words outside the core. In a sweep each bucket
+moves its words by the classes of their neighbours and tells the pieces, which look up the neighbours' new classes and
+recount the pairs. Only those counts leave the tasks, and on them the core words are exchanged in their turn.
+
+A *mark* is what a word knows of a neighbour: the class of a word outside the core, or a core word's own number, counted
+on from the classes. So marks stay true when core words move.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,10 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barriolens.llm import arrays
-from barriolens.llm.exchange import RARE, class_pairs, log_likelihood, neighbour_gains
+from barriolens.llm.exchange import RARE, RESERVED, class_pairs, log_likelihood, neighbour_gains, resettled
 from barriolens.llm.frames import map_pieces
 from barriolens.llm.word_tallies import COUNTING_BYTES, PACKED, packed
-from barriolens.runtime import scratch_table
+from barriolens.runtime import ScratchTables, merging_group, scratch_table
 
 LEXICON = "word binary, count long, class_no long"
 
@@ -29,7 +32,7 @@ LEXICON = "word binary, count long, class_no long"
 LEAST_GAIN_PER_SWEEP = 0.01
 
 
-def exchange_other_words(
+def exchange_all_words(
     texts: DataFrame,
     symbols_of: Callable[[pa.Array], tuple[np.ndarray, pa.Array]],
     word_pairs: np.ndarray,
@@ -37,50 +40,53 @@ def exchange_other_words(
     class_count: int,
     max_sweeps: int,
     buckets: int,
-) -> DataFrame:
-    """The lexicon of the words outside the core. Those seen once stay in the class ``RARE``.
+) -> tuple[DataFrame, np.ndarray]:
+    """The lexicon of the words outside the core, and the classes of the core words. Words seen once stay ``RARE``.
 
     ``symbols_of`` turns values of the column ``text`` into a stream of symbols, and the words that ``RARE`` stands
-    for in it. ``word_pairs`` and ``classes`` are those of the symbols.
+    for in it. ``word_pairs`` and ``classes`` are those of the symbols, and are where the sweeps start from.
     """
+    symbol_marks = np.append(np.arange(RESERVED), class_count + np.arange(len(classes) - RESERVED))
 
     def link(batch: pa.RecordBatch) -> pa.RecordBatch:
         return _links(*symbols_of(batch["text"]), len(classes), buckets)
 
     def first_marks(batch: pa.RecordBatch) -> pa.RecordBatch:
-        neighbours, offsets = _numbers(batch["neighbours"])
-        marks = arrays.binary_array(np.append(classes, RARE).take(neighbours, mode="clip"), offsets)
+        neighbours, offsets = arrays.flat_numbers(batch["neighbours"])
+        marks = _mark_runs(np.append(symbol_marks, RARE).take(neighbours, mode="clip"), offsets)
         return batch.select(["bucket", "piece"]).append_column("marks", marks)
 
-    links = scratch_table(map_pieces(texts, link, f"{PACKED}, piece string, neighbours binary", COUNTING_BYTES))
-    numbered = scratch_table(_numbered(links))
+    scratch = ScratchTables(texts.sparkSession)
+    links = scratch.save(map_pieces(texts, link, f"{PACKED}, piece string, neighbours binary", COUNTING_BYTES))
+    numbered = scratch.save(_numbered(links))
     marked = map_pieces(
         links.select("neighbours", "bucket", "piece"), first_marks, "bucket long, piece string, marks binary"
     )
-    is_fixed = np.arange(len(classes)) != RARE
-    fixed_pairs = class_pairs(word_pairs * np.outer(is_fixed, is_fixed), classes, class_count)
-    pairs, best = class_pairs(word_pairs, classes, class_count), None
+    mark_classes = np.append(np.arange(class_count), classes[RESERVED:])
+    pairs, best, spent = class_pairs(word_pairs, classes, class_count), None, []
     for sweep in range(max(1, max_sweeps)):
-        moved = scratch_table(_moved(numbered, marked, neighbour_gains(pairs), best))
-        marked, other_pairs = _recounted(links, moved, classes, class_count)
-        earlier, pairs = pairs, fixed_pairs + other_pairs
+        moved = scratch.save(_moved(numbered, marked, mark_classes, neighbour_gains(pairs), best))
+        scratch.drop(*spent)
+        recounted = scratch.save(_recounted(links, moved, symbol_marks, class_count))
+        mark_pairs = _mark_pairs(recounted, word_pairs, symbol_marks, class_count)
+        settled = resettled(mark_pairs, mark_classes, class_count, class_count, max_sweeps)
+        earlier, pairs = pairs, class_pairs(mark_pairs, settled, class_count)
         gain = log_likelihood(pairs) - log_likelihood(earlier)
-        if best is None or gain > 0:
-            best = moved
+        if sweep and gain <= 0:
+            spent = [recounted, moved]
+            break
+        spent = [recounted, best] if sweep else [recounted]
+        best, mark_classes, marked = moved, settled, recounted.where("piece IS NOT NULL").drop("pairs")
         if sweep and gain <= LEAST_GAIN_PER_SWEEP * pairs.sum():
             break
     whole_buckets = numbered.where("piece IS NULL").join(best.where("piece IS NULL"), "bucket")
-    return map_pieces(whole_buckets.select("words", "counts", "classes"), _entries, LEXICON)
+    lexicon = scratch_table(map_pieces(whole_buckets.select("words", "counts", "classes"), _entries, LEXICON))
+    scratch.drop(links, numbered, best, *spent)
+    return lexicon, mark_classes[class_count:]
 
 
-def _number_runs(numbers: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    """Runs of 32-bit numbers as binary values, which Spark copies whole instead of number by number."""
-    return arrays.binary_array(numbers.astype("<i4").view(np.uint8), 4 * offsets)
-
-
-def _numbers(runs: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    data, offsets = arrays.flat_bytes(runs)
-    return data.view("<i4"), offsets // 4
+def _mark_runs(marks: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    return arrays.binary_array(marks.astype("<u2").view(np.uint8), 2 * offsets)
 
 
 def _links(stream: np.ndarray, others: pa.Array, symbols: int, buckets: int) -> pa.RecordBatch:
@@ -90,7 +96,7 @@ def _links(stream: np.ndarray, others: pa.Array, symbols: int, buckets: int) ->
     stream[places] = symbols + word_nos
     places = places[np.argsort(word_nos)]
     offsets = arrays.offsets_of(rows["counts"].flatten().to_numpy())[rows["counts"].offsets.to_numpy()]
-    neighbours = _number_runs(np.column_stack([stream[places - 1], stream[places + 1]]).ravel(), 2 * offsets)
+    neighbours = arrays.number_runs(np.column_stack([stream[places - 1], stream[places + 1]]).ravel(), 2 * offsets)
     return rows.append_column("piece", pa.repeat(uuid.uuid4().hex, len(rows))).append_column("neighbours", neighbours)
 
 
@@ -106,7 +112,7 @@ def _numbered(links: DataFrame) -> DataFrame:
             "words": pc.binary_join(arrays.list_array(encoded.dictionary, whole), b" "),
             "counts": arrays.list_array(np.bincount(owners), whole),
         }
-        runs = _number_runs(owners, arrays.offsets_of(counts)[words.offsets])
+        runs = arrays.number_runs(owners, arrays.offsets_of(counts)[words.offsets])
         by_piece = rows.select(["bucket", "piece"]).append_column("owners", runs)
         return pa.concat_tables([by_piece, pa.table(listing)], promote_options="default")
 
@@ -114,16 +120,19 @@ def _numbered(links: DataFrame) -> DataFrame:
     return links.drop("neighbours").groupBy("bucket").applyInArrow(number, schema)
 
 
-def _moved(numbered: DataFrame, marked: DataFrame, gains: np.ndarray, earlier: DataFrame | None) -> DataFrame:
+def _moved(
+    numbered: DataFrame, marked: DataFrame, mark_classes: np.ndarray, gains: np.ndarray, earlier: DataFrame | None
+) -> DataFrame:
     """The best classes of each piece's words. A row without a piece has those of all the bucket's words."""
     class_count = gains.shape[1]
 
     def move(rows: pa.Table, marks: pa.Table) -> pa.Table:
         rows = rows.sort_by("piece")
-        owners, offsets = _numbers(rows["owners"].combine_chunks())
+        owners, offsets = arrays.flat_numbers(rows["owners"].combine_chunks())
         # The words' earlier classes sort last, after the two marks of each occurrence.
         arrived, _ = arrays.flat_bytes(marks.sort_by("piece")["marks"].combine_chunks())
-        sides, current = arrived[: 2 * len(owners)].reshape(-1, 2).T, arrived[2 * len(owners) :]
+        sides = mark_classes.astype(np.uint8)[arrived[: 4 * len(owners)].view("<u2")].reshape(-1, 2).T
+        current = arrived[4 * len(owners) :]
         may_move, first_cells = np.bincount(owners) > 1, owners.astype(np.int64) * class_count
         tallies = [np.bincount(first_cells + side, minlength=len(may_move) * class_count) for side in sides]
         neighbours = np.hstack([tally.reshape(-1, class_count)[may_move] for tally in tallies])
@@ -146,7 +155,7 @@ def _moved(numbered: DataFrame, marked: DataFrame, gains: np.ndarray, earlier: D
             "bucket": rows["bucket"],
             "piece": rows["piece"],
             "classes": arrays.binary_array(best[owners[edges[:-1]]], word_offsets),
-            "repeats": _number_runs(np.diff(edges), word_offsets),
+            "repeats": arrays.number_runs(np.diff(edges), word_offsets),
         }
         listing = {"bucket": rows["bucket"][:1], "classes": [best.tobytes()]}
         return pa.concat_tables([pa.table(by_piece), pa.table(listing)], promote_options="default")
@@ -158,31 +167,48 @@ def _moved(numbered: DataFrame, marked: DataFrame, gains: np.ndarray, earlier: D
     return by_bucket.cogroup(marked.groupBy("bucket")).applyInArrow(move, schema)
 
 
-def _recounted(
-    links: DataFrame, moved: DataFrame, classes: np.ndarray, class_count: int
-) -> tuple[DataFrame, np.ndarray]:
-    """The classes of all neighbours as ``marks``, and the counts of the class pairs with a word outside the core."""
+def _recounted(links: DataFrame, moved: DataFrame, symbol_marks: np.ndarray, class_count: int) -> DataFrame:
+    """The ``marks`` of all neighbours. A row without a piece has that piece's ``pairs`` of a mark and a moved word."""
+    mark_count = class_count + len(symbol_marks) - RESERVED
 
     def recount(rows: pa.Table, told: pa.Table) -> pa.Table:
         rows, told = rows.sort_by("bucket"), told.sort_by("bucket")
-        neighbours, offsets = _numbers(rows["neighbours"].combine_chunks())
+        neighbours, offsets = arrays.flat_numbers(rows["neighbours"].combine_chunks())
         word_classes, _ = arrays.flat_bytes(told["classes"].combine_chunks())
-        marks = np.concatenate([classes, word_classes])[neighbours]
-        own = np.repeat(word_classes.astype(np.int64), _numbers(told["repeats"].combine_chunks())[0])
-        # A pair of two such words is counted at the second.
-        before_core = neighbours[1::2] < len(classes)
-        cells = np.concatenate([marks[::2] * class_count + own, (own * class_count + marks[1::2])[before_core]])
-        counted = pa.table({"pairs": [np.bincount(cells)]})
-        by_bucket = rows.select(["bucket", "piece"]).append_column("marks", arrays.binary_array(marks, offsets))
+        marks = np.concatenate([symbol_marks, word_classes])[neighbours]
+        own = np.repeat(word_classes, arrays.flat_numbers(told["repeats"].combine_chunks())[0])
+        cells = (marks.reshape(-1, 2) + [0, mark_count]) * class_count + own[:, None]
+        counted = pa.table({"pairs": [np.bincount(cells.ravel(), minlength=2 * mark_count * class_count).tobytes()]})
+        by_bucket = rows.select(["bucket", "piece"]).append_column("marks", _mark_runs(marks, offsets))
         return pa.concat_tables([by_bucket, counted], promote_options="default")
 
     by_piece = links.select("piece", "bucket", "neighbours").groupBy("piece")
     both = by_piece.cogroup(moved.where("piece IS NOT NULL").groupBy("piece"))
-    saved = scratch_table(both.applyInArrow(recount, "bucket long, piece string, marks binary, pairs array<long>"))
-    summed = saved.select(F.posexplode("pairs")).groupBy("pos").sum("col").toArrow()
-    pairs = np.zeros((class_count, class_count))
-    pairs.flat[summed.column(0).to_numpy()] = summed.column(1).to_numpy()
-    return saved.where("piece IS NOT NULL").drop("pairs"), pairs
+    return both.applyInArrow(recount, "bucket long, piece string, marks binary, pairs binary")
+
+
+def _mark_pairs(recounted: DataFrame, word_pairs: np.ndarray, symbol_marks: np.ndarray, class_count: int) -> np.ndarray:
+    """How often each mark follows each other. The pieces' counts are added up by task, by merging group and in all."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counted = (counts for batch in batches for counts in batch["pairs"])
+        total = sum(np.frombuffer(counts.as_buffer(), np.int64) for counts in counted)
+        if np.ndim(total):
+            yield pa.record_batch({"pairs": [total.tobytes()]})
+
+    totals = recounted.select("pairs").dropna().mapInArrow(add_up, "pairs binary")
+    for group in (merging_group(), F.lit(0)):
+        totals = totals.withColumn("group", group).groupBy("group").applyInArrow(add_up, "pairs binary")
+
+    mark_count, is_core = class_count + len(symbol_marks) - RESERVED, symbol_marks != RARE
+    pairs = np.zeros((mark_count, mark_count))
+    pairs[np.ix_(symbol_marks, symbol_marks)] = word_pairs * np.outer(is_core, is_core)
+    for (total,) in totals.collect():
+        before, after = np.frombuffer(total, np.int64).reshape(2, mark_count, class_count)
+        pairs[:, :class_count] += before
+        # A pair of two moved words has been counted at the second.
+        pairs[:class_count, symbol_marks[is_core]] += after[symbol_marks[is_core]].T
+    return pairs
 
 
 def _entries(buckets: pa.RecordBatch) -> pa.RecordBatch:

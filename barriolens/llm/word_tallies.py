@@ -2,6 +2,7 @@
 
 A shuffle costs far more per row than per byte. So each piece of text is first counted by itself, and all its words
 that hash to one bucket travel as a single row. A task adds up one bucket at a time and holds only its totals.
+The buckets follow the measured size of the corpus, and a piece never sends more rows than it has distinct words.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
 
 from barriolens.llm import arrays
@@ -20,11 +22,15 @@ from barriolens.llm.frames import map_pieces
 # Larger pieces repeat more of their words, so less is shuffled.
 COUNTING_BYTES = 2 << 20
 
+# There is a bucket for this much text, which is also the most that a bucket's distinct words can come to.
+BUCKET_BYTES = 8 << 20
+
 PACKED = "bucket long, words binary, counts array<int>"
 
 
-def tally_words(texts: DataFrame, alphabet: bytes, buckets: int) -> DataFrame:
+def tally_words(texts: DataFrame, alphabet: bytes) -> DataFrame:
     """Every ``word`` of the column ``text`` with its ``count``."""
+    buckets = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES
 
     def pack(batch: pa.RecordBatch) -> pa.RecordBatch:
         return packed(arrays.split_words(batch["text"], alphabet).values, buckets)[0]

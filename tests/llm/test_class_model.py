@@ -9,12 +9,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from barriolens.llm.class_model import ClassModel, learn_lexicon, score_texts, transitions
-from barriolens.llm.exchange import END, RARE, RESERVED, class_pairs, exchange_classes
+from barriolens.llm.exchange import END, RARE, RESERVED, class_pairs, exchange_classes, log_likelihood
 from barriolens.llm.queries import language_model_scores
 from tests.llm.corpus import blank_separated, doc, documents, odd_docs, prose, with_clashing_columns
 from tests.support import assert_same_rows, rows_of, stored_rows, values_of
 
 
+@pytest.fixture(autouse=True)
+def several_buckets(monkeypatch):
+    monkeypatch.setattr("barriolens.llm.word_tallies.BUCKET_BYTES", 1 << 15)
+    monkeypatch.setattr("barriolens.llm.class_model.TOKENS_PER_BUCKET", 1 << 11)
+
+
 def tokens_of(row: dict) -> list[bytes | None]:
     return [*blank_separated(row["text"]), None]
 
@@ -96,6 +102,37 @@ def test_words_whose_neighbours_are_all_outside_the_core_find_their_class(spark,
     assert len(kinds) == len({class_no for _, class_no in kinds}) == 3
 
 
+def test_core_words_move_once_the_other_words_have_classes(spark):
+    # Nothing but the words outside the core tells the two links apart.
+    draw = np.random.default_rng(0)
+    lines = [f"{side} {side}{draw.integers(20)} link-{side}" for side in ("left", "right") for _ in range(400)]
+    texts = documents(spark, [doc(*pair) for pair in enumerate(lines)]).select("text")
+    classes = {bytes(word): number for word, _, number in learn_lexicon(texts, ClassModel(8, core_words=4)).collect()}
+    words, word_pairs = [None, *classes], np.zeros((len(classes) + 1,) * 2)
+    for line in lines:
+        stream = [0, *map(words.index, line.encode().split()), 0]
+        np.add.at(word_pairs, (stream[:-1], stream[1:]), 1)
+
+    def likelihood(moves: dict) -> float:
+        return log_likelihood(class_pairs(word_pairs, np.array([END, *(classes | moves).values()]), 8))
+
+    core = (b"left", b"right", b"link-left", b"link-right")
+    assert max(likelihood({word: target}) for word in core for target in range(RESERVED, 8)) < likelihood({}) + 1e-2
+
+
+def test_transitions_are_interpolated_by_witten_bell_weights():
+    seen = np.random.default_rng(2).integers(0, 4, (4, 4, 4)) * (np.arange(4) != 2)[:, None]
+
+    def chance(history: tuple[int, ...], last: int) -> float:
+        counts = [seen[..., *history, other].sum() for other in range(4)]
+        if not history:
+            return (counts[last] + (last < RESERVED)) / (sum(counts) + RESERVED)
+        kinds, shorter = sum(count > 0 for count in counts), chance(history[1:], last)
+        return (counts[last] + kinds * shorter) / (sum(counts) + kinds) if kinds else shorter
+
+    assert transitions(seen).ravel() == pytest.approx([chance(gram[:2], gram[2]) for gram in np.ndindex(4, 4, 4)])
+
+
 def test_after_the_exchange_no_single_move_raises_the_likelihood():
     stream = np.random.default_rng(1).zipf(1.3, 4000) % 14
     word_pairs = np.zeros((14, 14), int)
