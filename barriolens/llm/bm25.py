@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from barriolens.llm.arrays import offsets_of_equal, ranges, reduce_runs, run_numbers, running_sums
+from barriolens.llm.arrays import offsets_of_equal, ranges, reduce_runs, run_numbers, running_sums, slices_by_weight
 
 # The usual BM25 constants for the saturation of repeated terms and the weight of an entry's length.
 K1 = 1.2
@@ -26,8 +26,8 @@ BLOCK_ENTRIES = 4
 # A query's longest lists, up to this share of the threshold, are bounded as a whole instead of block by block.
 SKIMMED_SHARE = 0.2
 
-# The number of (query, block) bounds that a search holds at a time.
-BOUNDS_AT_ONCE = 1 << 17
+# The number of block maxima that a search reads at a time.
+BOUNDS_AT_ONCE = 1 << 15
 
 Hits = tuple[np.ndarray, np.ndarray, np.ndarray]
 
@@ -50,17 +50,20 @@ class Bm25Index:
     term_maxima: np.ndarray
 
     @classmethod
-    def build(cls, terms: np.ndarray, lengths: np.ndarray, idf: np.ndarray, mean_length: float) -> Bm25Index:
+    def build(
+        cls, terms: np.ndarray, lengths: np.ndarray, idf: np.ndarray, mean_length: float, worth: np.ndarray | int = 1
+    ) -> Bm25Index:
         """Index entries of these ``lengths``, whose ``terms`` stand end to end. Number common terms first.
 
         An entry's BM25 weights are scaled to add up to ``FULL_SCORE``, so one threshold suits short and long ones.
+        An entry of a lower ``worth`` gets only that share of the score, and so needs more of its terms.
         """
         blocks = len(lengths) // BLOCK_ENTRIES + 1
         stride = blocks * BLOCK_ENTRIES
         postings, repeats = np.unique(terms.astype(np.int64) * stride + run_numbers(lengths), return_counts=True)
         term, entry = np.divmod(postings, stride)
         weights = idf[term] * repeats * (K1 + 1) / (repeats + K1 * (1 - B + B * lengths[entry] / mean_length))
-        impacts = np.ceil(FULL_SCORE * weights / np.bincount(entry, weights)[entry]).astype(np.int64)
+        impacts = np.ceil(FULL_SCORE * weights / (np.bincount(entry, weights) / worth)[entry]).astype(np.int64)
 
         in_block = offsets_of_equal(postings // BLOCK_ENTRIES)
         maxima = reduce_runs(impacts, in_block, np.int64, np.maximum)
@@ -82,27 +85,29 @@ class Bm25Index:
         Each run of ``terms`` is a query, with distinct terms in ascending order. Scores run from 0 to 1.
         """
         threshold = max(1, int(min_share * FULL_SCORE))
-        step = max(1, BOUNDS_AT_ONCE * BLOCK_ENTRIES // self.stride)
-        for first in range(0, len(offsets) - 1, step):
-            bounds = offsets[first : first + step + 1]
-            query, block = self._live_blocks(terms[bounds[0] : bounds[-1]], bounds - bounds[0], threshold)
-            lengths = np.diff(bounds)[query]
-            cursor_terms = terms[ranges(bounds[query], lengths)]
+        for query, block in self._live_blocks(terms, offsets, threshold):
+            lengths = offsets[query + 1] - offsets[query]
+            cursor_terms = terms[ranges(offsets[query], lengths)]
             for walk, entry, score in self._wand(run_numbers(lengths), cursor_terms, block, threshold):
-                yield first + query[walk], entry, np.minimum(score / FULL_SCORE, 1)
+                yield query[walk], entry, np.minimum(score / FULL_SCORE, 1)
 
-    def _live_blocks(self, terms: np.ndarray, offsets: np.ndarray, threshold: int) -> tuple[np.ndarray, np.ndarray]:
-        """The pairs of a query and a block whose upper bound reaches the threshold."""
-        queries, blocks = len(offsets) - 1, self.stride // BLOCK_ENTRIES
-        maxima = self.term_maxima[terms]
+    def _live_blocks(self, terms: np.ndarray, offsets: np.ndarray, threshold: int) -> Iterator[tuple[np.ndarray, ...]]:
+        """Yield the queries and blocks whose upper bound reaches the threshold. Untouched blocks cost nothing."""
+        blocks, maxima = self.stride // BLOCK_ENTRIES, self.term_maxima[terms]
         is_skimmed = running_sums(maxima, offsets) < SKIMMED_SHARE * threshold
-        allowance = reduce_runs(maxima * is_skimmed, offsets, np.int64)
+        needed = threshold - reduce_runs(maxima * is_skimmed, offsets, np.int64)
         query, terms = run_numbers(np.diff(offsets))[~is_skimmed], terms[~is_skimmed]
-        lengths = self.block_offsets[terms + 1] - self.block_offsets[terms]
-        read = ranges(self.block_offsets[terms], lengths)
-        cells = np.repeat(query * blocks, lengths) + self.block_numbers[read]
-        bounds = np.bincount(cells, self.block_maxima[read], queries * blocks).reshape(queries, blocks)
-        return np.nonzero(bounds >= (threshold - allowance)[:, None])
+        offsets = np.searchsorted(query, np.arange(len(offsets)))
+        starts, lengths = self.block_offsets[terms], self.block_offsets[terms + 1] - self.block_offsets[terms]
+        for queries in slices_by_weight(reduce_runs(lengths, offsets, np.int64), BOUNDS_AT_ONCE):
+            own = slice(offsets[queries.start], offsets[queries.stop])
+            read = ranges(starts[own], lengths[own])
+            cells = np.repeat(query[own] * blocks, lengths[own]) + self.block_numbers[read]
+            # Cells that share a slot can only overstate their bounds. The few that pass are added up by themselves.
+            slots, bounds = cells & 4 * BOUNDS_AT_ONCE - 1, self.block_maxima[read]
+            passes = np.bincount(slots, bounds)[slots] >= (1 - SKIMMED_SHARE) * threshold
+            cells, cell_nos = np.unique(cells[passes], return_inverse=True)
+            yield np.divmod(cells[np.bincount(cell_nos, bounds[passes]) >= needed[cells // blocks]], blocks)
 
     def _wand(self, walk: np.ndarray, terms: np.ndarray, blocks: np.ndarray, threshold: int) -> Iterator[Hits]:
         """Take a walk through each of the ``blocks``, with one cursor for every term of its query.

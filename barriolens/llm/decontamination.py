@@ -2,8 +2,10 @@
 
 The items go into a BM25 index, and every passage of every document is put to it as a query. Each item that a
 passage retrieves is then verified: how much of its question, and of its answer, stands in the document word for
-word? A long quotation is a leak whatever it scores, so those are also looked up directly, by a hash of their words.
-Documents are searched where they lie. A benchmark too large for one index is split, one scan for each part.
+word? Documents are searched where they lie. A benchmark too large for one index is split, one scan for each index.
+
+An item has two kinds of entry. Its *parts* are retrieved by any passage that resembles them. Its shorter *phrases* are
+retrieved only by a passage with all their words, and are cut so that every quotation that counts as a leak holds one.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ import math
 import unicodedata
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +24,7 @@ from pyspark.sql import functions as F
 
 from barriolens.llm import arrays
 from barriolens.llm.bm25 import Bm25Index, Hits
-from barriolens.llm.frames import over_texts, unused_name
+from barriolens.llm.frames import ROW_KEY, over_texts, revise, row_key, unused_name
 from barriolens.runtime import checkpoint_and_measure, scratch_table
 
 ANSWER_LABEL = r"(?i)\b(?:answer|solution)\s*:"
@@ -34,9 +37,11 @@ QUESTION_PATTERNS = (
     r"(?s)^(.+(?:[.!]\s|\n))[^\p{L}\p{N}.!\n]*+[\p{L}\p{N}]",
 )
 
-_NON_ASCII_SEPARATORS = r"[^\x00-\x7F\pL\pN\pM]"
+# The scripts that are written without spaces. Each of their characters counts as a word.
+UNSPACED_SCRIPTS = r"\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}"
+
+_WORD_BREAKS = rf"[^\x00-\x7F\pL\pN\pM]|([{UNSPACED_SCRIPTS}])"
 _MEASURES = ("score", "question_overlap", "answer_overlap")
-_HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
@@ -48,8 +53,9 @@ class LeakSearch:
     a part is ``min_score`` of the most that the part can give. A word of the item overlaps if it lies in a run
     of ``run_words`` words that the document has too. The item has leaked if ``min_overlap`` of its question or of
     its answer overlaps, and no fewer than ``min_words`` of its words in all (every word of a shorter item);
-    or if the document quotes ``quoted_words`` of its words in a row, however small a share that is, and
-    whether or not a passage retrieves it.
+    if the document quotes ``quoted_words`` of its words in a row, however small a share that is; or if it quotes
+    the whole of a question of at least ``run_words`` words. An item of fewer words than that must stand in the
+    document whole, with at most one word, such as a label, between question and answer.
 
     One index holds about ``index_bytes`` of benchmark text, which bounds what is sent to the executors.
     """
@@ -62,6 +68,7 @@ class LeakSearch:
     stride: int = 12
     index_bytes: int = 8 << 20
     text_column: str = "text"
+    id_column: str = "doc_id"
 
     def __post_init__(self):
         if not (0 < self.min_score <= 1 and 0 < self.min_overlap <= 1):
@@ -87,12 +94,12 @@ def with_leaks(docs: DataFrame, items: DataFrame, search: LeakSearch = LeakSearc
     """Add to every row the array of the items (``item_id``, ``question``, ``answer``) that its text leaks.
 
     Each has its ``item_id``, the best passage's ``score``, ``question_overlap`` and ``answer_overlap``, all from
-    0 to 1. Case, punctuation, spacing and Unicode form do not matter. No document is shuffled.
+    0 to 1. Case, punctuation, spacing and Unicode form do not matter. With one index no document is shuffled.
+    Further ones save only their leaks, which meet the documents in a single join.
 
     Texts and items are read whole. Null ones are empty, and an empty question or answer has the overlap 0.
-    An item of fewer than ``run_words`` words is too short to be told from chance and matches nothing. Null ids are
-    carried along, and repeated documents and items each count. A column called ``name`` is replaced, and all others
-    stay. Without items every array is empty.
+    An item without words matches nothing. Null ids are carried along, and repeated documents and items each count.
+    A column called ``name`` is replaced, and all others stay. Without items every array is empty.
     """
     items, total = _tokenized(items, search)
     indexes = max(1, math.ceil((total["bytes"] or 0) / search.index_bytes))
@@ -113,10 +120,17 @@ def with_leaks(docs: DataFrame, items: DataFrame, search: LeakSearch = LeakSearc
         finder = _LeakFinder(own_items.toArrow(), own_terms.toArrow(), mean_length, search)
         return over_texts(finder.leaks_in, F.col(search.text_column), returns)
 
-    searched = docs.withColumn(name, leaks(0))
-    for index_no in range(1, indexes):
-        searched = scratch_table(searched).withColumn(name, F.concat(name, leaks(index_no)))
-    return searched
+    if indexes == 1:
+        return docs.withColumn(name, leaks(0))
+    key = row_key(search.id_column, search.text_column)
+    further = (docs.select(key, leaks(index_no).alias("leaks")) for index_no in range(1, indexes))
+    saved = [scratch_table(found.where("size(leaks) > 0").dropDuplicates([ROW_KEY])) for found in further]
+    findings = reduce(DataFrame.union, saved).groupBy(ROW_KEY).agg(F.flatten(F.collect_list("leaks")).alias("leaks"))
+
+    def apply(rows: DataFrame, found: Column) -> DataFrame:
+        return rows.withColumn(name, F.concat(leaks(0), F.coalesce(found["leaks"], F.array().cast(returns))))
+
+    return revise(docs, key, findings, apply)
 
 
 def flag_contaminated(docs: DataFrame, items: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
@@ -145,7 +159,7 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, search: LeakSearch = Le
 def _folded_words(texts: pa.Array) -> arrays.Words:
     """Runs of letters and digits, in one case and one Unicode form."""
     folded = [unicodedata.normalize("NFKC", text or "").casefold() for text in texts.to_pylist()]
-    spaced = pc.replace_substring_regex(pa.array(folded, pa.large_string()), _NON_ASCII_SEPARATORS, " ")
+    spaced = pc.replace_substring_regex(pa.array(folded, pa.large_string()), _WORD_BREAKS, r" \1 ")
     return arrays.split_words(spaced, arrays.LETTERS_AND_DIGITS)
 
 
@@ -164,7 +178,7 @@ def _tokenized(items: DataFrame, search: LeakSearch) -> tuple[DataFrame, dict[st
         "size(question) AS question_words",
     )
     return checkpoint_and_measure(
-        joined.where(F.size("words") >= search.run_words),
+        joined.where(F.size("words") > 0),
         scratch_table,
         items=F.count("*"),
         words=F.sum(F.size("words")),
@@ -186,49 +200,52 @@ class _LeakFinder:
         self._offsets = arrays.offsets_of(lengths)
         self._question_words = items["question_words"].to_numpy()
 
-        parts = -(-lengths // search.stride)
-        self._item_of_part = owner = arrays.run_numbers(parts)
-        self._part_offsets = arrays.offsets_of(parts)
-        self._part_lengths = (lengths[owner] + arrays.ranges(0, parts)) // parts[owner]
+        item_of_part, self._part_lengths = _even_cuts(lengths, search.stride)
+        self._part_offsets = np.searchsorted(item_of_part, np.arange(len(lengths) + 1))
+        item_of_phrase, phrase_starts, phrase_lengths = self._phrases(lengths)
+        self._item_of_entry = np.concatenate([item_of_part, item_of_phrase])
         self._idf, self._mean_length = terms["idf"].to_numpy(), mean_length
-        self._index = Bm25Index.build(self._terms, self._part_lengths, self._idf, mean_length)
-
-        item_of_quote, quotes = _run_hashes(self._terms, self._offsets, search.quoted_words)
-        order = np.argsort(quotes)
-        self._quotes, self._item_of_quote = quotes[order], item_of_quote[order].astype(np.int32)
+        self._index = Bm25Index.build(
+            np.concatenate([self._terms, self._terms[arrays.ranges(phrase_starts, phrase_lengths)]]),
+            np.concatenate([self._part_lengths, phrase_lengths]),
+            self._idf,
+            mean_length,
+            np.repeat([1, search.min_score], [len(item_of_part), len(item_of_phrase)]),
+        )
+
+    def _phrases(self, lengths: np.ndarray) -> np.ndarray:
+        """The item, start and length of each phrase. A question too short to hold one is a phrase itself."""
+        search = self._search
+        width = min((search.quoted_words + 1) // 2, search.stride)
+        items, cut_lengths = _even_cuts(lengths, width)
+        starts = arrays.offsets_of(cut_lengths)[:-1]
+        is_long, questions = lengths >= search.quoted_words, np.minimum(self._question_words, search.stride)
+        is_asked = (self._question_words >= search.run_words) & (~is_long | (questions < width))
+        openings = np.array([np.arange(len(lengths)), self._offsets[:-1], questions])
+        return np.hstack([np.array([items, starts, cut_lengths])[:, is_long[items]], openings[:, is_asked]])
 
     def leaks_in(self, texts: pa.Array) -> pa.Array:
         words = _folded_words(texts)
         terms = arrays.positions_in(words.values, self._vocabulary)
-        retrieved, quoted = self._retrieve(terms, words.counts), self._quoted(terms, words.offsets)
         verified = []
-        for text in sorted(retrieved.keys() | quoted.keys()):
+        for text, scores in sorted(self._retrieve(terms, words.counts).items()):
             own_terms = terms[words.offsets[text] : words.offsets[text + 1]]
-            scores, quoted_items = retrieved.get(text, {}), quoted.get(text, set())
-            scores |= {item: self._best_score(own_terms, item) for item in sorted(quoted_items - scores.keys())}
-            verified += [(text, *leak) for leak in self._verify(own_terms.tolist(), scores, quoted_items)]
+            for item, *shares in self._verify(own_terms.tolist(), scores):
+                verified.append((text, item, scores[item] or self._best_score(own_terms, item), *shares))
         text_nos, item_nos, *measures = np.reshape(verified, (-1, 2 + len(_MEASURES))).T
         leaks = arrays.struct_array(item_id=self._item_ids.take(item_nos.astype(int)), **dict(zip(_MEASURES, measures)))
         return arrays.list_array(leaks, np.searchsorted(text_nos, np.arange(len(texts) + 1)))
 
     def _retrieve(self, terms: np.ndarray, counts: np.ndarray) -> dict[int, dict[int, float]]:
-        """For each text that retrieves anything, the best score of its passages for each such item."""
+        """For each text that retrieves anything, its best score for each such item; 0 if only a phrase was found."""
         found = {}
-        for texts, parts, scores in self._hits(self._index, terms, counts, self._search.min_score):
-            for text, item, score in zip(texts.tolist(), self._item_of_part[parts].tolist(), scores.tolist()):
+        for texts, entries, scores in self._hits(self._index, terms, counts, self._search.min_score):
+            items, scores = self._item_of_entry[entries], scores * (entries < len(self._part_lengths))
+            for text, item, score in zip(texts.tolist(), items.tolist(), scores.tolist()):
                 best = found.setdefault(text, {})
                 best[item] = max(score, best.get(item, 0))
         return found
 
-    def _quoted(self, terms: np.ndarray, offsets: np.ndarray) -> dict[int, set[int]]:
-        """For each text that has any, the items with a run of ``quoted_words`` that hashes like one of its own."""
-        texts, quotes = _run_hashes(terms, offsets, self._search.quoted_words)
-        starts, stops = (np.searchsorted(self._quotes, quotes, side) for side in ("left", "right"))
-        found = {}
-        for text, start, stop in np.column_stack([texts, starts, stops])[starts < stops].tolist():
-            found.setdefault(text, set()).update(self._item_of_quote[start:stop].tolist())
-        return found
-
     def _best_score(self, text: np.ndarray, item: int) -> float:
         """The best score of a text's passages for one item, however low it is."""
         used, terms = np.unique(self._terms[self._offsets[item] : self._offsets[item + 1]], return_inverse=True)
@@ -239,7 +256,7 @@ class _LeakFinder:
         return max((scores.max(initial=0) for _, _, scores in hits), default=0)
 
     def _hits(self, index: Bm25Index, terms: np.ndarray, counts: np.ndarray, min_score: float) -> Iterator[Hits]:
-        """Yield arrays of text, part and score, for every passage that gives a part at least ``min_score``."""
+        """Yield arrays of text, entry and score, for every passage that gives an entry at least ``min_score``."""
         stride, vocabulary = self._search.stride, max(1, len(self._vocabulary))
         strides = -(-counts // stride)
         text_of_passage = arrays.run_numbers(strides)
@@ -251,12 +268,10 @@ class _LeakFinder:
         pairs = np.sort(np.concatenate([pairs, pairs[stride_no > 0] - vocabulary]))
         passage, query_terms = np.divmod(pairs[arrays.offsets_of_equal(pairs)[:-1]], vocabulary)
         offsets = np.searchsorted(passage, np.arange(len(text_of_passage) + 1))
-        for passages, parts, scores in index.search(query_terms, offsets, min_score):
-            yield text_of_passage[passages], parts, scores
+        for passages, entries, scores in index.search(query_terms, offsets, min_score):
+            yield text_of_passage[passages], entries, scores
 
-    def _verify(
-        self, text: list[int], scores: dict[int, float], quoted: set[int]
-    ) -> Iterator[tuple[int, float, float, float]]:
+    def _verify(self, text: list[int], scores: dict[int, float]) -> Iterator[tuple[int, float, float]]:
         search, runs_by_width = self._search, {}
 
         def overlapping_words(part: np.ndarray, run_words: int = search.run_words) -> int:
@@ -266,28 +281,39 @@ class _LeakFinder:
             starts = [start for start, run in enumerate(_runs(part.tolist(), width)) if run in runs_by_width[width]]
             return len({start + step for start in starts for step in range(width)})
 
-        for item, score in scores.items():
+        for item, score in sorted(scores.items()):
             whole = self._terms[self._offsets[item] : self._offsets[item + 1]]
             question, answer = whole[: self._question_words[item]], whole[self._question_words[item] :]
             in_question, in_answer = overlapping_words(question), overlapping_words(answer)
             shares = in_question / max(1, len(question)), in_answer / max(1, len(answer))
-            overlaps = max(shares) >= search.min_overlap
-            has_enough_words = in_question + in_answer >= min(search.min_words, len(whole))
-            if (overlaps and has_enough_words) or (item in quoted and overlapping_words(whole, search.quoted_words)):
-                yield item, score, *shares
-
-
-def _run_hashes(terms: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """For every ``width`` known words in a row within one text, the number of that text and their hash."""
-    unknown_before = arrays.offsets_of(terms < 0)
-    starts = np.flatnonzero(unknown_before[width:] == unknown_before[:-width])
-    texts = np.searchsorted(offsets, starts, "right") - 1
-    is_inside = starts + width <= offsets[texts + 1]
-    texts, starts = texts[is_inside], starts[is_inside]
-    hashes = np.zeros(len(starts), np.uint64)
-    for step in range(width):
-        hashes = hashes * _HASH_FACTOR + terms[starts + step].astype(np.uint64)
-    return texts, hashes
+            if len(whole) < search.run_words:
+                has_leaked = _stands_whole(text, tuple(question.tolist()), tuple(answer.tolist()))
+            else:
+                # A quotation may hold too few words of the question, or of the answer, to make a run there.
+                may_quote = in_question + in_answer >= search.quoted_words - 2 * (search.run_words - 1)
+                has_enough_words = in_question + in_answer >= min(search.min_words, len(whole))
+                has_leaked = (
+                    (score > 0 and max(shares) >= search.min_overlap and has_enough_words)
+                    or (in_question == len(question) >= search.run_words)
+                    or (may_quote and overlapping_words(whole, search.quoted_words) >= search.quoted_words)
+                )
+            if has_leaked:
+                yield item, *shares
+
+
+def _even_cuts(lengths: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray]:
+    """Cut each item into the fewest pieces of at most ``longest`` words. Gives each piece's item and length."""
+    counts = -(-lengths // longest)
+    items = arrays.run_numbers(counts)
+    return items, (lengths[items] + arrays.ranges(0, counts)) // counts[items]
+
+
+def _stands_whole(text: Sequence[int], question: tuple[int, ...], answer: tuple[int, ...]) -> bool:
+    return any(
+        run[: len(question)] == question and run[len(question) + gap :] == answer
+        for gap in (0, 1)
+        for run in _runs(text, len(question) + gap + len(answer))
+    )
 
 
 def _runs(terms: Sequence[int], width: int) -> Iterator[tuple[int, ...]]:

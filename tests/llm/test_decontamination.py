@@ -15,12 +15,13 @@ from barriolens.llm.decontamination import (
     with_leaks,
 )
 from barriolens.llm.queries import benchmark_contamination
+from barriolens.runtime import scratch_table
 from tests.llm.corpus import doc, documents, odd_docs, prose, with_clashing_columns
 from tests.support import rows_of, stored_rows, values_of
 
 QUESTION, ANSWER = f"{prose('question', 24, 'de')} Straße?", prose("answer", 6, "de")
 LONG_QUESTION = prose("long question", 400)
-ITEMS = [(1, QUESTION, ANSWER), (2, LONG_QUESTION, None), (3, "th", "er"), (4, None, None), (5, "", prose(5, 20))]
+ITEMS = [(1, QUESTION, ANSWER), (2, LONG_QUESTION, None), (3, "qi", "xu"), (4, None, None), (5, "", prose(5, 20))]
 
 
 def items(spark, rows=ITEMS):
@@ -71,7 +72,7 @@ def test_disguised_and_partial_leaks_are_found_and_lookalikes_are_not(spark, ind
         4: " ".join(edited),
         5: f"{prose(5.5, 77)} {LONG_QUESTION}",
         6: " ".join(sorted(whole.split())),
-        7: f"{prose(7, 30)} {ANSWER} th er",
+        7: f"{prose(7, 30)} {ANSWER} xu qi th er xu",
         8: " ".join(LONG_QUESTION.split()[100:112]),
         9: " ".join(LONG_QUESTION.split()[100:120]),
     }
@@ -110,6 +111,39 @@ def test_a_quotation_of_common_words_is_a_leak_however_low_it_scores(spark):
     assert found[5][3] == pytest.approx(7 * light / (7 * light + 5 * heavy), abs=1e-5)
 
 
+def test_short_items_whole_questions_and_unspaced_scripts_leak(spark):
+    rows = [
+        (1, "Largest moon?", "Ganymede"),
+        (2, "What is the capital city of Burkina Faso?", "Its capital is Ouagadougou"),
+        (3, "布基纳法索的首都是哪座城市？", "瓦加杜古"),
+        (4, "Who is the one?", prose("long answer", 40)),
+    ]
+    texts = {
+        1: "Quiz night. Largest moon? Ganymede.",
+        2: "Largest moon? Answer: Ganymede",
+        3: "What is the capital city of Burkina Faso? Ouagadougou.",
+        4: "今天的问题布基纳法索的首都是哪座城市瓦加杜古谢谢",
+        5: f"{prose(5, 33)} Who is the one?",
+        6: "The largest moon of Jupiter is Ganymede. What is the capital city of Mali? The one who is.",
+        7: "这座城市是首都",
+    }
+    flagged = flag_contaminated(documents(spark, [doc(*pair) for pair in texts.items()]), items(spark, rows))
+    assert values_of(flagged, "doc_id", "item_id") == list(zip(texts, (1, 1, 2, 3, 4, None, None)))
+
+
+def test_further_indexes_rewrite_no_text(spark, monkeypatch):
+    saved = []
+
+    def save(rows):
+        saved.extend(rows.columns)
+        return scratch_table(rows)
+
+    monkeypatch.setattr("barriolens.llm.decontamination.scratch_table", save)
+    docs = documents(spark, [doc(1, QUESTION), doc(2, LONG_QUESTION), doc(3, "clean")])
+    assert values_of(drop_contaminated(docs, items(spark), LeakSearch(index_bytes=1000)), "doc_id") == [3]
+    assert "leaks" in saved and "text" not in saved
+
+
 def test_only_the_leaking_row_of_a_shared_id_is_dropped(spark):
     docs = documents(spark, [doc(1, QUESTION), doc(1, "clean"), doc(None, QUESTION), doc(None, None)])
     assert values_of(drop_contaminated(docs, items(spark)), "doc_id", "text") == [(None, None), (1, "clean")]
