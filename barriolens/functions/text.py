@@ -65,6 +65,11 @@ def words(text: Column | str) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD), 0)
 
 
+def character_grams(text: Column | str, length: int) -> Column:
+    """The distinct runs of ``length`` characters in a text, found in one pass however long the text is."""
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{length:d}}}))."), 1))
+
+
 def has_phrase(text: Column | str, phrases: Iterable[str]) -> Column:
     """True if one of ``phrases`` occurs literally, also inside a longer word."""
     return any_of(column(text).contains(phrase) for phrase in phrases)

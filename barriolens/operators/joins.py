@@ -10,7 +10,7 @@ import re
 from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
@@ -36,16 +36,21 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(amount) * _BYTE_UNITS[unit]
 
 
-def checkpoint_and_weigh(frame: DataFrame, max_bytes: int | None = None) -> tuple[DataFrame, bool]:
-    """Checkpoint a frame, and tell whether it is within ``max_bytes``, by default the broadcast limit."""
+def total_bytes(frame: DataFrame) -> Column:
+    """Aggregate: about the bytes that the frame's rows take in a broadcast."""
 
     def size_sql(field: StructField) -> str:
         if isinstance(field.dataType, (ArrayType, StructType)):
             return f"coalesce(octet_length(to_json({field.name})), 0) + 8L"
         return f"coalesce(octet_length({field.name}), 0) + 8L" if field.dataType == TEXT else "8L"
 
-    saved, measured = checkpoint_and_measure(frame, size=F.expr(f"sum({' + '.join(map(size_sql, frame.schema))})"))
-    return saved, (measured["size"] or 0) <= (max_bytes or broadcast_limit(frame.sparkSession))
+    return F.expr(f"coalesce(sum({' + '.join(map(size_sql, frame.schema))}), 0)")
+
+
+def checkpoint_and_weigh(frame: DataFrame, max_bytes: int | None = None) -> tuple[DataFrame, bool]:
+    """Checkpoint a frame, and tell whether it is within ``max_bytes``, by default the broadcast limit."""
+    saved, measured = checkpoint_and_measure(frame, size=total_bytes(frame))
+    return saved, measured["size"] <= (max_bytes or broadcast_limit(frame.sparkSession))
 
 
 def broadcast_if_small(frame: DataFrame, max_bytes: int | None = None) -> DataFrame:

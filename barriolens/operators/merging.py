@@ -61,9 +61,9 @@ def highest_id(stored: DataFrame) -> Column:
     return stored.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
 
 
-def with_unused_ids(rows: DataFrame, stored: DataFrame, order: Order) -> DataFrame:
-    """Give ``rows`` the ids that follow the stored ones. The same input always gets the same ids."""
-    return number_rows(rows, order, name="id").withColumn("id", F.col("id") + highest_id(stored))
+def with_unused_ids(rows: DataFrame, highest: Column, order: Order) -> DataFrame:
+    """Give ``rows`` the ids that follow the ``highest`` stored one. The same input always gets the same ids."""
+    return number_rows(rows, order, name="id").withColumn("id", F.col("id") + highest)
 
 
 def net_changes(rows: DataFrame, rule: MergeRule, order: Sequence[str]) -> DataFrame:
@@ -77,13 +77,20 @@ def net_changes(rows: DataFrame, rule: MergeRule, order: Sequence[str]) -> DataF
 
 
 def upsert(stored: DataFrame, rows: DataFrame, rule: MergeRule, order: Sequence[str]) -> DataFrame:
-    """Merge ``rows`` into ``stored`` in ``order``. ``outcome`` is 'inserted', 'updated' or 'kept'.
+    """Merge ``rows`` into ``stored`` in ``order``. ``outcome`` is 'inserted', 'updated' or 'kept'."""
+    highest = highest_id(stored) if "id" in stored.columns else None
+    return upsert_changes(stored, *checkpoint_and_weigh(net_changes(rows, rule, order)), rule, highest)
+
+
+def upsert_changes(
+    stored: DataFrame, changes: DataFrame, is_small: bool, rule: MergeRule, highest: Column | None
+) -> DataFrame:
+    """``upsert`` for saved ``net_changes``. ``stored`` needs only their keys' rows; new ids follow ``highest``.
 
     An incoming null overwrites too. Updates and inserts are separate joins rather than one full join,
     so that a small batch can be broadcast and the stored rows need no shuffle.
     """
     keys = list(rule.keys)
-    changes, is_small = checkpoint_and_weigh(net_changes(rows, rule, order))
     updates = (F.broadcast(changes) if is_small else changes).select(*keys, row_of(rule.overwritten).alias("_new"))
     current = [
         f"IF(_new IS NULL, {name}, _new.{name}) AS {name}" if name in rule.overwritten else name
@@ -91,13 +98,13 @@ def upsert(stored: DataFrame, rows: DataFrame, rule: MergeRule, order: Sequence[
     ]
     existing = stored.join(updates, keys, "left").selectExpr(*current, "IF(_new IS NULL, 'kept', 'updated') AS outcome")
     inserted = unseen(changes, stored.join(updates, keys, "left_semi"), keys)
-    if "id" in stored.columns:
-        inserted = with_unused_ids(inserted, stored, keys)
+    if highest is not None:
+        inserted = with_unused_ids(inserted, highest, keys)
     return existing.unionByName(inserted.withColumn("outcome", F.lit("inserted")))
 
 
-def with_outcomes(written: DataFrame, stored: DataFrame, rows: DataFrame, rule: MergeRule) -> DataFrame:
+def with_outcomes(written: DataFrame, changes: DataFrame, rule: MergeRule, highest: Column) -> DataFrame:
     """Restore the ``outcome`` of ``upsert`` to the table that was written from it, without merging again."""
-    arrived = rows.select(*rule.keys, F.lit(True).alias("_arrived")).distinct()
-    outcome = F.when(F.col("id") > highest_id(stored), "inserted").when(F.col("_arrived"), "updated").otherwise("kept")
+    arrived = changes.select(*rule.keys, F.lit(True).alias("_arrived"))
+    outcome = F.when(F.col("id") > highest, "inserted").when(F.col("_arrived"), "updated").otherwise("kept")
     return written.join(arrived, list(rule.keys), "left").select(*written.columns, outcome.alias("outcome"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
@@ -32,6 +33,9 @@ ALLOWED_CONTENT_TYPES = (
 # What tells one staged row from all others, also between runs.
 ROW_ORIGIN = ("file_id", "file_name", "staged_at", "row_no")
 
+# The order in which staged rows are applied.
+LOAD_ORDER = ("staged_at", "file_id", "row_no")
+
 # One CSV row, whose quoted values may hold line breaks. Possessive quantifiers keep the scan linear.
 _CSV_VALUE = r'(?:"(?:[^"]++|"")*+"?+)?+[^,\r\n]*+'
 _CSV_ROW = rf"(?=[^\r\n]){_CSV_VALUE}(?:,{_CSV_VALUE})*+"
@@ -85,9 +89,14 @@ def staged_rows(staged_files: DataFrame, kind: StagedFile) -> DataFrame:
         )
         .where(F.col("row_no") > 0)
     )
-    schema = ", ".join(f"{name} STRING" for name in (*kind.contract.fields, "misfit"))
+    return with_csv_fields(dealt_evenly(lines, "file_id", "row_no"), kind.contract.fields)
+
+
+def with_csv_fields(lines: DataFrame, fields: Iterable[str]) -> DataFrame:
+    """Add the ``fields`` of the CSV row in ``original`` as text, and ``misfit`` if it has more or fewer."""
+    schema = ", ".join(f"{name} STRING" for name in (*fields, "misfit"))
     values = F.from_csv("original", schema, {"escape": '"', "columnNameOfCorruptRecord": "misfit"})
-    return dealt_evenly(lines, "file_id", "row_no").withColumn("_values", values).select(*lines.columns, "_values.*")
+    return lines.withColumn("_values", values).select(*lines.columns, "_values.*")
 
 
 def coerce_staged(rows: DataFrame, kind: StagedFile) -> DataFrame:

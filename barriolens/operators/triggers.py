@@ -71,8 +71,8 @@ def first_triggers(triggers: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def morning_digests(alerts: DataFrame, earlier: DataFrame) -> DataFrame:
-    """The digest of every user and morning for which ``alerts`` has held ones, added to any ``earlier`` digest."""
+    """The digest of every user and morning for which ``alerts`` has held ones, added to their ``earlier`` digests."""
     counts = [F.count_if(F.col("rule_type") == rule).alias(name) for rule, name in DIGEST_COUNTS.items()]
     added = alerts.where("held_overnight").groupBy(*DIGEST_KEY).agg(F.count("*").alias("alerts"), *counts)
     totals = (F.sum(name).alias(name) for name in added.drop(*DIGEST_KEY).columns)
-    return checkpoint(added.union(concerning(earlier, added, DIGEST_KEY)).groupBy(*DIGEST_KEY).agg(*totals))
+    return checkpoint(added.unionByName(earlier).groupBy(*DIGEST_KEY).agg(*totals))

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from barriolens.functions.dates import moment
 from barriolens.operators.alerts import KEYWORD_ALERT_KEY
-from barriolens.operators.joins import checkpoint_and_weigh, unseen
+from barriolens.operators.joins import unseen
 from barriolens.operators.merging import with_unused_ids
+from barriolens.runtime import checkpoint
+from barriolens.sources.keyed import KeyedTable
 from barriolens.sources.tables import Workspace
 from barriolens.sources.warehouse import Output
 
@@ -21,14 +23,14 @@ def raise_keyword_alerts(
     tables: Workspace, matches: DataFrame, origin: str, run_at: datetime
 ) -> tuple[DataFrame, list[Output]]:
     """The alerts for listings with a matched ``keyword`` that have none yet, and the outputs that store them."""
-    stored = tables.table_or_empty("monitoring_alerts")
-    pairs, are_few = checkpoint_and_weigh(matches.selectExpr("keyword", "id AS property_id", "source_name"))
-    raised = stored.join(F.broadcast(pairs), list(KEYWORD_ALERT_KEY), "left_semi") if are_few else stored
-    fresh = with_unused_ids(unseen(pairs, raised, KEYWORD_ALERT_KEY), stored, KEYWORD_ALERT_KEY).withColumns(
+    stored = KeyedTable(tables, "monitoring_alerts", KEYWORD_ALERT_KEY)
+    pairs = checkpoint(matches.selectExpr("keyword", "id AS property_id", "source_name"))
+    unraised = unseen(pairs, stored.lookup(pairs), KEYWORD_ALERT_KEY)
+    fresh = with_unused_ids(unraised, stored.highest_id(), KEYWORD_ALERT_KEY).withColumns(
         {"status": F.lit("new"), "notes": F.lit(None).cast("string"), "created_at": moment(run_at)}
     )
     origins = fresh.select("id", F.lit(origin).alias("origin"))
-    return fresh, [tables.appended("monitoring_alerts", fresh), tables.appended("alert_origins", origins)]
+    return fresh, [stored.changed(fresh), tables.appended("alert_origins", origins)]
 
 
 def with_origins(tables: Workspace) -> DataFrame:

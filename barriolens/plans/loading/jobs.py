@@ -3,67 +3,65 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from datetime import datetime
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barriolens.operators import staging
 from barriolens.operators.coercion import accepted
-from barriolens.operators.merging import LISTING_MERGE, POST_MERGE, SOURCE_MERGE, MergeRule, upsert, with_outcomes
-from barriolens.operators.staging import STAGED_LISTINGS, STAGED_POSTS, STAGED_SOURCES, StagedFile
+from barriolens.operators.merging import LISTING_MERGE, POST_MERGE, SOURCE_MERGE, MergeRule
+from barriolens.operators.staging import LOAD_ORDER, STAGED_LISTINGS, STAGED_POSTS, STAGED_SOURCES, StagedFile
 from barriolens.plans.defaults import RUN_TIME
+from barriolens.plans.merges import Merge
 from barriolens.runtime import checkpoint, run_together
 from barriolens.schemas import LISTING_FIELDS, POST_FIELDS
 from barriolens.sources.folders import read_staged_csv
 from barriolens.sources.tables import Workspace, read_table
 from barriolens.sources.warehouse import Output
 
-LOAD_ORDER = ("staged_at", "file_id", "row_no")
-
 
 def _saved(rows: DataFrame) -> DataFrame:
     return checkpoint(staging.without_clean_originals(rows))
 
 
 def _quarantine(tables: Workspace, table: str, rows: DataFrame) -> Output:
-    return tables.logged(f"quarantined_{table}", staging.rejected_rows(rows), staging.ROW_ORIGIN)
+    return tables.quarantined(f"quarantined_{table}", staging.rejected_rows(rows), staging.ROW_ORIGIN)
 
 
 @dataclass(frozen=True)
 class _Load:
     """One table before and after its staged rows. The merge runs once, when the ``outputs`` are published."""
 
-    rule: MergeRule
-    stored: DataFrame
     staged: DataFrame
-    merged: DataFrame
-    outcomes: Observation = field(default_factory=Observation)
+    merge: Merge
 
     def outputs(self, tables: Workspace) -> list[Output]:
-        counts = (F.count_if(F.col("outcome") == name).alias(name) for name in ("inserted", "updated"))
-        merged = self.merged.observe(self.outcomes, *counts).drop("outcome")
-        return [Output(self.rule.table, merged), _quarantine(tables, self.rule.table, self.staged)]
+        return [self.merge.output, _quarantine(tables, self.merge.rule.table, self.staged)]
 
-    def with_stored_id(self, tables: Workspace) -> DataFrame:
-        written = with_outcomes(tables.read(self.rule.table), self.stored, accepted(self.staged), self.rule)
-        return written.selectExpr("id", "IF(outcome = 'inserted', NULL, id) AS stored_id", "* EXCEPT (id)")
+    def with_stored_id(self) -> DataFrame:
+        stored_id = "IF(outcome = 'inserted', NULL, id) AS stored_id"
+        return self.merge.outcomes().selectExpr("id", stored_id, "* EXCEPT (id)")
 
     def tallies(self, tables: Workspace) -> DataFrame:
         """One row of counts. Those before and after are taken from the tables, so that a lost row would show."""
+        name, keys = self.merge.rule.table, list(self.merge.rule.keys)
+        known = self.merge.concerned.selectExpr(*keys, "'updated' AS tag")
         tags = (
-            self.stored.selectExpr("'before' AS tag")
+            self.merge.stored.selectExpr("'before' AS tag")
             .union(self.staged.selectExpr("IF(reason = '', 'applied', 'rejected')"))
-            .union(tables.read(self.rule.table).selectExpr("'after'"))
+            .union(self.merge.changes.join(known, keys, "left").selectExpr("coalesce(tag, 'inserted')"))
+            .union(tables.read(name).selectExpr("'after'"))
         )
         return tags.selectExpr(
-            f"'{self.rule.table}' AS table_name",
+            f"'{name}' AS table_name",
             "count_if(tag = 'before') AS rows_before",
             "count_if(tag IN ('applied', 'rejected')) AS staged_rows",
             "count_if(tag = 'rejected') AS rejected_rows",
-            *(f"{count:d}L AS {name}" for name, count in self.outcomes.get.items()),
+            "count_if(tag = 'inserted') AS inserted",
+            "count_if(tag = 'updated') AS updated",
             "count_if(tag = 'after') AS rows_after",
         )
 
@@ -80,26 +78,22 @@ def _reader(
     return from_folder if staged_dir else partial(staging.read_staged, read_table(spark, data_dir, "staged_files"))
 
 
-def _load(stored: DataFrame, rows: DataFrame, rule: MergeRule) -> _Load:
+def _load(tables: Workspace, rule: MergeRule, stored: DataFrame, rows: DataFrame) -> _Load:
     staged = _saved(rows)
     stamps = {name: F.col("staged_at") for name in ("created_at", "updated_at") if name not in rows.columns}
-    return _Load(rule, stored, staged, upsert(stored, accepted(staged).withColumns(stamps), rule, LOAD_ORDER))
-
-
-def _load_sources(stored: DataFrame, read: Callable[[StagedFile], DataFrame]) -> _Load:
-    return _load(stored, read(STAGED_SOURCES), SOURCE_MERGE)
+    return _Load(staged, Merge(tables, rule, stored, accepted(staged).withColumns(stamps), LOAD_ORDER))
 
 
-def _load_listings(stored: DataFrame, read: Callable[[StagedFile], DataFrame]) -> _Load:
-    return _load(stored, read(STAGED_LISTINGS), LISTING_MERGE)
+def _load_listings(tables: Workspace, stored: DataFrame, read: Callable[[StagedFile], DataFrame]) -> _Load:
+    return _load(tables, LISTING_MERGE, stored, read(STAGED_LISTINGS))
 
 
 def _load_sources_and_posts(
-    registry: DataFrame, stored: DataFrame, read: Callable[[StagedFile], DataFrame]
+    tables: Workspace, registry: DataFrame, stored: DataFrame, read: Callable[[StagedFile], DataFrame]
 ) -> tuple[_Load, _Load]:
-    sources = _load_sources(registry, read)
+    sources = _load(tables, SOURCE_MERGE, registry, read(STAGED_SOURCES))
     known = registry.select("source_key").union(accepted(sources.staged).select("source_key")).distinct()
-    return sources, _load(stored, staging.reject_unknown_sources(read(STAGED_POSTS), known), POST_MERGE)
+    return sources, _load(tables, POST_MERGE, stored, staging.reject_unknown_sources(read(STAGED_POSTS), known))
 
 
 def load_staged_files(
@@ -122,8 +116,8 @@ def load_staged_files(
     (sources, posts), listings = run_together(
         spark,
         [
-            partial(_load_sources_and_posts, stored("source_registry"), stored("community_content"), read),
-            partial(_load_listings, stored("listings"), read),
+            partial(_load_sources_and_posts, tables, stored("source_registry"), stored("community_content"), read),
+            partial(_load_listings, tables, stored("listings"), read),
         ],
     )
     # The registry goes first, so that no reader ever meets a post whose source is unknown.
@@ -132,17 +126,21 @@ def load_staged_files(
     return reduce(DataFrame.union, (load.tallies(tables) for load in (sources, listings, posts)))
 
 
-def coerce_staged_listings(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def coerce_staged_listings(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, staged_dir: str | None = None
+) -> DataFrame:
     """Read staged listing files into typed rows with defaults, and quarantine the rows that do not fit."""
-    rows = _saved(staging.read_staged(read_table(spark, data_dir, "staged_files"), STAGED_LISTINGS))
+    rows = _saved(_reader(spark, data_dir, staged_dir)(STAGED_LISTINGS))
     tables = Workspace(spark, data_dir, output_dir)
     tables.publish(_quarantine(tables, "listings", rows))
     return accepted(rows).select("file_id", "row_no", *LISTING_FIELDS)
 
 
-def coerce_staged_community(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def coerce_staged_community(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, staged_dir: str | None = None
+) -> DataFrame:
     """Read staged community files into typed rows, and quarantine the rows that do not fit."""
-    rows = _saved(staging.read_staged(read_table(spark, data_dir, "staged_files"), STAGED_POSTS))
+    rows = _saved(_reader(spark, data_dir, staged_dir)(STAGED_POSTS))
     tables = Workspace(spark, data_dir, output_dir)
     tables.publish(_quarantine(tables, "community_content", rows))
     return accepted(rows).select("file_id", "row_no", *POST_FIELDS)
@@ -151,16 +149,17 @@ def coerce_staged_community(spark: SparkSession, data_dir: str, *, output_dir: s
 def upsert_registry(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Merge staged source configurations into the registry, overwriting only its operational fields."""
     tables = Workspace(spark, data_dir, output_dir)
-    tables.publish(*_load_sources(tables.table("source_registry"), _reader(spark, data_dir)).outputs(tables))
+    rows = _reader(spark, data_dir)(STAGED_SOURCES)
+    tables.publish(*_load(tables, SOURCE_MERGE, tables.table("source_registry"), rows).outputs(tables))
     return tables.read("source_registry")
 
 
 def upsert_listings(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Merge staged listings into the stored table: the last load wins, while ids and creation times stay."""
     tables = Workspace(spark, data_dir, output_dir)
-    listings = _load_listings(tables.table("listings"), _reader(spark, data_dir))
+    listings = _load_listings(tables, tables.table("listings"), _reader(spark, data_dir))
     tables.publish(*listings.outputs(tables))
-    return listings.with_stored_id(tables)
+    return listings.with_stored_id()
 
 
 def upsert_community(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -170,10 +169,10 @@ def upsert_community(spark: SparkSession, data_dir: str, *, output_dir: str | No
     """
     tables = Workspace(spark, data_dir, output_dir)
     sources, posts = _load_sources_and_posts(
-        tables.table("source_registry"), tables.table("community_content"), _reader(spark, data_dir)
+        tables, tables.table("source_registry"), tables.table("community_content"), _reader(spark, data_dir)
     )
     tables.publish(*sources.outputs(tables), *posts.outputs(tables))
-    return posts.with_stored_id(tables)
+    return posts.with_stored_id()
 
 
 def validate_staged_rows(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from barriolens.operators import forms
 from barriolens.operators.joins import unseen
-from barriolens.operators.merging import KPI_MERGE, net_changes, upsert, with_unused_ids
+from barriolens.operators.merging import KPI_MERGE, highest_id, net_changes, upsert, with_unused_ids
 from barriolens.plans.defaults import REPORT_DATE
 from barriolens.runtime import checkpoint
 from barriolens.sources.tables import Workspace, read_table
@@ -27,7 +27,7 @@ def append_followups(spark: SparkSession, data_dir: str, *, output_dir: str | No
     checked = checkpoint(forms.check_followups(tables.table("form_entries"), tables.table("listings")))
     appended = tables.table_or_empty(APPENDED_ENTRIES, checked.select("entry_id").schema)
     fresh = unseen(checked.where("outcome = 'appended'"), appended, ["entry_id"])
-    fresh = with_unused_ids(fresh, stored, ["entry_id"])
+    fresh = with_unused_ids(fresh, highest_id(stored), ["entry_id"])
     tables.publish(
         tables.appended("property_followups", fresh.select(*stored.columns)),
         tables.appended(APPENDED_ENTRIES, fresh.select("entry_id")),

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from barriolens.functions.dates import moment
 from barriolens.operators import integrity
 from barriolens.operators.integrity import IMPORTANT_FIELDS, LINKED_TABLES
+from barriolens.operators.merging import LISTING_MERGE, POST_MERGE
+from barriolens.plans.merges import merge_target
+from barriolens.sources.keyed import KeyedTable
 from barriolens.sources.tables import Workspace, read_table
 from barriolens.sources.warehouse import Output
 
@@ -31,6 +34,33 @@ def table_counts(
     return _per_table(tables, lambda name: read_table(spark, data_dir, name).selectExpr("count(*) AS row_count"))
 
 
+def consolidate_tables(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    tables: Sequence[str] = ("listings", "community_content"),
+) -> DataFrame:
+    """Write tables that many loads have added to as one batch again, in key partitions that suit their size.
+
+    No row changes, and the earlier folders stay for their readers. Returns each table's rows and partitions.
+    """
+    workspace = Workspace(spark, data_dir, output_dir)
+    merged = {rule.table: merge_target(workspace, rule) for rule in (LISTING_MERGE, POST_MERGE)}
+
+    def rewritten(name: str) -> Output:
+        rows, notes = workspace.read(name) if name in workspace.names else workspace.table(name), workspace.notes(name)
+        keyed = KeyedTable(workspace, name, notes["keys"], notes["identity"]) if notes else merged.get(name)
+        return keyed.whole(rows) if keyed else Output(name, rows)
+
+    def summary(name: str) -> DataFrame:
+        partitions = F.lit(workspace.notes(name).get("partitions", 1)).alias("partitions")
+        return workspace.read(name).agg(F.count("*").alias("row_count"), partitions)
+
+    workspace.publish(*map(rewritten, tables))
+    return _per_table(tables, summary)
+
+
 def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the follow-ups, alerts and posts that refer to a missing listing or source."""
     return integrity.orphans({name: read_table(spark, data_dir, name) for name in LINKED_TABLES})

@@ -141,11 +141,19 @@ LISTING_KEY = ("source_name", "listing_id")
 POST_KEY = ("source_name", "content_id")
 AREA_KEY = ("state", "municipality", "colonia")
 
+# The states of a listing's review. Every listing starts in the first.
+REVIEW_STATES = ("new", "reviewed", "approved", "rejected", "archived")
+
 
 def _table(**columns: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, data_type) for name, data_type in columns.items()])
 
 
+# A group of a market view. The columns that its view does not group by are null.
+MARKET_GROUP = _table(
+    view_name=TEXT, source_name=TEXT, state=TEXT, municipality=TEXT, colonia=TEXT, property_type=TEXT, price_band=TEXT
+)
+
 _URGENCY_ALERT = _table(
     sighting_id=ID,
     source_name=TEXT,
@@ -248,7 +256,22 @@ TABLES = {
         subscription_id=ID, user_id=ID, municipality=TEXT, own_brokers=LIST, created_at=TIME
     ),
     "alert_origins": _table(id=ID, origin=TEXT),
-    "handled_deliveries": _table(delivery_id=ID),
+    "handled_files": _table(delivery_id=ID, file_id=ID, digest=TEXT),
+    "loaded_listing_files": _table(file_id=ID, staged_at=TIME, digest=TEXT),
+    "watched_keywords": _table(keyword=TEXT),
+    "review_decisions": _table(entry_id=ID, property_id=ID, review_status=TEXT, decided_at=TIME),
+    "review_history": _table(property_id=ID, previous_status=TEXT, review_status=TEXT, changed_at=TIME, entry_id=ID),
+    "export_audit": _table(
+        search_id=ID,
+        user_id=ID,
+        run_at=TIME,
+        export_name=TEXT,
+        filters=TEXT,
+        row_count=TOTAL,
+        format=TEXT,
+        status=TEXT,
+        expires_at=TIME,
+    ),
     "listing_alerts": _table(
         delivery_id=ID,
         user_id=ID,

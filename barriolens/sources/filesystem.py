@@ -14,6 +14,11 @@ class Folder:
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
         self._claimed = set()
 
+    @property
+    def uri(self) -> str:
+        """The path with its scheme, which for a bare path is that of Spark's default file system."""
+        return self._files.makeQualified(self._hadoop_path(self.path)).toUri().toASCIIString()
+
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 

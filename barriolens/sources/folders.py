@@ -1,7 +1,4 @@
-"""Reading folders of delivered JSON files, and of staged CSV files.
-
-A JSON file is one value, and a CSV file is read as a stream of rows. Either is opened by one task.
-"""
+"""Reading registry files, folders of delivered JSON files, and folders of staged CSV files."""
 
 from __future__ import annotations
 
@@ -9,15 +6,18 @@ from collections.abc import Sequence
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from barriolens.functions.dates import moment
 from barriolens.operators.joins import attach
 from barriolens.operators.ordering import number_rows
-from barriolens.runtime import checkpoint, dealt_evenly
-from barriolens.schemas import ID, TEXT
+from barriolens.operators.staging import with_csv_fields
+from barriolens.runtime import checkpoint
+from barriolens.schemas import TEXT, TOTAL
+from barriolens.sources import json_arrays
+from barriolens.sources.csv_rows import read_csv_rows
 from barriolens.sources.filesystem import Folder
 from barriolens.sources.tables import empty_table
 from barriolens.sources.warehouse import Warehouse
@@ -26,24 +26,30 @@ from barriolens.sources.warehouse import Warehouse
 def read_registry_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """JSON registries as ``registry_files``, in the order given."""
     files = [
-        _bodies(spark, path).select(F.lit(number).cast("long").alias("file_no"), _file_name(), "body")
+        spark.read.text(str(path), wholetext=True).selectExpr(
+            f"{number:d}L AS file_no", "_metadata.file_name", "value AS body"
+        )
         for number, path in enumerate(paths, start=1)
     ]
     return reduce(DataFrame.union, files)
 
 
 def read_raw_folder(spark: SparkSession, path: str, delivered_at: datetime) -> DataFrame:
-    """A folder of ``<source key>.json`` files as one delivery of ``raw_files``.
+    """A folder of ``<source key>.json`` files as one delivery of ``raw_files``, as they are at this moment.
 
-    The ids depend only on the time and the file names, so reading the same delivery again repeats them.
+    A large file comes as several rows, each with the ``items_before`` it. A file's id follows from the time, its name
+    and the digest of its content, so reading a delivery again repeats the ids of exactly the unchanged files.
     """
+    spark.dataSource.register(json_arrays.JsonArrays)
+    reader = spark.read.format(json_arrays.JsonArrays.name()).option("partBytes", json_arrays.PART_BYTES)
     time = moment(delivered_at)
-    return _bodies(spark, path, pathGlobFilter="*.json").select(
-        F.xxhash64(time, _file_name()).alias("file_id"),
+    return checkpoint(reader.load(Folder(spark, path).uri)).select(
+        F.xxhash64(time, "file_name", "digest").alias("file_id"),
         F.lit(int(f"{delivered_at:%Y%m%d%H%M%S}")).alias("delivery_id"),
         time.alias("delivered_at"),
-        _file_name(),
+        "file_name",
         "body",
+        "items_before",
     )
 
 
@@ -52,63 +58,20 @@ def read_staged_csv(spark: SparkSession, path: str, name: str, fields: Sequence[
 
     The folder may also be the output of an ingestion, whose deliveries then apply in order of their id.
     """
-    folder, published = Folder(spark, path), Warehouse(spark, path)
+    folder = Folder(spark, path)
     if not folder.exists("."):
         raise FileNotFoundError(path)
-    schema = StructType([StructField(field, TEXT) for field in (*fields, "misfit")])
     if folder.exists(name):
-        rows = _csv_rows(spark, published.paths(name) if name in published.names else [f"{folder.path}/{name}"], schema)
+        rows = read_csv_rows(spark, Warehouse(spark, path).paths(name) or [f"{folder.path}/{name}"])
     else:
-        rows = empty_table(spark, schema.add("path", TEXT).add("position", ID))
-    rows = checkpoint(dealt_evenly(rows, "position"))
+        rows = empty_table(spark, StructType().add("path", TEXT).add("row_no", TOTAL).add("original", TEXT))
     delivery_id = F.regexp_extract("path", r"/delivery_id=(-?\d+)/", 1).try_cast("long")
-    starts = rows.groupBy("path").agg(F.min("position").alias("first"))
-    files = number_rows(starts, [delivery_id, "path"], name="file_id")
-    return attach(rows, files, ["path"], salt="position").select(
+    files = number_rows(checkpoint(rows.where("row_no = 0").select("path")), [delivery_id, "path"], name="file_id")
+    lines = attach(rows.where("row_no > 0"), files, ["path"], salt="row_no").select(
         "file_id",
         F.lit(name).alias("file_name"),
         moment(staged_at).alias("staged_at"),
-        F.expr("int(position - first + 1) AS row_no"),
-        F.coalesce("misfit", F.to_csv(F.struct(*fields), {"escape": '"'})).alias("original"),
-        *fields,
-        "misfit",
-    )
-
-
-def _csv_rows(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
-    """Rows with their file's ``path``, and a ``position`` that counts on through each file.
-
-    Told that rows end in CRLF, the reader would rewrite the line breaks inside values. So it splits at line feeds,
-    and the carriage return that this leaves on a row's last value is taken off here.
-    """
-    first, *_, last, misfit = schema.names
-    options = {"escape": '"', "lineSep": "\n", "columnNameOfCorruptRecord": misfit, "recursiveFileLookup": True}
-    rows = spark.read.csv(list(paths), schema, header=True, multiLine=True, **options)
-    is_blank_line = F.col(first).eqNullSafe("\r") & F.col(misfit).isNotNull()
-    return rows.where(~is_blank_line).withColumns(
-        {
-            last: F.regexp_replace(last, r"\r\z", ""),
-            "path": F.col("_metadata.file_path"),
-            "position": F.monotonically_increasing_id(),
-        }
+        F.col("row_no").cast("int"),
+        "original",
     )
-
-
-def _file_name() -> Column:
-    escaped = F.replace(F.substring_index("path", "/", -1), F.lit("+"), F.lit("%2B"))
-    return F.url_decode(escaped).alias("file_name")
-
-
-def _bodies(spark: SparkSession, path: str, **options: str) -> DataFrame:
-    """The ``path`` and ``body`` of every file. Spark's own listing restores the empty files that its scan skips."""
-
-    def without_scheme(uri: str) -> Column:
-        return F.regexp_replace(uri, r"^[\w+.-]+:/*", "/").alias("path")
-
-    scan = spark.read.load(str(path), "binaryFile", **options)
-    texts = scan.select(without_scheme("_metadata.file_path"), F.col("content").cast("string").alias("body"))
-    uris = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(scan._jdf.inputFiles())
-    encoder = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
-    listing = DataFrame(spark._jsparkSession.createDataset(uris, encoder).toDF(), spark)
-    empty = listing.select(without_scheme("value")).join(texts.select("path"), "path", "left_anti")
-    return texts.union(empty.withColumn("body", F.lit("")))
+    return with_csv_fields(lines, fields)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
@@ -15,7 +15,7 @@ from barriolens.sources.filesystem import Folder
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
-# A CSV file with line breaks in its values cannot be split, so staged files are kept to what one task reads quickly.
+# Most readers cannot split a CSV file with line breaks in its values, so staged files are kept to a modest size.
 ROWS_PER_STAGED_FILE = 200_000
 
 _TIME_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -36,19 +36,22 @@ _CSV_OPTIONS = {
 
 @dataclass(frozen=True)
 class FileFormat:
-    """How to write a frame into a new folder, and which Spark source reads it back."""
+    """How to write a frame into a new folder, and which Spark source reads it back.
+
+    ``write`` may return notes on the table, which are published with it.
+    """
 
     source: str
-    write: Callable[[DataFrame, str], None]
+    write: Callable[[DataFrame, str], Mapping | None]
 
 
-def read_files(spark: SparkSession, source: str, schema: T.StructType, paths: Sequence[str]) -> DataFrame:
-    """Read what a ``FileFormat`` wrote. CSV cannot tell null text from empty text; both read as ''."""
+def read_files(spark: SparkSession, source: str, schema: T.StructType, paths: Sequence[str], base: str) -> DataFrame:
+    """Read what a ``FileFormat`` wrote under ``base``. CSV cannot tell null text from empty text; both read as ''."""
     if source != "csv":
-        return spark.read.load(list(paths), source, schema, **_TIME_OPTIONS)
+        return spark.read.load(list(paths), source, schema, basePath=base, **_TIME_OPTIONS)
     lists = _list_columns(schema)
     flat = T.StructType([T.StructField(field.name, TEXT) if field.name in lists else field for field in schema])
-    frame = spark.read.load(list(paths), source, flat, multiLine=True, **_CSV_OPTIONS)
+    frame = spark.read.load(list(paths), source, flat, basePath=base, multiLine=True, **_CSV_OPTIONS)
     return frame.withColumns({name: F.from_json(name, LIST) for name in lists}).fillna("")
 
 
@@ -70,7 +73,7 @@ def _write_json(frame: DataFrame, path: str) -> None:
     frame.write.options(ignoreNullFields=False, **_TIME_OPTIONS).json(path)
 
 
-def _file_label(keys: Sequence[str]) -> Column:
+def file_label(keys: Sequence[str]) -> Column:
     """Part of a file name: the start of the keys in plain letters, and a digest that tells any two values apart."""
     plain = F.translate(F.lower(F.concat_ws("-", *keys)), "áéíóúüñ", "aeiouun")
     readable = F.substring(F.regexp_replace(plain, "[^a-z0-9]+", "-"), 1, 80)
@@ -81,7 +84,7 @@ def _write_geojson(features: DataFrame, path: str) -> None:
     """The tasks write whole collections, a feature to a line. Their files are then only renamed."""
     folder = Folder(features.sparkSession, path)
     *keys, feature = features.columns
-    labelled = features.select(_file_label(keys).alias("label"), F.col(feature).alias("feature"))
+    labelled = features.select(file_label(keys).alias("label"), F.col(feature).alias("feature"))
     in_order = Window.partitionBy("label").orderBy("feature")
     placed = labelled.withColumns(
         {"place": F.row_number().over(in_order), "is_last": F.lead("feature").over(in_order).isNull()}

@@ -6,12 +6,14 @@ from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barriolens.operators.joins import unseen
 from barriolens.runtime import new_results_folder
 from barriolens.schemas import TABLES
 from barriolens.sources.filesystem import Folder
+from barriolens.sources.key_partitions import current_rows
 from barriolens.sources.warehouse import Output, Warehouse
 
 PARQUET_ENDING = b"PAR1"
@@ -38,7 +40,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def _published_table(published: Warehouse, name: str) -> DataFrame:
     """A published table without any bookkeeping columns that a stream keeps in it."""
-    rows = published.read(name)
+    rows = current_rows(published, name)
     return rows.to(TABLES[name]) if name in TABLES else rows
 
 
@@ -59,31 +61,49 @@ class Workspace(Warehouse):
         super().__init__(spark, output_dir or new_results_folder(spark))
         self._data_dir = data_dir
 
-    def _is_stored(self, name: str) -> bool:
-        if name in Warehouse(self._spark, self._data_dir).names:
-            return True
-        return name in TABLES and Folder(self._spark, self._data_dir).exists(f"{name}.parquet")
+    def home_of(self, name: str) -> Warehouse:
+        """The folder that a table is read from."""
+        return self if name in self.names else Warehouse(self.spark, self._data_dir)
+
+    def has(self, name: str) -> bool:
+        return name in self.home_of(name).names or self._is_plain_file(name)
+
+    def table_bytes(self, name: str) -> int:
+        """The size of a table's files; 0 if there is no such table."""
+        home = self.home_of(name)
+        if name not in home.names and self._is_plain_file(name):
+            return Folder(self.spark, self._data_dir).size_of(f"{name}.parquet")
+        return home.size_of(name)
+
+    def _is_plain_file(self, name: str) -> bool:
+        return name in TABLES and Folder(self.spark, self._data_dir).exists(f"{name}.parquet")
+
+    def read(self, name: str) -> DataFrame:
+        """The current rows of a table that was published here, with all their columns."""
+        return current_rows(self, name)
 
     def table(self, name: str) -> DataFrame:
         """The current rows of a table that must exist."""
         if name in self.names:
             return _published_table(self, name)
-        return read_table(self._spark, self._data_dir, name)
+        return read_table(self.spark, self._data_dir, name)
 
     def table_or_empty(self, name: str, schema: StructType | None = None) -> DataFrame:
         """The current rows of a table that the job creates when it is missing."""
-        if name in self.names or self._is_stored(name):
-            return self.table(name)
-        return empty_table(self._spark, schema or TABLES[name])
+        return self.table(name) if self.has(name) else empty_table(self.spark, schema or TABLES[name])
 
-    def appended(self, name: str, rows: DataFrame, replacing: DataFrame | None = None) -> Output:
+    def appended(self, name: str, rows: DataFrame) -> Output:
         """The output that adds ``rows`` to a table. The stored rows are copied over the first time only."""
-        if name not in self.names and self._is_stored(name):
-            stored = self.table(name)
-            kept = stored if replacing is None else unseen(stored, replacing, replacing.columns)
-            return Output(name, kept.unionByName(rows))
-        return Output(name, rows, append=True, replacing=replacing)
+        if name not in self.names and self.has(name):
+            return Output(name, self.table(name).unionByName(rows))
+        return Output(name, rows, append=True)
 
     def logged(self, name: str, entries: DataFrame, keys: Sequence[str]) -> Output:
         """The output that appends to a log those of the ``entries`` whose key it lacks, so a rerun adds nothing."""
         return self.appended(name, unseen(entries, self.table_or_empty(name, entries.schema), keys))
+
+    def quarantined(self, name: str, rejects: DataFrame, origin: Sequence[str]) -> Output:
+        """Like ``logged``. Two rejects of the same ``origin`` are still two if their ``original`` texts differ."""
+        digest = F.xxhash64("original").alias("_digest")
+        earlier = self.table_or_empty(name, rejects.schema).select(*origin, digest)
+        return self.appended(name, unseen(rejects.select("*", digest), earlier, [*origin, "_digest"]).drop("_digest"))

@@ -1,9 +1,8 @@
 """Publishing several tables together or not at all.
 
-Each write goes to a new folder, ``<root>/<table>/<version>``. It becomes visible when a small manifest
-that names it appears in ``<root>/_manifests``. A job that dies before that step leaves the earlier
-tables in force, and since no file is overwritten, a reader keeps the snapshot it opened until that expires.
-A folder has one writer at a time.
+Each write goes to a new folder, ``<root>/<table>/batch=<number>-<tag>``. It becomes visible when a small manifest
+that names it appears in ``<root>/_manifests``. A job that dies before that step leaves the earlier tables in force,
+and since no file is changed or removed, a reader keeps the snapshot it opened. A folder has one writer at a time.
 """
 
 from __future__ import annotations
@@ -11,52 +10,42 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections import deque
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
-from functools import partial, reduce
+from collections.abc import Mapping
+from dataclasses import dataclass
+from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from barriolens.runtime import run_together
+from barriolens.schemas import TEXT
 from barriolens.sources.filesystem import Folder
 from barriolens.sources.formats import PARQUET, FileFormat, read_files
 
 logger = logging.getLogger(__name__)
 
 MANIFESTS = "_manifests"
-
-# The subfolder of a version that lists the keys whose earlier rows it replaces. Spark's readers skip it.
-REPLACED = "_replaced"
-
-# Once a table consists of this many folders, the small ones at its end are rewritten into one.
-MAX_FOLDERS = 32
+BATCH = "batch"
 
 
 @dataclass(frozen=True)
 class Output:
-    """Rows that replace a published table, or are appended to it.
-
-    An append to a Parquet table can withdraw the earlier rows that match a row of ``replacing`` in its columns,
-    so that changing a few keys writes only those.
-    """
+    """Rows that replace a published table, or are appended to it."""
 
     name: str
     rows: DataFrame
     file_format: FileFormat = PARQUET
     append: bool = False
-    replacing: DataFrame | None = None
 
 
 class Warehouse:
     """The tables published under a folder, as of opening it or of the last ``publish``."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._spark = spark
+        self.spark = spark
         self._folder = Folder(spark, root)
         self._manifest = {"number": 0, "tables": {}, "progress": {}}
-        self._superseded = deque()
         published = [name for name in self._folder.names_in(MANIFESTS) if name.endswith(".json")]
         if published:
             self._manifest = json.loads(self._folder.read_text(f"{MANIFESTS}/{published[-1]}"))
@@ -74,94 +63,53 @@ class Warehouse:
         """The last batch that each stream has published here."""
         return self._manifest["progress"]
 
+    def batches(self, name: str) -> list[str]:
+        """The writes that make up a table now, in order; none if it is not published here."""
+        return self._manifest["tables"].get(name, {}).get("batches", [])
+
+    def batches_up_to(self, name: str, derived: str) -> list[str]:
+        """Those that were there when a table that is ``derived`` from this one was last written."""
+        return [batch for batch in self.batches(name) if batch <= max(self.batches(derived), default="")]
+
+    def notes(self, name: str) -> Mapping[str, Any]:
+        """What the table's file format noted at the last write."""
+        return self._manifest["tables"].get(name, {}).get("notes") or {}
+
     def paths(self, name: str) -> list[str]:
-        """The folders that make up a table now."""
-        return [f"{self.root}/{name}/{version}" for version in self._manifest["tables"][name]["versions"]]
+        return [f"{self.root}/{name}/{BATCH}={batch}" for batch in self.batches(name)]
+
+    def size_of(self, name: str) -> int:
+        return sum(self._folder.size_of(f"{name}/{BATCH}={batch}") for batch in self.batches(name))
 
     def read(self, name: str) -> DataFrame:
-        return self._read(name, self._manifest["tables"][name]["versions"])
+        """All rows in the table's folders."""
+        return self.read_batches(name).drop(BATCH)
 
-    def _read(self, name: str, versions: Sequence[str]) -> DataFrame:
-        table = self._manifest["tables"][name]
-        paths = [f"{self.root}/{name}/{version}" for version in versions]
-        rows = read_files(self._spark, table["source"], StructType.fromJson(table["schema"]), paths)
-        replaced = self._replaced(name, versions[1:])
-        if replaced is None:
-            return rows
-        rows = _with_version(rows)
-        same_key = [rows[key] == replaced[key] for key in replaced.drop("_version").columns]
-        return rows.join(replaced, [*same_key, rows["_version"] < replaced["_version"]], "left_anti").drop("_version")
-
-    def _replaced(self, name: str, versions: Sequence[str]) -> DataFrame | None:
-        """The keys that these versions replace, each with the ``_version`` that does; None if none replaces any."""
+    def read_batches(self, name: str) -> DataFrame:
+        """The same, each with the ``batch`` that wrote it."""
         table = self._manifest["tables"][name]
-        replacing = [version for version in versions if version in table.get("replacing", {})]
-        if not replacing:
-            return None
-        fields = StructType.fromJson(table["schema"])
-        keys = self._spark.read.schema(StructType([fields[key] for key in table["replacing"][replacing[0]]]))
-        return _with_version(keys.parquet(*(f"{self.root}/{name}/{version}/{REPLACED}/keys" for version in replacing)))
+        schema = StructType.fromJson(table["schema"]).add(BATCH, TEXT)
+        return read_files(self.spark, table["source"], schema, self.paths(name), f"{self.root}/{name}")
 
     def publish(self, *outputs: Output, progress: Mapping[str, int] | None = None) -> None:
         """Write all ``outputs``, then make them and a stream's ``progress`` visible in one step."""
-        planned = [self._compacted(output) for output in outputs]
         number = self._manifest["number"] + 1
-        version = f"v{number:08d}-{uuid.uuid4().hex[:8]}"
-        run_together(self._spark, [partial(self._write, output, version) for output, _ in planned])
-
-        tables, superseded = dict(self._manifest["tables"]), []
-        for output, kept in planned:
-            earlier = tables.get(output.name, {})
-            superseded += [f"{output.name}/{old}" for old in earlier.get("versions", []) if old not in kept]
-            replacing = {old: keys for old, keys in earlier.get("replacing", {}).items() if old in kept}
-            tables[output.name] = {
-                "source": output.file_format.source,
-                "schema": output.rows.schema.jsonValue(),
-                "versions": [*kept, version],
-                "replacing": replacing if output.replacing is None else replacing | {version: output.replacing.columns},
-            }
+        batch = f"{number:08d}-{uuid.uuid4().hex[:8]}"
+        entries = run_together(self.spark, [partial(self._write, output, batch) for output in outputs])
+        tables = self._manifest["tables"] | {output.name: entry for output, entry in zip(outputs, entries)}
         manifest = {"number": number, "tables": tables, "progress": {**self.progress, **(progress or {})}}
-        draft = f"{MANIFESTS}/{version}.draft"
+        draft = f"{MANIFESTS}/{batch}.draft"
         self._folder.write_text(draft, json.dumps(manifest))
         self._folder.rename(draft, f"{MANIFESTS}/{number:08d}.json")
         self._manifest = manifest
-        self._superseded.append(superseded)
         for output in outputs:
-            logger.info("Published %s/%s/%s", self.root, output.name, version)
-
-    def expire(self, snapshots: int) -> None:
-        """Delete the folders that this object wrote and that none of its last ``snapshots`` publications names."""
-        while len(self._superseded) >= max(snapshots, 1):
-            for folder in self._superseded.popleft():
-                self._folder.remove_if_own(folder)
-
-    def _write(self, output: Output, version: str) -> None:
-        path = self._folder.claim(f"{output.name}/{version}")
-        output.file_format.write(output.rows, path)
-        if output.replacing is not None:
-            output.replacing.write.parquet(f"{path}/{REPLACED}/keys")
-
-    def _compacted(self, output: Output) -> tuple[Output, list[str]]:
-        """What to write for an output, and the table's versions that stay.
-
-        A folder is rewritten only once the later ones outweigh it, so a row is copied logarithmically often.
-        """
-        name = output.name
-        if not output.append or name not in self.names:
-            return replace(output, replacing=None), []
-        versions = self._manifest["tables"][name]["versions"]
-        if len(versions) < MAX_FOLDERS:
-            return output, versions
-        sizes = [self._folder.size_of(f"{name}/{version}") for version in versions]
-        kept = next((place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :])), len(sizes) - 1)
-        rows, replaced = self._read(name, versions[kept:]), self._replaced(name, versions[kept:])
-        keys = [] if replaced is None else [replaced.drop("_version")]
-        if output.replacing is not None:
-            rows = rows.join(output.replacing, output.replacing.columns, "left_anti")
-            keys.append(output.replacing)
-        replacing = reduce(DataFrame.union, keys).distinct() if keys and kept else None
-        return replace(output, rows=output.rows.unionByName(rows, True), replacing=replacing), versions[:kept]
-
-
-def _with_version(rows: DataFrame) -> DataFrame:
-    return rows.selectExpr("*", r"regexp_extract(_metadata.file_path, r'.*/(v\d{8})-\w{8}/', 1) AS _version")
+            logger.info("Published %s", self.paths(output.name)[-1])
+
+    def _write(self, output: Output, batch: str) -> dict[str, Any]:
+        notes = output.file_format.write(output.rows, f"{self.root}/{output.name}/{BATCH}={batch}")
+        return {
+            "source": output.file_format.source,
+            "schema": output.rows.schema.jsonValue(),
+            "batches": [*self.batches(output.name), batch] if output.append else [batch],
+            "notes": notes,
+        }

@@ -1,8 +1,8 @@
 """Alerts on listing sightings as they arrive.
 
-What these streams remember is kept in their published tables rather than in a per-key state store.
-An alert must never fire again, however late a sighting comes, so no watermark could clear that state;
-and a table lets one very busy listing be spread over many tasks.
+The keyword stream remembers the pairs that it has seen in Spark's state store. The other two keep what they know in
+their tables, which lets one very busy listing be spread over many tasks. Those are partitioned by listing, so a batch
+reads only the partitions of its own listings. No watermark clears either memory, since no sighting is too late.
 
 Files need not land in the order of their rows' arrival. When a batch reaches back before what a listing's
 alerts were decided on, those are decided again, so the result is that of one pass in order of arrival.
@@ -11,24 +11,30 @@ alerts were decided on, those are decided again, so the result is that of one pa
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barriolens.functions.dates import day_of, moment
+from barriolens.functions.dates import moment
 from barriolens.operators import alerts
 from barriolens.operators.alerts import ARRIVAL_ORDER, PRICE_DROP_KEY, WATCHED_KEYWORDS
-from barriolens.operators.joins import attach, broadcast_if_small, concerning, unseen
+from barriolens.operators.joins import attach, concerning, unseen
+from barriolens.operators.merging import LISTING_MERGE
 from barriolens.plans.alerts.keywords import RAISED_COLUMNS, raise_keyword_alerts, with_origins
 from barriolens.plans.defaults import RUN_TIME
-from barriolens.runtime import checkpoint, checkpoint_and_measure
+from barriolens.plans.merges import merge_target
+from barriolens.runtime import checkpoint, checkpoint_and_measure, run_together
 from barriolens.schemas import LISTING_KEY
-from barriolens.sources.tables import Workspace, read_table
+from barriolens.sources.keyed import KeyedTable
+from barriolens.sources.tables import Workspace
 from barriolens.sources.warehouse import Output
 from barriolens.streaming.runner import CATCH_UP, Pace, run_stream, stream_table
 
 URGENCY_SILENCE = timedelta(hours=24)
 
+UNPLACED_MATCHES = "unplaced_keyword_matches"
+
 
 def stream_keyword_alerts(
     spark: SparkSession,
@@ -41,16 +47,30 @@ def stream_keyword_alerts(
 ) -> DataFrame:
     """Watch arriving listings for keywords, and raise each keyword and listing pair once, for all time.
 
-    The alerts go into ``monitoring_alerts``, as those of the keyword scan do. Returns all that the stream has raised.
+    The alerts go into ``monitoring_alerts``, as those of the keyword scan do. Only a pair that the state store has not
+    seen is looked up there. One whose listing is not stored is set aside, and tried again at the start of each later
+    run. Returns all alerts that the stream has raised.
     """
     tables = Workspace(spark, data_dir, output_dir)
 
-    def outputs_of(sightings: DataFrame) -> list[Output]:
-        matched = alerts.keyword_matches(sightings, alerts.parse_keywords(keywords)).select("keyword", *LISTING_KEY)
-        matches = tables.table("listings").join(broadcast_if_small(matched.distinct()), list(LISTING_KEY))
-        return raise_keyword_alerts(tables, matches, "stream", run_at)[1]
-
-    run_stream("keyword_alerts", stream_table(spark, data_dir, "listing_sightings", pace), tables, outputs_of, pace)
+    def outputs_of(first_seen: DataFrame, is_retry: bool = False) -> list[Output]:
+        pairs, measured = checkpoint_and_measure(first_seen, pairs=F.count("*"))
+        if not measured["pairs"]:
+            return []
+        listings = merge_target(tables, LISTING_MERGE).lookup(pairs).select("id", *LISTING_KEY)
+        placed, measured = checkpoint_and_measure(
+            pairs.join(listings, list(LISTING_KEY), "left"), pairs=F.count("*"), placed=F.count("id")
+        )
+        outputs = raise_keyword_alerts(tables, placed.dropna(), "stream", run_at)[1] if measured["placed"] else []
+        if measured["placed"] if is_retry else measured["placed"] < measured["pairs"]:
+            outputs.append(Output(UNPLACED_MATCHES, placed.where("id IS NULL").drop("id"), append=not is_retry))
+        return outputs
+
+    if UNPLACED_MATCHES in tables.names and (retried := outputs_of(tables.read(UNPLACED_MATCHES), is_retry=True)):
+        tables.publish(*retried)
+    sightings = stream_table(spark, data_dir, "listing_sightings", pace)
+    matches = alerts.keyword_matches(sightings, alerts.parse_keywords(keywords)).select("keyword", *LISTING_KEY)
+    run_stream("keyword_alerts", matches.dropDuplicates(), tables, outputs_of, pace)
     return with_origins(tables).where("origin = 'stream'").select(*RAISED_COLUMNS)
 
 
@@ -59,24 +79,24 @@ def stream_urgency_alerts(
 ) -> DataFrame:
     """Raise a high-severity alert for a distressed listing at most once in 24 hours, and log the rest."""
     tables = Workspace(spark, data_dir, output_dir)
+    fired = KeyedTable(tables, "urgency_alerts", LISTING_KEY, ["sighting_id"])
+    suppressed = KeyedTable(tables, "suppressed_urgency_alerts", LISTING_KEY, ["sighting_id"])
 
     def outputs_of(sightings: DataFrame) -> list[Output]:
         earliest = F.min("alerted_at").cast("string")
         urgent, measured = checkpoint_and_measure(alerts.urgent_sightings(sightings), earliest=earliest)
         if measured["earliest"] is None:
             return []
-        # Older alerts neither silence nor repeat anything in this batch, so scans can skip them.
+        # Older alerts neither silence nor repeat anything in this batch.
         still_relevant = F.col("alerted_at") > moment(datetime.fromisoformat(measured["earliest"]) - URGENCY_SILENCE)
-        fired = tables.table_or_empty("urgency_alerts").where(still_relevant)
-        suppressed = tables.table_or_empty("suppressed_urgency_alerts").where(still_relevant)
-        decided = fired.withColumn("has_fired", F.lit(True)).union(suppressed.withColumn("has_fired", F.lit(False)))
-        decided = checkpoint(concerning(decided, urgent, LISTING_KEY))
+        loud, quiet = run_together(spark, [partial(table.lookup, urgent) for table in (fired, suppressed)])
+        decided = loud.withColumn("has_fired", F.lit(True)).unionByName(quiet.withColumn("has_fired", F.lit(False)))
+        decided = checkpoint(decided.where(still_relevant))
 
         fresh = unseen(urgent, decided, ["sighting_id"])
         starts = fresh.groupBy(*LISTING_KEY).agg(F.min("alerted_at").alias("open_from"))
         is_reopened = F.col("alerted_at") >= F.col("open_from")
-        decided = attach(decided, starts, LISTING_KEY, salt="sighting_id")
-        decided, measured = checkpoint_and_measure(decided, reopened=F.count_if(is_reopened))
+        decided = checkpoint(attach(decided, starts, LISTING_KEY, salt="sighting_id"))
         reopened = decided.where(is_reopened).select(*fresh.columns)
         silent_until = (F.max("alerted_at") + F.lit(URGENCY_SILENCE)).alias("silent_until")
         silences = decided.where(F.col("has_fired") & ~is_reopened).groupBy(*LISTING_KEY).agg(silent_until)
@@ -86,10 +106,9 @@ def stream_urgency_alerts(
             "silent_until IS NULL OR alerted_at >= silent_until"
         )
         firing = checkpoint(alerts.throttle(audible, LISTING_KEY, "alerted_at", "sighting_id", URGENCY_SILENCE))
-        replaced = reopened.select("sighting_id") if measured["reopened"] else None
         return [
-            tables.appended("urgency_alerts", undecided.join(firing, "sighting_id", "left_semi"), replaced),
-            tables.appended("suppressed_urgency_alerts", undecided.join(firing, "sighting_id", "left_anti"), replaced),
+            fired.changed(undecided.join(firing, "sighting_id", "left_semi"), reopened),
+            suppressed.changed(undecided.join(firing, "sighting_id", "left_anti"), reopened),
         ]
 
     run_stream("urgency_alerts", stream_table(spark, data_dir, "listing_sightings", pace), tables, outputs_of, pace)
@@ -101,31 +120,31 @@ def stream_price_drop_alerts(
 ) -> DataFrame:
     """Alert users, once a day, when a listing that fits a saved search drops in price by their threshold.
 
-    A listing for which a batch reaches back is worked out afresh from the landed files, so those must be kept.
+    A listing for which a batch reaches back is worked out afresh from its partition of ``priced_sightings``.
     """
     tables = Workspace(spark, data_dir, output_dir)
+    history = KeyedTable(tables, "priced_sightings", LISTING_KEY)
+    last_prices = KeyedTable(tables, "last_listing_prices", LISTING_KEY, LISTING_KEY)
+    drop_alerts = KeyedTable(tables, "price_drop_alerts", LISTING_KEY, PRICE_DROP_KEY)
 
     def outputs_of(batch: DataFrame) -> list[Output]:
-        sightings = batch.where("price > 0")
-        starts = sightings.groupBy(*LISTING_KEY).agg(F.min(F.struct(*ARRIVAL_ORDER)).alias("first_arrival"))
-        starts = broadcast_if_small(starts)
+        sightings = arrived = batch.where("price > 0")
+        starts = checkpoint(arrived.groupBy(*LISTING_KEY).agg(F.min(F.struct(*ARRIVAL_ORDER)).alias("first_arrival")))
+        known, raised = run_together(spark, [partial(table.lookup, starts) for table in (last_prices, drop_alerts)])
         is_late = F.expr("(first_arrival <= last_arrival) IS NOT FALSE")
-        known = tables.table_or_empty("last_listing_prices").join(starts, list(LISTING_KEY))
-        known, measured = checkpoint_and_measure(known, late=F.count_if(is_late))
-        # Only the alerts of this batch's days can be repeated, so the older ones are not shuffled.
-        first_day = starts.agg(day_of(F.min("first_arrival.arrived_at"))).scalar()
-        raised = tables.table_or_empty("price_drop_alerts").where(F.col("alert_date") >= first_day)
-
-        late = known.where(is_late).select(*LISTING_KEY) if measured["late"] else None
-        if late is not None:
-            history = concerning(read_table(spark, data_dir, "listing_sightings"), late, LISTING_KEY)
-            sightings = checkpoint(unseen(sightings, late, LISTING_KEY).union(history))
-            raised = unseen(raised, late, LISTING_KEY)
+        known, measured = checkpoint_and_measure(known.join(starts, list(LISTING_KEY)), late=F.count_if(is_late))
+
+        reopened = None
+        if measured["late"]:
+            late = known.where(is_late)
+            sightings = checkpoint(arrived.unionByName(history.lookup(late)))
+            reopened, raised = concerning(raised, late, LISTING_KEY), unseen(raised, late, LISTING_KEY)
         known = known.where(~is_late).drop("first_arrival")
         drops = alerts.price_drop_alerts(sightings, known, alerts.prepare_searches(tables.table("saved_searches")))
         return [
-            tables.appended("price_drop_alerts", unseen(drops, raised, PRICE_DROP_KEY), late),
-            tables.appended("last_listing_prices", alerts.last_prices(sightings, known), starts.select(*LISTING_KEY)),
+            drop_alerts.changed(unseen(drops, raised, PRICE_DROP_KEY), reopened),
+            last_prices.changed(alerts.last_prices(sightings, known)),
+            history.changed(arrived),
         ]
 
     run_stream("price_drop_alerts", stream_table(spark, data_dir, "listing_sightings", pace), tables, outputs_of, pace)

@@ -4,43 +4,45 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barriolens.functions.columns import row_of
-from barriolens.operators.joins import concerning
 from barriolens.operators.merging import LISTING_MERGE, POST_MERGE, MergeRule, with_unused_ids
 from barriolens.operators.normalizing import DELIVERY_ORDER, STANDARD_RULES, IngestOptions, ingest
 from barriolens.operators.registry import parse_registry
-from barriolens.runtime import checkpoint, run_together
+from barriolens.plans.merges import merge_target
+from barriolens.runtime import checkpoint, new_results_folder, run_together
 from barriolens.schemas import TABLES
-from barriolens.sources.tables import Workspace, empty_table
+from barriolens.sources.tables import Workspace, read_table
 from barriolens.sources.warehouse import Output
 from barriolens.streaming.runner import CATCH_UP, Pace, run_stream, stream_table
 
 _NO_DELIVERY = "struct(CAST(NULL AS TIMESTAMP_NTZ) AS delivered_at, CAST(NULL AS BIGINT) AS delivery_id)"
 
 
-def _current(spark: SparkSession, tables: Workspace, rule: MergeRule) -> DataFrame:
-    """The published table, with the deliveries that each row's values came from.
+def _with_deliveries(rows: DataFrame, rule: MergeRule) -> DataFrame:
+    """Stored rows with the deliveries that their values came from.
 
     With those, a late delivery still finds its place. Rows from a batch load precede all deliveries.
     """
-    rows = tables.read(rule.table) if rule.table in tables.names else empty_table(spark, TABLES[rule.table])
     blanks = {"deliveries": "0L", "first_delivery": _NO_DELIVERY, "last_delivery": _NO_DELIVERY}
     filled = {name: f"coalesce({name}, {blank})" if name in rows.columns else blank for name, blank in blanks.items()}
     return rows.selectExpr(*TABLES[rule.table].names, *(f"{value} AS {name}" for name, value in filled.items()))
 
 
-def changed_rows(stored: DataFrame, survivors: DataFrame, rule: MergeRule) -> DataFrame:
-    """The rows that some more deliveries update or insert. Their values do not depend on the deliveries' order."""
+def changed_rows(stored: DataFrame, survivors: DataFrame, rule: MergeRule, highest_id: Column) -> DataFrame:
+    """The rows that some more deliveries update or insert, given the ``stored`` ones with their keys.
+
+    Their values do not depend on the deliveries' order.
+    """
     delivery = F.struct(*DELIVERY_ORDER)
     arrived = survivors.withColumns(
         {"id": F.lit(None), "deliveries": F.lit(1), "first_delivery": delivery, "last_delivery": delivery}
     )
     changes = checkpoint(
         arrived.selectExpr(*stored.columns)
-        .union(concerning(stored, survivors, rule.keys))
+        .union(stored)
         .groupBy(*rule.keys)
         .agg(
             F.collect_list("id").alias("ids"),
@@ -50,7 +52,7 @@ def changed_rows(stored: DataFrame, survivors: DataFrame, rule: MergeRule) -> Da
         )
         .select(F.explode_outer("ids").alias("id"), *rule.keys, "first.*", "last.*", "deliveries")
     )
-    inserted = with_unused_ids(changes.where("id IS NULL").drop("id"), stored, rule.keys)
+    inserted = with_unused_ids(changes.where("id IS NULL").drop("id"), highest_id, rule.keys)
     return changes.where("id IS NOT NULL").unionByName(inserted).selectExpr(*stored.columns)
 
 
@@ -64,17 +66,20 @@ def incremental_ingest(
 ) -> DataFrame:
     """Ingest and merge each new delivery, resuming after a stop without losing or repeating any.
 
-    A batch writes only the rows that it changes. The files of one delivery must arrive in the same batch.
-    Returns every listing and post with how often, and when first and last, it was delivered.
+    The tables start empty. A batch reads only the partitions of its keys, and writes only the rows that it changes.
+    The files of one delivery must arrive in the same batch. Returns every listing and post with how often, and when
+    first and last, it was delivered.
     """
-    tables = Workspace(spark, data_dir, output_dir)
+    output_dir = output_dir or new_results_folder(spark)
+    tables = Workspace(spark, output_dir, output_dir)
 
     def merge(survivors: DataFrame, rule: MergeRule) -> Output:
-        rows = changed_rows(_current(spark, tables, rule), survivors, rule)
-        return Output(rule.table, rows, append=True, replacing=rows.select("id"))
+        target = merge_target(tables, rule)
+        stored = _with_deliveries(target.lookup(survivors), rule)
+        return target.changed(changed_rows(stored, survivors, rule, target.highest_id()))
 
     def outputs_of(raw_files: DataFrame) -> list[Output]:
-        ingestion = ingest(raw_files, parse_registry(tables.table("registry_files")), options)
+        ingestion = ingest(raw_files, parse_registry(read_table(spark, data_dir, "registry_files")), options)
         posts = ingestion.posts().withColumn("created_at", F.col("delivered_at"))
         merges = [partial(merge, ingestion.listings(), LISTING_MERGE), partial(merge, posts, POST_MERGE)]
         return [*run_together(spark, merges), Output("quarantined_stream_records", ingestion.quarantine, append=True)]
@@ -82,7 +87,8 @@ def incremental_ingest(
     run_stream("ingest", stream_table(spark, data_dir, "raw_files", pace), tables, outputs_of, pace)
 
     def summary(rule: MergeRule, kind: str, first_time: str, price: str) -> DataFrame:
-        return _current(spark, tables, rule).selectExpr(
+        rows = tables.read(rule.table) if rule.table in tables.names else tables.table_or_empty(rule.table)
+        return _with_deliveries(rows, rule).selectExpr(
             f"'{kind}' AS kind",
             "source_name",
             f"{rule.keys[-1]} AS record_id",

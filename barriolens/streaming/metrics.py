@@ -8,25 +8,31 @@ from pyspark.sql import functions as F
 from barriolens.functions import posts as post
 from barriolens.functions.dates import day_of
 from barriolens.functions.numbers import percent
+from barriolens.runtime import checkpoint
+from barriolens.sources.keyed import KeyedTable
 from barriolens.sources.tables import Workspace
 from barriolens.sources.warehouse import Output
 from barriolens.streaming.runner import CATCH_UP, Pace, run_stream, stream_table
 
 METRICS_TABLE = "daily_community_metrics"
+METRICS_KEY = ("post_date", "source_name")
 
 
-def add_posts(metrics: DataFrame, posts: DataFrame) -> DataFrame:
-    """The daily metrics per source after counting some more posts. Undated ones count under a null date."""
-    day = ["post_date", "source_name"]
-    counts = (
+def daily_counts(posts: DataFrame) -> DataFrame:
+    """The posts of each day and source, in all and by sentiment. Undated ones count under a null date."""
+    return (
         posts.withColumns({"post_date": day_of("published_at"), "polarity": post.polarity()})
-        .groupBy(day)
+        .groupBy(*METRICS_KEY)
         .agg(F.count("*").alias("posts"), *post.sentiment_counts())
     )
+
+
+def add_counts(metrics: DataFrame, counts: DataFrame) -> DataFrame:
+    """The daily metrics after some more ``daily_counts``."""
     return (
         counts.union(metrics.select(counts.columns))
-        .groupBy(day)
-        .agg(*(F.sum(name).alias(name) for name in counts.drop(*day).columns))
+        .groupBy(*METRICS_KEY)
+        .agg(*(F.sum(name).alias(name) for name in counts.drop(*METRICS_KEY).columns))
         .withColumn("net_sentiment", percent(F.col("positive_posts") - F.col("negative_posts"), "posts"))
     )
 
@@ -36,9 +42,11 @@ def stream_community_metrics(
 ) -> DataFrame:
     """Keep daily post and sentiment counts per source current. No post is dropped for being late."""
     tables = Workspace(spark, data_dir, output_dir)
+    metrics = KeyedTable(tables, METRICS_TABLE, METRICS_KEY, METRICS_KEY)
 
     def outputs_of(posts: DataFrame) -> list[Output]:
-        return [Output(METRICS_TABLE, add_posts(tables.table_or_empty(METRICS_TABLE), posts))]
+        counts = checkpoint(daily_counts(posts))
+        return [metrics.changed(add_counts(metrics.lookup(counts), counts))]
 
     run_stream(METRICS_TABLE, stream_table(spark, data_dir, "community_content", pace), tables, outputs_of, pace)
     return tables.table_or_empty(METRICS_TABLE)

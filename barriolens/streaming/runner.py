@@ -20,8 +20,6 @@ class Pace:
     files_per_batch: int | None = None
     # Keep running, and look for new files this often.
     every_seconds: int | None = None
-    # Readers can finish with the tables of this many batches. Older folders that the run wrote are deleted.
-    snapshots_kept: int = 100
 
 
 CATCH_UP = Pace()
@@ -51,7 +49,9 @@ def run_stream(
         if batch_id > tables.progress.get(name, -1):
             with scratch_scope(batch.sparkSession):
                 tables.publish(*outputs_of(batch), progress={name: batch_id})
-            tables.expire(pace.snapshots_kept)
+        else:
+            # A stream's state store advances only when the batch is computed.
+            batch.write.save(format="noop", mode="append")
 
     trigger = {"processingTime": f"{pace.every_seconds} seconds"} if pace.every_seconds else {"availableNow": True}
     query = (

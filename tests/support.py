@@ -5,8 +5,8 @@ from __future__ import annotations
 import csv
 import io
 import math
-from collections.abc import Iterable, Mapping, Sequence
-from contextlib import redirect_stdout
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
 from decimal import Decimal
 from pathlib import Path
 
@@ -18,6 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from barriolens.catalog import equivalent_sql
 from barriolens.schemas import TABLES
+from barriolens.sources.tables import Workspace
 from barriolens.sources.warehouse import Warehouse
 
 Row = dict[str, object]
@@ -61,13 +62,27 @@ def values_of(result: DataFrame, *names: str) -> list:
 
 
 def published(spark: SparkSession, folder: str, name: str) -> list[Row]:
-    return rows_of(Warehouse(spark, folder).read(name))
+    return rows_of(Workspace(spark, folder, folder).read(name))
 
 
 def published_files(spark: SparkSession, folder: str, name: str) -> list[Path]:
     return sorted(file for path in Warehouse(spark, folder).paths(name) for file in Path(path).rglob("part-*"))
 
 
+@contextmanager
+def unreadable(files: Iterable[Path]) -> Iterator[None]:
+    """Deliberately corrupts the files for the length of the block, so that a job fails if it reads one."""
+    contents = {file: file.read_bytes() for file in files}
+    assert contents
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    try:
+        yield
+    finally:
+        for file, content in contents.items():
+            file.write_bytes(content)
+
+
 def csv_lines(file: Path, encoding: str = "utf-8") -> list[list[str]]:
     with file.open(newline="", encoding=encoding) as text:
         return list(csv.reader(text))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from barriolens.runtime import checkpoint, new_run_folder, scratch_scope, scratch_table, shared_folder
+from barriolens.runtime import ScratchTables, checkpoint, new_run_folder, scratch_scope, scratch_table, shared_folder
 from barriolens.sources.formats import CSV, JSON, PARQUET, SPREADSHEET_CSV
 from barriolens.sources.tables import TableError, Workspace, read_table
 from barriolens.sources.warehouse import Output, Warehouse
@@ -35,36 +35,11 @@ def test_a_reader_keeps_its_snapshot_while_tables_are_replaced_and_appended(spar
     assert [values_of(tables.read(name), "id") for name in ("replaced", "log")] == [[5], [0, 1, 5]]
 
 
-def test_a_table_with_many_appends_is_compacted(spark, out, monkeypatch):
-    monkeypatch.setattr("barriolens.sources.warehouse.MAX_FOLDERS", 2)
-    tables = Warehouse(spark, out)
-    for number in range(4):
-        tables.publish(Output("log", spark.range(number, number + 1), append=True))
-    assert (values_of(tables.read("log"), "id"), len(tables.paths("log"))) == ([0, 1, 2, 3], 2)
-
-
-@pytest.mark.parametrize("max_folders", [3, 32])
-def test_an_append_withdraws_the_rows_that_it_replaces(spark, out, monkeypatch, max_folders):
-    monkeypatch.setattr("barriolens.sources.warehouse.MAX_FOLDERS", max_folders)
-    tables, expected = Warehouse(spark, out), dict.fromkeys(range(20_000), 0)
-    tables.publish(Output("prices", spark.range(20_000).withColumn("price", F.lit(0))))
-    (large,) = tables.paths("prices")
-    for step in range(1, 6):
-        changed = spark.range(step, step + 2, 1, 1).withColumn("price", F.lit(step))
-        tables.publish(Output("prices", changed, append=True, replacing=spark.range(step, step + 4, 1, 1)))
-        expected = {key: price for key, price in expected.items() if not step <= key < step + 4}
-        expected |= {step: step, step + 1: step}
-    assert values_of(Warehouse(spark, out).read("prices"), "id", "price") == sorted(expected.items())
-    assert tables.paths("prices")[0] == large and len(tables.paths("prices")) <= max_folders
-
-
-def test_only_what_the_same_run_wrote_expires(spark, out):
-    Warehouse(spark, out).publish(Output("rows", spark.range(1)))
-    tables = Warehouse(spark, out)
-    for _ in range(4):
-        tables.publish(Output("rows", spark.range(1)))
-    tables.expire(snapshots=2)
-    assert sorted(int(folder.name[1:9]) for folder in Path(out, "rows").iterdir()) == [1, 4, 5]
+def test_a_dropped_scratch_table_frees_its_files_and_no_others(spark):
+    scratch = ScratchTables(spark)
+    tables = [scratch.save(spark.range(1)) for _ in range(2)]
+    scratch.drop(tables[0])
+    assert [Path(table.inputFiles()[0].removeprefix("file://")).exists() for table in tables] == [False, True]
 
 
 def test_scratch_tables_go_with_their_scope_and_results_lie_elsewhere(spark, tmp_path):

@@ -5,14 +5,14 @@ import os
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from barriolens.plans.ingestion.jobs import ingest_and_load
-from barriolens.sources.tables import read_table
+from barriolens.sources.tables import Workspace, read_table
 from barriolens.sources.warehouse import Output, Warehouse
 from barriolens.streaming.alerts import stream_keyword_alerts, stream_price_drop_alerts, stream_urgency_alerts
 from barriolens.streaming.ingest import incremental_ingest
@@ -24,8 +24,10 @@ from tests.support import (
     assert_same_rows,
     expected_rows,
     published,
+    published_files,
     rows_of,
     stored_rows,
+    unreadable,
     values_of,
     write_tables,
 )
@@ -88,30 +90,43 @@ def test_files_may_land_out_of_arrival_order(spark, awkward_dir, tmp_path, out,
     assert_same_rows(alerts, expected_rows(job, awkward_dir))
 
 
-def test_a_small_batch_writes_only_its_own_rows(spark, small_dir, tmp_path, out):
-    stored = stored_rows(small_dir, "listings")
-    Warehouse(spark, out).publish(Output("listings", read_table(spark, small_dir, "listings")))
-    (before,) = Warehouse(spark, out).paths("listings")
-    update = {"listing_id": stored[0]["listing_id"], "title": "new title"}
-    data_dir = write_tables(
-        tmp_path / "data",
-        registry_files=[{"body": json.dumps([{"source_key": "s", "source_name": stored[0]["source_name"]}])}],
-        raw_files=[{"delivered_at": datetime(2025, 7, 1), "file_name": "s.json", "body": json.dumps(update)}],
-    )
-    incremental_ingest(spark, data_dir, output_dir=out)
-    untouched, added = Warehouse(spark, out).paths("listings")
-    assert untouched == before and pq.read_table(added)["id"].to_pylist() == [stored[0]["id"]]
-    titles = {row["id"]: row["title"] for row in stored} | {stored[0]["id"]: "new title"}
-    assert values_of(read_table(spark, out, "listings"), "id", "title") == sorted(titles.items())
-
-
-def test_a_stream_removes_the_versions_that_it_has_outlived(spark, tmp_path, out):
-    landing = tmp_path / "community_content.parquet"
-    landing.mkdir()
-    for number in range(3):
-        pq.write_table(arrow_table("community_content", [{"source_name": "S"}]), landing / f"{number}.parquet")
-    metrics = stream_community_metrics(spark, str(tmp_path), output_dir=out, pace=Pace(1, snapshots_kept=1))
-    assert values_of(metrics, "posts") == [3] and len(list(Path(out, "daily_community_metrics").iterdir())) == 1
+def sighting(number: int, listing_id: str, price: int = 100, title: str = "Venta urgente") -> dict:
+    times = dict.fromkeys(("seen_at", "arrived_at"), datetime(2025, 6, 1) + timedelta(days=number))
+    return times | {"sighting_id": number, "source_name": "S", "listing_id": listing_id, "price": price, "title": title}
+
+
+def land(data_dir: str, *sightings: dict) -> Path:
+    file = Path(data_dir, "listing_sightings.parquet", f"{sightings[0]['sighting_id']}.parquet")
+    file.parent.mkdir(exist_ok=True)
+    pq.write_table(arrow_table("listing_sightings", sightings), file)
+    return file
+
+
+def test_the_state_store_spares_a_repeated_match_the_alert_history(spark, tmp_path, out):
+    listings = [{"source_name": "S", "listing_id": key} for key in "AB"]
+    data_dir = write_tables(tmp_path / "data", listings=listings[:1])
+    land(data_dir, sighting(1, "A"), sighting(2, "B"))
+    assert values_of(stream_keyword_alerts(spark, data_dir, output_dir=out), "property_id") == [1]
+    land(data_dir, sighting(3, "A"))
+    with unreadable(published_files(spark, out, "monitoring_alerts")):
+        stream_keyword_alerts(spark, data_dir, output_dir=out)
+    assert Warehouse(spark, out).progress == {"keyword_alerts": 1}
+
+    write_tables(tmp_path / "data", listings=listings)
+    for _ in range(2):
+        assert values_of(stream_keyword_alerts(spark, data_dir, output_dir=out), "property_id") == [1, 2]
+
+
+def test_a_late_sighting_reads_only_its_own_listings_partition(spark, tmp_path, out):
+    data_dir = write_tables(tmp_path / "data", saved_searches=[{"user_id": 1, "created_at": datetime(2025, 1, 1)}])
+    others = [sighting(number, str(number)) for number in range(4, 40)]
+    landed = land(data_dir, sighting(1, "A"), sighting(3, "A", 80), *others)
+    assert values_of(stream_price_drop_alerts(spark, data_dir, output_dir=out), "sighting_id") == [3]
+    (alerted,) = published_files(spark, out, "price_drop_alerts")
+    land(data_dir, sighting(2, "A", 85))
+    with unreadable([landed, *(file for file in Path(out).rglob("part-*") if file.parent.name != alerted.parent.name)]):
+        alerts = stream_price_drop_alerts(spark, data_dir, output_dir=out)
+    assert values_of(alerts, "sighting_id") == [2]
 
 
 def test_community_metrics_count_late_posts_and_no_post_twice(spark, awkward_dir, tmp_path, out):
@@ -129,7 +144,7 @@ def test_deliveries_may_arrive_in_any_order(spark, awkward_dir, tmp_path, out):
     expected = rows_of(incremental_ingest(spark, awkward_dir, output_dir=at_once))
     assert_same_rows(run_in_stages(spark, incremental_ingest, tmp_path / "data", out, "raw_files", batches), expected)
     for table in Warehouse(spark, out).names:
-        rows, wanted = (Warehouse(spark, folder).read(table) for folder in (out, at_once))
+        rows, wanted = (Workspace(spark, folder, folder).read(table) for folder in (out, at_once))
         assert_same_rows(rows.drop("id"), rows_of(wanted.drop("id")))
         if "id" in rows.columns:
             assert rows.select("id").dropna().distinct().count() == rows.count()
