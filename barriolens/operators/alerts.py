@@ -48,13 +48,18 @@ def parse_keywords(text: str) -> list[str]:
     return list(dict.fromkeys(filter(None, (part.strip(WHITE_SPACE) for part in text.split(",")))))
 
 
+def keyword_pattern(keyword: Column) -> Column:
+    """The LIKE pattern that finds a keyword in a lower-cased text. Two '%' in a row would make it quadratic."""
+    literal = F.replace(F.lower(keyword), F.lit("\\"), F.lit("\\\\"))
+    return F.regexp_replace(F.concat(F.lit("%"), literal, F.lit("%")), "%+", "%")
+
+
 def keyword_matches(listings: DataFrame, keywords: Sequence[str]) -> DataFrame:
     """One row per listing and ``keyword`` in its text, from a single scan for all keywords.
 
     Case is ignored. In a keyword '_' stands for any character and '%' for any run; a backslash is literal.
     """
-    patterns = {keyword: "%" + keyword.lower().replace("\\", "\\\\") + "%" for keyword in keywords}
-    matched = labels_where({keyword: F.col("_text").like(pattern) for keyword, pattern in patterns.items()})
+    matched = labels_where({keyword: F.like("_text", keyword_pattern(F.lit(keyword))) for keyword in keywords})
     return listings.withColumn("_text", listing_text()).withColumn("keyword", F.explode(matched)).drop("_text")
 
 

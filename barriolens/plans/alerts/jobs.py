@@ -12,6 +12,7 @@ from barriolens.functions.dates import Period
 from barriolens.functions.text import WHITE_SPACE, label_of
 from barriolens.operators import alerts, signals
 from barriolens.operators.ordering import number_rows
+from barriolens.operators.watchlists import match_watchlist
 from barriolens.plans.alerts.keywords import RAISED_COLUMNS, raise_keyword_alerts, with_origins
 from barriolens.plans.defaults import REPORT_DATE, RUN_TIME
 from barriolens.runtime import checkpoint, new_results_folder
@@ -41,6 +42,31 @@ def keyword_alert_scan(
     return fresh.select(*RAISED_COLUMNS)
 
 
+def watchlist_alert_scan(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, run_at: datetime = RUN_TIME
+) -> DataFrame:
+    """Scan all listings for a whole table of keywords, however long, and append an alert for each pair that has none.
+
+    That is the table ``watched_keywords`` if there is one. Else it is all that anybody watches or names: the keywords
+    of saved searches and earlier alerts, and the programmes, lenders and entities that posts are tagged with.
+    Keywords read as in the keyword scan. Returns the new alerts.
+    """
+    tables = Workspace(spark, data_dir, output_dir)
+    if tables.has("watched_keywords"):
+        keywords = tables.table("watched_keywords")
+    else:
+        tags = F.array_compact(F.array("housing_program_references", "financing_references", "relevant_entities"))
+        keywords = (
+            tables.table_or_empty("monitoring_alerts")
+            .select("keyword")
+            .union(tables.table("saved_searches").select(F.explode("keywords")))
+            .union(tables.table("community_content").select(F.explode(F.flatten(tags))))
+        )
+    fresh, outputs = raise_keyword_alerts(tables, match_watchlist(tables.table("listings"), keywords), "scan", run_at)
+    tables.publish(*outputs)
+    return fresh.select(*RAISED_COLUMNS)
+
+
 def alert_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """List all monitoring alerts, undated ones first and then from the newest."""
     return number_rows(read_table(spark, data_dir, "monitoring_alerts"), [F.desc_nulls_first("created_at"), "id"])
