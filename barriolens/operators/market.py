@@ -20,7 +20,7 @@ from barriolens.operators.joins import join_null_safe
 from barriolens.operators.ordering import among_greatest, number_rows, page_number, page_of, top_rows
 from barriolens.operators.quantiles import approx_quantiles, exact_quantiles
 from barriolens.runtime import checkpoint, run_together
-from barriolens.schemas import AREA_KEY, LISTING_FIELDS, MONEY, TIME
+from barriolens.schemas import AREA_KEY, LISTING_FIELDS, MONEY, REVIEW_STATES, TIME
 
 PAGE_SIZE = 50
 FACETS = ("state", "property_type", "source_name")
@@ -66,7 +66,7 @@ class ListingFilter:
     """A choice of listings. Text compares ignoring case, and an unset criterion keeps everything.
 
     A price range leaves out its maximum, so that neighbouring ranges do not overlap. A maximum given
-    alone is inclusive, as is that of a range with ``include_max``.
+    alone is inclusive, as is that of a range with ``include_max``. ``review_status`` is for listings that have one.
     """
 
     state: str | None = None
@@ -75,6 +75,7 @@ class ListingFilter:
     min_price: float | None = None
     max_price: float | None = None
     include_max: bool = False
+    review_status: str | None = None
 
     def __post_init__(self) -> None:
         bounds = [bound for bound in (self.min_price, self.max_price) if bound is not None]
@@ -84,9 +85,11 @@ class ListingFilter:
             raise ValueError("The minimum price must not be above the maximum.")
         if self.state is not None and (self.state == "" or self.state.isspace()):
             raise ValueError("The state must not be blank.")
+        if self.review_status not in (None, *REVIEW_STATES):
+            raise ValueError(f"The review status must be one of {', '.join(REVIEW_STATES)}.")
 
     def condition(self) -> Column:
-        wanted = {name: getattr(self, name) for name in FACETS}
+        wanted = {name: getattr(self, name) for name in (*FACETS, "review_status")}
         tests = [equals_ignoring_case(name, value) for name, value in wanted.items() if value]
         price = F.col("price")
         if self.min_price is not None:
@@ -225,16 +228,24 @@ def summary_cube(listings: DataFrame) -> DataFrame:
     return _summary(cells, filters)
 
 
-def with_priority_score(listings: DataFrame, source_points: Mapping[str, int] = SOURCE_POINTS) -> DataFrame:
+def with_priority_score(
+    listings: DataFrame, source_points: Mapping[str, int] = SOURCE_POINTS, within: str | None = None
+) -> DataFrame:
     """Add ``average_price`` and the ``priority_score`` by which listings are put up for review.
 
     A listing earns 55 to 90 points for a price near the mean of ``listings`` (50 without a usable
     price), points for its source, 15 if available (else 5), 10 for a clear title and 5 for naming
     its state. A score close to a rounding edge is worked out again as an exact fraction.
+    ``within`` names a column with a handful of values, never null, each of which has a mean of its own.
     """
     cents = whole(F.col("price") * 100)
     figures = {"total": whole(F.sum("price") * 100), "prices": F.count("price"), "average": mean("price")}
-    market = listings.agg(F.struct(*(figure.alias(name) for name, figure in figures.items()))).scalar()
+    summary = F.struct(*(figure.alias(name) for name, figure in figures.items()))
+    if within:
+        means = listings.groupBy(within).agg(summary).agg(F.map_from_entries(F.collect_list(F.struct("*"))))
+        market = F.element_at(means.scalar(), F.col(within))
+    else:
+        market = listings.agg(summary).scalar()
     total, prices, average = (F.col(f"_market.{name}") for name in figures)
 
     source_key = F.replace(F.lower("source_name"), F.lit(" "), F.lit("_"))

@@ -19,6 +19,12 @@ from barriolens.runtime import merging_group
 BUCKETS_PER_LOG_UNIT = 256
 
 
+def log_bucket(value: Column) -> Column:
+    """The number of a value's bucket on a logarithmic scale. Greater values never have lesser buckets."""
+    number = value.cast("double")
+    return F.floor(F.signum(number) * F.log1p(F.abs(number)) * BUCKETS_PER_LOG_UNIT)
+
+
 def exact_quantiles(
     rows: DataFrame, keys: Sequence[str], value: Column | str, copies: str | None = None, **wanted: float
 ) -> DataFrame:
@@ -28,9 +34,7 @@ def exact_quantiles(
     the wanted places, and only the distinct values of those buckets are put in order. For rows that
     are already aggregated, ``copies`` names the column that says how often each one counts.
     """
-    number = F.col("_value").cast("double")
-    bucket = F.floor(F.signum(number) * F.log1p(F.abs(number)) * BUCKETS_PER_LOG_UNIT)
-    values = _values(rows, keys, value, copies).withColumn("_bucket", bucket)
+    values = _values(rows, keys, value, copies).withColumn("_bucket", log_bucket(F.col("_value")))
     cell = [*keys, "_bucket"]
 
     histogram = _histogram(values, keys, "_bucket")

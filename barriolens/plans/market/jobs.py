@@ -4,12 +4,21 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
+from datetime import datetime
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barriolens.operators import market
+from barriolens.functions.dates import day_of
+from barriolens.operators import market, reviews, staging
+from barriolens.operators.coercion import accepted
+from barriolens.operators.joins import broadcast_if_small, join_null_safe, unseen
 from barriolens.operators.market import MARKET_REPORTS, PRICE_STATISTICS, ListingFilter
+from barriolens.operators.market_views import VIEWS
+from barriolens.operators.staging import STAGED_LISTINGS
+from barriolens.plans.defaults import RUN_TIME
+from barriolens.plans.market.views import CHANGE_LOG, MarketViews
 from barriolens.runtime import checkpoint, checkpoint_and_measure
 from barriolens.sources.formats import CSV
 from barriolens.sources.naming import market_report_name
@@ -21,6 +30,8 @@ logger = logging.getLogger(__name__)
 
 def _listings(spark: SparkSession, data_dir: str, chosen: ListingFilter | None = None) -> DataFrame:
     listings = read_table(spark, data_dir, "listings")
+    if chosen and chosen.review_status:
+        listings = reviews.with_review_state(listings, Workspace(spark, data_dir).table_or_empty("review_history"))
     return listings.where(chosen.condition()) if chosen else listings
 
 
@@ -75,6 +86,60 @@ def market_report_filtered(
     return market_report(spark, data_dir, output_dir=output_dir, state=state, min_price=min_price, max_price=max_price)
 
 
+def market_view_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    run_at: datetime = RUN_TIME,
+    days_per_batch: int = 7,
+) -> DataFrame:
+    """Merge staged listings day by day, and keep five precomputed market views current from the changes alone.
+
+    Listings, views and the list of loaded files are published together, for up to ``days_per_batch`` days at a time,
+    so a stopped run resumes and a file takes effect once. What other jobs have merged meanwhile is counted first.
+    Returns the groups of the first build, with a null date, and each day's groups whose figures changed.
+    """
+    tables = Workspace(spark, data_dir, output_dir)
+    views = MarketViews(tables, run_at)
+    views.catch_up()
+
+    files = tables.table("staged_files").where(F.col("file_name") == STAGED_LISTINGS.name)
+    digests = files.select("file_id", "staged_at", F.sha2("body", 256).alias("digest"))
+    waiting = broadcast_if_small(unseen(digests, tables.table_or_empty("loaded_listing_files"), digests.columns))
+    days = sorted(day for (day,) in waiting.select(day_of("staged_at")).distinct().collect())
+    rows = staging.read_staged(files.join(waiting, "file_id", "left_semi"), STAGED_LISTINGS)
+    rows = checkpoint(staging.without_clean_originals(rows).withColumn("day", day_of("staged_at")))
+    for batch in batched(days, days_per_batch):
+        is_due = day_of("staged_at").isin(*batch)
+        tables.publish(
+            *views.merged(accepted(rows.where(is_due))),
+            tables.quarantined("quarantined_listings", staging.rejected_rows(rows.where(is_due)), staging.ROW_ORIGIN),
+            tables.appended("loaded_listing_files", waiting.where(is_due)),
+        )
+    return tables.read(CHANGE_LOG)
+
+
+def market_view(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    view: str = "city",
+    run_at: datetime = RUN_TIME,
+) -> DataFrame:
+    """Serve a precomputed market view without reading the listings, marked stale if refreshed over an hour ago.
+
+    An output folder that has no views yet gets their first build.
+    """
+    if view not in VIEWS:
+        raise ValueError(f"The view must be one of {', '.join(VIEWS)}.")
+    views = MarketViews(Workspace(spark, data_dir, output_dir), run_at)
+    if not views.exist:
+        views.catch_up()
+    return views.served(view)
+
+
 def listing_overview(
     spark: SparkSession,
     data_dir: str,
@@ -84,9 +149,10 @@ def listing_overview(
     source_name: str | None = "techoria",
     min_price: float | None = None,
     max_price: float | None = None,
+    review_status: str | None = None,
 ) -> DataFrame:
     """Count the chosen listings and those needing legal review, with their median, for each price preset."""
-    chosen = ListingFilter(state, property_type, source_name, min_price, max_price)
+    chosen = ListingFilter(state, property_type, source_name, min_price, max_price, review_status=review_status)
     return market.summary_per_preset(_listings(spark, data_dir, chosen))
 
 
@@ -106,11 +172,12 @@ def priority_listings(
     source_name: str | None = None,
     min_price: float | None = 2_000_000,
     max_price: float | None = 5_000_000,
+    review_status: str | None = None,
     limit: int = 5,
     source_points: Mapping[str, int] = market.SOURCE_POINTS,
 ) -> DataFrame:
     """Pick the chosen listings that should be reviewed first, scored against their own mean price."""
-    chosen = ListingFilter(state, property_type, source_name, min_price, max_price)
+    chosen = ListingFilter(state, property_type, source_name, min_price, max_price, review_status=review_status)
     return market.top_priority(market.with_priority_score(_listings(spark, data_dir, chosen), source_points), limit)
 
 
@@ -122,6 +189,43 @@ def priority_scores(
     return market.with_max_score(scored.select("id", "average_price", "priority_score"))
 
 
+def listing_review_queue(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    source_points: Mapping[str, int] = market.SOURCE_POINTS,
+) -> DataFrame:
+    """Track every listing through its review states, and list each state's listings in priority order.
+
+    The decisions are the table ``review_decisions`` if there is one, and else the follow-up forms. Valid ones are kept
+    from run to run and applied in order of time, whenever they arrive. They refer to ids, which no load changes.
+    """
+    tables = Workspace(spark, data_dir, output_dir)
+    listings = tables.table("listings")
+    if tables.has("review_decisions"):
+        submitted = tables.table("review_decisions").distinct()
+    else:
+        submitted = reviews.followup_decisions(tables.table("form_entries"))
+    checked = checkpoint(reviews.check_decisions(submitted, listings))
+
+    def unlogged(name: str, rows: DataFrame) -> DataFrame:
+        return join_null_safe(rows, tables.table_or_empty(name, rows.schema), rows.columns, "left_anti")
+
+    fresh = unlogged("applied_review_decisions", checked.where("reason IS NULL").drop("reason"))
+    refused = unlogged("quarantined_review_decisions", checked.where("reason IS NOT NULL"))
+    applied = tables.table_or_empty("applied_review_decisions", fresh.schema).unionByName(fresh)
+    changes = checkpoint(reviews.state_changes(applied))
+    stated = reviews.with_review_state(listings, changes)
+    tables.publish(
+        Output("reviewed_listings", stated.select(*listings.columns, "review_status")),
+        Output("review_history", changes),
+        tables.appended("applied_review_decisions", fresh),
+        tables.appended("quarantined_review_decisions", refused),
+    )
+    return reviews.review_queues(stated, source_points)
+
+
 def listing_pages(
     spark: SparkSession,
     data_dir: str,
@@ -131,10 +235,11 @@ def listing_pages(
     source_name: str | None = None,
     min_price: float | None = None,
     max_price: float | None = None,
+    review_status: str | None = None,
     page_size: int = market.PAGE_SIZE,
 ) -> DataFrame:
     """Lay the chosen listings out in pages, dearest first, with their price band."""
-    chosen = ListingFilter(state, property_type, source_name, min_price, max_price)
+    chosen = ListingFilter(state, property_type, source_name, min_price, max_price, review_status=review_status)
     return market.listing_pages(_listings(spark, data_dir, chosen), page_size)
 
 
@@ -147,11 +252,12 @@ def listing_page(
     source_name: str | None = None,
     min_price: float | None = None,
     max_price: float | None = None,
+    review_status: str | None = None,
     limit: int = market.PAGE_SIZE,
     offset: int = 0,
 ) -> DataFrame:
     """Serve a single page of the chosen listings by limit and offset, without numbering the rest."""
-    chosen = ListingFilter(state, property_type, source_name, min_price, max_price)
+    chosen = ListingFilter(state, property_type, source_name, min_price, max_price, review_status=review_status)
     return market.listing_page(_listings(spark, data_dir, chosen), limit, offset)
 
 
@@ -169,9 +275,10 @@ def listing_mix(
     source_name: str | None = None,
     min_price: float | None = None,
     max_price: float | None = None,
+    review_status: str | None = None,
 ) -> DataFrame:
     """Show the make-up of the chosen listings by source and by property type, with counts and mean prices."""
-    chosen = ListingFilter(state, property_type, source_name, min_price, max_price)
+    chosen = ListingFilter(state, property_type, source_name, min_price, max_price, review_status=review_status)
     return market.listing_mix(_listings(spark, data_dir, chosen))
 
 
@@ -184,10 +291,11 @@ def dashboard_refresh(
     source_name: str | None = None,
     min_price: float | None = 2_000_000,
     max_price: float | None = 5_000_000,
+    review_status: str | None = None,
     source_points: Mapping[str, int] = market.SOURCE_POINTS,
 ) -> DataFrame:
     """Compute the summary, mix, priority list and pages of the dashboard from one snapshot under one filter."""
-    chosen = ListingFilter(state, property_type, source_name, min_price, max_price)
+    chosen = ListingFilter(state, property_type, source_name, min_price, max_price, review_status=review_status)
     return market.dashboard(_listings(spark, data_dir, chosen), source_points)
 
 
