@@ -84,5 +84,10 @@ def shown_summary() -> Column:
     return first_filled("content", default="No summary available.")
 
 
+def searched_text() -> Column:
+    """What a search looks in: the question, a space and the summary as they are shown, lower-cased."""
+    return F.lower(F.concat_ws(" ", shown_question(), shown_summary()))
+
+
 def shown_sentiment() -> Column:
     return first_filled("sentiment", default="Neutral")

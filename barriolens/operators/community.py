@@ -27,6 +27,7 @@ class DiscussionFilter:
     """A choice of posts by the values shown for them, compared exactly. Unset criteria keep everything.
 
     ``search`` is looked for literally in the question and summary, ignoring case and outer white space.
+    ``topic`` must be one of the post's topics.
     """
 
     period: Period | None = None
@@ -35,12 +36,17 @@ class DiscussionFilter:
     intent: str | None = None
     sentiment: str | None = None
     search: str | None = None
+    topic: str | None = None
 
     @classmethod
     def of_last(cls, days: int | None, as_of: date, *criteria: str | None) -> DiscussionFilter:
         """The filter for the ``days`` whole days before ``as_of``, or for all time, and the other criteria."""
         return cls(None if days is None else Period.days_before(as_of, days), *criteria)
 
+    @property
+    def search_text(self) -> str:
+        return (self.search or "").strip(WHITE_SPACE).lower()
+
     def condition(self) -> Column:
         shown = (
             (self.source, post.shown_source),
@@ -49,8 +55,10 @@ class DiscussionFilter:
         )
         tests = [self.period.holds("published_at")] if self.period else []
         tests += [value() == wanted for wanted, value in shown if wanted is not None]
-        if text := (self.search or "").strip(WHITE_SPACE).lower():
-            tests.append(F.lower(F.concat_ws(" ", post.shown_question(), post.shown_summary())).contains(text))
+        if self.search_text:
+            tests.append(post.searched_text().contains(self.search_text))
+        if self.topic is not None:
+            tests.append(F.array_contains(post.topics(), self.topic))
         if self.intent is not None:
             tests.append(post.intent() == self.intent)
         return all_of(tests)

@@ -6,14 +6,18 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barriolens.functions import posts as post
 from barriolens.functions.dates import Period
-from barriolens.operators import community, trends
+from barriolens.operators import community, drilldown, trends
 from barriolens.operators.community import DiscussionFilter
+from barriolens.plans.community.search_index import SearchIndex
 from barriolens.plans.defaults import REPORT_DATE
+from barriolens.runtime import checkpoint
 from barriolens.sources.naming import plain_name
-from barriolens.sources.tables import read_table
+from barriolens.sources.tables import Workspace, read_table
+from barriolens.sources.warehouse import Output
 
 # The period lengths that the analytics page offers.
 PERIOD_CHOICES = (7, 30, 90)
@@ -81,6 +85,7 @@ def discussion_search(
     source: str | None = "Foro Ladrillar",
     intent: str | None = "BUYING_INTENT",
     sentiment: str | None = None,
+    topic: str | None = None,
     days: int | None = None,
     as_of: date = REPORT_DATE,
     page_size: int = community.DISCUSSIONS_PER_PAGE,
@@ -89,10 +94,35 @@ def discussion_search(
 
     A blank search text or an unset filter keeps every post.
     """
-    chosen = DiscussionFilter.of_last(days, as_of, location, source, intent, sentiment, search)
+    chosen = DiscussionFilter.of_last(days, as_of, location, source, intent, sentiment, search, topic)
     return community.discussion_pages(_posts(spark, data_dir).where(chosen.condition()), page_size)
 
 
+def indexed_discussion_search(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    search: str | None = "Precalificación",
+    location: str | None = None,
+    source: str | None = None,
+    intent: str | None = None,
+    sentiment: str | None = None,
+    topic: str | None = None,
+    days: int | None = None,
+    as_of: date = REPORT_DATE,
+    page_size: int = community.DISCUSSIONS_PER_PAGE,
+) -> DataFrame:
+    """Give the hits of the discussion search from a stored trigram index, reading only the posts that may match.
+
+    The index lies in the output folder. The first search builds it, and later ones add what loads have changed.
+    """
+    chosen = DiscussionFilter.of_last(days, as_of, location, source, intent, sentiment, search, topic)
+    index = SearchIndex(Workspace(spark, data_dir, output_dir))
+    index.catch_up()
+    return community.discussion_pages(index.candidates(chosen.search_text).where(chosen.condition()), page_size)
+
+
 def discussion_page(
     spark: SparkSession,
     data_dir: str,
@@ -102,6 +132,7 @@ def discussion_page(
     source: str | None = None,
     intent: str | None = None,
     sentiment: str | None = None,
+    topic: str | None = None,
     days: int | None = None,
     as_of: date = REPORT_DATE,
     sort_by: str = "engagement",
@@ -109,7 +140,7 @@ def discussion_page(
     page_size: int = community.DISCUSSIONS_PER_PAGE,
 ) -> DataFrame:
     """Serve a single page of the chosen posts under one sort, without numbering the rest."""
-    chosen = DiscussionFilter.of_last(days, as_of, location, source, intent, sentiment, search)
+    chosen = DiscussionFilter.of_last(days, as_of, location, source, intent, sentiment, search, topic)
     return community.discussion_page(_posts(spark, data_dir).where(chosen.condition()), sort_by, page_no, page_size)
 
 
@@ -158,6 +189,31 @@ def topic_trends(spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DAT
     return trends.topic_trends(_posts(spark, data_dir), Period.days_before(as_of, days))
 
 
+def topic_drilldown(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    topic: str | None = None,
+    location: str | None = None,
+    source: str | None = None,
+    intent: str | None = None,
+    sentiment: str | None = None,
+    periods: Sequence[int] = PERIOD_CHOICES,
+    as_of: date = REPORT_DATE,
+) -> DataFrame:
+    """List each topic's discussions per period with the pace of its mentions and sentiment, and write its timeline.
+
+    Without a ``topic`` every topic is served, and any other unset selector keeps every post.
+    """
+    chosen = DiscussionFilter(None, location, source, intent, sentiment, topic=topic)
+    posts = _posts(spark, data_dir).where(chosen.condition())
+    mentions = drilldown.topic_mentions(posts, [Period.days_before(as_of, days) for days in periods])
+    mentions = checkpoint(mentions if topic is None else mentions.where(F.col("topic") == topic))
+    Workspace(spark, data_dir, output_dir).publish(Output("topic_timelines", drilldown.topic_timelines(mentions)))
+    return drilldown.topic_discussions(mentions, F.lit(as_of))
+
+
 def question_trends(
     spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DATE, days: int = 7, limit: int = 5
 ) -> DataFrame:
