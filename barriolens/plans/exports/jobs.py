@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from barriolens.functions.dates import moment
 from barriolens.operators import places, sections
 from barriolens.operators.community import DiscussionFilter
+from barriolens.operators.joins import attach, unseen
 from barriolens.operators.merging import highest_id
 from barriolens.operators.ordering import top_rows
 from barriolens.plans.defaults import RUN_TIME
+from barriolens.plans.exports.inventory import completed_exports, inventory_table, write_inventories
 from barriolens.runtime import checkpoint
 from barriolens.sources.formats import CSV, GEOJSON, JSON, SPREADSHEET_CSV
 from barriolens.sources.naming import export_name
@@ -25,6 +27,8 @@ from barriolens.sources.warehouse import Output
 # The analyst's saved view.
 SAVED_DAYS, SAVED_LOCATION, SAVED_SENTIMENT = 90, "Villa Zúmara", "Neutral"
 
+WEEKLY_EXPORT_TIME = RUN_TIME.replace(hour=8)
+
 
 def _log_entries(
     tables: Workspace,
@@ -214,6 +218,38 @@ def minimized_export(
     return listings.unionByName(posts)
 
 
+def scheduled_exports(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, run_at: datetime = WEEKLY_EXPORT_TIME
+) -> DataFrame:
+    """Export the matching listings of every saved search as CSV without phone numbers, and audit each export.
+
+    A search that has a completed export for ``run_at`` gets no second one. The audit says when an export expires;
+    removing its files then is left to the storage's policy. Returns the listings as the files hold them, and a row
+    without one for each search that matched nothing.
+    """
+    tables = Workspace(spark, data_dir, output_dir)
+    searches = tables.table("saved_searches").where(F.col("created_at") <= moment(run_at))
+    due = checkpoint(unseen(searches, completed_exports(tables, run_at), ["search_id"]))
+    if not due.isEmpty():
+        write_inventories(tables, due, run_at)
+
+    columns = sections.minimized(tables.table("listings").withColumn("export_name", F.lit(""))).schema
+    exports = completed_exports(tables, run_at).select("export_name", "search_id", "user_id", "row_count")
+    listed = attach(tables.table_or_empty(inventory_table(run_at), columns), exports, ["export_name"], salt="id")
+    return listed.unionByName(exports.where("row_count = 0"), allowMissingColumns=True).selectExpr(
+        "search_id",
+        "id AS property_id",
+        "user_id",
+        "row_count",
+        "source_name",
+        "source_url",
+        "title",
+        "broker_name AS display_name",
+        "price",
+        "review_status",
+    )
+
+
 def geojson_export(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Export each neighbourhood's activity as a GeoJSON point, in one FeatureCollection per municipality."""
     tables = Workspace(spark, data_dir, output_dir)
