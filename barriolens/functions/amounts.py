@@ -23,10 +23,14 @@ BORROWS_UNIT_BELOW = 1000
 
 @dataclass(frozen=True)
 class Cues:
-    """The words that make the amount after them a lower or an upper bound."""
+    """The words that make the amount after them a lower or an upper bound.
+
+    A cue that comes up to three words after one of the ``negations`` makes no bound, and leaves the price unclear.
+    """
 
     lower: tuple[str, ...] = ("desde", "a partir de", "mínimo")
     upper: tuple[str, ...] = ("hasta", "máximo")
+    negations: tuple[str, ...] = ()
 
 
 _WORD_START, _WORD_END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
@@ -37,7 +41,7 @@ _IS_AMOUNT = rf"(?=\$|{_NUMBER} ?{_UNIT})"
 # Captures a number and its unit, if any. Only an amount can go on with a further 'pesos'.
 _FIGURE = rf"(?:\$ ?)?({_NUMBER})(?: ?({_UNIT}))?(?: ?{_WORD_START}(?:de )?pesos{_WORD_END})?"
 _CONNECTIVE = f" ?(?:{_WORD_START}(?:a|y|hasta){_WORD_END}|[-–]) ?"
-_CUE, _FIRST_NUMBER, _FIRST_UNIT, _LAST_NUMBER, _LAST_UNIT = range(1, 6)
+_NEGATION, _CUE, _FIRST_NUMBER, _FIRST_UNIT, _LAST_NUMBER, _LAST_UNIT = range(1, 7)
 
 
 def with_price_bounds(rows: DataFrame, text: Column, cues: Cues = Cues()) -> DataFrame:
@@ -46,7 +50,8 @@ def with_price_bounds(rows: DataFrame, text: Column, cues: Cues = Cues()) -> Dat
     Bounds are exact to the cent, and null if absent or too large. ``price_unclear`` tells whether the text has
     an amount that is no bound, or a minimum above its maximum.
     """
-    cue = f"{_WORD_START}({'|'.join((*cues.lower, *cues.upper))}){_WORD_END} ?"
+    negation = rf"((?:{'|'.join(cues.negations) or '(?!)'}) (?:\p{{L}}+ ){{0,3}}?)??"
+    cue = f"{_WORD_START}{negation}({'|'.join((*cues.lower, *cues.upper))}){_WORD_END} ?"
     # A bare number is matched too, so that the search does not start again in the middle of it.
     pattern = f"(?:{cue})?(?:{_FIGURE}{_CONNECTIVE})?{_IS_AMOUNT}{_FIGURE}|{_NUMBER}"
 
@@ -64,10 +69,11 @@ def with_price_bounds(rows: DataFrame, text: Column, cues: Cues = Cues()) -> Dat
         is_range, last = part(_FIRST_NUMBER) != "", pesos(digits(_LAST_NUMBER), part(_LAST_UNIT))
         borrows = (part(_FIRST_UNIT) == "") & (digits(_FIRST_NUMBER).try_cast("double") < BORROWS_UNIT_BELOW)
         first = pesos(digits(_FIRST_NUMBER), F.when(borrows, part(_LAST_UNIT)).otherwise(part(_FIRST_UNIT)))
+        is_meant = part(_NEGATION) == ""
         return F.struct(
-            (is_range | part(_CUE).isin(*cues.lower)).alias("has_low"),
+            (is_meant & (is_range | part(_CUE).isin(*cues.lower))).alias("has_low"),
             F.when(is_range, first).otherwise(last).alias("low"),
-            (is_range | part(_CUE).isin(*cues.upper)).alias("has_high"),
+            (is_meant & (is_range | part(_CUE).isin(*cues.upper))).alias("has_high"),
             last.alias("high"),
             (part(_LAST_NUMBER) != "").alias("has_amount"),
         )

@@ -25,8 +25,9 @@ from barriolens.schemas import AREA_KEY, MONEY
 
 # A brief also takes everyday wordings, and cues typed without their accent, for bounds.
 LENIENT_CUES = Cues(
-    (*Cues.lower, "minimo", "más de", "mas de", "arriba de"),
-    (*Cues.upper, "maximo", "menos de", "no más de", "no mas de", "presupuesto de"),
+    (*Cues.lower, "minimo", "más de", "mas de", "arriba de", "no menos de"),
+    (*Cues.upper, "maximo", "menos de", "no más de", "no mas de", "no arriba de", "presupuesto de"),
+    ("no", "ni", "nada", "nunca", "jamás", "jamas", "sin", "tampoco"),
 )
 
 WHOLE_MARKET = "market:the whole market"

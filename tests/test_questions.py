@@ -100,6 +100,22 @@ def test_price_bounds_are_exact_and_stray_amounts_are_flagged(spark, tmp_path):
     assert dict(zip(PRICES, (row[1:] for row in read), strict=True)) == PRICES
 
 
+def test_a_brief_reads_a_negated_bound_rightly_or_calls_it_unclear(spark, tmp_path):
+    expected = {
+        "Casa de no menos de 3 millones": (3e6, None, False),
+        "No arriba de 3 millones": (None, 3e6, False),
+        "Menos de 3 millones, no más": (None, 3e6, False),
+        "No sé, desde 2 mdp y no más de 3 mdp": (2e6, 3e6, False),
+        "Terreno más de 3 millones": (3e6, None, False),
+        "No quiero pagar más de 3 millones": (None, None, True),
+        "Nunca menos de 3 millones": (None, None, True),
+    }
+    questions = [{"question": text} for text in expected]
+    data_dir = write_tables(tmp_path, listings=[], community_content=[], broker_questions=questions)
+    read = values_of(advisory_briefs(spark, data_dir), "question_id", "min_price", "max_price", "price_unclear")
+    assert [row[1:] for row in read] == list(expected.values())
+
+
 def test_zones_and_types_are_read_from_whole_names(spark, tmp_path):
     areas = {" VILLA  Zúmara": ["Centro", "Lomas de Navazco", "Sta. Fe (Sur)"], "Navazco": ["Centro", None]}
     areas[" "] = ["Sol"]
