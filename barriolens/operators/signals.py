@@ -246,8 +246,7 @@ def for_subscribers(found: DataFrame, subscriptions: DataFrame) -> DataFrame:
     listed = subscriptions.select("user_id", F.explode("own_brokers").alias("broker"))
     own = listed.withColumn("broker", label_of("broker")).distinct()
     return (
-        found.withColumn("place", label_of("municipality"))
-        .join(broadcast_if_small(watched, MAX_CONFIG_TABLE_BYTES), "place")
+        attach(found.withColumn("place", label_of("municipality")), watched.dropna(), ["place"], salt="detail")
         .join(broadcast_if_small(own, MAX_CONFIG_TABLE_BYTES), ["user_id", "broker"], "left_anti")
         .select("user_id", *found.columns)
     )
