@@ -9,7 +9,7 @@ towards that of its address suffix, and the suffix's towards the corpus, tilted
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -30,12 +30,22 @@ UNDETERMINED = "und"
 
 BUCKET_BITS = 16
 
-# With this many languages the text model, which every task holds, takes 128 MB.
-MAX_LANGUAGES = 512
+# The two-letter codes of ISO 639-1, and then the three-letter codes of widely written languages that have none.
+LANGUAGE_CODES = """
+    aa ab ae af ak am an ar as av ay az ba be bg bi bm bn bo br bs ca ce ch co cr cs cu cv cy da de dv dz ee el en eo es
+    et eu fa ff fi fj fo fr fy ga gd gl gn gu gv ha he hi ho hr ht hu hy hz ia id ie ig ii ik io is it iu ja jv ka kg ki
+    kj kk kl km kn ko kr ks ku kv kw ky la lb lg li ln lo lt lu lv mg mh mi mk ml mn mr ms mt my na nb nd ne ng nl nn no
+    nr nv ny oc oj om or os pa pi pl ps pt qu rm rn ro ru rw sa sc sd se sg si sk sl sm sn so sq sr ss st su sv sw ta te
+    tg th ti tk tl tn to tr ts tt tw ty ug uk ur uz ve vi vo wa wo xh yi yo za zh zu
+    ast bho ceb ckb fil gsw haw hmn ilo kab kok mai nds sco war yue
+""".split()
 
 # The share of a text that may be foreign matter. It bounds what a single unseen trigram can cost a language.
 NOISE = 0.1
 
+# A text is of a language only if it fits at least this well, as a share of the log-odds of that language's own texts.
+LEAST_FIT = 0.6
+
 # Each byte stands in three trigrams, so their log-likelihoods count the evidence three times.
 TRIGRAM_OVERLAP = 3
 
@@ -80,10 +90,14 @@ _MIXER = np.uint32(0x9E3779B1)
 
 @dataclass(frozen=True)
 class TextModel:
-    """``log_odds[language, bucket]`` compares a trigram's probability with that in text of no known language."""
+    """``log_odds[language, bucket]`` compares a trigram's probability with that in text of no known language.
+
+    ``own_fit`` is their mean over the trigrams of each language's own texts, each left out of the counts in turn.
+    """
 
     languages: tuple[str, ...]
     log_odds: np.ndarray
+    own_fit: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -100,13 +114,16 @@ class Evidence:
         return row_key(self.id, *filter(None, (self.text, self.declared, self.address)))
 
 
-def fit_text_model(docs: DataFrame, text_column: str = "text", label_column: str = "lang") -> TextModel:
-    """Count the trigrams of all labelled texts, whole. Rows whose label is null or no language tag are skipped."""
+def fit_text_model(
+    docs: DataFrame, text_column: str = "text", label_column: str = "lang", codes: Collection[str] = LANGUAGE_CODES
+) -> TextModel:
+    """Count the trigrams of all labelled texts, whole. The model takes 256 kB for each language that has text.
+
+    A label that is null, or no tag of one of the ``codes``, teaches nothing, however many such labels there are.
+    """
     labelled = docs.select(F.col(text_column).alias("text"), web.language_code(F.col(label_column)).alias("label"))
-    labelled = labelled.where(F.col("label") != UNDETERMINED)
-    languages = sorted(row.label for row in labelled.select("label").distinct().limit(MAX_LANGUAGES + 1).collect())
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"The column {label_column} names more than {MAX_LANGUAGES} languages.")
+    labelled = labelled.where(F.col("label").isin(*codes))
+    languages = sorted(row.label for row in labelled.select("label").distinct().collect())
     names = pa.array(languages, pa.string())
 
     def cells(batch: pa.RecordBatch) -> np.ndarray:
@@ -116,15 +133,20 @@ def fit_text_model(docs: DataFrame, text_column: str = "text", label_column: str
 
     counts = count_cells(labelled, cells, (len(languages), 1 << BUCKET_BITS))
     has_text = counts.any(axis=1)
-    odds = NOISE + (1 - NOISE) * counts[has_text] / counts[has_text].mean(axis=1, keepdims=True)
-    return TextModel(tuple(names.filter(has_text).to_pylist()), np.log(odds).astype(np.float32))
+    counts = counts[has_text]
+
+    def log_odds(seen: np.ndarray) -> np.ndarray:
+        return np.log(NOISE + (1 - NOISE) * seen / counts.mean(axis=1, keepdims=True)).astype(np.float32)
+
+    own_fit = (counts * log_odds(np.maximum(counts - 1, 0))).sum(axis=1) / counts.sum(axis=1)
+    return TextModel(tuple(names.filter(has_text).to_pylist()), log_odds(counts), np.maximum(own_fit, 0))
 
 
 def identify_languages(rows: DataFrame, model: TextModel, evidence: Evidence = Evidence()) -> DataFrame:
     """One row per input row: ``row_key``, the id, ``language``, and its posterior probability as ``confidence``.
 
     ``text_language`` is what the text alone suggests, and ``declared`` and ``host`` are the other evidence as read.
-    A text unlike every known language is 'und'. Ties go to 'und', and then to the first code in the alphabet.
+    A text that fits no known language well is 'und'. Ties go to 'und', and then to the first code in the alphabet.
 
     Texts are read whole. One that is null or has no letters is 'und' with confidence 0. A null or unreadable
     declaration or address is no evidence. A row has no say in its own prior, but its repeats do; they all get
@@ -175,15 +197,25 @@ def identify_languages(rows: DataFrame, model: TextModel, evidence: Evidence = E
 
 
 def is_accepted(wanted: Sequence[str] | None = None, min_confidence: float = 0.65) -> Column:
-    """Whether a row of ``identify_languages`` is surely enough in a ``wanted`` language, by default any known one."""
-    is_wanted = F.col("language") != UNDETERMINED if wanted is None else F.col("language").isin(list(wanted))
-    return is_wanted & (F.col("confidence") >= min_confidence)
+    """Whether a row of ``identify_languages`` is surely enough in a ``wanted`` language.
+
+    By default any language will do, also one that the model does not know. Then only the texts without letters,
+    and those that stay in doubt between known languages, are rejected.
+    """
+    is_sure = F.col("confidence") >= min_confidence
+    if wanted is None:
+        return F.when(F.col("language") == UNDETERMINED, F.col("confidence") > 0).otherwise(is_sure)
+    return F.col("language").isin(list(wanted)) & is_sure
 
 
 def keep_identified(rows: DataFrame, model: TextModel, evidence: Evidence, accepted: Column) -> DataFrame:
-    """The rows whose identification is ``accepted``, with a wrong or missing declaration put right."""
+    """The rows whose identification is ``accepted``, with a wrong or missing declaration put right.
+
+    The declaration of a text in no known language stays as it is.
+    """
     verdicts = identify_languages(rows, model, evidence).withColumn("accepted", accepted)
-    is_amiss = ~F.col("declared").eqNullSafe(F.col("language")) & F.lit(evidence.declared is not None)
+    is_named = (F.col("language") != UNDETERMINED) & F.lit(evidence.declared is not None)
+    is_amiss = is_named & ~F.col("declared").eqNullSafe(F.col("language"))
     findings = verdicts.where(~F.col("accepted") | is_amiss).select(ROW_KEY, "accepted", "language").distinct()
 
     def apply(found_rows: DataFrame, found: Column) -> DataFrame:
@@ -205,13 +237,17 @@ def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _text_likelihoods(text: Column, model: TextModel) -> Column:
-    """The likelihoods of 'und' and of each language, scaled to add up to 1; null for a text without letters."""
-    log_odds = model.log_odds
+    """The likelihoods of 'und' and of each language, scaled to add up to 1; null for a text without letters.
+
+    'und' is as likely as the best language would be at ``LEAST_FIT``, so a mere relative of that does not pass for it.
+    """
+    log_odds, least_fit = model.log_odds, LEAST_FIT * np.append(0, model.own_fit)
 
     def of_texts(texts: pa.Array) -> pa.Array:
         buckets, offsets = _trigrams(texts)
         sums = [arrays.reduce_runs(language[buckets], offsets, np.float64) for language in log_odds]
         scores = np.column_stack([np.zeros(len(texts)), *sums]) / TRIGRAM_OVERLAP
+        scores[:, 0] = least_fit[scores.argmax(axis=1)] * np.diff(offsets) / TRIGRAM_OVERLAP
         odds = np.exp(scores - scores.max(axis=1, keepdims=True))
         shares = (odds / odds.sum(axis=1, keepdims=True)).ravel()
         lists = arrays.list_array(shares, np.arange(len(texts) + 1) * scores.shape[1])

@@ -1,5 +1,9 @@
 """Clear texts decide by themselves, and each other kind of evidence decides where they do not."""
 
+import math
+from collections import Counter
+from itertools import product
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -27,6 +31,56 @@ def test_held_out_documents_are_identified_by_their_text_alone(spark, sample_dir
     assert len(right) > 0.98 * held_out.count()
 
 
+def test_held_out_documents_with_wrong_and_missing_tags_are_put_right(spark, sample_dir):
+    docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
+    held_out = docs.where("doc_id % 3 = 0")
+    mistagged = held_out.withColumn("lang", F.expr("CASE doc_id % 4 WHEN 0 THEN NULL WHEN 1 THEN 'fr' ELSE lang END"))
+    kept = keep_identified(mistagged, fit_text_model(docs.where("doc_id % 3 <> 0")), DOCUMENT_EVIDENCE, is_accepted())
+    right = set(values_of(kept, "doc_id", "lang")) & set(values_of(held_out, "doc_id", "lang"))
+    assert len(right) > 0.98 * held_out.count()
+
+
+def test_a_language_without_tags_is_neither_dropped_nor_relabelled(spark, sample_dir):
+    docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
+    untagged = docs.withColumn("lang", F.nullif("lang", F.lit("es")))
+    kept = keep_identified(untagged, fit_text_model(untagged), DOCUMENT_EVIDENCE, is_accepted())
+    assert values_of(kept.where("lang IS NULL"), "doc_id") == values_of(docs.where("lang = 'es'"), "doc_id")
+
+
+def test_junk_tags_teach_nothing_however_many_they_are(spark):
+    tags = ["".join(letters) for letters in product("jqxz", "abcdefghijklm", "abcdefghijklm")]
+    docs = documents(spark, [doc(1, prose(1, 500)), *(doc(2, prose(tag, 20), lang=tag) for tag in tags)])
+    found = identify_languages(docs, fit_text_model(docs), DOCUMENT_EVIDENCE)
+    assert len(tags) > 600 and set(values_of(found, "language")) == {"en"}
+
+
+def test_posteriors_follow_from_trigram_counts_and_a_tie_goes_to_the_first_code(spark):
+    training = {"de": "ab ab ba", "en": "ab ab ba", "es": "ba ba ba ab b"}
+    texts = ["ab", "ba b", "zz"]
+
+    def trigrams(text: str) -> list[str]:
+        return [f" {word} "[start : start + 3] for word in text.split() for start in range(len(word))]
+
+    def log_odds(count: int, total: int) -> float:
+        return math.log(0.1 + 0.9 * count * 65536 / total)
+
+    def likelihoods(text: str) -> list[float]:
+        scores = []
+        for counts in map(Counter, map(trigrams, training.values())):
+            own = sum(count * log_odds(count - 1, counts.total()) for count in counts.values()) / counts.total()
+            scores.append((sum(log_odds(counts[gram], counts.total()) for gram in trigrams(text)), own))
+        unknown = 0.6 * max(scores)[1] * len(trigrams(text)) * (max(scores)[0] > 0)
+        odds = [math.exp(score / 3) for score in (unknown, *(score for score, _ in scores))]
+        return [value / sum(odds) for value in odds]
+
+    prior = [1 + sum(votes) for votes in zip(*map(likelihoods, texts))]
+    joints = [[share * value for share, value in zip(prior, likelihoods(text))] for text in texts]
+    fitted = fit_text_model(documents(spark, [doc(1, text, lang=code) for code, text in training.items()]))
+    found = identify_languages(documents(spark, [doc(*pair) for pair in enumerate(texts)]), fitted)
+    confidences = (pytest.approx(max(joint) / sum(joint), rel=1e-5) for joint in joints)
+    assert values_of(found, "doc_id", "language", "confidence") == list(zip(range(3), ("de", "es", "und"), confidences))
+
+
 def test_every_stored_document_and_page_gets_a_row(spark, small_dir):
     rows = rows_of(identified_languages(spark, small_dir))
     expected = {(row["doc_id"], None): row["lang"] for row in stored_rows(small_dir, "documents")}
@@ -60,7 +114,7 @@ def test_a_declaration_that_proves_meaningless_loses_its_weight(spark, model):
 
 
 def test_rejected_rows_go_and_wrong_tags_are_put_right(spark, model):
-    docs = [doc(1, prose(1, 40, "de")), doc(2, prose(2, 40, "es"), lang="es"), doc(3, "12 345"), *odd_docs()[:12]]
+    docs = [doc(1, prose(1, 40, "de")), doc(2, prose(2, 40, "es"), lang="es"), doc(3, "12 345"), *odd_docs()]
     kept = keep_identified(
         with_clashing_columns(documents(spark, docs)), model, DOCUMENT_EVIDENCE, is_accepted(["de", "en"])
     )
