@@ -1,18 +1,20 @@
-"""The most similar questions to each question, found exactly and without comparing all pairs.
+"""The most similar questions to each question, found without comparing all pairs.
 
 Similarity is shared words over words in either. Two similar questions become equal once each leaves out
 a few words, so every question is filed under each subset that it can be reduced to. Of the questions that
 share just that subset with another, the shortest are the most similar to it. One that shares more is met
 under a larger subset, so keeping the first few of each loses nothing, however many near-copies there are.
 
-A long question has too many subsets to file them all. Where that could hide a better match, a join on
-combinations of rare words finds the rest.
+A long question has too many subsets to file them all. Where that could hide a better match, hash bands find the rest.
+Each band shuffles the vocabulary and puts the questions in dictionary order of their shuffled words. Those that start
+alike make a bucket, and a crowded bucket is split by the words that follow. So a question meets a bounded number of
+others, the likeliest ones. Outside crowds, a match at the very threshold is missed less than once in a thousand times.
 """
 
 from __future__ import annotations
 
 from itertools import count
-from math import comb
+from math import comb, prod
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +27,14 @@ from barriolens.runtime import checkpoint, checkpoint_and_measure, shuffle_tasks
 # These divide the work between the two searches, and have no effect on the result.
 MAX_SUBSETS = 1024
 MAX_WORDS_LEFT_OUT = 4
-MAX_KEY_WORDS = 4
+
+# A bucket is defined by as many words as still leave a match this chance of sharing it, in each of the bands.
+BANDS = 256
+LEAST_CHANCE_PER_BAND = 1 / 32
+
+# A bucket of more questions than this is split, by this many further words and then by chance.
+BUCKET_QUESTIONS = 16
+SPLITTING_WORDS = 16
 
 
 def similar_questions(posts: DataFrame, limit: int = 5, min_percent: int = 60) -> DataFrame:
@@ -55,14 +64,49 @@ def distinct_questions(posts: DataFrame) -> DataFrame:
 
 
 def candidate_pairs(questions: DataFrame, limit: int, min_percent: int = 60) -> DataFrame:
-    """Distinct ``(id, other)`` pairs, among which are the ``limit`` best matches of every question."""
+    """Distinct ``(id, other)`` pairs, among which to look for the ``limit`` best matches of every question."""
     questions, measured = checkpoint_and_measure(_shareable(questions, min_percent), long=F.count_if(_is_long()))
     best = _best_by_subset(questions, limit, min_percent)
     if not measured["long"]:
         return best.select("id", "other")
     best = checkpoint(best)
-    missed = _pairs_by_rare_words(_unsettled(questions, best, limit), questions, limit, min_percent)
-    return best.select("id", "other").union(missed).distinct()
+    most_shared = "(one.size + two.size - bit_count(one.bits ^ two.bits)) div 2"
+    missed = (
+        bucket_pairs(questions, min_percent)
+        .where(f"{most_shared} * {100 + min_percent:d} >= (one.size + two.size) * {min_percent:d}L")
+        .where("one.id <> two.id AND (one.long OR two.long)")
+        .selectExpr("one.id", "two.id AS other")
+    )
+    wanted = missed.distinct().join(_unsettled(questions, best, limit), "id", "left_semi")
+    return best.select("id", "other").union(wanted).distinct()
+
+
+def bucket_pairs(questions: DataFrame, min_percent: int) -> DataFrame:
+    """Every ``one`` and ``two`` that share a bucket, of the ``_shareable`` questions that could match a long one.
+
+    Each word sets one of their ``bits``, so they differ in at least as many words as bits.
+    """
+    shortest_long, width = _bucket_words(min_percent)
+    bits = F.expr("aggregate(hashes, 0L, (bits, hash) -> bits | shiftleft(1L, int(hash & 63))) AS bits")
+    shuffled = (
+        _spread(questions.where(F.col("size") * 100 >= shortest_long * min_percent))
+        .select(F.struct("id", "size", _is_long().alias("long"), bits).alias("question"), "hashes")
+        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(BANDS))))
+        .selectExpr("question", "band", "sort_array(transform(hashes, word -> hash(band, word))) AS words")
+        .selectExpr(
+            "question",
+            f"xxhash64(band, slice(words, 1, {width})) AS start",
+            f"slice(words, {width + 1}, {SPLITTING_WORDS}) AS following",
+            "hash(band, question.id) AS draw",
+        )
+    )
+    return (
+        number_rows(checkpoint(shuffled), ["start", "following", "draw", "question.id"])
+        .groupBy("start", F.expr(f"row_no div {BUCKET_QUESTIONS}"))
+        .agg(F.collect_list("question").alias("bucket"))
+        .select(F.explode("bucket").alias("one"), "bucket")
+        .select("one", F.explode("bucket").alias("two"))
+    )
 
 
 def _shareable(questions: DataFrame, min_percent: int) -> DataFrame:
@@ -150,55 +194,19 @@ def _unsettled(questions: DataFrame, best: DataFrame, limit: int) -> DataFrame:
     return questions.join(last, "id", "left").where(F.coalesce("similarity", F.lit(0)) <= out_of_reach)
 
 
-def _key_words(size: Column, min_percent: int) -> Column:
-    """On how many words a pair is joined whose longer side has this size: never more than a match must share."""
-
-    def too_long(width: int) -> int:
-        return next(spare for spare in count() if comb(spare + width, width) > MAX_SUBSETS)
+def _bucket_words(min_percent: int) -> tuple[int, int]:
+    """The least size of a long question, and the number of words that define a bucket."""
 
-    spare = F.floor(size.cast("long") * (100 - min_percent) / 100)
-    affordable = 1 + sum((spare < too_long(width)).cast("int") for width in range(2, MAX_KEY_WORDS + 1))
-    return F.least(affordable, size - spare).cast("int")
+    def is_long(size: int) -> bool:
+        spare = size * (100 - min_percent) // 100
+        return spare > MAX_WORDS_LEFT_OUT or sum(comb(size, left_out) for left_out in range(spare + 1)) > MAX_SUBSETS
 
+    size = next(filter(is_long, count(1)))
 
-def _rare_word_keys(questions: DataFrame, min_percent: int) -> DataFrame:
-    """One row per question and ``key``, a choice of words that could be the rarest it shares with a match.
+    def chance(width: int) -> float:
+        return prod((size * min_percent / 100 - place) / (size - place) for place in range(width))
 
-    ``rest`` stands for its commoner words, and ``reach`` is how many it can share in all if that is so.
-    Each word sets one of the ``bits``, so two questions differ in at least as many words as bits.
-    """
-    longer_sizes = F.expr(f"sequence(size, size * 100L div {min_percent:d})")
-    widths = F.array_distinct(F.transform(longer_sizes, lambda size: _key_words(size, min_percent)))
-    bits = F.expr("aggregate(hashes, 0L, (bits, hash) -> bits | shiftleft(1L, int(hash & 63))) AS bits")
-    rows = (
-        questions.select("*", bits, _is_long().alias("long"))
-        .withColumn("width", F.explode(widths))
-        .where("width <= size(hashes)")
-        .selectExpr("*", "least(spare, size(hashes) - width) AS skips", "0L AS key", "-1 AS place")
-    )
-    for step in range(MAX_KEY_WORDS):
-        choices = F.expr(f"IF(width > {step}, sequence(place + 1, skips + {step}), array(place))")
-        key = F.expr(f"IF(width > {step}, key ^ hashes[place], key)")
-        rows = rows.withColumn("place", F.explode(choices)).withColumn("key", key)
-    rest = "xxhash64(slice(hashes, place + 1, size(hashes))) AS rest"
-    return rows.selectExpr("key", "long", "id", "size", "bits", "width + size(hashes) - place - 1 AS reach", rest)
-
-
-def _pairs_by_rare_words(probes: DataFrame, questions: DataFrame, limit: int, min_percent: int) -> DataFrame:
-    """The pairs that could be best matches of ``probes``, and in which either side is long."""
-    asking = _rare_word_keys(_spread(checkpoint(probes)), min_percent).drop("rest")
-    asking = asking.withColumn("long", F.expr("explode(IF(long, array(true, false), array(true)))"))
-    # Of the questions that offer exactly the same words under a key, again only the first few can be anyone's best.
-    keys = _rare_word_keys(_spread(questions), min_percent)
-    offered = best_per_key(keys, ["key", "long", "rest"], ["size", "id"], limit + 1).selectExpr(
-        "key", "long", "id AS other", "size AS other_size", "bits AS other_bits", "reach AS other_reach"
-    )
-    most_shared = "least(reach, other_reach, (size + other_size - bit_count(bits ^ other_bits)) div 2)"
-    return (
-        join_salted(asking, offered, ["key", "long"], "inner", salt="id")
-        .where(f"id <> other AND {most_shared} * {100 + min_percent:d} >= (size + other_size) * {min_percent:d}L")
-        .select("id", "other")
-    )
+    return size, next(width for width in count(1) if chance(width + 1) < LEAST_CHANCE_PER_BAND)
 
 
 def _similarity() -> Column:

@@ -73,6 +73,38 @@ def test_candidates_grow_with_the_titles_and_not_with_their_square(spark):
     assert candidates(2000) < 2.3 * candidates(1000)
 
 
+def long_titles(count: int) -> list[frozenset]:
+    """Titles of twenty words from a small vocabulary, half of them on one template."""
+    draw, vocabulary = random.Random(count), [f"w{number}" for number in range(100)]
+    titles = [draw.sample(vocabulary, 20) for _ in range(count // 2)]
+    titles += [[*vocabulary[:13], *draw.sample(vocabulary[13:], 7)] for _ in range(count // 2)]
+    return list(set(map(frozenset, titles)))
+
+
+def posts_titled(spark, titles: list[frozenset]):
+    return frame(spark, "community_content", [{"title": " ".join(sorted(title))} for title in titles])
+
+
+def test_the_pairs_in_buckets_about_double_with_the_long_titles(spark):
+    def pairs(count: int) -> int:
+        questions = similarity._shareable(similarity.distinct_questions(posts_titled(spark, long_titles(count))), 60)
+        return similarity.bucket_pairs(questions, 60).count()
+
+    # Buckets are still filling up at these sizes. Comparing all pairs would give four times as many.
+    assert pairs(2000) < min(2.5 * pairs(1000), 2000 * similarity.BANDS * similarity.BUCKET_QUESTIONS)
+
+
+def test_a_crowd_of_long_titles_keeps_nearly_all_its_best_matches(spark):
+    titles = long_titles(2000)
+    found = similarity.similar_questions(posts_titled(spark, titles)).collect()
+    best = Counter()
+    for ours in titles:
+        figures = sorted((len(ours & theirs) / len(ours | theirs) for theirs in titles), reverse=True)[1:6]
+        best.update((ours, figure) for figure in figures if figure >= 0.6)
+    kept = Counter((frozenset(row.question.split()), row.similarity) for row in found) & best
+    assert best.total() > 4000 and kept.total() > 0.9 * best.total()
+
+
 def test_similar_questions_are_found_for_short_and_long_titles(spark, tmp_path):
     draw = random.Random(8)
     titles = ["¿?", "sola", "Sola!", "sola sola"]
