@@ -63,14 +63,14 @@ def find_runs(docs: DataFrame, search: RunSearch = RunSearch()) -> DataFrame:
     """
     texts = docs.select(F.col(search.text_column).alias("text"), search.key)
     key = f"{ROW_KEY} {texts.schema[ROW_KEY].dataType.simpleString()}"
-
-    def tiles_of(some: DataFrame) -> DataFrame:
-        return some.mapInArrow(partial(_cut, search=search), f"symbols binary, {key}, octave long, core long")
-
-    size = F.octet_length("text")
-    spread = tiles_of(texts.where(size > search.spread_bytes)).repartition(ROW_KEY, "octave", "core")
-    tiles = tiles_of(texts.where(size <= search.spread_bytes)).union(spread)
-    fragments = tiles.mapInArrow(partial(_solve, search=search), f"{key}, period long, start long, stop long")
+    tile = f"symbols binary, {key}, octave long, core long"
+    fragment = f"{key}, period long, start long, stop long"
+    cut, solve = partial(_cut, search=search), partial(_solve, search=search)
+
+    is_spread = F.octet_length("text") > search.spread_bytes
+    spread = texts.where(is_spread).mapInArrow(cut, tile).repartition(ROW_KEY, "octave", "core")
+    in_place = texts.where(~is_spread).mapInArrow(lambda batches: solve(cut(batches)), fragment)
+    fragments = in_place.union(spread.mapInArrow(solve, fragment))
     own_id = F.col(ROW_KEY)["id"].alias(search.id_column)
     return _stitched(fragments.distinct()).select(ROW_KEY, own_id, "start", "length", "period")
 
