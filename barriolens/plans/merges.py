@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from barriolens.operators.joins import checkpoint_and_weigh
 from barriolens.operators.merging import MergeRule, net_changes, upsert_changes, with_outcomes
-from barriolens.runtime import checkpoint
+from barriolens.runtime import checkpoint, run_together
 from barriolens.sources.keyed import KeyedTable
 from barriolens.sources.tables import Workspace
 from barriolens.sources.warehouse import Output
@@ -25,19 +27,22 @@ class Merge:
     """
 
     def __init__(self, tables: Workspace, rule: MergeRule, stored: DataFrame, rows: DataFrame, order: Sequence[str]):
-        target = merge_target(tables, rule)
-        self._tables, self._highest_id = tables, target.highest_id() if "id" in stored.columns else None
-        self.rule, self.stored = rule, stored
-        self.changes, are_few = checkpoint_and_weigh(net_changes(rows, rule, order))
+        target, has_ids = merge_target(tables, rule), "id" in stored.columns
+        self._tables, self.rule, self.stored = tables, rule, stored
+        fold = partial(checkpoint_and_weigh, net_changes(rows, rule, order))
+        (self.changes, self._are_few), self._highest_id = run_together(
+            tables.spark, [fold, lambda: target.highest_id() if has_ids else None]
+        )
         # The stored rows that the merge has to look at.
         self.concerned = checkpoint(target.lookup(self.changes).to(stored.schema)) if target.is_partitioned else stored
 
-        merged = upsert_changes(self.concerned, self.changes, are_few, rule, self._highest_id).drop("outcome")
-        if self._highest_id is None:
-            self.output = Output(rule.table, merged)
-        else:
+        merged = upsert_changes(self.concerned, self.changes, self._are_few, rule, self._highest_id).drop("outcome")
+        if has_ids:
             self.output = target.changed(merged) if target.is_partitioned else target.whole(merged)
+        else:
+            self.output = Output(rule.table, merged)
 
     def outcomes(self) -> DataFrame:
         """Once published, every row of the table with its ``outcome``: 'inserted', 'updated' or 'kept'."""
-        return with_outcomes(self._tables.table(self.rule.table), self.changes, self.rule, self._highest_id)
+        changes = F.broadcast(self.changes) if self._are_few else self.changes
+        return with_outcomes(self._tables.table(self.rule.table), changes, self.rule, self._highest_id)

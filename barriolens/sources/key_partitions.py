@@ -23,6 +23,9 @@ KEY_PARTITION = "key_partition"
 # True in a version which says that its row is gone.
 WITHDRAWN = "withdrawn"
 
+# Up to this many partitions are opened by name, which spares Spark listing the files of all others.
+MOST_NAMED_PARTITIONS = 32
+
 
 def key_partition(keys: Sequence[Column | str], partitions: int) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(partitions))
@@ -41,6 +44,14 @@ def partitioned_by_key(notes: Mapping[str, Any]) -> FileFormat:
     return FileFormat("parquet", write)
 
 
+def versions_in(published: Warehouse, name: str, partitions: Sequence[int] | None) -> DataFrame:
+    """All versions of the rows in these partitions of a table, or in all."""
+    if partitions is None or len(partitions) == published.notes(name)["partitions"]:
+        return published.read_batches(name)
+    named = [f"{KEY_PARTITION}={number}" for number in partitions] if len(partitions) <= MOST_NAMED_PARTITIONS else None
+    return published.read_batches(name, named).where(f"{KEY_PARTITION} IN ({', '.join(map(str, [-1, *partitions]))})")
+
+
 def latest_versions(versions: DataFrame, identity: Sequence[str]) -> DataFrame:
     """Of the versions that agree in ``identity``, that of the last batch. There, a row beats its withdrawal."""
     order = F.struct(BATCH, ~F.col(WITHDRAWN))
@@ -58,9 +69,7 @@ def current_rows(published: Warehouse, name: str, partitions: Sequence[int] | No
     """
     if "partitions" not in published.notes(name):
         return published.read_batches(name).drop(BATCH)
-    versions, identity = published.read_batches(name), published.notes(name)["identity"]
-    if partitions is not None:
-        versions = versions.where(F.col(KEY_PARTITION).isin(list(partitions)))
+    versions, identity = versions_in(published, name, partitions), published.notes(name)["identity"]
     first, *later = published.batches(name)
     if identity and later:
         revised = latest_versions(versions.where(F.col(BATCH) > first), identity)

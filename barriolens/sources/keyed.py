@@ -10,7 +10,6 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barriolens.operators import merging
 from barriolens.operators.joins import broadcast_if_small, broadcast_limit, join_null_safe, total_bytes
 from barriolens.runtime import checkpoint_and_measure
 from barriolens.sources.key_partitions import (
@@ -20,13 +19,15 @@ from barriolens.sources.key_partitions import (
     latest_versions,
     partitioned_by_key,
     standing_rows,
+    versions_in,
 )
 from barriolens.sources.tables import Workspace
 from barriolens.sources.warehouse import BATCH, Output
 
-# Whenever a table is written whole, it gets a partition for this many of its bytes, but no fewer than the least.
+# Whenever a table is written whole, it gets a partition for this many of its bytes, within these bounds.
 PARTITION_BYTES = 128 << 20
 LEAST_PARTITIONS = 8
+MOST_PARTITIONS = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -49,9 +50,11 @@ class KeyedTable:
 
     def highest_id(self) -> Column:
         """No row has a greater ``id``. Once the table is partitioned, that is known without reading it."""
-        if self.is_partitioned:
-            return F.lit(self.tables.notes(self.name)["highest_id"]).cast("long")
-        return merging.highest_id(self.tables.table_or_empty(self.name))
+        if self.is_partitioned or not self.tables.has(self.name):
+            highest = self.tables.notes(self.name).get("highest_id")
+        else:
+            ((highest,),) = self.tables.table(self.name).agg(F.max("id")).collect()
+        return F.lit(highest or 0).cast("long")
 
     def lookup(self, wanted: DataFrame, as_of_batch: str | None = None) -> DataFrame:
         """The rows with a key of ``wanted``, now or after an earlier batch. Only those keys' partitions are read."""
@@ -62,10 +65,12 @@ class KeyedTable:
                 return self.tables.table_or_empty(self.name)
             return join_null_safe(self.tables.table(self.name), broadcast_if_small(keys), self.keys, "left_semi")
 
-        numbers = F.concat_ws(",", F.collect_set(key_partition(self.keys, notes["partitions"]).cast("string")))
+        # A hash depends on the type as well as the value.
+        keys = keys.to(home.read_batches(self.name, []).select(*self.keys).schema)
+        numbers = F.concat_ws(" ", F.collect_set(key_partition(self.keys, notes["partitions"]).cast("string")))
         keys, measured = checkpoint_and_measure(keys, size=total_bytes(keys), numbers=numbers)
         are_few = measured["size"] <= broadcast_limit(keys.sparkSession)
-        versions = home.read_batches(self.name).where(f"{KEY_PARTITION} IN ({measured['numbers'] or 'NULL'})")
+        versions = versions_in(home, self.name, [int(number) for number in measured["numbers"].split()])
         if as_of_batch:
             versions = versions.where(F.col(BATCH) <= as_of_batch)
         versions = join_null_safe(versions, F.broadcast(keys) if are_few else keys, self.keys, "left_semi")
@@ -82,7 +87,7 @@ class KeyedTable:
             gone = withdrawing.select(*dict.fromkeys([*self.keys, *self.identity]), F.lit(True).alias(WITHDRAWN))
             versions = versions.unionByName(gone, allowMissingColumns=True)
         if self.is_partitioned:
-            columns = self.tables.read_batches(self.name).drop(BATCH, KEY_PARTITION).limit(0)
+            columns = self.tables.read_batches(self.name, []).drop(BATCH, KEY_PARTITION).limit(0)
             return self._output(columns.unionByName(versions, allowMissingColumns=True), notes, append=True)
         if self.tables.has(self.name):
             stored = self.tables.table(self.name)
@@ -93,7 +98,8 @@ class KeyedTable:
 
     def whole(self, rows: DataFrame, size: int | None = None, **notes: Any) -> Output:
         """The output that makes ``rows`` the entire table, partitioned for this ``size`` or for its size so far."""
-        partitions = max(LEAST_PARTITIONS, math.ceil((size or self.tables.table_bytes(self.name)) / PARTITION_BYTES))
+        suitable = math.ceil((size or self.tables.table_bytes(self.name)) / PARTITION_BYTES)
+        partitions = min(max(suitable, LEAST_PARTITIONS), MOST_PARTITIONS)
         layout = {"keys": list(self.keys), "identity": list(self.identity), "partitions": partitions}
         return self._output(rows.withColumn(WITHDRAWN, F.lit(False)), notes | layout, append=False)
 

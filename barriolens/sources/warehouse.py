@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Any
@@ -85,11 +85,14 @@ class Warehouse:
         """All rows in the table's folders."""
         return self.read_batches(name).drop(BATCH)
 
-    def read_batches(self, name: str) -> DataFrame:
-        """The same, each with the ``batch`` that wrote it."""
-        table = self._manifest["tables"][name]
+    def read_batches(self, name: str, subfolders: Sequence[str] | None = None) -> DataFrame:
+        """The same, each with the ``batch`` that wrote it; or only those in these subfolders of each batch."""
+        table, paths = self._manifest["tables"][name], self.paths(name)
+        if subfolders is not None:
+            inside = (f"{path.removeprefix(self.root)}/{subfolder}" for path in paths for subfolder in subfolders)
+            paths = [self.root + path for path in inside if self._folder.exists(path)]
         schema = StructType.fromJson(table["schema"]).add(BATCH, TEXT)
-        return read_files(self.spark, table["source"], schema, self.paths(name), f"{self.root}/{name}")
+        return read_files(self.spark, table["source"], schema, paths, f"{self.root}/{name}")
 
     def publish(self, *outputs: Output, progress: Mapping[str, int] | None = None) -> None:
         """Write all ``outputs``, then make them and a stream's ``progress`` visible in one step."""
