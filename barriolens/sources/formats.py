@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from barriolens.runtime import dealt_evenly
+from barriolens.operators.joins import attach
+from barriolens.runtime import checkpoint, shuffle_tasks
 from barriolens.schemas import LIST, TEXT
 from barriolens.sources.filesystem import Folder
 
@@ -126,11 +127,15 @@ def partitioned_csv(partitions: DataFrame) -> FileFormat:
     def write(frame: DataFrame, path: str) -> None:
         if partitions.isEmpty():
             return CSV.write(frame.drop(*keys), path)
-        # A small partition stays in one file, and a large one is split over several tasks.
-        writer = _csv_writer(dealt_evenly(frame, *keys)).option("maxRecordsPerFile", ROWS_PER_STAGED_FILE)
+        frame = checkpoint(frame)
+        needed = checkpoint(frame.groupBy(*keys).agg(F.ceil(F.count("*") / ROWS_PER_STAGED_FILE).alias("_files")))
+        # The work follows the number of files, which adaptive execution cannot see, so the files are dealt out here.
+        counted = attach(frame.withColumn("_draw", F.xxhash64("*")), needed, keys, salt="_draw")
+        dealt = counted.repartition(shuffle_tasks(frame.sparkSession), *keys, F.pmod("_draw", "_files"))
+        writer = _csv_writer(dealt.drop("_draw", "_files")).option("maxRecordsPerFile", ROWS_PER_STAGED_FILE)
         writer.partitionBy(*keys).csv(path)
         names = [F.lit(name).alias(name) for name in frame.columns if name not in keys]
-        unused = partitions.distinct().join(frame.select(*keys).distinct(), keys, "left_anti")
+        unused = partitions.distinct().join(needed, keys, "left_anti")
         unused.select(*keys, *names).write.partitionBy(*keys).csv(path, mode="append", lineSep="\n")
 
     return FileFormat("csv", write)
