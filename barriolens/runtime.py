@@ -33,7 +33,7 @@ _folder_lock = threading.Lock()
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
-    Without that setting it lies in the session's warehouse folder, which the executors share as well.
+    Without that setting it lies in the session's warehouse folder, unless a cluster has that on a local file system.
     """
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
@@ -41,7 +41,10 @@ def shared_folder(spark: SparkSession) -> str:
         current = context.getCheckpointDir()
         if current and (not configured or _lies_in(current, configured)):
             return current
-        context.setCheckpointDir(configured or _in_warehouse(spark, "scratch"))
+        folder = configured or _in_warehouse(spark, "scratch")
+        if not configured and urlparse(folder).scheme == "file" and not context.master.startswith("local"):
+            raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
+        context.setCheckpointDir(folder)
         return context.getCheckpointDir()
 
 

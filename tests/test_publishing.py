@@ -103,3 +103,9 @@ def test_without_that_setting_scratch_data_goes_to_the_warehouse_folder():
     context = SimpleNamespace(getCheckpointDir=lambda: next(iter(chosen), None), setCheckpointDir=chosen.append)
     session = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "hdfs:///user/hive/warehouse/"})
     assert shared_folder(session) == "hdfs:///user/hive/warehouse/barriolens/scratch"
+
+
+def test_a_cluster_is_not_left_to_use_a_local_warehouse_folder():
+    context = SimpleNamespace(getCheckpointDir=lambda: None, master="yarn")
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "file:/spark-warehouse"}))
