@@ -176,13 +176,15 @@ def analytics_view_export(
     intent: str | None = None,
     sentiment: str | None = None,
     search: str | None = " CRÉDITO ",
+    topic: str | None = None,
     run_at: datetime = RUN_TIME,
 ) -> DataFrame:
     """Narrow every analytics widget to what the analyst searched for, and export each as CSV for spreadsheets.
 
     A blank or unset criterion keeps every post. Returns one row per exported record, by widget.
     """
-    criteria = (value if value and value.strip() else None for value in (location, source, intent, sentiment, search))
+    given = (location, source, intent, sentiment, search, topic)
+    criteria = (value if value and value.strip() else None for value in given)
     chosen = DiscussionFilter.of_last(days, run_at.date(), *criteria)
     tables = Workspace(spark, data_dir, output_dir)
     widgets = sections.view_widgets(tables.table("community_content"), chosen, run_at.date())

@@ -130,12 +130,13 @@ def market_view(
 ) -> DataFrame:
     """Serve a precomputed market view without reading the listings, marked stale if refreshed over an hour ago.
 
-    An output folder that has no views yet gets their first build.
+    The views lie in the output folder, or else in the data folder. If there are none yet, this is their first build.
     """
     if view not in VIEWS:
         raise ValueError(f"The view must be one of {', '.join(VIEWS)}.")
-    views = MarketViews(Workspace(spark, data_dir, output_dir), run_at)
+    views = MarketViews(Workspace(spark, data_dir, output_dir or data_dir), run_at)
     if not views.exist:
+        views = MarketViews(Workspace(spark, data_dir, output_dir), run_at)
         views.catch_up()
     return views.served(view)
 

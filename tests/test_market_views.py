@@ -134,7 +134,7 @@ def test_a_view_is_served_from_its_own_table_and_goes_stale_after_an_hour(spark,
     with unreadable(file for file in Path(out).rglob("part-*") if "market_view_source" not in file.parts):
         for seconds, is_stale in ((3600, False), (3601, True)):
             now = built_at + timedelta(seconds=seconds)
-            served = market_view(spark, data_dir, output_dir=out, view="source", run_at=now)
+            served = market_view(spark, out, view="source", run_at=now)
             assert values_of(served, "median_price", "refreshed_at", "is_stale") == [(5, built_at, is_stale)]
     with pytest.raises(ValueError, match="view"):
         market_view(spark, data_dir, view="street")
