@@ -6,8 +6,9 @@ from collections.abc import Sequence
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from barriolens.functions.dates import moment
@@ -40,17 +41,23 @@ def read_raw_folder(spark: SparkSession, path: str, delivered_at: datetime) -> D
     A large file comes as several rows, each with the ``items_before`` it. A file's id follows from the time, its name
     and the digest of its content, so reading a delivery again repeats the ids of exactly the unchanged files.
     """
+    parts = checkpoint(_json_parts(spark, spark.read, path)).withColumn("delivered_at", moment(delivered_at))
+    return _as_raw_files(parts, F.lit(int(f"{delivered_at:%Y%m%d%H%M%S}")))
+
+
+def stream_landed_deliveries(spark: SparkSession, path: str) -> DataFrame:
+    """The subfolders of ``path`` as a stream of such deliveries. All the files of one come in the same batch."""
+    return _as_raw_files(_json_parts(spark, spark.readStream, path), F.xxhash64("delivery"))
+
+
+def _json_parts(spark: SparkSession, reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     spark.dataSource.register(json_arrays.JsonArrays)
-    reader = spark.read.format(json_arrays.JsonArrays.name()).option("partBytes", json_arrays.PART_BYTES)
-    time = moment(delivered_at)
-    return checkpoint(reader.load(Folder(spark, path).uri)).select(
-        F.xxhash64(time, "file_name", "digest").alias("file_id"),
-        F.lit(int(f"{delivered_at:%Y%m%d%H%M%S}")).alias("delivery_id"),
-        time.alias("delivered_at"),
-        "file_name",
-        "body",
-        "items_before",
-    )
+    return reader.load(Folder(spark, path).uri, json_arrays.JsonArrays.name(), partBytes=json_arrays.PART_BYTES)
+
+
+def _as_raw_files(parts: DataFrame, delivery_id: Column) -> DataFrame:
+    file_id = F.xxhash64(delivery_id, "file_name", "digest").alias("file_id")
+    return parts.select(file_id, delivery_id.alias("delivery_id"), "delivered_at", "file_name", "body", "items_before")
 
 
 def read_staged_csv(spark: SparkSession, path: str, name: str, fields: Sequence[str], staged_at: datetime) -> DataFrame:

@@ -14,6 +14,7 @@ from barriolens.operators.registry import parse_registry
 from barriolens.plans.merges import merge_target
 from barriolens.runtime import checkpoint, new_results_folder, run_together
 from barriolens.schemas import TABLES
+from barriolens.sources.folders import stream_landed_deliveries
 from barriolens.sources.tables import Workspace, read_table
 from barriolens.sources.warehouse import Output
 from barriolens.streaming.runner import CATCH_UP, Pace, run_stream, stream_table
@@ -40,6 +41,8 @@ def changed_rows(stored: DataFrame, survivors: DataFrame, rule: MergeRule, highe
     arrived = survivors.withColumns(
         {"id": F.lit(None), "deliveries": F.lit(1), "first_delivery": delivery, "last_delivery": delivery}
     )
+    # A delivery that comes again, corrected, beats what it stored the first time.
+    recency = F.struct("last_delivery", F.isnull("id"))
     changes = checkpoint(
         arrived.selectExpr(*stored.columns)
         .union(stored)
@@ -47,7 +50,7 @@ def changed_rows(stored: DataFrame, survivors: DataFrame, rule: MergeRule, highe
         .agg(
             F.collect_list("id").alias("ids"),
             F.min_by(row_of([*rule.kept, "first_delivery"]), "first_delivery").alias("first"),
-            F.max_by(row_of([*rule.overwritten, "last_delivery"]), "last_delivery").alias("last"),
+            F.max_by(row_of([*rule.overwritten, "last_delivery"]), recency).alias("last"),
             F.sum("deliveries").alias("deliveries"),
         )
         .select(F.explode_outer("ids").alias("id"), *rule.keys, "first.*", "last.*", "deliveries")
@@ -61,14 +64,16 @@ def incremental_ingest(
     data_dir: str,
     *,
     output_dir: str | None = None,
+    landing_dir: str | None = None,
     options: IngestOptions = STANDARD_RULES,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Ingest and merge each new delivery, resuming after a stop without losing or repeating any.
 
     The tables start empty. A batch reads only the partitions of its keys, and writes only the rows that it changes.
-    The files of one delivery must arrive in the same batch. Returns every listing and post with how often, and when
-    first and last, it was delivered.
+    With ``landing_dir``, a delivery is a subfolder of ``<source key>.json`` files that has a ``_SUCCESS`` file. Else
+    ``raw_files`` is the stream, and the files of one delivery must arrive in the same batch. Returns every listing
+    and post with how often, and when first and last, it was delivered.
     """
     output_dir = output_dir or new_results_folder(spark)
     tables = Workspace(spark, output_dir, output_dir)
@@ -84,7 +89,12 @@ def incremental_ingest(
         merges = [partial(merge, ingestion.listings(), LISTING_MERGE), partial(merge, posts, POST_MERGE)]
         return [*run_together(spark, merges), Output("quarantined_stream_records", ingestion.quarantine, append=True)]
 
-    run_stream("ingest", stream_table(spark, data_dir, "raw_files", pace), tables, outputs_of, pace)
+    if landing_dir:
+        # On this source Spark stops after one batch, which after a stop is only the replay of the unfinished one.
+        for _ in range(1 if pace.every_seconds else 2):
+            run_stream("landed_ingest", stream_landed_deliveries(spark, landing_dir), tables, outputs_of, pace)
+    else:
+        run_stream("ingest", stream_table(spark, data_dir, "raw_files", pace), tables, outputs_of, pace)
 
     def summary(rule: MergeRule, kind: str, first_time: str, price: str) -> DataFrame:
         rows = tables.read(rule.table) if rule.table in tables.names else tables.table_or_empty(rule.table)

@@ -150,6 +150,33 @@ def test_deliveries_may_arrive_in_any_order(spark, awkward_dir, tmp_path, out):
             assert rows.select("id").dropna().distinct().count() == rows.count()
 
 
+def test_landed_folders_are_merged_once_they_are_complete_and_in_order_of_their_times(spark, tmp_path, out):
+    data_dir = write_tables(tmp_path / "data", registry_files=[{"body": '[{"source_name": "S"}]'}])
+    landing = tmp_path / "landing"
+
+    def deliver(name: str, price: int, is_complete: bool = True) -> None:
+        (landing / name).mkdir(parents=True, exist_ok=True)
+        (landing / name / "s.json").write_text(json.dumps([{"listing_id": "A", "price": price}]))
+        if is_complete:
+            (landing / name / "_SUCCESS").touch()
+
+    def merged() -> list[tuple]:
+        summary = incremental_ingest(spark, data_dir, output_dir=out, landing_dir=str(landing))
+        return values_of(summary, "deliveries", "price")
+
+    deliver("20250702T0900", 2)
+    deliver("just now", 9, is_complete=False)
+    assert merged() == [(1, 2)]
+    # Without its commit record, Spark takes the batch to have been cut short.
+    for record in Path(out, "_streams").glob("*/commits/*0*"):
+        record.unlink()
+    deliver("20250701T0900", 1)
+    deliver("20250702T0900", 3)
+    assert merged() == [(3, 3)]
+    deliver("just now", 9)
+    assert merged() == [(4, 9)]
+
+
 def test_the_stream_continues_from_a_batch_load_and_feeds_the_reports(spark, small_dir, tmp_path, out):
     in_batch = str(tmp_path / "in_batch")
     for folder, ingest in ((out, incremental_ingest), (in_batch, ingest_and_load)):
