@@ -47,7 +47,7 @@ def _published_table(published: Warehouse, name: str) -> DataFrame:
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame without rows that the optimiser knows to be empty, so that joins with it cost nothing."""
     nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema]
-    return spark.range(0).selectExpr(*nulls).limit(0)
+    return spark.range(0).selectExpr(*nulls).where("false")
 
 
 class Workspace(Warehouse):
