@@ -27,6 +27,7 @@ def remove_boilerplate(
     min_sites: int = 5,
     sketch_bits: int = 12,
     *,
+    spare_one_copy: bool = False,
     id_column: str = "doc_id",
     text_column: str = "text",
     site_column: str = "source",
@@ -35,7 +36,8 @@ def remove_boilerplate(
 
     Gives every input row with its text cleaned and with ``n_lines`` and ``n_removed``, which replace columns
     of those names. Lines end at a line feed and are compared by a 64-bit hash, without blanks at their ends.
-    The remaining lines keep their order and spelling, in texts of any length.
+    The remaining lines keep their order and spelling, in texts of any length. A document that many sites carry would
+    lose every line on all of them; with ``spare_one_copy``, the least id of each such text is left whole.
 
     Blank lines always stay. A null text stays null with 0 lines, and a text that loses every line becomes ''.
     A null site is not counted, though its rows are cleaned. Null ids and repeated rows are cleaned like any
@@ -55,6 +57,8 @@ def remove_boilerplate(
     shared = widespread_lines(occurrences, min_sites, sketch_bits)
     doomed = attach(occurrences, shared, ["line_hash"], salt=ROW_KEY)
     findings = doomed.groupBy(ROW_KEY).agg(F.collect_set("line_no").alias("line_nos"))
+    if spare_one_copy:
+        findings = _but_for_first_copies(scratch_table(findings), occurrences)
     return revise(docs, key, findings, lambda rows, found: _without_lines(rows, text_column, found["line_nos"]))
 
 
@@ -75,6 +79,14 @@ def widespread_lines(occurrences: DataFrame, min_sites: int, sketch_bits: int =
     return possible.where(is_certain).union(counted.where(F.col("sites") >= min_sites)).select("line_hash")
 
 
+def _but_for_first_copies(findings: DataFrame, occurrences: DataFrame) -> DataFrame:
+    """Leave out, for each text that would lose all its lines, the row with the least id. A null id comes last."""
+    filled = occurrences.groupBy(ROW_KEY).agg(F.size(F.collect_set("line_no")).alias("lines"))
+    emptied = findings.join(filled, ROW_KEY).where("size(line_nos) = lines")
+    first = F.min_by(ROW_KEY, F.struct(F.isnull(f"{ROW_KEY}.id"), ROW_KEY)).alias(ROW_KEY)
+    return findings.join(emptied.groupBy(f"{ROW_KEY}.content").agg(first), ROW_KEY, "left_anti")
+
+
 def _without_lines(rows: DataFrame, text_column: str, line_nos: Column) -> DataFrame:
     def others(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), line_nos)

@@ -1,8 +1,8 @@
 """From raw documents to a training mix, in five stages.
 
 A stage takes the session, the documents that the stage before it kept, and the folder of the stored tables.
-All but the last return the columns that they were given. Each treats nulls, empty and long texts, repeated rows
-and empty tables as the docstring of its operator says, and carries any other columns along.
+All but the last return the columns that they were given. Every stage reads texts of any length whole, carries other
+columns along whatever their names, and turns an empty table into an empty table.
 """
 
 from __future__ import annotations
@@ -24,18 +24,23 @@ from barriolens.session import build_session
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents without letters or without one clear language, and put ``lang`` right in the others.
+    """Drop the documents without letters or in doubt between languages, and put ``lang`` right in the others.
 
-    The languages are learned from the documents' own tags. If none has a tag, nothing can be judged and all stay.
+    The languages are learned from the documents' own tags. A text in a language that no tag names stays as it is.
+    Null and blank texts go. A null id changes nothing, a null tag or source is no evidence, and repeated rows stay
+    or go together. A tie between two languages is a doubt.
     """
-    model = language.fit_text_model(docs)
-    return language.keep_identified(docs, model, DOCUMENT_EVIDENCE, language.is_accepted()) if model.languages else docs
+    return language.keep_identified(docs, language.fit_text_model(docs), DOCUMENT_EVIDENCE, language.is_accepted())
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the lines that many sources share, and drop the documents of which that leaves only blanks."""
+    """Cut out the lines that many sources share. Of the copies of a text that has no others, one stays whole.
+
+    That is the copy with the least id, a null id coming last; the others go. Null and blank texts stay as they are.
+    A null source counts as no site, and repeated rows add none and are treated alike.
+    """
     rest = F.struct("*").dropFields("text").alias("rest")
-    cleaned = remove_boilerplate(docs.select("doc_id", "text", "source", rest))
+    cleaned = remove_boilerplate(docs.select("doc_id", "text", "source", rest), spare_one_copy=True)
     is_changed = F.col("n_removed") > 0
     kept = cleaned.where(~is_changed | (F.btrim("text", F.lit(BLANKS + "\n")) != ""))
     renewed = {"text": F.col("text"), "n_chars": F.when(is_changed, F.length("text")).otherwise(F.col("rest.n_chars"))}
@@ -43,17 +48,30 @@ def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near SimHash fingerprints."""
+    """Keep the document with the least id of each group of near SimHash fingerprints.
+
+    A null id comes last, a hash decides between texts under one id, and a repeated row stays once. Null and blank
+    texts make one group. The other columns may be null, and play no role.
+    """
     return drop_near_duplicates(docs, SIMHASH)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that leak an item of the stored benchmark."""
+    """Drop the documents that leak an item of the stored benchmark.
+
+    Each row is judged by its text alone, so null and repeated ids do not matter, and neither do ties.
+    Null and blank texts stay, and so does everything if the benchmark is empty.
+    """
     return drop_contaminated(docs, benchmark_items(spark, sf_dir))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and thin out documents until the sources have their weights; ``copy_no`` numbers the copies."""
+    """Repeat and thin out documents until the sources have their weights; ``copy_no`` numbers the copies.
+
+    A null source is a source like any other, and comes last in the order of weights. A null or blank text weighs
+    nothing. Rows that agree in id, null or not, text and source pool their copies, and a seeded hash breaks ties in
+    rounding. A column named ``copy_no`` is replaced.
+    """
     return mix(docs, MIXTURE)
 
 

@@ -29,9 +29,10 @@ def test_every_stage_takes_effect(spark, data_dir):
         doc(103, f"{long_text} th"),
         doc(104, CLEAN[0]["text"]),
         doc(105, f"{prose('leak', 100)} {ITEM}"),
+        doc(106, FOOTER, "site 2"),
     ]
     with_footers = [row | {"text": f"{row['text']}\n{FOOTER}"} for row in CLEAN]
-    docs = scratch_table(with_clashing_columns(documents(spark, [*with_footers, *planted, *odd_docs()[:12]])))
+    docs = scratch_table(with_clashing_columns(documents(spark, [*with_footers, *planted, *odd_docs()])))
     schema, ids, lost = docs.schema, Counter(row["doc_id"] for row in rows_of(docs)), []
     for _, stage in corpus_pipeline.STAGES[:-1]:
         docs = scratch_table(stage(spark, docs, data_dir))
@@ -39,13 +40,40 @@ def test_every_stage_takes_effect(spark, data_dir):
         lost.append(set(ids - kept))
         ids = kept
         assert docs.schema == schema
-    assert lost == [{100, 9000, 9001, 9002, None}, {101}, {103, 104, 9006}, {105}]
-    assert rows_of(docs.where("doc_id < 100").orderBy("doc_id").select(*CLEAN[0])) == CLEAN
+    assert lost == [{100, 9000, 9001, 9002, None}, {106}, {103, 104, 9006}, {105}]
+    assert rows_of(docs.where("doc_id BETWEEN 0 AND 99").orderBy("doc_id").select(*CLEAN[0])) == CLEAN
 
-    mixed = corpus_pipeline.mix_sources(spark, docs.where("doc_id < 100"), data_dir)
+    mixed = corpus_pipeline.mix_sources(spark, docs.where("doc_id BETWEEN 0 AND 99"), data_dir)
     assert Counter(row["source"] for row in rows_of(mixed)) == {f"site {n}": 3 * (n % 3 + 1) for n in range(6)}
 
 
+def test_a_document_that_five_sources_carry_stays_whole_once(spark, data_dir):
+    copies = [doc(9 - site, f"{prose('first', 30)}\n\n{prose('second', 30)}", f"site {site}") for site in range(5)]
+    docs = documents(spark, [*copies, copies[0] | {"doc_id": None}])
+    assert rows_of(corpus_pipeline.remove_shared_lines(spark, docs, data_dir)) == [copies[-1]]
+
+
+@pytest.mark.parametrize(
+    ("stage", "lost"),
+    [
+        (corpus_pipeline.identify_language, [None, 9000, 9001, 9002]),
+        (corpus_pipeline.remove_shared_lines, []),
+        (corpus_pipeline.remove_near_duplicates, [None, 9001, 9002, 9006]),
+        (corpus_pipeline.decontaminate, []),
+    ],
+)
+def test_each_filter_takes_all_odd_rows(spark, data_dir, stage, lost):
+    kept = rows_of(stage(spark, documents(spark, odd_docs()), data_dir))
+    assert Counter(row["doc_id"] for row in kept) + Counter(lost) == Counter(row["doc_id"] for row in odd_docs())
+
+
+def test_mixing_takes_all_odd_rows(spark, data_dir):
+    docs = with_clashing_columns(documents(spark, [row | {"source": None} for row in odd_docs()]))
+    mixed = Counter(row["text"] for row in rows_of(corpus_pipeline.mix_sources(spark, docs, data_dir)))
+    worded = Counter(row["text"] for row in odd_docs() if (row["text"] or "").strip())
+    assert {text: mixed[text] for text in worded} == worded
+
+
 def test_an_empty_corpus_runs_through(spark, data_dir):
     documents(spark, []).write.parquet(f"{data_dir}/documents.parquet")
     mixed = corpus_pipeline.run(spark, data_dir)
