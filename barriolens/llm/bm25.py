@@ -8,7 +8,7 @@ WAND's pivoting inside the others. The threshold is fixed, so every entry that r
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 
@@ -23,8 +23,9 @@ FULL_SCORE = 1 << 24
 
 BLOCK_ENTRIES = 4
 
-# A query's longest lists, up to this share of the threshold, are bounded as a whole instead of block by block.
-SKIMMED_SHARE = 0.2
+# An entry's commonest terms, up to this share of the threshold, are taken as matched when blocks are bounded.
+# So the longest lists are read only inside the blocks that the other terms keep alive.
+GRANTED_SHARE = 0.5
 
 # The number of block maxima that a search reads at a time.
 BOUNDS_AT_ONCE = 1 << 15
@@ -36,18 +37,17 @@ Hits = tuple[np.ndarray, np.ndarray, np.ndarray]
 class Bm25Index:
     """``postings`` holds ``term * stride + entry`` in ascending order, and then an end mark.
 
-    ``impacts`` and ``ceilings``, the maxima of their blocks, run parallel to it. ``block_offsets`` divides
-    ``block_numbers`` and ``block_maxima`` by term.
+    ``impacts`` and ``ceilings``, the maxima of their blocks, run parallel to it. So does ``leading``, the sum of
+    a posting's impact and those of its entry's commoner terms.
     """
 
     stride: int
     postings: np.ndarray
     impacts: np.ndarray
     ceilings: np.ndarray
-    block_offsets: np.ndarray
-    block_numbers: np.ndarray
-    block_maxima: np.ndarray
-    term_maxima: np.ndarray
+    leading: np.ndarray
+    terms: int
+    _block_lists: dict[int, tuple[np.ndarray, ...]] = field(default_factory=dict)
 
     @classmethod
     def build(
@@ -67,17 +67,10 @@ class Bm25Index:
 
         in_block = offsets_of_equal(postings // BLOCK_ENTRIES)
         maxima = reduce_runs(impacts, in_block, np.int64, np.maximum)
-        by_term = np.searchsorted(term[in_block[:-1]], np.arange(len(idf) + 1))
-        return cls(
-            stride=stride,
-            postings=np.append(postings, np.iinfo(np.int64).max),
-            impacts=impacts,
-            ceilings=np.repeat(maxima, np.diff(in_block)),
-            block_offsets=by_term,
-            block_numbers=entry[in_block[:-1]] // BLOCK_ENTRIES,
-            block_maxima=maxima,
-            term_maxima=reduce_runs(maxima, by_term, np.int64, np.maximum),
-        )
+        by_entry, leading = np.argsort(entry, kind="stable"), np.zeros_like(impacts)
+        leading[by_entry] = running_sums(impacts[by_entry], offsets_of_equal(entry[by_entry]))
+        postings = np.append(postings, np.iinfo(np.int64).max)
+        return cls(stride, postings, impacts, np.repeat(maxima, np.diff(in_block)), leading, len(idf))
 
     def search(self, terms: np.ndarray, offsets: np.ndarray, min_share: float) -> Iterator[Hits]:
         """Yield arrays of query, entry and score for all pairs that reach ``min_share`` of the full score.
@@ -91,23 +84,32 @@ class Bm25Index:
             for walk, entry, score in self._wand(run_numbers(lengths), cursor_terms, block, threshold):
                 yield query[walk], entry, np.minimum(score / FULL_SCORE, 1)
 
+    def _block_maxima(self, granted: int) -> tuple[np.ndarray, ...]:
+        """Each term's blocks with their highest impacts, but for the granted postings; and the terms' offsets."""
+        if granted not in self._block_lists:
+            is_counted = self.leading > granted
+            cells = self.postings[:-1][is_counted] // BLOCK_ENTRIES
+            in_block = offsets_of_equal(cells)
+            terms, blocks = np.divmod(cells[in_block[:-1]], self.stride // BLOCK_ENTRIES)
+            maxima = reduce_runs(self.impacts[is_counted], in_block, np.float64, np.maximum)
+            self._block_lists[granted] = blocks, maxima, np.searchsorted(terms, np.arange(self.terms + 1))
+        return self._block_lists[granted]
+
     def _live_blocks(self, terms: np.ndarray, offsets: np.ndarray, threshold: int) -> Iterator[tuple[np.ndarray, ...]]:
         """Yield the queries and blocks whose upper bound reaches the threshold. Untouched blocks cost nothing."""
-        blocks, maxima = self.stride // BLOCK_ENTRIES, self.term_maxima[terms]
-        is_skimmed = running_sums(maxima, offsets) < SKIMMED_SHARE * threshold
-        needed = threshold - reduce_runs(maxima * is_skimmed, offsets, np.int64)
-        query, terms = run_numbers(np.diff(offsets))[~is_skimmed], terms[~is_skimmed]
-        offsets = np.searchsorted(query, np.arange(len(offsets)))
-        starts, lengths = self.block_offsets[terms], self.block_offsets[terms + 1] - self.block_offsets[terms]
+        granted, block_count = int(GRANTED_SHARE * threshold), self.stride // BLOCK_ENTRIES
+        blocks, maxima, term_offsets = self._block_maxima(granted)
+        first_cells = run_numbers(np.diff(offsets)) * block_count
+        starts, lengths = term_offsets[terms], term_offsets[terms + 1] - term_offsets[terms]
         for queries in slices_by_weight(reduce_runs(lengths, offsets, np.int64), BOUNDS_AT_ONCE):
             own = slice(offsets[queries.start], offsets[queries.stop])
             read = ranges(starts[own], lengths[own])
-            cells = np.repeat(query[own] * blocks, lengths[own]) + self.block_numbers[read]
+            cells = np.repeat(first_cells[own], lengths[own]) + blocks[read]
             # Cells that share a slot can only overstate their bounds. The few that pass are added up by themselves.
-            slots, bounds = cells & 4 * BOUNDS_AT_ONCE - 1, self.block_maxima[read]
-            passes = np.bincount(slots, bounds)[slots] >= (1 - SKIMMED_SHARE) * threshold
+            slots, bounds = cells & 8 * BOUNDS_AT_ONCE - 1, maxima[read]
+            passes = np.bincount(slots, bounds)[slots] >= threshold - granted
             cells, cell_nos = np.unique(cells[passes], return_inverse=True)
-            yield np.divmod(cells[np.bincount(cell_nos, bounds[passes]) >= needed[cells // blocks]], blocks)
+            yield np.divmod(cells[np.bincount(cell_nos, bounds[passes]) >= threshold - granted], block_count)
 
     def _wand(self, walk: np.ndarray, terms: np.ndarray, blocks: np.ndarray, threshold: int) -> Iterator[Hits]:
         """Take a walk through each of the ``blocks``, with one cursor for every term of its query.
