@@ -3,13 +3,18 @@
 Heuristic labellers vote on every document. A label model learns from their overlap how accurate each is, and
 turns the votes into the probability that a document is good. Those soft labels train a logistic regression on
 hashed features, which also judges the documents on which the labellers are silent or split.
+
+A scorer learns only the faults that it has seen. So some of its examples are also given to it jumbled, as bad ones.
 """
 
 from __future__ import annotations
 
+import random
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +24,7 @@ from pyspark.sql import functions as F
 from barriolens.llm import arrays
 from barriolens.llm.frames import count_cells, map_pieces, over_texts, row_key, with_fields
 from barriolens.llm.label_model import LabelModel, logistic
-from barriolens.llm.quality_signals import LABELLERS, Labeller, Tokens
+from barriolens.llm.quality_signals import LABELLERS, Labeller, Tokens, is_jumbled
 
 # The patterns of votes are counted in an array with 3 to the power of the labellers cells.
 MAX_LABELLERS = 14
@@ -27,6 +32,9 @@ MAX_LABELLERS = 14
 ROWS_PER_SHARD = 2000
 GRADIENT_STEPS = 200
 
+# One in this many examples is also given with its words shuffled, and another with random letters.
+EXAMPLES_PER_DECOY = 32
+
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -104,8 +112,13 @@ def _votes(tokens: Tokens, labellers: Mapping[str, Labeller]) -> np.ndarray:
 def _examples(
     batch: pa.RecordBatch, labellers: Mapping[str, Labeller], label_model: LabelModel, bits: int
 ) -> pa.RecordBatch:
-    """Each text's soft label, and the share of its words that fall into each feature bucket."""
-    tokens = Tokens(batch["text"])
+    """Each text's soft label, and the share of its words that fall into each feature bucket.
+
+    Decoys are added, and left out again unless they do look jumbled, which very short ones cannot.
+    """
+    real = len(batch)
+    batch = pa.concat_batches([batch, _decoys(batch)])
+    tokens, is_real = Tokens(batch["text"]), np.arange(len(batch)) < real
     text_nos = arrays.run_numbers(tokens.counts) << bits
     cells, counts = np.unique([text_nos | buckets for buckets in tokens.features(bits)], return_counts=True)
     text_nos, buckets = np.divmod(cells, 1 << bits)
@@ -113,11 +126,24 @@ def _examples(
     return pa.record_batch(
         {
             "draw": batch["draw"],
-            "good": label_model.posterior(_votes(tokens, labellers)),
+            "good": label_model.posterior(_votes(tokens, labellers)) * is_real,
             "buckets": arrays.list_array(buckets.astype(np.int32), offsets),
             "shares": arrays.list_array((counts / tokens.counts[text_nos]).astype(np.float32), offsets),
         }
-    )
+    ).filter(is_real | is_jumbled(tokens))
+
+
+def _decoys(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Jumbled copies of some texts. A text's ``draw`` decides whether it has one, and what that looks like."""
+    decoys = []
+    for text, draw in zip(batch["text"], batch["draw"].to_pylist()):
+        chance = random.Random(draw)
+        if text.is_valid and (kind := chance.randrange(EXAMPLES_PER_DECOY)) < 2:
+            words = text.as_py().split()
+            if kind:
+                words = [re.sub(r"[^\W\d]", lambda _: chance.choice(ascii_lowercase), word) for word in words]
+            decoys.append({"text": " ".join(chance.sample(words, len(words))), "draw": ~draw})
+    return pa.RecordBatch.from_pylist(decoys, batch.schema)
 
 
 def _averaged_weights(examples: DataFrame, shards: int, buckets: int, regularization: float) -> np.ndarray:

@@ -7,9 +7,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from xxhash import xxh32_intdigest
 
 from barriolens.llm import arrays
@@ -34,18 +36,22 @@ def _kind(byte: bytes) -> int:
 
 _KINDS = bytes(_kind(bytes([code])) for code in range(256))
 
+# Letters, and sentences, are judged only in texts that have this many.
+LEAST_LETTERS = 100
+LEAST_STOPS = 3
+
 # An odd constant with well-mixed bits, for multiplicative hashing.
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Tokens:
-    """The words of several texts. Every attribute but ``offsets`` and ``counts`` has one value per word."""
+    """The words of several texts. Every plain attribute but ``offsets`` and ``counts`` has one value per word."""
 
     def __init__(self, texts: pa.Array):
         words = arrays.split_words(texts, arrays.NON_BLANKS)
         encoded = words.values.dictionary_encode()
         kinds, bounds = arrays.flat_bytes(encoded.dictionary, _KINDS)
-        self._dictionary = encoded.dictionary
+        self._texts, self._dictionary = texts, encoded.dictionary
         self.offsets, self.counts = words.offsets, words.counts
         self.numbers = numbers = encoded.indices.to_numpy().astype(np.int64)
         self.places = arrays.ranges(0, self.counts)
@@ -72,6 +78,25 @@ class Tokens:
         """The mean over each text's words; 0 without words."""
         return arrays.reduce_runs(values, self.offsets, np.float64) / np.maximum(self.counts, 1)
 
+    @cached_property
+    def letters_in_play(self) -> np.ndarray:
+        """One over the chance that two of a text's letters A-Z are the same: 26 if random, about 15 in prose."""
+        data, offsets = arrays.flat_bytes(self._texts, arrays.LETTERS.lower())
+        cells = np.bincount(arrays.run_numbers(np.diff(offsets)) << 8 | data, minlength=len(self.counts) << 8)
+        counts = cells.reshape(-1, 256)[:, ord("a") : ord("z") + 1]
+        total, alike = counts.sum(axis=1), (counts * (counts - 1)).sum(axis=1)
+        return np.where(total >= LEAST_LETTERS, total * (total - 1) / np.maximum(alike, 1), np.nan)
+
+    @cached_property
+    def misplaced_capitals(self) -> np.ndarray:
+        """The share of a text's full stops that lower case follows, if it has capitals for at least half of them."""
+        follows_stop = self.previous(pc.ends_with(self._dictionary, ".").to_numpy(False)[self.numbers])
+        stops, lower, capitals = (
+            arrays.reduce_runs(counted, self.offsets, np.int64)
+            for counted in (follows_stop, follows_stop & (self.first == LOWER), self.first == UPPER)
+        )
+        return np.where((stops >= LEAST_STOPS) & (2 * capitals >= stops), lower / np.maximum(stops, 1), np.nan)
+
     def features(self, bits: int) -> list[np.ndarray]:
         """For each family of features, every word's bucket out of ``2 ** bits``."""
         hashes = np.fromiter(map(xxh32_intdigest, self._dictionary.to_pylist()), np.int64)
@@ -85,6 +110,7 @@ class Tokens:
             np.frexp(self.lengths)[1],
             recency,
             (self.gaps > 0) & (self.gaps == self.previous(self.gaps)),
+            np.repeat(is_jumbled(self), self.counts),
         ]
         return [
             ((values.astype(np.uint64) << 8 | family + 1) * _MIXER >> 64 - bits).view(np.int64)
@@ -94,22 +120,36 @@ class Tokens:
 
 @dataclass(frozen=True)
 class Labeller:
-    """Votes by the share of a text's words that are ``suspect``: bad from one limit up, good up to another.
+    """Votes by a ``measure`` of each text: bad from one limit up, and good up to another.
 
-    It abstains in between, and on texts of fewer than ``min_words`` words.
+    It abstains in between, where the measure is NaN, and on texts of fewer than ``min_words`` words.
     """
 
-    suspect: Callable[[Tokens], np.ndarray]
+    measure: Callable[[Tokens], np.ndarray]
     good_up_to: float
     bad_from: float
     min_words: int = 1
 
+    @classmethod
+    def of_share(cls, suspect: Callable[[Tokens], np.ndarray], *limits: float, min_words: int = 1) -> Labeller:
+        """A labeller whose measure is the share of a text's words that are ``suspect``."""
+        return cls(lambda tokens: tokens.mean(suspect(tokens)), *limits, min_words)
+
     def votes(self, tokens: Tokens) -> np.ndarray:
-        share = tokens.mean(self.suspect(tokens))
-        cases = [tokens.counts < self.min_words, share >= self.bad_from, share <= self.good_up_to]
+        measure = self.measure(tokens)
+        cases = [tokens.counts < self.min_words, measure >= self.bad_from, measure <= self.good_up_to]
         return np.select(cases, [ABSTAIN, BAD, GOOD], ABSTAIN)
 
 
+# These two find what the look of single words cannot show.
+RANDOM_LETTERS = Labeller(lambda tokens: tokens.letters_in_play, 18, 21.5)
+RANDOM_ORDER = Labeller(lambda tokens: tokens.misplaced_capitals, 0.2, 0.5)
+
+
+def is_jumbled(tokens: Tokens) -> np.ndarray:
+    return (RANDOM_LETTERS.votes(tokens) == BAD) | (RANDOM_ORDER.votes(tokens) == BAD)
+
+
 def _ends_in_marks(tokens: Tokens) -> np.ndarray:
     return (tokens.last >= PUNCTUATION) & (tokens.last_but_one >= PUNCTUATION)
 
@@ -118,24 +158,21 @@ def _is_shouted(tokens: Tokens) -> np.ndarray:
     return (tokens.kinds & (LOWER | UPPER) == UPPER) & (tokens.lengths > 3)
 
 
-def _is_not_plain(tokens: Tokens) -> np.ndarray:
-    return (tokens.kinds & (DIGIT | SYMBOL) > 0) | _ends_in_marks(tokens) | _is_shouted(tokens) | (tokens.gaps == 1)
-
-
 LABELLERS: Mapping[str, Labeller] = {
-    "symbols": Labeller(lambda tokens: tokens.kinds & SYMBOL > 0, 0.05, 0.3),
-    "no_letters": Labeller(lambda tokens: tokens.kinds & LETTER == 0, 0.05, 0.3),
-    "digits": Labeller(lambda tokens: tokens.kinds & DIGIT > 0, 0.05, 0.5, min_words=10),
-    "shouting": Labeller(_is_shouted, 0.1, 0.5),
-    "runs_of_marks": Labeller(_ends_in_marks, 0.05, 0.3),
-    "stuttering": Labeller(lambda tokens: tokens.gaps == 1, 0.05, 0.3, min_words=4),
-    "short_loops": Labeller(lambda tokens: (tokens.gaps > 0) & (tokens.gaps <= 4), 0.15, 0.35, min_words=8),
-    "repeated_phrases": Labeller(
+    "symbols": Labeller.of_share(lambda tokens: tokens.kinds & SYMBOL > 0, 0.05, 0.3),
+    "no_letters": Labeller.of_share(lambda tokens: tokens.kinds & LETTER == 0, 0.05, 0.3),
+    "digits": Labeller.of_share(lambda tokens: tokens.kinds & DIGIT > 0, 0.05, 0.5, min_words=10),
+    "shouting": Labeller.of_share(_is_shouted, 0.1, 0.5),
+    "runs_of_marks": Labeller.of_share(_ends_in_marks, 0.05, 0.3),
+    "stuttering": Labeller.of_share(lambda tokens: tokens.gaps == 1, 0.05, 0.3, min_words=4),
+    "short_loops": Labeller.of_share(lambda tokens: (tokens.gaps > 0) & (tokens.gaps <= 4), 0.15, 0.35, min_words=8),
+    "repeated_phrases": Labeller.of_share(
         lambda tokens: (tokens.gaps > 0) & (tokens.gaps == tokens.previous(tokens.gaps)), 0.2, 0.5, min_words=10
     ),
-    "no_short_words": Labeller(
+    "no_short_words": Labeller.of_share(
         lambda tokens: (tokens.lengths > 3) | (tokens.kinds & LETTER == 0), 0.8, 0.9, min_words=20
     ),
-    "overlong_words": Labeller(lambda tokens: tokens.lengths > 40, 0.01, 0.3),
-    "not_prose": Labeller(_is_not_plain, 0.15, 0.35),
+    "overlong_words": Labeller.of_share(lambda tokens: tokens.lengths > 40, 0.01, 0.3),
+    "random_letters": RANDOM_LETTERS,
+    "random_order": RANDOM_ORDER,
 }

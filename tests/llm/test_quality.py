@@ -1,10 +1,16 @@
 """The label model recovers known accuracies, and the scorer agrees with labels that it never saw."""
 
+import math
+import random
+from string import ascii_lowercase
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from barriolens.llm.label_model import ABSTAIN, GOOD, LabelModel
+from barriolens.llm.label_model import ABSTAIN, BAD, GOOD, PRIOR_VOTES, LabelModel
 from barriolens.llm.quality import fit_quality_model, score_quality
+from barriolens.llm.quality_signals import LABELLERS, Tokens
 from barriolens.llm.queries import document_quality
 from tests.llm.corpus import doc, documents, odd_docs, prose, with_clashing_columns
 from tests.support import rows_of, stored_rows, values_of
@@ -43,6 +49,50 @@ def test_the_stored_documents_are_judged_as_their_hand_labels_say(spark, sample_
     assert np.mean([keeps[row["doc_id"]] for row in labels if not row["quality"]]) < 0.05
 
 
+def test_random_letters_and_shuffled_words_are_rejected(spark, sample_dir):
+    model, draw = fit_quality_model(spark.read.parquet(f"{sample_dir}/documents.parquet")), random.Random(0)
+    good = {row["doc_id"] for row in stored_rows(sample_dir, "labels") if row["quality"]}
+    texts = [row["text"].split() for row in stored_rows(sample_dir, "documents") if row["doc_id"] in good]
+    # Both kinds of text are corrupted on purpose for the test.
+    shuffled = [draw.sample(words, len(words)) for words in texts if len(words) > 50]
+    random_letters = [["".join(draw.choices(ascii_lowercase, k=len(word))) for word in words] for words in shuffled]
+    for jumbled, most_kept in ((shuffled, 0.02), (random_letters, 0)):
+        scored = score_quality(documents(spark, [doc(0, " ".join(words)) for words in jumbled]), model)
+        assert np.mean(values_of(scored, "keep")) <= most_kept
+
+
+def posteriors_vote_by_vote(votes: list[list[int]]) -> list[float]:
+    def joint(row: list[int], kind: int) -> float:
+        members = [chance if kind == GOOD else 1 - chance for chance in good]
+        product = sum(members) + 1
+        for labeller, vote in enumerate(row):
+            cast = [sum(share for share, other in zip(members, votes) if other[labeller] == v) for v in (BAD, GOOD)]
+            product *= 1 if vote == ABSTAIN else (cast[vote] + PRIOR_VOTES[kind, vote]) / (sum(cast) + 1)
+        return product
+
+    good = [0.25 ** row.count(BAD) for row in votes]
+    for _ in range(60):
+        good = [joint(row, GOOD) / (joint(row, GOOD) + joint(row, BAD)) for row in votes]
+    return good
+
+
+def test_the_scorer_is_the_best_fit_to_posteriors_worked_out_vote_by_vote(spark, monkeypatch):
+    monkeypatch.setattr("barriolens.llm.quality.EXAMPLES_PER_DECOY", 1 << 60)
+    texts = [SPOILERS[n % 12](prose(n, 40)) if n % 12 < 4 else prose(n, 40) for n in range(36)]
+    docs, tokens = documents(spark, [doc(*pair) for pair in enumerate(texts)]), [Tokens(pa.array([t])) for t in texts]
+    model = fit_quality_model(docs, regularization=0.1)
+    labels = posteriors_vote_by_vote([[rule.votes(text)[0] for rule in LABELLERS.values()] for text in tokens])
+
+    scores, gradient = [], 0.1 * model.weights
+    for text, label in zip(tokens, labels):
+        buckets, words = np.concatenate(text.features(16)).tolist(), text.counts[0]
+        scores.append(1 / (1 + math.exp(-sum(model.weights[bucket] for bucket in buckets) / words)))
+        for bucket in buckets:
+            gradient[bucket] += (scores[-1] - label) / words / len(texts)
+    assert np.abs(gradient).max() < 1e-5
+    assert [row[1] for row in values_of(score_quality(docs, model), "doc_id", "quality_score")] == pytest.approx(scores)
+
+
 def test_a_model_from_a_sample_judges_new_and_odd_texts_alike_on_any_partitioning(spark):
     texts = [SPOILERS[n % 16](prose(n, 80)) if n % 16 < 4 else prose(n, 80) for n in range(600)]
     docs = [*(doc(*pair) for pair in enumerate(texts)), *odd_docs()]
