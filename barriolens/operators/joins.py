@@ -47,10 +47,15 @@ def total_bytes(frame: DataFrame) -> Column:
     return F.expr(f"coalesce(sum({' + '.join(map(size_sql, frame.schema))}), 0)")
 
 
+def checkpoint_and_size(frame: DataFrame) -> tuple[DataFrame, int]:
+    saved, measured = checkpoint_and_measure(frame, size=total_bytes(frame))
+    return saved, measured["size"]
+
+
 def checkpoint_and_weigh(frame: DataFrame, max_bytes: int | None = None) -> tuple[DataFrame, bool]:
     """Checkpoint a frame, and tell whether it is within ``max_bytes``, by default the broadcast limit."""
-    saved, measured = checkpoint_and_measure(frame, size=total_bytes(frame))
-    return saved, measured["size"] <= (max_bytes or broadcast_limit(frame.sparkSession))
+    saved, size = checkpoint_and_size(frame)
+    return saved, size <= (max_bytes or broadcast_limit(frame.sparkSession))
 
 
 def broadcast_if_small(frame: DataFrame, max_bytes: int | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barriolens.functions.columns import row_of
@@ -61,8 +61,13 @@ def highest_id(stored: DataFrame) -> Column:
     return stored.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
 
 
-def with_unused_ids(rows: DataFrame, highest: Column, order: Order) -> DataFrame:
-    """Give ``rows`` the ids that follow the ``highest`` stored one. The same input always gets the same ids."""
+def with_unused_ids(rows: DataFrame, highest: Column, order: Order, are_few: bool = False) -> DataFrame:
+    """Give ``rows`` the ids that follow the ``highest`` stored one. The same input always gets the same ids.
+
+    Rows that have measured few enough for a broadcast are numbered by one task, which spares them two passes.
+    """
+    if are_few:
+        return rows.select((F.row_number().over(Window.orderBy(*order)) + highest).alias("id"), "*")
     return number_rows(rows, order, name="id").withColumn("id", F.col("id") + highest)
 
 
@@ -99,7 +104,7 @@ def upsert_changes(
     existing = stored.join(updates, keys, "left").selectExpr(*current, "IF(_new IS NULL, 'kept', 'updated') AS outcome")
     inserted = unseen(changes, stored.join(updates, keys, "left_semi"), keys)
     if highest is not None:
-        inserted = with_unused_ids(inserted, highest, keys)
+        inserted = with_unused_ids(inserted, highest, keys, is_small)
     return existing.unionByName(inserted.withColumn("outcome", F.lit("inserted")))
 
 

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barriolens.functions.dates import moment
 from barriolens.operators.alerts import KEYWORD_ALERT_KEY
-from barriolens.operators.joins import unseen
+from barriolens.operators.joins import checkpoint_and_weigh, unseen
 from barriolens.operators.merging import with_unused_ids
-from barriolens.runtime import checkpoint
+from barriolens.runtime import checkpoint, run_together
 from barriolens.sources.keyed import KeyedTable
 from barriolens.sources.tables import Workspace
 from barriolens.sources.warehouse import Output
@@ -24,9 +25,10 @@ def raise_keyword_alerts(
 ) -> tuple[DataFrame, list[Output]]:
     """The alerts for listings with a matched ``keyword`` that have none yet, and the outputs that store them."""
     stored = KeyedTable(tables, "monitoring_alerts", KEYWORD_ALERT_KEY)
-    pairs = checkpoint(matches.selectExpr("keyword", "id AS property_id", "source_name"))
-    unraised = unseen(pairs, stored.lookup(pairs), KEYWORD_ALERT_KEY)
-    fresh = with_unused_ids(unraised, stored.highest_id(), KEYWORD_ALERT_KEY).withColumns(
+    pairs, are_few = checkpoint_and_weigh(matches.selectExpr("keyword", "id AS property_id", "source_name"))
+    raised, highest = run_together(tables.spark, [partial(stored.lookup, pairs), stored.highest_id])
+    numbered = with_unused_ids(unseen(pairs, raised, KEYWORD_ALERT_KEY), highest, KEYWORD_ALERT_KEY, are_few)
+    fresh = checkpoint(numbered).withColumns(
         {"status": F.lit("new"), "notes": F.lit(None).cast("string"), "created_at": moment(run_at)}
     )
     origins = fresh.select("id", F.lit(origin).alias("origin"))

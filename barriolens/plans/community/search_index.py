@@ -27,10 +27,12 @@ PADDING = "  "
 
 
 class SearchIndex:
+    """The index of a workspace's posts. Call ``catch_up`` before asking for candidates."""
+
     def __init__(self, tables: Workspace):
         self._tables = tables
         self._posts = merge_target(tables, POST_MERGE)
-        self._postings = KeyedTable(tables, "post_trigrams", ["trigram"])
+        self._postings = KeyedTable(tables, "post_trigrams", ["trigram"], (), tables.table_bytes(self._posts.name))
         self._lengths = KeyedTable(tables, "post_trigram_counts", ["trigram"])
 
     def catch_up(self) -> None:
@@ -38,7 +40,7 @@ class SearchIndex:
         tables, name = self._tables, self._posts.name
         if not self._posts.is_partitioned:
             tables.publish(self._posts.whole(tables.table(name)))
-        indexed = tables.batches_up_to(name, self._postings.name)
+        indexed = tables.batches_up_to(name, tables.notes(self._postings.name).get("as_of_batch", 0))
         if indexed == tables.batches(name):
             return
         posts = self._posts.lookup(self._posts.keys_changed_after(indexed[-1])) if indexed else tables.table(name)
@@ -48,8 +50,8 @@ class SearchIndex:
             "id",
         )
         parts = (self._postings, postings), (self._lengths, postings.groupBy("trigram").count())
-        size = tables.table_bytes(name)
-        tables.publish(*(table.changed(rows) if indexed else table.whole(rows, size) for table, rows in parts))
+        write = KeyedTable.changed if indexed else KeyedTable.whole
+        tables.publish(*(write(table, rows, as_of_batch=tables.next_number) for table, rows in parts))
 
     def candidates(self, text: str) -> DataFrame:
         """Posts among which are all whose searched text has this lower-cased one. Only their partitions are read."""

@@ -78,22 +78,25 @@ def _reader(
     return from_folder if staged_dir else partial(staging.read_staged, read_table(spark, data_dir, "staged_files"))
 
 
-def _load(tables: Workspace, rule: MergeRule, stored: DataFrame, rows: DataFrame) -> _Load:
-    staged = _saved(rows)
-    stamps = {name: F.col("staged_at") for name in ("created_at", "updated_at") if name not in rows.columns}
+def _load(tables: Workspace, rule: MergeRule, stored: DataFrame, staged: DataFrame) -> _Load:
+    stamps = {name: F.col("staged_at") for name in ("created_at", "updated_at") if name not in staged.columns}
     return _Load(staged, Merge(tables, rule, stored, accepted(staged).withColumns(stamps), LOAD_ORDER))
 
 
 def _load_listings(tables: Workspace, stored: DataFrame, read: Callable[[StagedFile], DataFrame]) -> _Load:
-    return _load(tables, LISTING_MERGE, stored, read(STAGED_LISTINGS))
+    return _load(tables, LISTING_MERGE, stored, _saved(read(STAGED_LISTINGS)))
 
 
 def _load_sources_and_posts(
     tables: Workspace, registry: DataFrame, stored: DataFrame, read: Callable[[StagedFile], DataFrame]
-) -> tuple[_Load, _Load]:
-    sources = _load(tables, SOURCE_MERGE, registry, read(STAGED_SOURCES))
-    known = registry.select("source_key").union(accepted(sources.staged).select("source_key")).distinct()
-    return sources, _load(tables, POST_MERGE, stored, staging.reject_unknown_sources(read(STAGED_POSTS), known))
+) -> list[_Load]:
+    sources, posts = run_together(tables.spark, [lambda: _saved(read(STAGED_SOURCES)), partial(read, STAGED_POSTS)])
+    known = registry.select("source_key").union(accepted(sources).select("source_key")).distinct()
+
+    def load_posts() -> _Load:
+        return _load(tables, POST_MERGE, stored, _saved(staging.reject_unknown_sources(posts, known)))
+
+    return run_together(tables.spark, [partial(_load, tables, SOURCE_MERGE, registry, sources), load_posts])
 
 
 def load_staged_files(
@@ -149,7 +152,7 @@ def coerce_staged_community(
 def upsert_registry(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Merge staged source configurations into the registry, overwriting only its operational fields."""
     tables = Workspace(spark, data_dir, output_dir)
-    rows = _reader(spark, data_dir)(STAGED_SOURCES)
+    rows = _saved(_reader(spark, data_dir)(STAGED_SOURCES))
     tables.publish(*_load(tables, SOURCE_MERGE, tables.table("source_registry"), rows).outputs(tables))
     return tables.read("source_registry")
 

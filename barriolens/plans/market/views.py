@@ -30,7 +30,7 @@ class MarketViews:
         self._tables, self._run_at = tables, run_at
         self._listings = merge_target(tables, LISTING_MERGE)
         self._buckets = KeyedTable(tables, "market_price_buckets", ["group"])
-        self._prices = KeyedTable(tables, "market_prices", ["group", "bucket"])
+        self._prices = KeyedTable(tables, "market_prices", ["group", "bucket"], (), tables.table_bytes("listings"))
         self._views = {name: KeyedTable(tables, f"market_view_{name}", keys, keys) for name, keys in VIEWS.items()}
 
     @property
@@ -46,7 +46,8 @@ class MarketViews:
 
     def catch_up(self) -> None:
         """Publish views of the listings as they are: by the keys that other jobs have merged since, or else afresh."""
-        batches, counted = self._tables.batches("listings"), self._tables.batches_up_to("listings", self._buckets.name)
+        batches = self._tables.batches("listings")
+        counted = self._tables.batches_up_to("listings", self._tables.notes(self._buckets.name).get("as_of_batch", 0))
         if not counted:
             stored = self._tables.read("listings") if batches else self._tables.table("listings")
             layout = [] if self._listings.is_partitioned else [self._listings.whole(stored)]
@@ -82,7 +83,7 @@ class MarketViews:
         figures = checkpoint(figures.selectExpr("day AS refresh_date", "group.*", *FIGURES, "is_latest"))
 
         def written(table: KeyedTable, rows: DataFrame, emptied: DataFrame | None = None) -> Output:
-            notes = {"refreshed_at": self._run_at.isoformat()}
+            notes = {"refreshed_at": self._run_at.isoformat(), "as_of_batch": self._tables.next_number}
             return table.whole(rows, **notes) if afresh else table.changed(rows, emptied, **notes)
 
         outputs = [written(table, added[table.name]) for table in (self._prices, self._buckets)]

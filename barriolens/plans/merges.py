@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barriolens.operators.joins import checkpoint_and_weigh
+from barriolens.operators.joins import broadcast_limit, checkpoint_and_size
 from barriolens.operators.merging import MergeRule, net_changes, upsert_changes, with_outcomes
 from barriolens.runtime import checkpoint, run_together
 from barriolens.sources.keyed import KeyedTable
@@ -16,8 +16,8 @@ from barriolens.sources.tables import Workspace
 from barriolens.sources.warehouse import Output
 
 
-def merge_target(tables: Workspace, rule: MergeRule) -> KeyedTable:
-    return KeyedTable(tables, rule.table, rule.keys, ("id",))
+def merge_target(tables: Workspace, rule: MergeRule, incoming_bytes: int = 0) -> KeyedTable:
+    return KeyedTable(tables, rule.table, rule.keys, ("id",), incoming_bytes)
 
 
 class Merge:
@@ -29,18 +29,19 @@ class Merge:
     def __init__(self, tables: Workspace, rule: MergeRule, stored: DataFrame, rows: DataFrame, order: Sequence[str]):
         target, has_ids = merge_target(tables, rule), "id" in stored.columns
         self._tables, self.rule, self.stored = tables, rule, stored
-        fold = partial(checkpoint_and_weigh, net_changes(rows, rule, order))
-        (self.changes, self._are_few), self._highest_id = run_together(
+        fold = partial(checkpoint_and_size, net_changes(rows, rule, order))
+        (self.changes, size), self._highest_id = run_together(
             tables.spark, [fold, lambda: target.highest_id() if has_ids else None]
         )
+        self._are_few = size <= broadcast_limit(tables.spark)
         # The stored rows that the merge has to look at.
         self.concerned = checkpoint(target.lookup(self.changes).to(stored.schema)) if target.is_partitioned else stored
 
         merged = upsert_changes(self.concerned, self.changes, self._are_few, rule, self._highest_id).drop("outcome")
-        if has_ids:
-            self.output = target.changed(merged) if target.is_partitioned else target.whole(merged)
+        if target.is_partitioned:
+            self.output = target.changed(merged)
         else:
-            self.output = Output(rule.table, merged)
+            self.output = merge_target(tables, rule, size).whole(merged) if has_ids else Output(rule.table, merged)
 
     def outcomes(self) -> DataFrame:
         """Once published, every row of the table with its ``outcome``: 'inserted', 'updated' or 'kept'."""

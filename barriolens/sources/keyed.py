@@ -35,13 +35,15 @@ class KeyedTable:
     """A table of a workspace in the layout of ``key_partitions``, into which the first change brings it.
 
     Rows with the same ``keys`` lie in one partition. Those that agree in ``identity`` are versions of one row, whose
-    keys must not change; without an identity, rows are only ever added.
+    keys must not change; without an identity, rows are only ever added. A table that is written whole is partitioned
+    for its size so far, or for ``expected_bytes`` if that is more. Any ``notes`` stay with it until they are set again.
     """
 
     tables: Workspace
     name: str
     keys: Sequence[str]
     identity: Sequence[str] = ()
+    expected_bytes: int = 0
 
     @property
     def is_partitioned(self) -> bool:
@@ -96,9 +98,9 @@ class KeyedTable:
             rows = stored.unionByName(rows, allowMissingColumns=True)
         return self.whole(rows, **notes)
 
-    def whole(self, rows: DataFrame, size: int | None = None, **notes: Any) -> Output:
-        """The output that makes ``rows`` the entire table, partitioned for this ``size`` or for its size so far."""
-        suitable = math.ceil((size or self.tables.table_bytes(self.name)) / PARTITION_BYTES)
+    def whole(self, rows: DataFrame, **notes: Any) -> Output:
+        """The output that makes ``rows`` the entire table."""
+        suitable = math.ceil(max(self.tables.table_bytes(self.name), self.expected_bytes) / PARTITION_BYTES)
         partitions = min(max(suitable, LEAST_PARTITIONS), MOST_PARTITIONS)
         layout = {"keys": list(self.keys), "identity": list(self.identity), "partitions": partitions}
         return self._output(rows.withColumn(WITHDRAWN, F.lit(False)), notes | layout, append=False)

@@ -67,9 +67,13 @@ class Warehouse:
         """The writes that make up a table now, in order; none if it is not published here."""
         return self._manifest["tables"].get(name, {}).get("batches", [])
 
-    def batches_up_to(self, name: str, derived: str) -> list[str]:
-        """Those that were there when a table that is ``derived`` from this one was last written."""
-        return [batch for batch in self.batches(name) if batch <= max(self.batches(derived), default="")]
+    @property
+    def next_number(self) -> int:
+        """The number of the batch that the next ``publish`` will write."""
+        return self._manifest["number"] + 1
+
+    def batches_up_to(self, name: str, number: int) -> list[str]:
+        return [batch for batch in self.batches(name) if int(batch.partition("-")[0]) <= number]
 
     def notes(self, name: str) -> Mapping[str, Any]:
         """What the table's file format noted at the last write."""
@@ -96,7 +100,7 @@ class Warehouse:
 
     def publish(self, *outputs: Output, progress: Mapping[str, int] | None = None) -> None:
         """Write all ``outputs``, then make them and a stream's ``progress`` visible in one step."""
-        number = self._manifest["number"] + 1
+        number = self.next_number
         batch = f"{number:08d}-{uuid.uuid4().hex[:8]}"
         entries = run_together(self.spark, [partial(self._write, output, batch) for output in outputs])
         tables = self._manifest["tables"] | {output.name: entry for output, entry in zip(outputs, entries)}

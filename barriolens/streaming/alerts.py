@@ -123,14 +123,15 @@ def stream_price_drop_alerts(
     A listing for which a batch reaches back is worked out afresh from its partition of ``priced_sightings``.
     """
     tables = Workspace(spark, data_dir, output_dir)
-    history = KeyedTable(tables, "priced_sightings", LISTING_KEY)
-    last_prices = KeyedTable(tables, "last_listing_prices", LISTING_KEY, LISTING_KEY)
+    landed_bytes = tables.table_bytes("listing_sightings")
+    history = KeyedTable(tables, "priced_sightings", LISTING_KEY, (), landed_bytes)
+    last_prices = KeyedTable(tables, "last_listing_prices", LISTING_KEY, LISTING_KEY, landed_bytes)
     drop_alerts = KeyedTable(tables, "price_drop_alerts", LISTING_KEY, PRICE_DROP_KEY)
 
     def outputs_of(batch: DataFrame) -> list[Output]:
         sightings = arrived = batch.where("price > 0")
-        starts = checkpoint(arrived.groupBy(*LISTING_KEY).agg(F.min(F.struct(*ARRIVAL_ORDER)).alias("first_arrival")))
-        known, raised = run_together(spark, [partial(table.lookup, starts) for table in (last_prices, drop_alerts)])
+        starts = arrived.groupBy(*LISTING_KEY).agg(F.min(F.struct(*ARRIVAL_ORDER)).alias("first_arrival"))
+        known, raised = run_together(spark, [partial(table.lookup, arrived) for table in (last_prices, drop_alerts)])
         is_late = F.expr("(first_arrival <= last_arrival) IS NOT FALSE")
         known, measured = checkpoint_and_measure(known.join(starts, list(LISTING_KEY)), late=F.count_if(is_late))
 

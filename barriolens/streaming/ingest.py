@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barriolens.functions.columns import row_of
+from barriolens.operators.joins import broadcast_limit, checkpoint_and_size
 from barriolens.operators.merging import LISTING_MERGE, POST_MERGE, MergeRule, with_unused_ids
 from barriolens.operators.normalizing import DELIVERY_ORDER, STANDARD_RULES, IngestOptions, ingest
 from barriolens.operators.registry import parse_registry
 from barriolens.plans.merges import merge_target
-from barriolens.runtime import checkpoint, new_results_folder, run_together
+from barriolens.runtime import new_results_folder, run_together
 from barriolens.schemas import TABLES
 from barriolens.sources.folders import stream_landed_deliveries
 from barriolens.sources.tables import Workspace, read_table
@@ -32,10 +33,10 @@ def _with_deliveries(rows: DataFrame, rule: MergeRule) -> DataFrame:
     return rows.selectExpr(*TABLES[rule.table].names, *(f"{value} AS {name}" for name, value in filled.items()))
 
 
-def changed_rows(stored: DataFrame, survivors: DataFrame, rule: MergeRule, highest_id: Column) -> DataFrame:
+def changed_rows(stored: DataFrame, survivors: DataFrame, rule: MergeRule) -> DataFrame:
     """The rows that some more deliveries update or insert, given the ``stored`` ones with their keys.
 
-    Their values do not depend on the deliveries' order.
+    Their values do not depend on the deliveries' order. The inserted ones have no id yet.
     """
     delivery = F.struct(*DELIVERY_ORDER)
     arrived = survivors.withColumns(
@@ -43,7 +44,7 @@ def changed_rows(stored: DataFrame, survivors: DataFrame, rule: MergeRule, highe
     )
     # A delivery that comes again, corrected, beats what it stored the first time.
     recency = F.struct("last_delivery", F.isnull("id"))
-    changes = checkpoint(
+    return (
         arrived.selectExpr(*stored.columns)
         .union(stored)
         .groupBy(*rule.keys)
@@ -55,8 +56,6 @@ def changed_rows(stored: DataFrame, survivors: DataFrame, rule: MergeRule, highe
         )
         .select(F.explode_outer("ids").alias("id"), *rule.keys, "first.*", "last.*", "deliveries")
     )
-    inserted = with_unused_ids(changes.where("id IS NULL").drop("id"), highest_id, rule.keys)
-    return changes.where("id IS NOT NULL").unionByName(inserted).selectExpr(*stored.columns)
 
 
 def incremental_ingest(
@@ -81,7 +80,11 @@ def incremental_ingest(
     def merge(survivors: DataFrame, rule: MergeRule) -> Output:
         target = merge_target(tables, rule)
         stored = _with_deliveries(target.lookup(survivors), rule)
-        return target.changed(changed_rows(stored, survivors, rule, target.highest_id()))
+        changes, size = checkpoint_and_size(changed_rows(stored, survivors, rule))
+        new, are_few = changes.where("id IS NULL").drop("id"), size <= broadcast_limit(spark)
+        inserted = with_unused_ids(new, target.highest_id(), rule.keys, are_few)
+        rows = changes.where("id IS NOT NULL").unionByName(inserted).selectExpr(*stored.columns)
+        return merge_target(tables, rule, size).changed(rows)
 
     def outputs_of(raw_files: DataFrame) -> list[Output]:
         ingestion = ingest(raw_files, parse_registry(read_table(spark, data_dir, "registry_files")), options)

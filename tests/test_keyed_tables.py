@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from barriolens.plans.ingestion.jobs import ingest_and_load
 from barriolens.plans.upkeep.jobs import consolidate_tables
-from barriolens.sources.keyed import KeyedTable
+from barriolens.sources.keyed import LEAST_PARTITIONS, KeyedTable
 from barriolens.sources.tables import Workspace, read_table
 from barriolens.sources.warehouse import Output, Warehouse
 from barriolens.streaming.ingest import incremental_ingest
@@ -75,6 +75,12 @@ def test_a_one_key_batch_reads_and_writes_one_partition(spark, small_dir, tmp_pa
     assert values_of(read_table(spark, out, table), "id", "title") == sorted(titles.items())
 
 
+def test_a_large_first_load_gets_partitions_to_match(spark, small_dir, out, monkeypatch):
+    monkeypatch.setattr("barriolens.sources.keyed.PARTITION_BYTES", 500)
+    incremental_ingest(spark, small_dir, output_dir=out)
+    assert Warehouse(spark, out).notes("listings")["partitions"] > LEAST_PARTITIONS
+
+
 def test_an_id_is_not_given_again_after_its_row_is_gone(spark, out):
     table = prices(spark, out)
     rows = spark.range(7).withColumn("town", F.lit("a"))

@@ -62,6 +62,7 @@ def test_the_index_follows_loads_and_rewrites(spark, tmp_path, out, monkeypatch)
 
     assert found() == [ODD_POSTS[0]["title"]]
     ingest_and_load(spark, data_dir, output_dir=out)
+    consolidate_tables(spark, data_dir, output_dir=out, tables=["post_trigrams"])
     assert found() == ["Xochiquetzal again"]
     monkeypatch.setattr("barriolens.sources.keyed.LEAST_PARTITIONS", 3)
     consolidate_tables(spark, data_dir, output_dir=out)
