@@ -24,6 +24,16 @@ from barriolens.llm.license_rules import CONFIDENCE, RULES, Rule
 
 _ALPHABET = LETTERS_AND_DIGITS.lower()
 
+# A statement is denied if one of the first words comes before it with only words of the second kind between.
+# 't' is what remains of "isn't" and the like.
+DENIALS = frozenset(b"not never neither nor no t".split())
+LINKING_WORDS = frozenset(
+    b"a an available be been by covered distributed licensed longer of published released terms the under".split()
+)
+
+# A denied statement keeps its label, and this share of its confidence.
+DENIED_SHARE = 0.2
+
 _DETECTION = pa.struct(
     [
         ("label", pa.string()),
@@ -59,10 +69,11 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES, *, text_column
     Words are runs of ASCII letters and digits and of any other characters, with A-Z lower-cased. ``detections``
     lists every match in the order of the text, with its label, rule, words (``start`` to before ``end``, from 0)
     and whether it is suppressed. ``licenses`` has the sorted labels of the others, ``license_score`` the highest
-    confidence among them (else 0), and ``n_words`` counts the words.
+    confidence among them (else 0), and ``n_words`` counts the words. A statement that the text denies, as in
+    'not licensed under', counts for much less.
 
     Texts are scanned whole, and a null one is empty. Between equal matches the earlier rule wins. Columns with the
-    names above are replaced; all other columns and all rows, repeated or not, stay.
+    names above are replaced; all other columns and all rows, repeated or not, stay. No documents give no rows.
     """
     scanner = Scanner(rules)
 
@@ -99,7 +110,7 @@ class Scanner:
             for match in sorted(matches, key=lambda match: (match.start, match.rule_no))
         ]
         labels = sorted({self._rules[match.rule_no].label for match in standing})
-        return len(words), labels, max((CONFIDENCE[match.priority] for match in standing), default=0.0), detections
+        return len(words), labels, max((_confidence(words, match) for match in standing), default=0.0), detections
 
     def _matches(self, words: list[bytes], rule_nos: set[int]) -> Iterator[Match]:
         line = b" %b " % b" ".join(words)
@@ -109,6 +120,11 @@ class Scanner:
                 yield Match(rule_no, self._rules[rule_no].priority, *spaces.searchsorted(found.span()).tolist())
 
 
+def _confidence(words: Sequence[bytes], match: Match) -> float:
+    earlier = (words[place] for place in reversed(range(match.start)) if words[place] not in LINKING_WORDS)
+    return CONFIDENCE[match.priority] * (DENIED_SHARE if next(earlier, None) in DENIALS else 1)
+
+
 def resolve(matches: Sequence[Match]) -> Iterator[Match]:
     """The matches that stand: no standing match of higher priority overlaps them, and none of theirs contains them."""
     claimed, reach = {}, {}

@@ -1,12 +1,13 @@
 """Signatures, the keyword gate, and which of overlapping detections stand."""
 
+import random
 import re
 
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from barriolens.llm.license_rules import RULES
+from barriolens.llm.license_rules import CONFIDENCE, RULES
 from barriolens.llm.licenses import Match, Scanner, resolve, scan_licenses
 from barriolens.llm.queries import license_statements
 from tests.llm.corpus import doc, documents, odd_docs, prose, with_clashing_columns
@@ -73,6 +74,27 @@ def test_the_most_specific_signature_stands(text, labels):
     assert SCANNER.scan(text.encode())[1] == labels
 
 
+def by_every_rule(words: list[str]) -> tuple[list[str], float]:
+    line, matches, standing = f" {' '.join(words)} ", [], []
+    for number, rule in enumerate(RULES):
+        for found in re.finditer(f" (?:{rule.pattern})(?= )", line):
+            start, end = (line[:edge].count(" ") for edge in found.span())
+            matches.append((-rule.priority, start, -end, number))
+    for _, start, end, number in sorted(matches):
+        rule, places = RULES[number], set(range(start, -end))
+        if not any(places & taken if other.priority > rule.priority else places <= taken for other, taken in standing):
+            standing.append((rule, places))
+    scores = [CONFIDENCE[rule.priority] for rule, _ in standing]
+    return sorted({rule.label for rule, _ in standing}), max(scores, default=0)
+
+
+def test_labels_and_scores_are_those_of_trying_every_rule():
+    phrases = "gnu,lesser,general public license,mit,apache,license,version 2 0,v3,or later,cc by,nc,sa 4 0,bsd"
+    draw = random.Random(0)
+    texts = [" ".join(draw.choices([*phrases.split(","), "licensed under the"], k=9)) for _ in range(300)]
+    assert [SCANNER.scan(text.encode())[1:3] for text in texts] == [by_every_rule(text.split()) for text in texts]
+
+
 def test_priority_beats_length_and_only_standing_matches_suppress():
     high, beaten, free = Match(0, 3, 2, 4), Match(1, 2, 0, 9), Match(2, 1, 6, 8)
     outer, inner, twin, crossing = Match(3, 2, 10, 14), Match(4, 2, 11, 14), Match(5, 2, 10, 14), Match(6, 2, 13, 15)
@@ -94,3 +116,9 @@ def test_detections_give_their_words_and_rows_keep_their_columns(spark):
         (1, 6, "apache license version 2 0", False),
     ]
     assert scan_licenses(documents(spark, [])).isEmpty()
+
+
+def test_a_denied_statement_keeps_its_label_at_a_low_score(spark):
+    texts = [f"{opening} licensed under the MIT license" for opening in ("Not for sale. It is", "NOT", "It isn't")]
+    scanned = scan_licenses(documents(spark, [doc(*pair) for pair in enumerate(texts)])).orderBy("doc_id").collect()
+    assert [(row.licenses, row.license_score > 0.5) for row in scanned] == [(["mit"], True), *[(["mit"], False)] * 2]
