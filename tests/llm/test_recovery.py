@@ -3,12 +3,28 @@
 import pytest
 
 from barriolens.llm import queries
+from barriolens.llm.frames import read_corpus_table
+from barriolens.llm.periodic_runs import RunSearch, find_runs
 from tests.outages import assert_survives
 
 
 @pytest.mark.parametrize(
     "job",
-    [queries.source_mix, queries.near_duplicates, queries.nearest_embeddings, queries.documents_without_boilerplate],
+    [
+        queries.source_mix,
+        queries.near_duplicates,
+        queries.nearest_embeddings,
+        queries.documents_without_boilerplate,
+        queries.source_divergence,
+        queries.similar_documents,
+    ],
 )
 def test_lost_shuffle_output_changes_no_result(spark, small_dir, job):
     assert_survives(spark, small_dir, job)
+
+
+def test_the_tiles_of_long_texts_give_the_same_runs_on_a_retry(spark, small_dir):
+    def runs(spark, data_dir):
+        return find_runs(read_corpus_table(spark, data_dir, "documents"), RunSearch(2, 2, 64, spread_bytes=1000))
+
+    assert_survives(spark, small_dir, runs)
