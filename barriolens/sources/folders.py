@@ -20,6 +20,7 @@ from barriolens.schemas import TEXT, TOTAL
 from barriolens.sources import json_arrays
 from barriolens.sources.csv_rows import read_csv_rows
 from barriolens.sources.filesystem import Folder
+from barriolens.sources.json_blocks import with_large_files_read
 from barriolens.sources.tables import empty_table
 from barriolens.sources.warehouse import Warehouse
 
@@ -41,21 +42,28 @@ def read_raw_folder(spark: SparkSession, path: str, delivered_at: datetime) -> D
     A large file comes as several rows, each with the ``items_before`` it. A file's id follows from the time, its name
     and the digest of its content, so reading a delivery again repeats the ids of exactly the unchanged files.
     """
-    parts = checkpoint(_json_parts(spark, spark.read, path)).withColumn("delivered_at", moment(delivered_at))
+    parts = _json_parts(spark, spark.read, path).withColumn("delivered_at", moment(delivered_at))
     return _as_raw_files(parts, F.lit(int(f"{delivered_at:%Y%m%d%H%M%S}")))
 
 
 def stream_landed_deliveries(spark: SparkSession, path: str) -> DataFrame:
-    """The subfolders of ``path`` as a stream of such deliveries. All the files of one come in the same batch."""
-    return _as_raw_files(_json_parts(spark, spark.readStream, path), F.xxhash64("delivery"))
+    """The subfolders of ``path`` as a stream of deliveries. All the files of one come in the same batch."""
+    return _json_parts(spark, spark.readStream, path)
+
+
+def landed_raw_files(batch: DataFrame) -> DataFrame:
+    """A batch of ``stream_landed_deliveries`` as ``raw_files``."""
+    return _as_raw_files(batch, F.xxhash64("delivery"))
 
 
 def _json_parts(spark: SparkSession, reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     spark.dataSource.register(json_arrays.JsonArrays)
-    return reader.load(Folder(spark, path).uri, json_arrays.JsonArrays.name(), partBytes=json_arrays.PART_BYTES)
+    sizes = {"partBytes": json_arrays.PART_BYTES, "blockBytes": json_arrays.BLOCK_BYTES}
+    return reader.load(Folder(spark, path).uri, json_arrays.JsonArrays.name(), **sizes)
 
 
 def _as_raw_files(parts: DataFrame, delivery_id: Column) -> DataFrame:
+    parts = with_large_files_read(parts, json_arrays.PART_BYTES, json_arrays.BLOCK_BYTES)
     file_id = F.xxhash64(delivery_id, "file_name", "digest").alias("file_id")
     return parts.select(file_id, delivery_id.alias("delivery_id"), "delivered_at", "file_name", "body", "items_before")
 

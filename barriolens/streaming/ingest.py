@@ -15,7 +15,7 @@ from barriolens.operators.registry import parse_registry
 from barriolens.plans.merges import merge_target
 from barriolens.runtime import new_results_folder, run_together
 from barriolens.schemas import TABLES
-from barriolens.sources.folders import stream_landed_deliveries
+from barriolens.sources.folders import landed_raw_files, stream_landed_deliveries
 from barriolens.sources.tables import Workspace, read_table
 from barriolens.sources.warehouse import Output
 from barriolens.streaming.runner import CATCH_UP, Pace, run_stream, stream_table
@@ -95,7 +95,8 @@ def incremental_ingest(
     if landing_dir:
         # On this source Spark stops after one batch, which after a stop is only the replay of the unfinished one.
         for _ in range(1 if pace.every_seconds else 2):
-            run_stream("landed_ingest", stream_landed_deliveries(spark, landing_dir), tables, outputs_of, pace)
+            landed = stream_landed_deliveries(spark, landing_dir)
+            run_stream("landed_ingest", landed, tables, lambda batch: outputs_of(landed_raw_files(batch)), pace)
     else:
         run_stream("ingest", stream_table(spark, data_dir, "raw_files", pace), tables, outputs_of, pace)
 
