@@ -6,6 +6,7 @@ to one task, which counts their overlaps exactly. A crowded circle is dealt into
 
 Connected groups need far fewer tiles. Each block is first verified with a few guests that visit all blocks, which
 joins up a crowd of near copies in linear time. Only the sets that stay outside must then meet the other blocks.
+Where those are many, ``deviations`` breaks the circle up into the few members that each of them could link to.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barriolens.llm import arrays
+from barriolens.llm.deviations import index_deviations
 from barriolens.operators.graphs import connected_components
 from barriolens.operators.joins import attach
 from barriolens.runtime import checkpoint_and_measure, scratch_table
@@ -26,11 +28,35 @@ from barriolens.runtime import checkpoint_and_measure, scratch_table
 # Beside its leader, a circle sends about this many sets to all its blocks.
 GUESTS = 3
 
+# Indexing a member's deviations moves its tokens about as often as this many seats in tiles do.
+INDEXING_SEATS = 8
+
 # These bound a task's memory and have no effect on the result.
 BLOCK_TOKENS = 1 << 20
 PAIRS_AT_ONCE = 1 << 20
 
 
+@dataclass(frozen=True)
+class _Fit:
+    """Two members can link only if the ``measure`` of neither is above the ``limit`` of the other."""
+
+    measure: str
+    limit: str
+
+    def bounds(self, counted: Column, name: str) -> list[Column]:
+        """Aggregates: what a member must suit to link to any of the ``counted`` ones."""
+        return [
+            F.min(F.when(counted, F.col(self.measure))).alias(f"{name}_measure"),
+            F.max(F.when(counted, F.col(self.limit))).alias(f"{name}_limit"),
+        ]
+
+    def suits(self, name: str) -> Column:
+        return F.expr(f"{name}_measure <= {self.limit} AND {self.measure} <= {name}_limit")
+
+
+_BY_SIZE, _BY_EXCESS = _Fit("size", "max_partner"), _Fit("excess", "max_excess")
+
+
 @dataclass(frozen=True)
 class Verifier:
     """``sets`` has a ``set_no``, a ``size``, and the ``tokens`` that other sets hold too."""
@@ -60,21 +86,48 @@ class Verifier:
         if not measured["crowded"]:
             return roots
         roots = scratch_table(roots)
-        further = self._verified(self._tiles(_unsettled(members.where("blocks IS NOT NULL"), roots)), True)
-        return connected_components(further.select("a", "b").union(roots)).toDF("set_no", "root")
+        unsettled, edges = self._narrowed(_unsettled(members.where("blocks IS NOT NULL"), roots), roots)
+        further = self._verified(self._tiles(unsettled), True)
+        return connected_components(further.select("a", "b").union(edges)).toDF("set_no", "root")
+
+    def _narrowed(self, members: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Replace a circle by one for each deviation as long as that halves its seats, and add the edges that show."""
+        members = members.selectExpr("leader", "leader AS circle", "set_no", "size", "is_inside")
+        costly = self._layouts(members, "circle").where(f"seats > {INDEXING_SEATS} * members").select("circle", "seats")
+        costly, measured = checkpoint_and_measure(costly, scratch_table, circles=F.count("*"))
+        if not measured["circles"]:
+            return members, edges
+        crowds = attach(members, costly.select("circle"), ["circle"], "left_semi", salt="set_no")
+        tokens = self.sets.select("set_no", "tokens").hint("merge")
+        found, postings = index_deviations(crowds.join(tokens, "set_no"), self.threshold)
+        postings = postings.withColumn("leader", F.xxhash64("circle", "deviation"))
+        # The outside members that go in the first pass no longer hold inside ones back in the second.
+        postings = _suited(_suited(postings, _BY_EXCESS), _BY_EXCESS)
+
+        narrow = self._layouts(postings, "circle", "leader").groupBy("circle").agg(F.sum("seats").alias("narrow_seats"))
+        cheaper = costly.join(narrow, "circle", "left").where("2 * zeroifnull(narrow_seats) <= seats")
+        cheaper = scratch_table(cheaper.select("circle"))
+        whole = attach(members, cheaper, ["circle"], "left_anti", salt="set_no")
+        broken_up = attach(postings.select(*members.columns), cheaper, ["circle"], "left_semi", salt="set_no")
+        broken_up, edges = self._narrowed(broken_up, edges.union(found))
+        return whole.union(broken_up), edges
 
     def _blocks(self, counted: Column) -> Column:
         """Aggregate: the number of blocks for the ``counted`` members of a circle."""
         members, tokens = F.count_if(counted), F.sum(F.when(counted, F.col("size")).otherwise(0))
         return F.ceil(F.greatest(members / self.block_sets, F.least(tokens / BLOCK_TOKENS, members / (GUESTS + 1))))
 
+    def _layouts(self, members: DataFrame, *keys: str) -> DataFrame:
+        """Each circle's ``members``, its blocks ``outs`` and ``ins``, and about how many ``seats`` its tiles have."""
+        is_inside, count = F.col("is_inside"), F.count("*")
+        outs, ins = self._blocks(~is_inside), self._blocks(is_inside)
+        seats = (count * outs + F.count_if(~is_inside) * ins).alias("seats")
+        return members.groupBy(*keys).agg(count.alias("members"), outs.alias("outs"), ins.alias("ins"), seats)
+
     def _tiles(self, members: DataFrame) -> DataFrame:
         """Deal the members to tiles so that any two meet, unless for both ``is_inside`` holds."""
-        is_inside = F.col("is_inside")
-        blocks = self._blocks(~is_inside).alias("outs"), self._blocks(is_inside).alias("ins")
-        sizes = members.groupBy("leader").agg(*blocks)
         return (
-            attach(members, sizes.where("outs > 0"), ["leader"], salt="set_no")
+            attach(members, self._layouts(members, "leader").where("outs > 0"), ["leader"], salt="set_no")
             .withColumn("own", F.expr("pmod(xxhash64(set_no), IF(is_inside, ins, outs)) + IF(is_inside, outs, 0)"))
             .withColumn("other", F.expr("explode(sequence(0, IF(is_inside, outs, outs + ins) - 1))"))
             .where("own <> other OR outs + ins = 1")
@@ -124,9 +177,10 @@ def count_overlaps(tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 def _circles(postings: DataFrame) -> DataFrame:
     """The members of each ``leader``'s circle: ``set_no``, ``size`` and ``max_partner``."""
     leader = F.max_by("set_no", F.struct("typicality", "set_no")).alias("leader")
-    lists = postings.groupBy("signature").agg(leader, F.count("*").alias("length"), *_bounds(F.lit(True), "all"))
+    bounds = _BY_SIZE.bounds(F.lit(True), "all")
+    lists = postings.groupBy("signature").agg(leader, F.count("*").alias("length"), *bounds)
     listed = attach(postings, lists.where("length > 1").drop("length"), ["signature"], salt="set_no")
-    members = listed.where(_suits("all")).groupBy("leader", "set_no", "size")
+    members = listed.where(_BY_SIZE.suits("all")).groupBy("leader", "set_no", "size")
     return scratch_table(members.agg(F.max("max_partner").alias("max_partner")))
 
 
@@ -136,19 +190,11 @@ def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
     components = rooted.groupBy("leader", "root").count()
     largest = components.groupBy("leader").agg(F.max_by("root", F.struct("count", "root")).alias("largest"))
     marked = attach(rooted, largest, ["leader"], salt="set_no").withColumn("is_inside", F.expr("root = largest"))
-    marked = scratch_table(marked.select("leader", "set_no", "size", "max_partner", "is_inside"))
-    bounds = marked.groupBy("leader").agg(*_bounds(F.lit(True), "all"), *_bounds(~F.col("is_inside"), "outside"))
-    may_link = F.when(F.col("is_inside"), _suits("outside")).otherwise(_suits("all"))
-    return attach(marked, bounds, ["leader"], salt="set_no").where(may_link).select(*marked.columns)
-
-
-def _bounds(counted: Column, name: str) -> list[Column]:
-    """Aggregates: what a set must suit to link to any of the ``counted`` ones."""
-    return [
-        F.min(F.when(counted, F.col("size"))).alias(f"{name}_size"),
-        F.max(F.when(counted, F.col("max_partner"))).alias(f"{name}_max_partner"),
-    ]
+    return _suited(scratch_table(marked.select("leader", "set_no", "size", "max_partner", "is_inside")), _BY_SIZE)
 
 
-def _suits(name: str) -> Column:
-    return F.expr(f"{name}_size <= max_partner AND size <= {name}_max_partner")
+def _suited(members: DataFrame, fit: _Fit) -> DataFrame:
+    """The inside members that fit the outside ones of their circle, and the outside members that fit the circle."""
+    bounds = members.groupBy("leader").agg(*fit.bounds(F.lit(True), "all"), *fit.bounds(~F.col("is_inside"), "outside"))
+    may_link = F.when(F.col("is_inside"), fit.suits("outside")).otherwise(fit.suits("all"))
+    return scratch_table(attach(members, bounds, ["leader"], salt="set_no").where(may_link).select(*members.columns))

@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from barriolens.llm.circles import Verifier
+from barriolens.llm.deviations import index_deviations
 from barriolens.llm.jaccard import JaccardJoin, similar_groups, similar_pairs
 from barriolens.llm.queries import JACCARD, similar_documents
 from barriolens.llm.signatures import prefix_postings
@@ -111,6 +112,49 @@ def test_a_crowd_of_near_copies_is_verified_in_linear_work_and_bounded_tiles(spa
     assert sum(tiles) < 8 * len(docs) and max(tiles) < 150
 
 
+def test_copies_around_the_threshold_meet_few_of_their_crowd_and_lose_no_link(spark, monkeypatch):
+    narrowed, seats = Verifier._narrowed, []
+
+    def counted(verifier, members, edges):
+        result = narrowed(verifier, members, edges)
+        seats.append([verifier._tiles(some).count() for some in (members, result[0])])
+        return result
+
+    monkeypatch.setattr(Verifier, "_narrowed", counted)
+    draw, docs = random.Random(1), []
+    for number in range(700):
+        words = [f"w{place}" for place in range(110)]
+        for edit in range(draw.randint(1, 3)):
+            place = draw.randrange(len(words))
+            words[place : place + draw.randint(0, 1)] = [f"own{number}.{edit}"] * (draw.random() < 0.8)
+        docs.append(doc(number, " ".join(words)))
+    join = JaccardJoin(3, 0.9, block_sets=8)
+    assert_same_rows(similar_groups(documents(spark, docs), join), by_all_pairs(docs, join)[0])
+    before, after = seats[-1]
+    assert after < before / 2
+
+
+@pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(4, 5)])
+def test_every_link_follows_from_excesses_or_shows_in_a_deviation_that_suits_both(spark, threshold):
+    draw = random.Random(3)
+    # The second circle has no usual token, and the third hardly a deviation.
+    chances = (0.75, 0.25, 0.97)
+    sets = [{token for token in range(14) if draw.random() < chances[no % 3]} | {-no - 1} for no in range(150)]
+    rows = [(no % 3, no, len(one), [token for token in one if token >= 0]) for no, one in enumerate(sets)]
+    members = spark.createDataFrame(rows, "circle long, set_no long, size long, tokens array<long>")
+    edges, postings = (table.collect() for table in index_deviations(members, threshold))
+    posted = [{row.deviation: row for row in postings if row.set_no == no} for no in range(len(sets))]
+
+    def links(a: int, b: int) -> bool:
+        return Fraction(len(sets[a] & sets[b]), len(sets[a] | sets[b])) >= threshold
+
+    assert edges and all(links(*edge) for edge in edges)
+    for a, b in combinations(range(len(sets)), 2):
+        if a % 3 == b % 3 and links(a, b) and not {a, b} <= dict(edges).keys():
+            met = [(posted[a][deviation], posted[b][deviation]) for deviation in posted[a].keys() & posted[b].keys()]
+            assert any(one.excess <= other.max_excess and other.excess <= one.max_excess for one, other in met)
+
+
 @settings(deadline=None, max_examples=300)
 @given(st.randoms(use_true_random=True), st.integers(1, 120), st.sampled_from([50, 75, 90, 100]))
 def test_similar_sets_share_a_signature_that_suits_both(draw, size, percent):
