@@ -89,6 +89,15 @@ def test_every_task_reads_a_share_of_one_file(spark, tmp_path, block_size, many_
     assert sum(shares) == 8000 and max(shares) < 8000 / 3
 
 
+def test_a_file_of_several_ordinary_blocks_keeps_its_item_numbers(spark, tmp_path):
+    records = [{"no": number, "title": '"casa", [x] ' * 70} for number in range(30_000)]
+    (tmp_path / "s.json").write_text(json.dumps(records))
+    parts = read_raw_folder(spark, str(tmp_path), NOON)
+    items = parts.selectExpr("items_before", "posexplode(from_json(body, 'array<struct<no: int>>').no) AS (place, no)")
+    totals = items.selectExpr("count(*)", "count(DISTINCT no)", "count_if(no = items_before + place)").first()
+    assert tuple(totals) == (30_000,) * 3
+
+
 def test_a_split_files_id_follows_its_content(spark, tmp_path, block_size):
     def ids_of(body: str) -> set[int]:
         (tmp_path / "s.json").write_text(body)
